@@ -1,0 +1,103 @@
+"""Folders on any file system that Spark can reach, and the versioning of outputs.
+
+Nothing that a job published is ever deleted or written over. An output that gets replaced is a
+folder of numbered versions, and its content is the highest version that was finished. A failed run
+therefore leaves the previous content whole, and readers never see a mixture.
+"""
+
+import re
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# The file that Spark's writers add to a folder once everything else is in it.
+SUCCESS_MARKER = "_SUCCESS"
+VERSION_NAME = re.compile(r"v([0-9]{6,})(?:_.+)?")
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, not percent-encoded."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it is not a folder."""
+    if not is_folder(spark, folder):
+        return []
+    file_system, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    file_system, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"could not publish {source} as {target}")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare a version finished that no single Spark write produced."""
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system.create(marker, False).close()
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a version was written to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def version_names(spark: SparkSession, output: str) -> list[str]:
+    """The names of all versions of an output, finished or not, newest first."""
+    return sorted(filter(VERSION_NAME.fullmatch, child_names(spark, output)), key=version_number, reverse=True)
+
+
+def version_number(version: str) -> int:
+    """The number in a version's name or path."""
+    return int(VERSION_NAME.fullmatch(version.rpartition("/")[2]).group(1))
+
+
+def finished_versions(spark: SparkSession, output: str) -> Iterator[str]:
+    """The paths of an output's finished versions, newest first."""
+    paths = (f"{output}/{name}" for name in version_names(spark, output))
+    return (path for path in paths if is_finished(spark, path))
+
+
+def current_version(spark: SparkSession, output: str) -> str:
+    """The path of an output's content."""
+    for path in finished_versions(spark, output):
+        return path
+    raise FileNotFoundError(f"{output} holds no finished version")
+
+
+def content_of(spark: SparkSession, path: str) -> str:
+    """The current version if the path is a versioned output, so that it can serve as an input."""
+    file_system, pattern = locate(spark, f"{path}/v{'[0-9]' * 6}*")
+    is_versioned = any(status.isDirectory() for status in file_system.globStatus(pattern) or ())
+    return current_version(spark, path) if is_versioned else path
+
+
+def next_version(spark: SparkSession, output: str, note: str = "") -> str:
+    """A path for the next version of an output. One job at a time may write to an output."""
+    number = max(map(version_number, version_names(spark, output)), default=0) + 1
+    return f"{output}/v{number:06d}" + (f"_{note}" if note else "")

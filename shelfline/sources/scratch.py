@@ -1,0 +1,85 @@
+"""Intermediate results, kept where they outlive any executor: under ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.sources.folders import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_stash_scope: ContextVar[str | None] = ContextVar("stash_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session gets a default."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="shelfline-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def session_folder(spark: SparkSession) -> str:
+    """Make a new scratch folder that is removed when the application ends."""
+    folder = _make_unique_folder(spark, shared_folder(spark), "shelfline-")
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder that Spark's file listings skip, and remove it when the block ends."""
+    folder = _make_unique_folder(spark, parent or shared_folder(spark), "_work-")
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them, with their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and keep them as Parquet until the application ends.
+
+    Unlike a checkpoint, the result lets readers skip columns, and tells Spark its true size.
+
+    Args:
+        spark: The session to read them back in, if not their own.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_stash_scope.get() or session_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scoped_stashes(spark: SparkSession) -> Iterator[None]:
+    """Keep what is stashed inside the block only until it ends, as a long-running job must."""
+    with work_folder(spark) as folder:
+        previous = _stash_scope.set(folder)
+        try:
+            yield
+        finally:
+            _stash_scope.reset(previous)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    return folder
