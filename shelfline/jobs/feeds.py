@@ -3,7 +3,8 @@
 Every job here writes below one output folder:
 
 - ``feeds``: one version per run, holding a CSV ``feed=<name>`` for each input file;
-- ``diagnostics`` and ``voided_files``: Parquet tables that describe the latest run;
+- ``diagnostics``: a Parquet table of the latest run's problems, in which ``is_first_fatal`` marks the
+  first offending row of each voided file;
 - ``quarantine``: the records that the latest run set aside, where a job does that.
 """
 
@@ -11,13 +12,12 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_AS_NEEDED
 from shelfline.functions.text import percent_decoded
 from shelfline.layouts import FEED_TITLES, FIRST_RECORD
-from shelfline.operators.joins import skew_join
 from shelfline.operators.ordering import block_of
 from shelfline.plans import validation
 from shelfline.plans.extract import flag_split_products, number_staging
@@ -27,6 +27,7 @@ from shelfline.plans.feed import (
     describe_upload_batches,
     exported_records,
     to_feed_rows,
+    with_batch_numbers,
 )
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.plans.sheets import parse_sheets
@@ -42,6 +43,7 @@ log = logging.getLogger(__name__)
 # How a feed's name starts: a fixed word and the run time.
 FEED_NAME_FORMAT = "NewProducts%Y-%m-%d_%H%M"
 
+FILES_NAMED_IN_LOG = 50
 WARNINGS = {
     validation.MISSING_BARCODE: "%d variant rows have no barcode and are skipped; see %s",
     validation.UNKNOWN_ITEM_TYPE: "%d products have an unknown item type and ship with default values; see %s",
@@ -118,13 +120,7 @@ def export_upload_batches(
     """
     records = stash(exported_records(segment_runs(staging)))
     assigned = stash(assign_upload_batches(records, limit))
-
-    def by_run(rows: DataFrame) -> DataFrame:
-        # A struct makes the null run, the variants before a file's first header, equal to itself.
-        return rows.withColumn("run", F.struct("run_start"))
-
-    batches = by_run(assigned).select("source_file", "run", "batch_no")
-    feed = to_feed_rows(skew_join(by_run(records), batches, ["source_file", "run"]), rules, keep=["batch_no"])
+    feed = to_feed_rows(with_batch_numbers(records, assigned), rules, keep=["batch_no"])
     _publish(feed, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output)
     return describe_upload_batches(assigned)
 
@@ -137,24 +133,20 @@ def validate_sheets(staging: DataFrame, output: str, rules: Rules = DEFAULT_RULE
 
 def report_problems(runs: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> int:
     """Store and log what is wrong with segmented records. Returns the number of voided files."""
-    counts = Observation()
-    by_code = (F.count_if(F.col("code") == code).alias(code) for code in WARNINGS)
-    table = replace_table(validation.diagnostics(runs, rules).observe(counts, *by_code), f"{output}/diagnostics")
-    for code, count in counts.get.items():
-        if count:
-            log.warning(WARNINGS[code], count, table)
-
-    voided = Observation()
-    first = F.min(F.struct(*RECORD_KEY))
-    observed = validation.voided_files(runs).observe(
-        voided, F.count("*").alias("files"), first["source_file"].alias("file"), first["row_num"].alias("row")
-    )
-    table = replace_table(observed, f"{output}/voided_files")
-    found = voided.get
-    if found["files"]:
-        message = "%d files give no feed because a product starts on a variant row, first %r at row %d; see %s"
-        log.error(message, found["files"], found["file"], found["row"], table)
-    return found["files"]
+    problems = validation.diagnostics(runs, rules, keep=[validation.is_first_orphan().alias("is_first_fatal")])
+    table = replace_table(problems, f"{output}/diagnostics")
+    stored = runs.sparkSession.read.schema(problems.schema).parquet(table)
+
+    voided_files = 0
+    for code, records, files in stored.groupBy("code").agg(F.count("*"), F.count_if("is_first_fatal")).collect():
+        voided_files += files
+        if code in WARNINGS:
+            log.warning(WARNINGS[code], records, table)
+    if voided_files:
+        for row in stored.where("is_first_fatal").orderBy("source_file").take(FILES_NAMED_IN_LOG):
+            log.error("%s gives no feed: row %d starts a product on a variant", row.source_file or "the extract", row.row_num)
+        log.error("%d files are voided; the first offending row of each is marked in %s", voided_files, table)
+    return voided_files
 
 
 def feed_name(run_time: datetime, *qualifiers: Column) -> Column:

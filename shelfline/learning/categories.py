@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fold, fold_or_empty, or_empty
-from shelfline.learning.examples import vectorizer, word_tokens
+from shelfline.learning.examples import fit, vectorizer, word_tokens
 from shelfline.operators.ordering import commonest
 from shelfline.plans.pos import active_styles
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -42,7 +42,7 @@ def draft_categories(
 
     if descriptions > 1:
         k_means = KMeans(featuresCol="direction", predictionCol="category", k=categories, maxIter=ITERATIONS, seed=SEED)
-        clustered = k_means.fit(directions(distinct)).transform(directions(described))
+        clustered = fit(k_means, directions(distinct)).transform(directions(described))
     else:
         clustered = described.withColumn("category", F.lit(0))
 

@@ -1,11 +1,12 @@
 """What the models share: the split into roles, and evidence as vectors."""
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import ColumnOrName, fold_or_empty, or_empty
-from shelfline.sources.scratch import stash
+from shelfline.sources.scratch import session_folder, stash
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HELD_OUT_ONE_IN = 5
@@ -52,6 +53,18 @@ def vectorizer(rows: DataFrame, min_rows: int = 2) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
+def fit(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a model, save it to the shared scratch folder, and return the saved one.
+
+    A freshly fitted model holds a training summary, and with it the session, which cannot always be
+    sent to the executors that apply the model.
+    """
+    model = estimator.fit(rows)
+    path = f"{session_folder(rows.sparkSession)}/model"
+    model.save(path)
+    return type(model).load(path)
+
+
 def with_features(examples: DataFrame) -> DataFrame:
     """Compute the examples once, and add ``features`` for the ``tokens`` known from training rows."""
     examples = stash(examples)

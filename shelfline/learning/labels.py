@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.feed import is_known_item_type
 from shelfline.functions.text import fold, strip
-from shelfline.learning.examples import role, training_rows, value_tokens, with_features, word_tokens
+from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features, word_tokens
 from shelfline.operators.ordering import commonest
 from shelfline.rules import DEFAULT_RULES, Rules
 
@@ -48,9 +48,10 @@ def classify(examples: DataFrame, key: str) -> DataFrame:
             {"predicted": F.lit(only_label).cast("string"), "confidence": F.lit(confidence).cast("double")}
         )
     else:
-        model = LogisticRegression(
+        regression = LogisticRegression(
             labelCol="target", family="multinomial", maxIter=ITERATIONS, regParam=REGULARIZATION, standardization=False
-        ).fit(indexer.transform(train))
+        )
+        model = fit(regression, indexer.transform(train))
         to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
         scored = to_label.transform(model.transform(examples))
         scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))

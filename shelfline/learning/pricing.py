@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.learning.examples import role, training_rows, value_tokens, with_features, word_tokens
+from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features, word_tokens
 from shelfline.operators.medians import lower_median
 from shelfline.operators.ordering import commonest
 
@@ -35,6 +35,6 @@ def estimate_style_prices(tickets: DataFrame) -> DataFrame:
         regression = LinearRegression(
             labelCol="target", solver="l-bfgs", maxIter=ITERATIONS, regParam=REGULARIZATION, standardization=False
         )
-        examples = regression.fit(train).transform(examples)
+        examples = fit(regression, train).transform(examples)
         estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return examples.select("style_id", "label", "role", F.exp(estimate).alias("predicted"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fold
-from shelfline.learning.examples import role, training_rows, value_tokens, with_features
+from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features
 from shelfline.operators.joins import flag_matches
 from shelfline.operators.ordering import commonest
 from shelfline.plans.audit import listed_codes
@@ -42,7 +42,7 @@ def score_listing_priority(sku_report: DataFrame, listed_styles: DataFrame) -> D
         regression = LogisticRegression(
             labelCol="target", maxIter=ITERATIONS, regParam=REGULARIZATION, standardization=False
         )
-        examples = regression.fit(train).transform(examples)
+        examples = fit(regression, train).transform(examples)
         score = vector_to_array("probability")[1]
     return examples.select("style", "listed", "role", score.alias("score"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import skew_join
+from shelfline.operators.joins import keep_matches, skew_join
 from shelfline.operators.tiling import tiles
 
 # Kinds of signature besides a position: a code as it is, and a code less any one character.
@@ -53,8 +53,9 @@ def nearest_text(texts: DataFrame, choices: DataFrame, key: str, edge: int = TEX
     through a tile of choices with the best distance so far as a cut-off, which ends hopeless
     comparisons early, and gives one row per tile.
     """
-    options = choices.select(key, F.struct("choice_id", "choice").alias("option"))
-    batches = tiles(key, [texts.select(key, "text"), options], edge).withColumn("text", F.explode("text"))
+    options = keep_matches(choices, texts.select(key)).select(key, F.struct("choice_id", "choice").alias("option"))
+    values = texts.select(key, "text").unionByName(options, allowMissingColumns=True)
+    batches = tiles(values, key, ["text", "option"], edge).where(F.size("option") > 0).withColumn("text", F.explode("text"))
 
     def scored(option: Column, *cut_off: Column) -> Column:
         distance = F.call_function("levenshtein", F.col("text"), option["choice"], *cut_off)

@@ -28,6 +28,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     )
 
 
+def join_blocks(rows: DataFrame, per_block: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Attach one row per block to the rows of that block, leaving the result partitioned by block.
+
+    Windows over a block then need no further shuffle. Without the hint, Spark may take the rows for
+    the smaller side, broadcast them, and run those windows in ``per_block``'s coarser partitions.
+    """
+    return rows.join(per_block.hint("shuffle_hash"), list(on))
+
+
 def keep_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import join_blocks
+
 # Prices have two decimals, so a band this wide holds 4,000 distinct ones at most.
 BAND_WIDTH = 40
 
@@ -30,7 +32,7 @@ def lower_median(rows: DataFrame, key: str, value: str, name: str, band_width: i
     )
     below_value = F.sum("_rows").over(Window.partitionBy(key, "_band").orderBy(value)) - F.col("_rows")
     return (
-        histogram.join(middle_bands, [key, "_band"])
+        join_blocks(histogram, middle_bands, [key, "_band"])
         .withColumn("_rank_in_value", F.col("_rank_in_band") - below_value)
         .where(F.col("_rank_in_value").between(1, F.col("_rows")))
         .select(key, F.col(value).alias(name))

@@ -12,9 +12,9 @@ from shelfline.sources.scratch import checkpoint
 BLOCK_ROWS = 4096
 
 
-def block_of(position: str, block_rows: int = BLOCK_ROWS) -> Column:
+def block_of(position: ColumnOrName, block_rows: int = BLOCK_ROWS) -> Column:
     """The number of the block that holds a position."""
-    return F.floor(F.col(position) / block_rows)
+    return F.call_function("div", position, F.lit(block_rows))
 
 
 def with_sort_keys(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:

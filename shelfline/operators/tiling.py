@@ -1,37 +1,36 @@
 """Spread work that grows with the product of a group's dimensions over the whole cluster."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import skew_join
+from shelfline.session import shuffle_tasks
 
 
-def tiles(key: str, axes: Sequence[DataFrame], edge: int) -> DataFrame:
+def tiles(values: DataFrame, key: str, axes: Sequence[str], edge: int) -> DataFrame:
     """Cut the grid that each key's axes span into tiles of about ``edge`` values a side.
 
-    Each axis has the ``key`` and one value column. The result has a row per tile, with the key and
-    an array in place of each value column. Every cell of the grid is in exactly one tile, and a key
-    that some axis lacks has none. A small key is one tile. A join on the key alone would leave a
-    large one to a single task, unnoticed by skew handling, because only the join's output is large.
+    Each row of ``values`` holds a key and one distinct value of one axis; its other axes are null.
+    The result has a row per tile, with the key and an array per axis, and every cell of the grid is
+    in exactly one tile. A small key is one tile. A join on the key alone would leave a large one to
+    a single task, unnoticed by skew handling, because only the join's output is large.
     """
-    names = [next(name for name in axis.columns if name != key) for axis in axes]
-    sizes = (
-        axis.groupBy(key).agg(F.ceil(F.count("*") / edge).alias(f"_{name}_slices")) for name, axis in zip(names, axes)
+    slices = {axis: F.greatest(F.ceil(F.count(axis) / edge), F.lit(1)) for axis in axes}
+    shapes = values.groupBy(key).agg(F.struct(*(count.alias(axis) for axis, count in slices.items())).alias("_shape"))
+
+    # A value goes to one slice of its own axis, and to every slice of the other axes.
+    placed = skew_join(values, shapes, key)
+    for axis in axes:
+        count = F.col("_shape")[axis]
+        own_slice = F.when(F.col(axis).isNotNull(), F.array(F.pmod(F.xxhash64(axis), count)))
+        placed = placed.withColumn(f"_{axis}_slice", F.explode(own_slice.otherwise(F.sequence(F.lit(0), count - 1))))
+
+    tile = [key, *(f"_{axis}_slice" for axis in axes)]
+    return (
+        placed.repartition(shuffle_tasks(values.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(*(F.collect_list(axis).alias(axis) for axis in axes))
+        .select(key, *axes)
     )
-    shapes = reduce(lambda left, right: left.join(right, key), sizes)
-
-    grid = shapes
-    for name, axis in zip(names, axes):
-        slices = F.col(f"_{name}_slices")
-        sliced = (
-            skew_join(axis, shapes, key)
-            .groupBy(key, F.pmod(F.xxhash64(name), slices).alias("_slice"))
-            .agg(F.collect_list(name).alias(name))
-        )
-        grid = grid.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        grid = skew_join(grid, sliced, [key, "_slice"]).drop("_slice")
-    tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return grid.select(key, *names).repartition(tasks, key, *names)

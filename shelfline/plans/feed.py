@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.feed import option_string, price_override, search_keywords, shipping_profile
 from shelfline.functions.text import ColumnOrName, strip
 from shelfline.layouts import FEED_TITLES
+from shelfline.operators.ordering import block_of
 from shelfline.operators.packing import FAN_IN, pack_in_order
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -88,6 +89,16 @@ def assign_upload_batches(records: DataFrame, limit: int = UPLOAD_LIMIT, fan_in:
     return pack_in_order(stash(runs), "source_file", limit, fan_in)
 
 
+def with_batch_numbers(records: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Give exported records the ``batch_no`` of their run. A long run is joined block by block."""
+    # A struct makes the null run, the variants before a file's first header, equal to itself.
+    run = F.struct("run_start").alias("run")
+    blocks = F.sequence(block_of(F.col("offset") + 1), block_of(F.col("offset") + F.col("size")))
+    batches = assigned.select("source_file", run, F.explode(blocks).alias("block"), "batch_no")
+    placed = records.select("*", run, block_of("feed_position").alias("block"))
+    return placed.join(batches, ["source_file", "run", "block"]).drop("run", "block")
+
+
 def describe_upload_batches(assigned: DataFrame) -> DataFrame:
     """One row per batch of ``assign_upload_batches``, with its extent and size."""
     return assigned.groupBy("source_file", "batch_no").agg(

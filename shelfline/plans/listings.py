@@ -16,7 +16,8 @@ def resolve_barcodes(
     tickets: DataFrame, styles: DataFrame, barcode_list: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The active styles that a one-column list of barcodes belongs to, as code and as literal."""
-    matched = on_list(store_tickets(tickets, rules), "lookup", barcode_list).select("style_id")
+    barcodes = store_tickets(tickets, rules).select("lookup", "style_id")
+    matched = on_list(barcodes, "lookup", barcode_list).select("style_id")
     resolved = distinct_codes(keep_matches(active_styles(styles, rules), matched))
     return resolved.withColumn("style_literal", style_literal("style"))
 

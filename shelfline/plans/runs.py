@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import is_blank
 from shelfline.layouts import STAGING_TITLES
+from shelfline.operators.joins import join_blocks
 from shelfline.operators.ordering import BLOCK_ROWS, block_of
 
 RECORD_KEY = ["source_file", "row_num"]
@@ -103,7 +104,7 @@ def link_blocks(summaries: DataFrame) -> DataFrame:
 def label_records(records: DataFrame, links: DataFrame) -> DataFrame:
     """Give the records of the linked blocks the columns that ``segment_runs`` describes."""
     so_far = _within_block().rowsBetween(Window.unboundedPreceding, 0)
-    marked = records.join(links, BLOCK_KEY).withColumns(
+    marked = join_blocks(records, links, BLOCK_KEY).withColumns(
         {
             "place": F.col("records_before") + F.row_number().over(_within_block()),
             "is_header": F.coalesce(_code() != F.lag(_code()).over(_within_block()), "opens_with_header"),

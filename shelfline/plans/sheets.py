@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv import BYTE_ORDER_MARK, field_value, split_fields
 from shelfline.functions.text import or_empty
 from shelfline.layouts import FIRST_RECORD, STAGING_TITLES
+from shelfline.operators.joins import join_blocks
 from shelfline.operators.ordering import BLOCK_ROWS, block_of
 
 
@@ -46,7 +47,7 @@ def number_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     layout = F.array(*(F.array_position("titles", title.upper()).cast("int") - 1 for title in STAGING_TITLES.values()))
     in_block = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("line_no"))
     return (
-        filled.join(blocks.withColumn("layout", layout), ["source_file", "block"])
+        join_blocks(filled, blocks.withColumn("layout", layout), ["source_file", "block"])
         .select("source_file", "line_no", (F.col("lines_before") + in_block).alias("row_num"), "line", "layout")
         .where(F.col("row_num") >= FIRST_RECORD)
     )

@@ -1,5 +1,7 @@
 """What is wrong with segmented staging records, and what each file comes to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ UNKNOWN_ITEM_TYPE = "unknown_item_type"
 MISSING_BARCODE = "missing_barcode"
 
 
-def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[Column] = ()) -> DataFrame:
     """Every record that voids its file, is skipped, or ships with default values."""
     is_header, has_barcode = F.col("is_header"), F.col("has_barcode")
     code = (
@@ -21,16 +23,13 @@ def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .when(is_header & ~is_known_item_type(rules), UNKNOWN_ITEM_TYPE)
         .when(~is_header & ~has_barcode, MISSING_BARCODE)
     )
-    return (
-        runs.select(*RECORD_KEY, "product", code.alias("code"))
-        .where(F.col("code").isNotNull())
-        .withColumn("severity", F.when(F.col("code") == ORPHAN_VARIANT, "fatal").otherwise("warning"))
-    )
+    severity = F.when(code == ORPHAN_VARIANT, "fatal").otherwise("warning")
+    return runs.select(*RECORD_KEY, "product", code.alias("code"), severity.alias("severity"), *keep).dropna(subset=["code"])
 
 
-def voided_files(runs: DataFrame) -> DataFrame:
-    """The first offending record of each file that gives no feed."""
-    return runs.where(F.col("row_num") == F.col("fatal_row")).select(*RECORD_KEY, "product", "primary_barcode")
+def is_first_orphan() -> Column:
+    """Whether a record is the one to look at first in a voided file."""
+    return F.col("row_num").eqNullSafe(F.col("fatal_row"))
 
 
 def quarantine_reason() -> Column:

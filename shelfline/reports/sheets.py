@@ -7,7 +7,7 @@ from shelfline.functions.aggregates import varies
 from shelfline.functions.prices import price_text, typed_price
 from shelfline.functions.text import or_empty, typed_code
 from shelfline.operators.joins import drop_matches, keep_matches, skew_join
-from shelfline.operators.ordering import top_per_group
+from shelfline.operators.ordering import block_of, top_per_group
 from shelfline.plans.feed import PRODUCT, build_feed
 from shelfline.plans.pos import store_tickets, upcs
 from shelfline.plans.runs import RECORD_KEY
@@ -16,6 +16,7 @@ from shelfline.sources.scratch import stash
 
 # The cells that make a variant count as changed between two sheets.
 VARIANT_CELLS = ("price", "upc", "size", "width", "color")
+MAX_SALTS = 8192
 
 
 def duplicate_feed_skus(staging: DataFrame) -> DataFrame:
@@ -42,15 +43,24 @@ def revision_differences(staging: DataFrame) -> DataFrame:
         F.struct(*(or_empty(name).alias(name) for name in VARIANT_CELLS)).alias("cells"),
         "saved_at",
         *RECORD_KEY,
+        F.pmod(block_of("row_num"), F.lit(MAX_SALTS)).alias("salt"),
     ).where(F.col("product") != "")
 
-    sheets = records.groupBy("product", "source_file").agg(F.max("saved_at").alias("saved_at"))
+    # A product's rows in a large sheet are joined in slices, one for each salt that occurs among them.
+    sheets = records.groupBy("product", "source_file").agg(
+        F.max("saved_at").alias("saved_at"), F.collect_set("salt").alias("salts")
+    )
     last_two = (
         top_per_group(sheets, ["product"], [F.desc("saved_at"), F.desc("source_file")], 2)
         .groupBy("product")
-        .agg(F.max_by("source_file", "place").alias("old_file"), F.min_by("source_file", "place").alias("new_file"))
-        .where(F.col("old_file") != F.col("new_file"))
-        .withColumn("source_file", F.explode(F.array("old_file", "new_file")))
+        .agg(
+            F.max_by("source_file", "place").alias("old_file"),
+            F.min_by("source_file", "place").alias("new_file"),
+            F.collect_list(F.struct("source_file", "salts")).alias("both"),
+        )
+        .where(F.size("both") == 2)
+        .select("product", "old_file", "new_file", F.inline("both"))
+        .withColumn("salt", F.explode("salts"))
     )
 
     def last_in(file: str) -> Column:
@@ -58,7 +68,8 @@ def revision_differences(staging: DataFrame) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     return (
-        skew_join(records.where(F.col("barcode") != ""), last_two, ["product", "source_file"])
+        records.where(F.col("barcode") != "")
+        .join(last_two, ["product", "source_file", "salt"])
         .groupBy("product", "barcode", "old_file", "new_file")
         .agg(last_in("old_file").alias("old"), last_in("new_file").alias("new"))
         .where(~old.eqNullSafe(new))

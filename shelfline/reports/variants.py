@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.aggregates import varies
 from shelfline.functions.pos import clean_color, clean_size, item_type, item_type_rule
 from shelfline.functions.text import fold, fold_or_empty, or_empty
-from shelfline.operators.joins import drop_matches
 from shelfline.operators.tiling import tiles
 from shelfline.plans.pos import sellable_tickets, store_tickets
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -33,16 +32,13 @@ def colliding_options(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def grid_gaps(tickets: DataFrame, rules: Rules = DEFAULT_RULES, edge: int = OPTIONS_PER_TILE) -> DataFrame:
     """The combinations of a style's colours, sizes and widths that a shopper can pick but no SKU has."""
     provided = stash(_shown_options(tickets, rules).select("style", *OPTIONS).distinct())
+    alone = (F.struct(*(F.when(F.lit(name == option), F.col(name)).alias(name) for name in OPTIONS)) for option in OPTIONS)
+    offered = provided.select("style", F.inline(F.array(*alone))).replace("", None, subset=list(OPTIONS)).distinct()
 
-    def offered(option: str) -> DataFrame:
-        values = provided.select("style", option)
-        unused = values.groupBy("style").agg(F.max(option).alias(option)).where(F.col(option) == "")
-        return values.where(F.col(option) != "").distinct().union(unused)
-
-    grid = tiles("style", [offered(option) for option in OPTIONS], edge)
+    grid = tiles(offered, "style", OPTIONS, edge)
     for option in OPTIONS:
-        grid = grid.withColumn(option, F.explode(option))
-    return drop_matches(grid, provided)
+        grid = grid.withColumn(option, F.explode_outer(option))
+    return grid.fillna("", subset=list(OPTIONS)).join(provided, provided.columns, "left_anti")
 
 
 def style_conflicts(tickets: DataFrame, styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv import QUOTE_AS_NEEDED, csv_line
 from shelfline.layouts import FIRST_RECORD
 from shelfline.operators.ordering import with_sort_keys
+from shelfline.session import shuffle_tasks
 from shelfline.sources import folders
 
 log = logging.getLogger(__name__)
@@ -71,11 +72,10 @@ def write_csv_per_group(
         .agg(F.min(keys[0]).alias(keys[0]))
         .select("*", F.lit(True).alias("_is_title"), *_title_cells(titles))
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         keyed.select(group, *keys, *titles)
         .unionByName(title_rows, allowMissingColumns=True)
-        .repartitionByRange(tasks, group, *(keys[:1] if keep_first_key_whole else keys))
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), group, *(keys[:1] if keep_first_key_whole else keys))
         .sortWithinPartitions(group, F.asc_nulls_last("_is_title"), *keys)
         .select(group, *titles)
         .write.partitionBy(group)

@@ -25,23 +25,26 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
-def start_stream(stream: DataFrame, apply: ApplyBatch, folder: str, every: str | None = None) -> StreamingQuery:
+def start_stream(
+    stream: DataFrame, apply: ApplyBatch, folder: str, every: str | None = None, has_state: bool = True
+) -> StreamingQuery:
     """Call ``apply(rows, load_id)`` for each micro-batch, resuming from ``<folder>/checkpoint``.
 
     A batch that is repeated after a stop has the same rows and ``load_id``, by which a stored table
-    knows to skip it. Each batch is written out once and read back in the caller's session: it can
-    then be read repeatedly without running the stream's state again, and it is planned with adaptive
-    execution, which a stateful stream's own session has turned off.
+    knows to skip it.
 
     Args:
         every: The time between batches, such as ``"1 minute"``. Without it the stream takes what
             has arrived and ends.
+        has_state: Whether the stream aggregates. Its batches are then written out and read back in
+            the caller's session, so that reading one twice does not update the state twice, and so
+            that ``apply`` gets adaptive execution, which such a stream's own session turns off.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scoped_stashes(spark):
-            apply(stash(batch, spark), f"batch{batch_id}")
+            apply(stash(batch, spark) if has_state else batch, f"batch{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

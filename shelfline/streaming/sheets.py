@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import typed_code
 from shelfline.layouts import FEED_TITLES, STAGING_TITLES
 from shelfline.operators.joins import drop_matches, keep_matches
-from shelfline.operators.ordering import BLOCK_ROWS, top_per_group
+from shelfline.operators.ordering import BLOCK_ROWS, first_per_group, top_per_group
 from shelfline.plans.feed import exported_records, to_feed_rows
 from shelfline.plans.history import SUBMISSION_ORDER
 from shelfline.plans.runs import BLOCK_KEY, RECORD_KEY, in_blocks, label_records, link_blocks, summarize_blocks
@@ -37,25 +37,30 @@ def maintain_feed(
     """
     spark = staging.sparkSession
     arrivals = in_blocks(staging.select(*RECORD_KEY, *STAGING_TITLES), block_rows)
-    records = StoredTable(spark, f"{folder}/records", schema_of(arrivals), key=[*BLOCK_KEY, "row_num"])
+    records = StoredTable(spark, f"{folder}/records", schema_of(arrivals))
     blocks = StoredTable(spark, f"{folder}/blocks", schema_of(summarize_blocks(records.read())), key=BLOCK_KEY)
     feed = StoredTable(spark, f"{folder}/feed", FEED_SCHEMA, key=RECORD_KEY)
 
+    def records_of(wanted: DataFrame) -> DataFrame:
+        """The records of some blocks, partitioned by block, each once however often it was sent."""
+        stored = records.read().join(wanted.select(*BLOCK_KEY).distinct(), BLOCK_KEY, "left_semi")
+        return first_per_group(stored.repartition(*BLOCK_KEY), [*BLOCK_KEY, "row_num"], list(STAGING_TITLES))
+
     def apply(batch: DataFrame, load_id: str) -> None:
-        records.load(batch.dropDuplicates(RECORD_KEY), load_id=load_id)
-        grown = stash(summarize_blocks(records.read(batch.select(*BLOCK_KEY))))
+        records.load(batch, load_id=load_id)
+        grown = stash(summarize_blocks(records_of(batch)))
         before = blocks.read(grown.select("source_file"))
         links = link_blocks(drop_matches(before, grown.select(*BLOCK_KEY)).union(grown))
         disturbed = _inheritance(links).subtract(_inheritance(link_blocks(before)))
         stale = stash(keep_matches(links, disturbed.select(*BLOCK_KEY).union(grown.select(*BLOCK_KEY))))
 
-        affected = records.read(stale.select(*BLOCK_KEY))
+        affected = records_of(stale)
         rebuilt = to_feed_rows(exported_records(label_records(affected, stale)), rules)
         feed.load(rebuilt, remove=affected if feed.exists() else None, load_id=load_id)
         # The summaries go last: a batch that is repeated must find them as they were before it.
         blocks.load(grown, load_id=load_id)
 
-    return LiveTable(start_stream(arrivals, apply, folder, every), feed)
+    return LiveTable(start_stream(arrivals, apply, folder, every, has_state=False), feed)
 
 
 def watch_barcode_conflicts(staging: DataFrame, folder: str, every: str | None = None) -> LiveTable:
