@@ -39,6 +39,11 @@ def field_value(field: Column) -> Column:
     return F.when(field.startswith('"'), inside_quotes).otherwise(F.ltrim(field, F.lit(" \t")))
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line that starts a record ends in the middle of a quoted field."""
+    return F.element_at(split_fields(line), -1).rlike(rf'\A"{QUOTED_TEXT}\z')
+
+
 def csv_line(columns: Iterable[str], quoting: Mapping[str, str]) -> Column:
     """The line that Spark's CSV writer gives these columns, without its line end."""
     return F.to_csv(F.struct(*columns), dict(quoting))

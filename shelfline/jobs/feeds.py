@@ -20,7 +20,8 @@ from shelfline.functions.text import percent_decoded
 from shelfline.layouts import FEED_TITLES, FIRST_RECORD
 from shelfline.operators.ordering import block_of
 from shelfline.plans import validation
-from shelfline.plans.extract import flag_split_products, number_staging
+from shelfline.plans.audit import unlisted_stock
+from shelfline.plans.extract import extract_styles, flag_split_products, number_staging
 from shelfline.plans.feed import (
     UPLOAD_LIMIT,
     assign_upload_batches,
@@ -29,6 +30,7 @@ from shelfline.plans.feed import (
     to_feed_rows,
     with_batch_numbers,
 )
+from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.plans.sheets import parse_sheets
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -87,11 +89,22 @@ def export_extract(staging: DataFrame, output: str, run_time: datetime, rules: R
     return export_feeds(number_staging(staging).withColumn("source_file", F.lit("")), output, run_time, rules)
 
 
-def export_consistent_products(
-    staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES
+def export_unlisted_stock(
+    tickets: DataFrame,
+    styles: DataFrame,
+    sku_lookups: DataFrame,
+    sku_report: DataFrame,
+    listed_styles: DataFrame,
+    output: str,
+    run_time: datetime,
+    rules: Rules = DEFAULT_RULES,
 ) -> FeedExport:
-    """Like ``export_extract``, but products that could void the feed go to the quarantine."""
-    flagged = flag_split_products(stash(staging))
+    """Write the feed of every style that the audit reports.
+
+    Nobody has looked over this list, so styles that could void the feed go to the quarantine.
+    """
+    gaps = unlisted_stock(sku_report, styles, listed_styles, rules).select("style")
+    flagged = flag_split_products(stash(extract_styles(tickets, styles, sku_lookups, gaps, rules)))
     replace_table(flagged.where("is_split").drop("is_split"), f"{output}/quarantine")
     return export_extract(flagged.where(~F.col("is_split")).drop("is_split"), output, run_time, rules)
 
@@ -118,7 +131,9 @@ def export_upload_batches(
 
     A product stays with its variants, even if that makes its batch larger.
     """
-    records = stash(exported_records(segment_runs(staging)))
+    runs = stash(segment_runs(staging))
+    report_problems(runs, output, rules)
+    records = exported_records(runs)
     assigned = stash(assign_upload_batches(records, limit))
     feed = to_feed_rows(with_batch_numbers(records, assigned), rules, keep=["batch_no"])
     _publish(feed, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output)
@@ -165,7 +180,7 @@ def write_feeds(feed: DataFrame, name: Column, folder: str) -> None:
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``export_feeds`` wrote, as ``(source_file, line_no, line)``."""
     escaped = F.regexp_extract("source_file", r"^feed=[^_]+_[0-9]+_(.*)", 1)
-    return read_lines(spark, folder).withColumn("source_file", percent_decoded(escaped))
+    return join_broken_records(read_lines(spark, folder)).withColumn("source_file", percent_decoded(escaped))
 
 
 def _publish(feed: DataFrame, name: Column, output: str) -> str | None:

@@ -1,7 +1,8 @@
 """Draft storefront categories from descriptions alone."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import PCA, Normalizer, StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +14,22 @@ from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources.scratch import stash
 
 CATEGORIES = 20
+# Only the commonest words say what kind of article something is; the rest name brands and models.
+COMMON_WORDS = 400
+THEMES = 10
 ITERATIONS = 15
 SEED = 7
-# A word in fewer descriptions than this names a model or a small brand, not a kind of article.
-MIN_WORD_SHARE = 0.004
 
 
 def draft_categories(
     styles: DataFrame, tickets: DataFrame, categories: int = CATEGORIES, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Cluster the described, active styles with k-means on the common words of their descriptions.
+    """Cluster the described, active styles with k-means on the themes of their descriptions.
 
-    Each distinct description counts once in training. A style's usual ``mkt_group`` is shown so that
-    people can judge and name the categories; it plays no part in finding them.
+    Themes are the principal components of the common words. They bring "dog kibble" and "cat stew"
+    together, which share no word but keep the same company. Each distinct description counts once in
+    training. A style's usual ``mkt_group`` is shown so that people can judge and name the categories;
+    it plays no part in finding them.
     """
     described = (
         active_styles(styles, rules)
@@ -33,16 +37,18 @@ def draft_categories(
         .select("style_id", word_tokens(fold("description")).alias("tokens"))
     )
     distinct = stash(described.select("tokens").distinct())
-    descriptions = distinct.count()
-    to_features = vectorizer(distinct, min_rows=max(2, int(descriptions * MIN_WORD_SHARE)))
-    to_unit_length = Normalizer(inputCol="features", outputCol="direction")
-
-    def directions(rows: DataFrame) -> DataFrame:
-        return to_unit_length.transform(to_features.transform(rows))
-
-    if descriptions > 1:
+    if distinct.count() > 1:
+        to_words = vectorizer(distinct, min_rows=1, size=COMMON_WORDS)
+        to_themes = Pipeline(
+            stages=[
+                to_words,
+                StandardScaler(inputCol="features", outputCol="scaled"),
+                PCA(inputCol="scaled", outputCol="themes", k=min(THEMES, len(to_words.vocabulary))),
+                Normalizer(inputCol="themes", outputCol="direction"),
+            ]
+        ).fit(distinct)
         k_means = KMeans(featuresCol="direction", predictionCol="category", k=categories, maxIter=ITERATIONS, seed=SEED)
-        clustered = fit(k_means, directions(distinct)).transform(directions(described))
+        clustered = fit(k_means, to_themes.transform(distinct)).transform(to_themes.transform(described))
     else:
         clustered = described.withColumn("category", F.lit(0))
 

@@ -9,18 +9,12 @@ from shelfline.functions.text import ColumnOrName, fold_or_empty, or_empty
 from shelfline.sources.scratch import session_folder, stash
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-HELD_OUT_ONE_IN = 5
+HELD_OUT_SHARE = 0.2
 
 # Models use the commonest tokens only, which bounds their size whatever the size of the catalog.
 VOCABULARY_SIZE = 1 << 15
 
 
-def role(key: str, label: str = "label") -> Column:
-    """Whether a row is learned from, held out, or has no label. The split depends on the key alone."""
-    held_out = F.pmod(F.xxhash64(key), F.lit(HELD_OUT_ONE_IN)) == 0
-    return F.when(F.col(label).isNull(), UNLABELLED).when(held_out, TEST).otherwise(TRAIN)
-
-
 def training_rows(examples: DataFrame) -> DataFrame:
     """The only rows that a model may learn from."""
     return examples.where(F.col("role") == TRAIN)
@@ -36,8 +30,8 @@ def value_tokens(**values: ColumnOrName) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}="), fold_or_empty(value)) for name, value in values.items()))
 
 
-def vectorizer(rows: DataFrame, min_rows: int = 2) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``, knowing the tokens that at least ``min_rows`` rows have.
+def vectorizer(rows: DataFrame, min_rows: int = 2, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
+    """Turns ``tokens`` into ``features``, knowing the commonest of those in ``min_rows`` rows or more.
 
     Ties are broken by token, so the features do not depend on how the rows are partitioned.
     """
@@ -47,7 +41,7 @@ def vectorizer(rows: DataFrame, min_rows: int = 2) -> CountVectorizerModel:
         .count()
         .where(F.col("count") >= min_rows)
         .orderBy(F.desc("count"), "token")
-        .limit(VOCABULARY_SIZE)
+        .limit(size)
     )
     vocabulary = [token for token, _ in commonest.collect()] or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
@@ -65,7 +59,14 @@ def fit(estimator: Estimator, rows: DataFrame) -> Model:
     return type(model).load(path)
 
 
-def with_features(examples: DataFrame) -> DataFrame:
-    """Compute the examples once, and add ``features`` for the ``tokens`` known from training rows."""
+def prepare(examples: DataFrame, key: str, label: str = "label") -> DataFrame:
+    """Compute the examples once, and add each one's ``role`` and the ``features`` of its ``tokens``.
+
+    The labelled rows whose keys have the lowest hashes are held out. That is blind to the labels,
+    gives the right share even of a few rows, and hardly changes as the catalog grows.
+    """
     examples = stash(examples)
+    is_labelled, draw = F.col(label).isNotNull(), F.hash(key)
+    cut_off = examples.where(is_labelled).agg(F.percentile_approx(draw, HELD_OUT_SHARE)).first()[0]
+    examples = examples.withColumn("role", F.when(~is_labelled, UNLABELLED).when(draw < cut_off, TEST).otherwise(TRAIN))
     return vectorizer(training_rows(examples)).transform(examples)

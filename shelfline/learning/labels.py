@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.feed import is_known_item_type
 from shelfline.functions.text import fold, strip
-from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features, word_tokens
+from shelfline.learning.examples import fit, prepare, training_rows, value_tokens, word_tokens
 from shelfline.operators.ordering import commonest
 from shelfline.rules import DEFAULT_RULES, Rules
 
@@ -39,7 +39,7 @@ def classify(examples: DataFrame, key: str) -> DataFrame:
     Returns ``(key, label, role, predicted, confidence)``. Without any training row there is nothing
     to propose, and the last two are null.
     """
-    examples = with_features(examples.select(key, "label", role(key).alias("role"), "tokens"))
+    examples = prepare(examples.select(key, "label", "tokens"), key)
     train = training_rows(examples)
     indexer = StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc").fit(train)
     if len(indexer.labels) < 2:

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features, word_tokens
+from shelfline.learning.examples import fit, prepare, training_rows, value_tokens, word_tokens
 from shelfline.operators.medians import lower_median
 from shelfline.operators.ordering import commonest
 
@@ -22,11 +22,8 @@ def estimate_style_prices(tickets: DataFrame) -> DataFrame:
     labels = lower_median(styled.where(F.col("price") > 0), "style_id", "price", "label")
     typical = commonest(styled, ["style_id"], ["description", "brand", "typ", "of2", "siz"])
     tokens = F.concat(word_tokens("description"), value_tokens(brand="brand", typ="typ", group="of2", size="siz"))
-    examples = with_features(
-        typical.join(labels, "style_id", "left").select(
-            "style_id", "label", role("style_id").alias("role"), F.log("label").alias("target"), tokens.alias("tokens")
-        )
-    )
+    styles = typical.join(labels, "style_id", "left").select("style_id", "label", tokens.alias("tokens"))
+    examples = prepare(styles, "style_id").withColumn("target", F.log("label"))
 
     train = training_rows(examples)
     lowest, highest = train.agg(F.min("target"), F.max("target")).first()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import fold
-from shelfline.learning.examples import fit, role, training_rows, value_tokens, with_features
+from shelfline.learning.examples import fit, prepare, training_rows, value_tokens
 from shelfline.operators.joins import flag_matches
 from shelfline.operators.ordering import commonest
 from shelfline.plans.audit import listed_codes
@@ -24,16 +24,10 @@ def score_listing_priority(sku_report: DataFrame, listed_styles: DataFrame) -> D
     stock = sku_report.dropna(subset=["style"]).withColumn("style", fold("style"))
     amounts = {"price": F.avg("price"), "units": F.sum("qoh"), "stock_rows": F.count("*")}
     sizes = stock.groupBy("style").agg(*(_magnitude(amount).alias(name) for name, amount in amounts.items()))
-    styles = flag_matches(commonest(stock, ["style"], TRAITS).join(sizes, "style"), listed_codes(listed_styles), "listed")
-    examples = with_features(
-        styles.select(
-            "style",
-            "listed",
-            role("style", "listed").alias("role"),
-            F.col("listed").cast("double").alias("target"),
-            value_tokens(**{name: name for name in (*TRAITS, *amounts)}).alias("tokens"),
-        )
-    )
+    tokens = value_tokens(**{name: name for name in (*TRAITS, *amounts)})
+    styles = commonest(stock, ["style"], TRAITS).join(sizes, "style").select("style", tokens.alias("tokens"))
+    examples = prepare(flag_matches(styles, listed_codes(listed_styles), "listed"), "style", "listed")
+    examples = examples.withColumn("target", F.col("listed").cast("double"))
 
     train = training_rows(examples)
     listed_share = train.agg(F.avg("target")).first()[0] or 0.0

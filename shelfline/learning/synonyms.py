@@ -8,7 +8,7 @@ the full word. The second clue is what keeps ``ct`` from becoming ``cat`` and ``
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import skew_join
@@ -25,54 +25,56 @@ WORD = r"[\p{L}\p{N}][\p{L}\p{N}']*(?:-(?=\p{L}))?"
 
 # A shortened word keeps at least this many consonants, and loses at most this many from its end.
 MIN_KEPT, MAX_CUT = 3, 4
-MIN_NAMES = 2
-MIN_CONFIDENCE = 0.6
+MIN_USES = 2
+MIN_CONFIDENCE = 0.5
+CONTEXT = ("side", "neighbour")
 
 
 def learn_synonyms(
-    styles: DataFrame, staging: DataFrame, min_names: int = MIN_NAMES, min_confidence: float = MIN_CONFIDENCE
+    styles: DataFrame, staging: DataFrame, min_uses: int = MIN_USES, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """One row per ``variant`` that should be listed under another ``keyword``.
 
-    ``kind`` is ``abbreviation`` or ``spelling``. ``variant_uses`` and ``keyword_uses`` count the
-    uses in distinct names, and ``confidence`` is the share of the variant's contexts in which the
-    keyword stands as well.
+    ``kind`` is ``abbreviation`` or ``spelling``. ``variant_uses`` and ``keyword_uses`` count uses in
+    distinct names, and ``confidence`` is the share of the variant's neighbours that the keyword has
+    as well.
     """
+    term, full = F.col("term"), F.col("full")
     names = styles.select("description").union(staging.select("name")).toDF("name").dropna().distinct()
     uses = stash(_uses(names))
-    terms = stash(
-        first_per_group(
-            uses.where(F.col("side") == "before")
-            .groupBy("term", "spelling")
-            .agg(F.sum("uses").alias("spelling_uses"))
-            .withColumn("term_uses", F.sum("spelling_uses").over(Window.partitionBy("term"))),
-            ["term"],
-            [F.desc("spelling_uses"), "spelling"],
-        ).drop("spelling_uses")
+    spellings = uses.where(F.col("side") == "before").groupBy("term", "spelling").agg(F.sum("uses").alias("uses"))
+
+    contexts = uses.where(F.col("neighbour") != "").groupBy("term", *CONTEXT).agg(F.sum("uses").alias("uses"))
+    totals = uses.groupBy("term").agg(
+        F.sum(F.when(F.col("side") == "before", F.col("uses"))).alias("variant_uses"),
+        F.sum(F.when(F.col("neighbour") != "", F.col("uses"))).alias("neighbours"),
     )
-    contexts = skew_join(uses.groupBy("term", "side", "neighbour").agg(F.sum("uses").alias("uses")), terms, "term")
+    contexts = skew_join(contexts, totals.where(F.col("variant_uses") >= min_uses), "term")
 
-    term, full = F.col("term"), F.col("full")
     nominees = first_per_group(
-        contexts.withColumn("outline", F.explode(_shortenings(_outline(term)))),
-        ["outline", "side", "neighbour"],
-        [_is_spelled_out(term).desc(), F.desc("term_uses"), "term"],
-    ).select("outline", "side", "neighbour", term.alias("full"))
+        contexts.withColumn("outline", F.explode(_shortenings(term))),
+        ["outline", *CONTEXT],
+        [_has_vowels(term).desc(), _has_marks(term).desc(), F.desc("variant_uses"), "term"],
+    ).select("outline", *CONTEXT, term.alias("full"))
     votes = (
-        skew_join(contexts.withColumn("outline", _outline(term)), nominees, ["outline", "side", "neighbour"])
+        skew_join(contexts.withColumn("outline", _outline(term)), nominees, ["outline", *CONTEXT])
         .where((term != full) & ~term.contains("-") & _is_subsequence(_letters(term), _letters(full)))
-        .groupBy("term", "term_uses", "full")
-        .agg((F.sum("uses") / (2 * F.col("term_uses"))).alias("confidence"))
-        .where((F.col("term_uses") >= min_names) & (F.col("confidence") >= min_confidence))
+        .groupBy("term", "variant_uses", "neighbours", _letters(full).alias("letters"))
+        .agg((F.sum("uses") / F.col("neighbours")).alias("confidence"))
+        .where(F.col("confidence") > min_confidence)
     )
-    best = first_per_group(votes, ["term"], [F.desc("confidence"), "full"])
-    return skew_join(best, terms.toDF("full", "keyword", "keyword_uses"), "full").select(
-        term.alias("variant"),
-        "keyword",
-        F.when(_letters(term) == _letters(full), "spelling").otherwise("abbreviation").alias("kind"),
-        F.col("term_uses").alias("variant_uses"),
-        "keyword_uses",
-        "confidence",
+    best = first_per_group(votes, ["term"], [F.desc("confidence"), "letters"])
+    return (
+        skew_join(best, _keywords(spellings), "letters")
+        .where(term != F.lower("keyword"))
+        .select(
+            term.alias("variant"),
+            "keyword",
+            F.when(_letters(term) == F.col("letters"), "spelling").otherwise("abbreviation").alias("kind"),
+            "variant_uses",
+            "keyword_uses",
+            "confidence",
+        )
     )
 
 
@@ -104,6 +106,15 @@ def _uses(names: DataFrame) -> DataFrame:
     )
 
 
+def _keywords(spellings: DataFrame) -> DataFrame:
+    """How to write each sequence of letters: with its marks if it has any, and not in capitals."""
+    term, spelling = F.col("term"), F.col("spelling")
+    preferred = [_has_marks(term).desc(), spelling == F.upper(spelling), F.desc("uses"), spelling]
+    return first_per_group(spellings.withColumn("letters", _letters(term)), ["letters"], preferred).select(
+        "letters", spelling.alias("keyword"), F.col("uses").alias("keyword_uses")
+    )
+
+
 def _letters(term: Column) -> Column:
     return F.translate(term, ACCENTED + "-'", PLAIN)
 
@@ -113,13 +124,19 @@ def _outline(term: Column) -> Column:
     return F.regexp_replace(_letters(term), "(?<=.)[aeiou]", "")
 
 
-def _shortenings(outline: Column) -> Column:
+def _shortenings(term: Column) -> Column:
+    """The outlines of a term's abbreviations. A hyphenated pair is not cut, or it would be its first word."""
+    outline = _outline(term)
     length = F.length(outline)
-    shortest = F.least(length, F.greatest(length - MAX_CUT, F.lit(MIN_KEPT)))
-    return F.transform(F.sequence(shortest, length), lambda kept: F.left(outline, kept))
+    shortest = F.when(term.contains("-"), length).otherwise(F.greatest(length - MAX_CUT, F.lit(MIN_KEPT)))
+    return F.transform(F.sequence(F.least(shortest, length), length), lambda kept: F.left(outline, kept))
+
+
+def _has_marks(term: Column) -> Column:
+    return term != _letters(term)
 
 
-def _is_spelled_out(term: Column) -> Column:
+def _has_vowels(term: Column) -> Column:
     return _letters(term) != _outline(term)
 
 

@@ -50,10 +50,12 @@ def price_periods(prices: DataFrame) -> DataFrame:
     Periods are first formed within each hour. Only the first and last period of an hour can reach
     beyond it, so only those are then ordered by barcode, however often a barcode was submitted.
     """
+    # Taken from the text, because the date functions would shift a local time that daylight saving skips.
+    hour = F.substring_index(F.col("valid_from").cast("string"), ":", 1)
     in_hour = Window.partitionBy("barcode", "hour").orderBy("valid_from")
     hourly = (
         prices.select("barcode", F.col("saved_at").alias("valid_from"), "price")
-        .withColumn("hour", F.unix_date(F.to_date("valid_from")).cast("bigint") * 24 + F.hour("valid_from"))
+        .withColumn("hour", hour)
         .withColumn("previous_price", F.lag("price").over(in_hour))
         .where(~F.col("price").eqNullSafe(F.col("previous_price")))
         .withColumn("valid_to", F.lead("valid_from").over(in_hour))

@@ -7,8 +7,9 @@ from shelfline.functions.text import in_quotes, or_empty
 from shelfline.jobs.extract import export_staging
 from shelfline.layouts import EXTRACT_TABLES
 from shelfline.plans import extract, pos
+from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.sheets import parse_sheets
-from shelfline.sources.scratch import session_folder
+from shelfline.sources.scratch import session_folder, stash
 from shelfline.sources.tables import read_table, read_tables
 from shelfline.sources.text_files import read_lines
 
@@ -73,7 +74,7 @@ def sink_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that a feed job reads from the staging CSV that the extract writes."""
     output = f"{session_folder(spark)}/staging.csv"
     export_staging(*read_tables(spark, data_dir, *EXTRACT_TABLES, "style_keys"), output)
-    return parse_sheets(read_lines(spark, output))
+    return parse_sheets(stash(join_broken_records(read_lines(spark, output))))
 
 
 def classify_item_type(spark: SparkSession, data_dir: str) -> DataFrame:

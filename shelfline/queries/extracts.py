@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.csv import QUOTE_ALL
 from shelfline.jobs.extract import export_staging, export_store_catalogs
-from shelfline.jobs.feeds import export_consistent_products, export_extract
+from shelfline.jobs.feeds import export_extract, export_unlisted_stock
 from shelfline.layouts import EXTRACT_TABLES, FEED_TITLES, STAGING_TITLES
-from shelfline.plans.audit import unlisted_stock
 from shelfline.plans.extract import extract_styles
 from shelfline.sources.csv_files import as_lines
 from shelfline.sources.scratch import session_folder
@@ -40,10 +39,5 @@ def catalog_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import feed of everything that the audit finds in stock but unlisted."""
-    tickets, styles, sku_lookups, sku_report, listed_styles = read_tables(
-        spark, data_dir, *EXTRACT_TABLES, "sku_report", "listed_styles"
-    )
-    gaps = unlisted_stock(sku_report, styles, listed_styles).select("style")
-    staging = extract_styles(tickets, styles, sku_lookups, gaps)
-    export = export_consistent_products(staging, session_folder(spark), datetime.now())
-    return export.rows.select("row_num", *FEED_TITLES)
+    tables = read_tables(spark, data_dir, *EXTRACT_TABLES, "sku_report", "listed_styles")
+    return export_unlisted_stock(*tables, session_folder(spark), datetime.now()).rows.select("row_num", *FEED_TITLES)

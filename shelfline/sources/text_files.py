@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import is_blank, percent_decoded
+from shelfline.operators.joins import skew_join
 from shelfline.sources import folders
 from shelfline.sources.scratch import stash
 
@@ -23,8 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
     the splits before it are added afterwards.
     """
-    content = folders.content_of(spark, path)
-    text = spark.read.text(content, recursiveFileLookup=True)
+    text = spark.read.text(folders.content_of(spark, path), recursiveFileLookup=True)
     lines = stash(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    source_file = _source_file(folders.qualified(spark, content), folders.qualified(spark, path).rpartition("/")[2])
+    source_file = _source_file(spark, path)
     in_file_order = Window.partitionBy("source_file").orderBy("uri", "split")
     splits = (
         lines.groupBy("uri", "split")
@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("source_file", source_file)
         .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_id"))
     )
-    numbered = lines.join(splits, ["uri", "split"]).select(
+    numbered = skew_join(lines, splits, ["uri", "split"], "left").select(
         "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line"
     )
     listing = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
@@ -49,8 +49,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.union(empty_files.select("source_file", F.lit(1), F.lit("")))
 
 
-def _source_file(root: str, root_name: str) -> Column:
-    """Name the file at ``uri`` by its path below ``root``, or ``root_name`` if it is the root."""
+def read_save_times(spark: SparkSession, path: str) -> DataFrame:
+    """``(source_file, saved_at)`` for the files that ``read_lines`` reads, in the session's time zone."""
+    files = spark.read.load(folders.content_of(spark, path), "binaryFile", recursiveFileLookup=True)
+    return (
+        files.withColumn("uri", F.col("_metadata.file_path"))
+        .groupBy(_source_file(spark, path).alias("source_file"))
+        .agg(F.max("modificationTime").cast("timestamp_ntz").alias("saved_at"))
+    )
+
+
+def _source_file(spark: SparkSession, path: str) -> Column:
+    """Name the file at ``uri`` by its place below ``path``, or by its own name if it is that path."""
+    root = folders.qualified(spark, folders.content_of(spark, path))
+    root_name = folders.qualified(spark, path).rpartition("/")[2]
     below_root = F.substr(F.regexp_replace(percent_decoded("uri"), "^file:/+", "file:/"), F.lit(len(root) + 1))
     name = F.regexp_replace(below_root, r"/part-[0-9]{5,}[^/]*\z|\A/", "")
     return F.when(name == "", root_name).otherwise(name)
