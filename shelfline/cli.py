@@ -23,7 +23,7 @@ from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.session import build_session
 from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.scratch import stash
-from shelfline.sources.stored_table import replace_table
+from shelfline.sources.stored_table import read_stored_table, replace_table
 from shelfline.sources.tables import read_table, stream_table
 from shelfline.sources.text_files import read_key_list, read_lines, read_save_times
 from shelfline.streaming.requests import extract_on_request, maintain_listed_styles
@@ -51,11 +51,14 @@ OPTIONS = {
     "--every": {"help": "time between batches, such as '1 minute' (default: catch up and end)"},
     "--save": {"help": "folder to publish the result to as Parquet (default: show its first rows)"},
     "--rules": {"help": "JSON file that overrides business rules"},
+    "path": {"help": "the table's folder"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
-FROM_POS = ("--tables", "--database", "--store", "--output", "--rules")
-FROM_SHEETS = ("--input", "--multi-line", "--output", "--rules")
-FROM_STREAM = ("--tables", "--store", "--output", "--every", "--rules")
+FROM_POS = ("--tables", "--database", "--output", "--rules")
+FROM_STORE = (*FROM_POS, "--store")
+FROM_SHEETS = ("--input", "--multi-line", "--output")
+TO_FEEDS = (*FROM_SHEETS, "--run-time", "--rules")
+FROM_STREAM = ("--tables", "--output", "--every")
 
 
 @dataclass
@@ -94,10 +97,7 @@ class Run:
         if name == "barcode_keys":
             return read_key_list(self.spark, self.options.barcodes, "barcode")
         if name == "listed_styles" and self.options.listed:
-            listed = audit.listed_styles_table(self.spark, self.options.listed)
-            if not listed.exists():
-                raise FileNotFoundError(f"{self.options.listed} holds no listed-styles table")
-            return listed.read()
+            return read_stored_table(self.spark, self.options.listed)
         if name in POS_RELATIONS and self.options.database:
             # A job may scan a table twice, and a live database could change in between.
             return stash(read_relation(self.spark, DatabaseSettings.from_file(self.options.database), name))
@@ -111,9 +111,9 @@ class Run:
         """An input table as a stream."""
         return stream_table(self.spark, self.required("tables"), name)
 
-    def lines(self) -> DataFrame:
+    def lines(self, keep_empty_files: bool = False) -> DataFrame:
         """The input sheets, one line per record."""
-        lines = read_lines(self.spark, self.options.input)
+        lines = read_lines(self.spark, self.options.input, keep_empty_files)
         return stash(join_broken_records(lines)) if self.options.multi_line else lines
 
     def sheets(self) -> DataFrame:
@@ -136,58 +136,59 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("extract", *FROM_POS, "--styles")
+@command("extract", *FROM_STORE, "--styles")
 def _extract(run: Run) -> None:
     """Write the staging CSV of the listed styles."""
     extract.export_staging(*run.tables(*EXTRACT_TABLES, "style_keys"), run.output, run.rules)
 
 
-@command("extract-stores", "--tables", "--database", "--stores", "--output", "--rules")
+@command("extract-stores", *FROM_POS, "--stores")
 def _extract_stores(run: Run) -> None:
     """Write each store's whole sellable catalog as a staging CSV."""
     extract.export_store_catalogs(*run.tables(*EXTRACT_TABLES), run.output, run.options.stores, run.rules)
 
 
-@command("feed", *FROM_SHEETS, "--run-time")
+@command("feed", *TO_FEEDS)
 def _feed(run: Run) -> int:
     """Convert staging CSV files into import feeds."""
     return _status(feeds.export_sheets(run.lines(), run.output, run.time, run.rules).voided_files)
 
 
-@command("catalog-feed", *FROM_POS, "--styles", "--run-time")
+@command("catalog-feed", *FROM_STORE, "--styles", "--run-time")
 def _catalog_feed(run: Run) -> int:
     """Write the import feed of the listed styles straight from the POS tables."""
     staging = extract_styles(*run.tables(*EXTRACT_TABLES, "style_keys"), run.rules)
     return _status(feeds.export_extract(staging, run.output, run.time, run.rules).voided_files)
 
 
-@command("gap-feed", *FROM_POS, "--listed", "--run-time")
+@command("gap-feed", *FROM_STORE, "--listed", "--run-time")
 def _gap_feed(run: Run) -> int:
     """Write the import feed of everything that is in stock but unlisted."""
     tables = run.tables(*EXTRACT_TABLES, "sku_report", "listed_styles")
     return _status(feeds.export_unlisted_stock(*tables, run.output, run.time, run.rules).voided_files)
 
 
-@command("export-batch", *FROM_SHEETS, "--run-time", "--waves")
+@command("export-batch", *TO_FEEDS, "--waves")
 def _export_batch(run: Run) -> int:
     """Convert a folder of staging files, keep a manifest, and resume after a stop."""
-    manifest = batch_export.export_batch(run.lines(), run.output, run.time, run.options.waves, run.rules)
+    lines = run.lines(keep_empty_files=True)
+    manifest = batch_export.export_batch(lines, run.output, run.time, run.options.waves, run.rules)
     return _status(manifest.where("status = 'aborted'").count())
 
 
-@command("quarantine-feed", *FROM_SHEETS, "--run-time")
+@command("quarantine-feed", *TO_FEEDS)
 def _quarantine_feed(run: Run) -> None:
     """Convert staging files, setting broken runs aside instead of voiding their file."""
     feeds.export_with_quarantine(run.sheets(), run.output, run.time, run.rules)
 
 
-@command("upload-batches", *FROM_SHEETS, "--run-time", "--limit")
+@command("upload-batches", *TO_FEEDS, "--limit")
 def _upload_batches(run: Run) -> None:
     """Convert staging files into upload files of limited size."""
     feeds.export_upload_batches(run.sheets(), run.output, run.time, run.options.limit, run.rules)
 
 
-@command("validate", *FROM_SHEETS)
+@command("validate", *FROM_SHEETS, "--rules")
 def _validate(run: Run) -> int:
     """Store the diagnostics of staging files without exporting them."""
     return _status(feeds.validate_sheets(run.sheets(), run.output, run.rules).where("severity = 'fatal'").count())
@@ -199,19 +200,19 @@ def _audit(run: Run) -> None:
     audit.export_worksheet(*run.tables(*AUDIT_TABLES), run.output, run.rules)
 
 
-@command("audit-barcodes", *FROM_POS, "--barcodes")
+@command("audit-barcodes", *FROM_STORE, "--barcodes")
 def _audit_barcodes(run: Run) -> None:
     """Work out the listed styles from the storefront's barcodes, then write the worksheet."""
     audit.audit_storefront(*run.tables("barcode_keys", "tickets", "styles", "sku_report"), run.output, run.rules)
 
 
-@command("resolve", *FROM_POS, "--barcodes")
+@command("resolve", *FROM_STORE, "--barcodes")
 def _resolve(run: Run) -> None:
     """Write the styles that the storefront's barcodes belong to, as a list of SQL literals."""
     audit.export_style_literals(*run.tables("tickets", "styles", "barcode_keys"), run.output, run.rules)
 
 
-@command("reload-listed", *FROM_POS, "--barcodes")
+@command("reload-listed", *FROM_STORE, "--barcodes")
 def _reload_listed(run: Run) -> None:
     """Replace the listed-styles table with the styles of the storefront's barcodes."""
     table = audit.listed_styles_table(run.spark, run.output)
@@ -226,7 +227,7 @@ def _merge_listed(run: Run) -> None:
     merged.groupBy("action").count().show()
 
 
-@command("stock-update", *FROM_POS, "--barcodes")
+@command("stock-update", *FROM_STORE, "--barcodes")
 def _stock_update(run: Run) -> None:
     """Write the current stock of each storefront barcode as a CSV for upload."""
     audit.export_stock_update(*run.tables("barcode_keys", "tickets", "sku_report"), run.output, run.rules)
@@ -244,7 +245,7 @@ def _price_history(run: Run) -> None:
     catalog.update_price_history(run.sheets(), run.output)
 
 
-@command("keyword-index", *FROM_SHEETS)
+@command("keyword-index", *FROM_SHEETS, "--rules")
 def _keyword_index(run: Run) -> None:
     """Replace the table of search keywords and the products that they find."""
     build_keyword_index(run.sheets(), run.output, run.rules)
@@ -256,7 +257,7 @@ def _snapshot(run: Run) -> None:
     snapshot_database(run.spark, DatabaseSettings.from_file(run.required("database")), run.output).show()
 
 
-@command("stream-feed", *FROM_STREAM)
+@command("stream-feed", *FROM_STREAM, "--rules")
 def _stream_feed(run: Run) -> None:
     """Keep the import feed current while staging_rows grows."""
     maintain_feed(run.stream("staging_rows"), run.output, run.options.every, run.rules).finish()
@@ -268,21 +269,21 @@ def _stream_conflicts(run: Run) -> None:
     watch_barcode_conflicts(run.stream("staging_rows"), run.output, run.options.every).finish()
 
 
-@command("stream-requests", *FROM_STREAM)
+@command("stream-requests", *FROM_STREAM, "--rules", "--store")
 def _stream_requests(run: Run) -> None:
     """Extract each style once while style_keys grows."""
     tables = run.tables(*EXTRACT_TABLES)
     extract_on_request(run.stream("style_keys"), *tables, run.output, run.options.every, run.rules).finish()
 
 
-@command("stream-barcodes", *FROM_STREAM)
+@command("stream-barcodes", *FROM_STREAM, "--rules", "--store")
 def _stream_barcodes(run: Run) -> None:
     """Keep the listed styles current while barcode_keys grows."""
     tables = run.tables("tickets", "styles")
     maintain_listed_styles(run.stream("barcode_keys"), *tables, run.output, run.options.every, run.rules).finish()
 
 
-@command("stream-unlisted", *FROM_STREAM, "--listed")
+@command("stream-unlisted", *FROM_STREAM, "--rules", "--listed")
 def _stream_unlisted(run: Run) -> None:
     """Keep the list of unlisted styles with stock current while sku_report grows."""
     tables = run.tables("styles", "listed_styles")
@@ -298,11 +299,13 @@ def _stream_arrivals(run: Run) -> None:
 @command("query", "name", "--tables", "--save")
 def _query(run: Run) -> None:
     """Run a report, a model or a single step by name, with the default rules."""
-    result = all_queries()[run.options.name](run.spark, run.required("tables"))
-    if run.options.save:
-        replace_table(result, run.options.save)
-    else:
-        result.show(truncate=40)
+    _show_or_save(all_queries()[run.options.name](run.spark, run.required("tables")), run.options.save)
+
+
+@command("table", "path", "--save")
+def _table(run: Run) -> None:
+    """Read the current rows of a table that another command maintains."""
+    _show_or_save(read_stored_table(run.spark, run.options.path), run.options.save)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -322,5 +325,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return options.handler(Run(spark or build_session(), options)) or 0
 
 
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        replace_table(result, folder)
+    else:
+        result.show(truncate=40)
+
+
 def _status(voided_files: int) -> int:
     return FILES_VOIDED if voided_files else 0

@@ -19,8 +19,8 @@ def check_digit_matches(digits: Column) -> Column:
     """Whether a code of up to 14 digits, weighted 1, 3, 1, ... from the right, sums to a multiple of 10."""
     width = max(VALID_LENGTHS)
     padded = F.lpad(digits, width, "0")
-    weighted = (F.substring(padded, -place, 1).try_cast("int") * (1 if place % 2 else 3) for place in range(1, width + 1))
-    return sum(weighted, F.lit(0)) % 10 == 0
+    from_right = [F.substring(padded, -place, 1).try_cast("int") for place in range(1, width + 1)]
+    return (sum(from_right[0::2]) + 3 * sum(from_right[1::2])) % 10 == 0
 
 
 def upc_status(code: Column) -> Column:

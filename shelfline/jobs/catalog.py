@@ -7,7 +7,7 @@ set of files that it has seen.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs.loads import whole_file_loads
-from shelfline.plans.history import latest_first, latest_items, price_periods, submitted_prices
+from shelfline.plans.history import SUBMISSION_ORDER, latest_items, price_periods, submitted_prices
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable, refresh_derived
@@ -23,7 +23,7 @@ LOADS = 3
 
 def catalog_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored catalog, in which the most recently saved version of an item wins."""
-    return StoredTable(spark, path, CATALOG_SCHEMA, key=["sku", "item"], prefer=latest_first())
+    return StoredTable(spark, path, CATALOG_SCHEMA, key=["sku", "item"], latest_by=SUBMISSION_ORDER)
 
 
 def merge_into_catalog(staging: DataFrame, path: str, loads: int = LOADS, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -46,7 +46,7 @@ def update_price_history(staging: DataFrame, folder: str) -> DataFrame:
     """
     spark = staging.sparkSession
     submissions = StoredTable(
-        spark, f"{folder}/submissions", SUBMISSIONS_SCHEMA, key=["barcode", "saved_at"], prefer=latest_first()
+        spark, f"{folder}/submissions", SUBMISSIONS_SCHEMA, key=["barcode", "saved_at"], latest_by=SUBMISSION_ORDER
     )
     periods = StoredTable(spark, f"{folder}/periods", PERIODS_SCHEMA, key=["barcode", "valid_from"])
     refresh_derived(submissions, stash(submitted_prices(staging)), periods, ["barcode"], price_periods)

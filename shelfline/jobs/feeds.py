@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_AS_NEEDED
 from shelfline.functions.text import percent_decoded
-from shelfline.layouts import FEED_TITLES, FIRST_RECORD
+from shelfline.layouts import FEED_TITLES, FIRST_RECORD, STAGING_TITLES
 from shelfline.operators.ordering import block_of
 from shelfline.plans import validation
 from shelfline.plans.audit import unlisted_stock
@@ -32,12 +32,12 @@ from shelfline.plans.feed import (
 )
 from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.runs import RECORD_KEY, segment_runs
-from shelfline.plans.sheets import parse_sheets
+from shelfline.plans.sheets import number_lines, parse_sheets
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources import folders
 from shelfline.sources.csv_files import as_lines, write_csv_per_group
 from shelfline.sources.scratch import stash
-from shelfline.sources.stored_table import replace_table
+from shelfline.sources.stored_table import read_stored_table, replace_table
 from shelfline.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
@@ -117,9 +117,14 @@ def export_with_quarantine(
     Quarantined records are stored exactly as they came, with their ``reason``. Returns the
     ``destination`` and ``reason`` of every record.
     """
-    runs = stash(segment_runs(staging).withColumn("reason", validation.quarantine_reason()))
+    was_null = F.struct(*(F.isnull(name).alias(name) for name in STAGING_TITLES))
+    runs = segment_runs(staging.withColumn("was_null", was_null))
+    runs = stash(runs.withColumn("reason", validation.quarantine_reason()))
     is_usable = F.col("reason").isNull()
-    replace_table(staging.join(runs.where(~is_usable).select(*RECORD_KEY, "reason"), RECORD_KEY), f"{output}/quarantine")
+
+    as_typed = {name: F.when(~F.col("was_null")[name], F.col(name)) for name in STAGING_TITLES}
+    set_aside = runs.where(~is_usable).withColumns(as_typed).select(*staging.columns, "reason")
+    replace_table(set_aside, f"{output}/quarantine")
     _publish(to_feed_rows(runs.where(is_usable), rules), feed_name(run_time), output)
     return runs.select(*RECORD_KEY, F.when(is_usable, "feed").otherwise("quarantine").alias("destination"), "reason")
 
@@ -142,8 +147,8 @@ def export_upload_batches(
 
 def validate_sheets(staging: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store and return the diagnostics of staging records without exporting anything."""
-    table = replace_table(validation.diagnostics(segment_runs(staging), rules), f"{output}/diagnostics")
-    return staging.sparkSession.read.parquet(table)
+    replace_table(validation.diagnostics(segment_runs(staging), rules), f"{output}/diagnostics")
+    return read_stored_table(staging.sparkSession, f"{output}/diagnostics")
 
 
 def report_problems(runs: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> int:
@@ -159,7 +164,8 @@ def report_problems(runs: DataFrame, output: str, rules: Rules = DEFAULT_RULES)
             log.warning(WARNINGS[code], records, table)
     if voided_files:
         for row in stored.where("is_first_fatal").orderBy("source_file").take(FILES_NAMED_IN_LOG):
-            log.error("%s gives no feed: row %d starts a product on a variant", row.source_file or "the extract", row.row_num)
+            name = row.source_file or "the extract"
+            log.error("%s gives no feed: row %d starts a product on a variant", name, row.row_num)
         log.error("%d files are voided; the first offending row of each is marked in %s", voided_files, table)
     return voided_files
 
@@ -178,9 +184,10 @@ def write_feeds(feed: DataFrame, name: Column, folder: str) -> None:
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what ``export_feeds`` wrote, as ``(source_file, line_no, line)``."""
+    """Read what ``export_feeds`` wrote, in the form of ``FeedExport.lines``."""
     escaped = F.regexp_extract("source_file", r"^feed=[^_]+_[0-9]+_(.*)", 1)
-    return join_broken_records(read_lines(spark, folder)).withColumn("source_file", percent_decoded(escaped))
+    rows = number_lines(stash(join_broken_records(read_lines(spark, folder))))
+    return rows.select(percent_decoded(escaped).alias("source_file"), F.col("row_num").alias("line_no"), "line")
 
 
 def _publish(feed: DataFrame, name: Column, output: str) -> str | None:

@@ -47,7 +47,10 @@ def draft_categories(
                 Normalizer(inputCol="themes", outputCol="direction"),
             ]
         ).fit(distinct)
-        k_means = KMeans(featuresCol="direction", predictionCol="category", k=categories, maxIter=ITERATIONS, seed=SEED)
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        k_means = KMeans(
+            featuresCol="direction", predictionCol="category", k=categories, maxIter=ITERATIONS, seed=SEED, solver="row"
+        )
         clustered = fit(k_means, to_themes.transform(distinct)).transform(to_themes.transform(described))
     else:
         clustered = described.withColumn("category", F.lit(0))

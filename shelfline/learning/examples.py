@@ -10,6 +10,7 @@ from shelfline.sources.scratch import session_folder, stash
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HELD_OUT_SHARE = 0.2
+HASH_SLOTS = 1000
 
 # Models use the commonest tokens only, which bounds their size whatever the size of the catalog.
 VOCABULARY_SIZE = 1 << 15
@@ -66,7 +67,7 @@ def prepare(examples: DataFrame, key: str, label: str = "label") -> DataFrame:
     gives the right share even of a few rows, and hardly changes as the catalog grows.
     """
     examples = stash(examples)
-    is_labelled, draw = F.col(label).isNotNull(), F.hash(key)
-    cut_off = examples.where(is_labelled).agg(F.percentile_approx(draw, HELD_OUT_SHARE)).first()[0]
+    is_labelled, draw = F.col(label).isNotNull(), F.pmod(F.hash(key), F.lit(HASH_SLOTS))
+    cut_off = examples.where(is_labelled).agg(F.percentile(draw, HELD_OUT_SHARE)).first()[0]
     examples = examples.withColumn("role", F.when(~is_labelled, UNLABELLED).when(draw < cut_off, TEST).otherwise(TRAIN))
     return vectorizer(training_rows(examples)).transform(examples)

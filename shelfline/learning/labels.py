@@ -29,7 +29,8 @@ def propose_departments(sku_report: DataFrame) -> DataFrame:
     stock = sku_report.dropna(subset=["style"]).withColumns({"style": fold("style"), "label": fold("dept")})
     labels = commonest(stock.where(F.col("label") != ""), ["style"], ["label"])
     typical = commonest(stock, ["style"], ["description", "typ", "subtyp_1", "of2", "brand"])
-    tokens = F.concat(word_tokens("description"), value_tokens(typ="typ", subtype="subtyp_1", group="of2", brand="brand"))
+    traits = value_tokens(typ="typ", subtype="subtyp_1", group="of2", brand="brand")
+    tokens = F.concat(word_tokens("description"), traits)
     return classify(typical.join(labels, "style", "left").withColumn("tokens", tokens), "style")
 
 

@@ -92,7 +92,8 @@ def _uses(names: DataFrame) -> DataFrame:
         return F.lower(F.coalesce(F.get("words", place + distance), F.lit("")))
 
     def term(spelling: Column, length: int) -> Column:
-        return F.struct(F.rtrim(spelling, F.lit("-")).alias("spelling"), at(-1).alias("before"), at(length).alias("after"))
+        spelling = F.rtrim(spelling, F.lit("-"))
+        return F.struct(spelling.alias("spelling"), at(-1).alias("before"), at(length).alias("after"))
 
     single, pair = term(word, 1), term(F.concat(word, F.get("words", place + 1)), 2)
     return (

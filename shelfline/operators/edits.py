@@ -55,7 +55,7 @@ def nearest_text(texts: DataFrame, choices: DataFrame, key: str, edge: int = TEX
     """
     options = keep_matches(choices, texts.select(key)).select(key, F.struct("choice_id", "choice").alias("option"))
     values = texts.select(key, "text").unionByName(options, allowMissingColumns=True)
-    batches = tiles(values, key, ["text", "option"], edge).where(F.size("option") > 0).withColumn("text", F.explode("text"))
+    batches = tiles(values, key, ["text", "option"], edge).where(F.size("option") > 0)
 
     def scored(option: Column, *cut_off: Column) -> Column:
         distance = F.call_function("levenshtein", F.col("text"), option["choice"], *cut_off)
@@ -67,7 +67,8 @@ def nearest_text(texts: DataFrame, choices: DataFrame, key: str, edge: int = TEX
 
     best_in_tile = F.aggregate(F.slice("option", 2, F.size("option")), scored(F.col("option")[0]), better)
     return (
-        batches.withColumn("best", best_in_tile)
+        batches.withColumn("text", F.explode("text"))
+        .withColumn("best", best_in_tile)
         .groupBy(key, "text")
         .agg(F.min("best").alias("best"))
         .select(key, "text", "best.distance", "best.option.*")

@@ -68,8 +68,10 @@ def to_feed_rows(records: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequenc
         "price": price_override(),
         "upc_ean": F.col("upc"),
     }
-    is_header = F.col("is_header")
-    cells = (F.when(is_header, product.get(name, "")).otherwise(variant.get(name, "")).alias(name) for name in FEED_TITLES)
+    cells = (
+        F.when(F.col("is_header"), product.get(name, "")).otherwise(variant.get(name, "")).alias(name)
+        for name in FEED_TITLES
+    )
     return records.select(*RECORD_KEY, *cells, *keep)
 
 

@@ -67,7 +67,7 @@ def price_periods(prices: DataFrame) -> DataFrame:
         hourly.where(at_edge)
         .withColumns(
             {
-                "is_new": ~F.col("price").eqNullSafe(F.lag("price").over(in_barcode)),
+                "is_new": ~F.col("price").eqNullSafe(F.coalesce("previous_price", F.lag("price").over(in_barcode))),
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_barcode)),
             }
         )

@@ -26,7 +26,8 @@ def sellable_tickets(tickets: DataFrame, styles: DataFrame, rules: Rules = DEFAU
 
 def with_master(tickets: DataFrame, styles: DataFrame) -> DataFrame:
     """The tickets that have a style, with its ``master_style`` code and ``status_finish``."""
-    return skew_join(tickets, styles.select("style_id", F.col("style").alias("master_style"), "status_finish"), "style_id")
+    master = styles.select("style_id", F.col("style").alias("master_style"), "status_finish")
+    return skew_join(tickets, master, "style_id")
 
 
 def upcs(sku_lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -25,11 +25,16 @@ def parse_sheets(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
 
 def number_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Keep the lines that are records, each with its ``row_num`` and its file's ``layout``.
+    """The rows of ``number_lines`` that are records rather than titles."""
+    return number_lines(lines, block_rows).where(F.col("row_num") >= FIRST_RECORD)
 
-    Empty lines do not count, and the first other line of a file holds its titles. ``layout`` gives
-    the field index of each staging column, or -1. Lines are numbered within blocks, and only one
-    row per block is ordered by file, so a file of any length is spread over many tasks.
+
+def number_lines(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Keep the non-empty lines, each with its ``row_num`` and its file's ``layout``.
+
+    Row 1 of a file holds its titles. ``layout`` gives the field index of each staging column, or -1.
+    Lines are numbered within blocks, and only one row per block is ordered by file, so a file of any
+    length is spread over many tasks.
     """
     filled = lines.where(F.col("line") != "").withColumn("block", block_of("line_no", block_rows))
     up_to_block = Window.partitionBy("source_file").orderBy("block")
@@ -46,10 +51,8 @@ def number_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     )
     layout = F.array(*(F.array_position("titles", title.upper()).cast("int") - 1 for title in STAGING_TITLES.values()))
     in_block = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("line_no"))
-    return (
-        join_blocks(filled, blocks.withColumn("layout", layout), ["source_file", "block"])
-        .select("source_file", "line_no", (F.col("lines_before") + in_block).alias("row_num"), "line", "layout")
-        .where(F.col("row_num") >= FIRST_RECORD)
+    return join_blocks(filled, blocks.withColumn("layout", layout), ["source_file", "block"]).select(
+        "source_file", "line_no", (F.col("lines_before") + in_block).alias("row_num"), "line", "layout"
     )
 
 

@@ -24,7 +24,8 @@ def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[Co
         .when(~is_header & ~has_barcode, MISSING_BARCODE)
     )
     severity = F.when(code == ORPHAN_VARIANT, "fatal").otherwise("warning")
-    return runs.select(*RECORD_KEY, "product", code.alias("code"), severity.alias("severity"), *keep).dropna(subset=["code"])
+    checked = runs.select(*RECORD_KEY, "product", code.alias("code"), severity.alias("severity"), *keep)
+    return checked.dropna(subset=["code"])
 
 
 def is_first_orphan() -> Column:

@@ -9,7 +9,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.queries import audit_steps, audits, extract_steps, extracts, feed_steps, feeds, insights, quality, streams
+from shelfline.queries import (
+    audit_steps,
+    audits,
+    extract_steps,
+    extracts,
+    feed_steps,
+    feeds,
+    insights,
+    quality,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -24,7 +24,8 @@ def distinct_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_style_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each style's code as an entry of a SQL list."""
-    return read_table(spark, data_dir, "styles").select("style_id", "style", style_literal("style").alias("style_literal"))
+    styles = read_table(spark, data_dir, "styles")
+    return styles.select("style_id", "style", style_literal("style").alias("style_literal"))
 
 
 def filter_department(spark: SparkSession, data_dir: str) -> DataFrame:

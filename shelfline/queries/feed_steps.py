@@ -62,7 +62,11 @@ def sink_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_and_flag_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's code and name without outer white space, and whether it has a barcode."""
-    cells = {"trimmed_product": strip("product"), "trimmed_name": strip("name"), "has_barcode": ~is_blank("primary_barcode")}
+    cells = {
+        "trimmed_product": strip("product"),
+        "trimmed_name": strip("name"),
+        "has_barcode": ~is_blank("primary_barcode"),
+    }
     return _record_cells(spark, data_dir, "product", "name", "primary_barcode", **cells)
 
 

@@ -4,7 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.functions.feed import is_known_item_type, option_string, price_override, search_keywords, shipping_profile
+from shelfline.functions.feed import (
+    is_known_item_type,
+    option_string,
+    price_override,
+    search_keywords,
+    shipping_profile,
+)
 from shelfline.jobs import feeds
 from shelfline.jobs.batch_export import export_batch
 from shelfline.jobs.catalog import merge_into_catalog, update_price_history

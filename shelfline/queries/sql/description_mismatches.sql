@@ -8,7 +8,8 @@ WITH hidden AS (
 )
 SELECT code AS style, h.description, units, style_id, folded_description AS master_description,
     -- The built-in distance counts bytes, so each distinct character of the pair first gets one byte.
-    levenshtein(translate(h.description, alphabet, bytes), translate(folded_description, alphabet, bytes))::INT AS edit_distance
+    levenshtein(translate(h.description, alphabet, bytes), translate(folded_description, alphabet, bytes))::INT
+        AS edit_distance
 FROM hidden h
 JOIN folded_styles s USING (code),
 LATERAL (SELECT array_to_string(list_distinct(string_split(h.description || folded_description, '')), '') AS alphabet),

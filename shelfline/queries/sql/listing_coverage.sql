@@ -1,7 +1,7 @@
 -- uses: folded_stock
 WITH stocked AS (
-    SELECT mkt_group, coalesce(upper(rtrim(dept, ' ')), '') AS dept, coalesce(upper(rtrim(brand, ' ')), '') AS brand, code,
-        listed AS is_listed, sum(qoh) AS units
+    SELECT mkt_group, coalesce(upper(rtrim(dept, ' ')), '') AS dept, coalesce(upper(rtrim(brand, ' ')), '') AS brand,
+        code, listed AS is_listed, sum(qoh) AS units
     FROM folded_stock
     WHERE code IS NOT NULL
     GROUP BY ALL

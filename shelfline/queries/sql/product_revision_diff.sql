@@ -17,7 +17,8 @@ versions AS (
     WHERE barcode <> ''
     GROUP BY ALL
 )
-SELECT product, barcode, CASE WHEN o.cells IS NULL THEN 'added' WHEN n.cells IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT product, barcode,
+    CASE WHEN o.cells IS NULL THEN 'added' WHEN n.cells IS NULL THEN 'removed' ELSE 'changed' END AS change,
     old_file, new_file, o.cells[1] AS old_price, n.cells[1] AS new_price
 FROM (FROM versions WHERE source_file = old_file) o
 FULL JOIN (FROM versions WHERE source_file = new_file) n USING (product, barcode, old_file, new_file)

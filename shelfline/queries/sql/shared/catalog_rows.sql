@@ -7,7 +7,8 @@ WITH eligible AS (
     WHERE active AND sellable AND regexp_matches(style, '[^\s\v\x{85}\pZ]')
 ),
 staged AS (
-    SELECT store_id, code, style AS product, '' AS search_keywords, coalesce(description, '') AS name, price_text AS price,
+    SELECT store_id, code, style AS product, '' AS search_keywords, coalesce(description, '') AS name,
+        price_text AS price,
         item_type, '' AS upc, '' AS primary_barcode, '' AS size, '' AS width, '' AS color,
         quoted_brand AS brand, pref_vendor, '1' AS row_priority
     FROM (

@@ -2,7 +2,8 @@
 -- uses: sheet_cells
 WITH sparse AS (
     SELECT source_file, row_num, 'Product' AS item, '' AS id, trimmed_name AS name, 'physical' AS type, product AS sku,
-        '' AS options, 'variant' AS inventory, '0' AS current_stock, price, array_to_string(keywords, ', ') AS search_keywords,
+        '' AS options, 'variant' AS inventory, '0' AS current_stock, price,
+        array_to_string(keywords, ', ') AS search_keywords,
         '' AS upc_ean, 'False' AS free_shipping, '0' AS fixed_shipping_cost, shipping[2]::VARCHAR AS weight,
         shipping[3]::VARCHAR AS width, shipping[4]::VARCHAR AS height, shipping[5]::VARCHAR AS depth,
         'False' AS is_visible, 'False' AS is_featured, shipping[1]::VARCHAR AS tax_class, 'New' AS product_condition,

@@ -3,7 +3,8 @@
 SELECT *,
     EXISTS (FROM listed_codes l WHERE l.code = r.code) AS listed,
     EXISTS (FROM folded_styles s WHERE s.active AND s.code = r.code) AS active,
-    EXISTS (FROM folded_styles s WHERE s.active AND s.code = r.code AND s.folded_description = r.folded_description) AS described
+    EXISTS (FROM folded_styles s WHERE s.active AND s.code = r.code AND s.folded_description = r.folded_description)
+        AS described
 FROM (
     SELECT *,
         upper(rtrim(style, ' ')) AS code,

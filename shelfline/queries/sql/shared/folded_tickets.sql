@@ -1,7 +1,8 @@
 -- Every ticket with the values and tests that the jobs derive from it.
 -- uses: folded_styles
 SELECT *,
-    CASE rule WHEN 'footwear' THEN '1' WHEN 'sock_insole' THEN '2' WHEN 'apparel' THEN '3' WHEN 'bottoms' THEN '5' ELSE '4' END AS item_type
+    CASE rule WHEN 'footwear' THEN '1' WHEN 'sock_insole' THEN '2' WHEN 'apparel' THEN '3' WHEN 'bottoms' THEN '5'
+        ELSE '4' END AS item_type
 FROM (
     SELECT *,
         upper(rtrim(style, ' ')) AS code,

@@ -3,10 +3,12 @@
 WITH parts AS (
     SELECT *,
         list_filter(
-            [regexp_replace(seed, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') FOR seed IN string_split(search_keywords, ',')],
+            [regexp_replace(seed, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+                FOR seed IN string_split(search_keywords, ',')],
             lambda seed: seed <> ''
         ) AS seeds,
-        list_filter(regexp_split_to_array(replace(name, '&', ''), '[-/:\s\v\x{85}\pZ]'), lambda word: word <> '') AS words
+        list_filter(regexp_split_to_array(replace(name, '&', ''), '[-/:\s\v\x{85}\pZ]'), lambda word: word <> '')
+            AS words
     FROM sheet_runs
 ),
 entries AS (

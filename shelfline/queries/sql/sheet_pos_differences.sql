@@ -1,7 +1,8 @@
 -- uses: sheet_records
 WITH held AS (
     SELECT sku_id, price,
-        upper(regexp_replace(coalesce(COLUMNS(['lookup', 'style']), ''), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'))
+        upper(regexp_replace(coalesce(COLUMNS(['lookup', 'style']), ''), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '',
+            'g'))
     FROM tickets
     WHERE store_id = 1
 ),
@@ -14,7 +15,8 @@ checked AS (
     SELECT source_file, row_num,
         CASE WHEN count(h.sku_id) = 0 THEN ['unknown_barcode'] ELSE [
             if(bool_or(h.style = upper(trimmed_product)), NULL, 'wrong_style'),
-            if(bool_or(regexp_full_match(r.price, '[0-9]{1,15}(\.[0-9]{1,2})?') AND try_cast(r.price AS DECIMAL(19, 2)) = h.price),
+            if(bool_or(regexp_full_match(r.price, '[0-9]{1,15}(\.[0-9]{1,2})?')
+                AND try_cast(r.price AS DECIMAL(19, 2)) = h.price),
                 NULL, 'wrong_price'),
             if(trimmed_upc = '' OR bool_or(known_upc = upper(trimmed_upc)), NULL, 'wrong_upc'),
             if(trimmed_upc = '' AND count(known_upc) > 0, 'missing_upc', NULL)

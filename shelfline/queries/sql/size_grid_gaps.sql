@@ -1,7 +1,8 @@
 -- uses: shown_options
 WITH offered AS (
     SELECT style, option, coalesce(list(DISTINCT value) FILTER (value <> ''), ['']) AS choices
-    FROM (SELECT style, unnest(['color', 'size', 'width']) AS option, unnest([color, size, width]) AS value FROM shown_options)
+    FROM (SELECT style, unnest(['color', 'size', 'width']) AS option, unnest([color, size, width]) AS value
+        FROM shown_options)
     GROUP BY ALL
 )
 SELECT style, color, size, width

@@ -8,7 +8,8 @@ successors AS MATERIALIZED (
 ),
 -- Walking backwards from the current codes never enters a cycle.
 walked AS (
-    SELECT code, successor AS current_code, 1::BIGINT AS hops FROM successors WHERE successor NOT IN (SELECT code FROM successors)
+    SELECT code, successor AS current_code, 1::BIGINT AS hops FROM successors
+    WHERE successor NOT IN (SELECT code FROM successors)
     UNION ALL
     SELECT s.code, current_code, hops + 1 FROM walked w JOIN successors s ON s.successor = w.code
 )

@@ -2,7 +2,9 @@ WITH codes AS (
     SELECT DISTINCT sku_id, coalesce(rtrim(lookup, ' '), '') AS code FROM sku_lookups WHERE typ = 1
 ),
 summed AS (
-    SELECT *, list_sum([try_cast(code[-i] AS INT) * if(i % 2 = 1, 1, 3) FOR i IN generate_series(1, length(code))]) % 10 = 0 AS checks
+    SELECT *,
+        list_sum([try_cast(code[-i] AS INT) * if(i % 2 = 1, 1, 3) FOR i IN generate_series(1, length(code))]) AS total,
+        total % 10 = 0 AS checks
     FROM codes
 )
 SELECT sku_id, code,

@@ -1,6 +1,7 @@
 WITH prices AS (SELECT DISTINCT style_id, sku_id, price FROM tickets WHERE store_id = 1 AND style_id IS NOT NULL),
 medians AS (
-    SELECT style_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price FROM prices WHERE price > 0 GROUP BY style_id
+    SELECT style_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price FROM prices WHERE price > 0
+    GROUP BY style_id
 )
 SELECT style_id, sku_id, price, median_price,
     CASE

@@ -7,8 +7,10 @@ WITH per_sku AS (
     GROUP BY ALL
 )
 SELECT vendor, brand, count(*) AS skus, count(*) FILTER (barcodes = 0) AS without_barcode,
-    count(*) FILTER (sku_id NOT IN (SELECT sku_id FROM sku_lookups WHERE typ = 1 AND rtrim(lookup, ' ') <> '')) AS without_upc,
-    count(*) FILTER (sku_id IN (SELECT sku_id FROM sku_lookups WHERE typ = 1 GROUP BY sku_id HAVING count(*) > 1)) AS doubled,
+    count(*) FILTER (sku_id NOT IN (SELECT sku_id FROM sku_lookups WHERE typ = 1 AND rtrim(lookup, ' ') <> ''))
+        AS without_upc,
+    count(*) FILTER (sku_id IN (SELECT sku_id FROM sku_lookups WHERE typ = 1 GROUP BY sku_id HAVING count(*) > 1))
+        AS doubled,
     1 - without_upc / skus AS upc_coverage
 FROM per_sku
 GROUP BY vendor, brand

@@ -27,7 +27,8 @@ def pack_size_families(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     name, amount, unit = (F.regexp_extract(fold("description"), PACK_SIZE, group) for group in (1, 2, 3))
     packs = (
         active_styles(styles, rules)
-        .select("style_id", F.rtrim(name).alias("family"), unit.alias("unit"), amount.try_cast("double").alias("amount"))
+        .withColumns({"family": F.rtrim(name), "unit": unit, "amount": amount.try_cast("double")})
+        .select("style_id", "family", "unit", "amount")
         .where(F.col("family") != "")
     )
     families = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.aggregates import varies
 from shelfline.functions.prices import price_text, typed_price
 from shelfline.functions.text import or_empty, typed_code
-from shelfline.operators.joins import drop_matches, keep_matches, skew_join
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, skew_join
 from shelfline.operators.ordering import block_of, top_per_group
 from shelfline.plans.feed import PRODUCT, build_feed
 from shelfline.plans.pos import store_tickets, upcs
@@ -17,6 +17,7 @@ from shelfline.sources.scratch import stash
 # The cells that make a variant count as changed between two sheets.
 VARIANT_CELLS = ("price", "upc", "size", "width", "color")
 MAX_SALTS = 8192
+FEW_UPCS = 8
 
 
 def duplicate_feed_skus(staging: DataFrame) -> DataFrame:
@@ -105,20 +106,37 @@ def pos_differences(
     held = store_tickets(tickets, rules).select(
         typed_code("lookup").alias("barcode"), typed_code("style").alias("style"), "price", "sku_id"
     )
-    known_upcs = upcs(sku_lookups, rules).withColumn("upc", typed_code("upc")).where(upc != "").distinct()
-    known = stash(skew_join(keep_matches(held, typed.select("barcode")).distinct(), known_upcs, "sku_id", "left"))
+    sku_upcs = stash(upcs(sku_lookups, rules).withColumn("upc", typed_code("upc")).where(upc != "").distinct())
+    matched = keep_matches(held, typed.select("barcode")).distinct()
+    known = stash(flag_matches(matched, sku_upcs.select("sku_id"), "has_upc"))
 
-    def statement(issue: str, value: Column = F.lit(None)) -> Column:
-        return F.struct(F.lit(issue).alias("issue"), value.alias("value"))
+    def statement(issue: str, value: Column | None = None) -> Column:
+        """What must be a fact for the issue not to arise. Without a value, it always arises."""
+        return F.struct(F.lit(issue).alias("issue"), F.lit(value).alias("value"))
 
     on_style, on_price = statement("wrong_style", F.col("style")), statement("wrong_price", price_text("price"))
     on_upc = statement("wrong_upc", upc)
-    facts = known.select("barcode", F.inline(F.array(on_style, on_price, on_upc)))
+    facts = known.select("barcode", F.inline(F.array(on_style, on_price))).union(
+        _upcs_of_barcodes(known, sku_upcs, typed).select("barcode", F.inline(F.array(on_upc)))
+    )
 
     upc_claim = F.when(upc != "", on_upc).when(F.col("has_upc"), statement("missing_upc"))
     claimed = F.when(F.col("has_upc").isNull(), F.array(statement("unknown_barcode"))).otherwise(
         F.array_compact(F.array(on_style, on_price, upc_claim))
     )
-    barcodes = known.groupBy("barcode").agg(F.bool_or(upc.isNotNull()).alias("has_upc"))
+    barcodes = known.groupBy("barcode").agg(F.bool_or("has_upc").alias("has_upc"))
     claims = skew_join(typed, barcodes, "barcode", "left").select(*RECORD_KEY, "barcode", F.inline(claimed))
     return drop_matches(claims, facts).select(*RECORD_KEY, "issue")
+
+
+def _upcs_of_barcodes(tickets: DataFrame, sku_upcs: DataFrame, typed: DataFrame) -> DataFrame:
+    """``(barcode, upc)`` pairs that share a SKU, among them all such pairs that were typed.
+
+    A SKU with a few UPCs gives them to each of its barcodes. A catch-all SKU may have a great many
+    of both, so for it only the typed pairs are looked up.
+    """
+    owners = tickets.select("barcode", "sku_id")
+    catch_alls = stash(sku_upcs.groupBy("sku_id").count().where(F.col("count") > FEW_UPCS).select("sku_id"))
+    handed_out = skew_join(owners, drop_matches(sku_upcs, catch_alls), "sku_id")
+    asked = skew_join(typed.select("barcode", "upc").distinct(), keep_matches(owners, catch_alls).distinct(), "barcode")
+    return handed_out.unionByName(keep_matches(asked, sku_upcs)).select("barcode", "upc")

@@ -41,7 +41,9 @@ def exclusion_funnel(
         .otherwise("no_net_stock")
     )
     return groups.groupBy(stage.alias("stage")).agg(
-        F.sum("stock_rows").alias("stock_rows"), F.count_distinct("style").alias("styles"), total("units").alias("units")
+        F.sum("stock_rows").alias("stock_rows"),
+        F.count_distinct("style").alias("styles"),
+        total("units").alias("units"),
     )
 
 
@@ -96,12 +98,14 @@ def stale_listings(
     """The audit in reverse: listed styles that should come off the storefront, and why."""
     code = fold("style").alias("styleid")
     masters = styles.groupBy(code).agg(F.bool_or(is_active(rules)).alias("active"))
-    stock = sku_report.groupBy(code).agg(F.sum("qoh").alias("units"), F.bool_or(in_sellable_season(rules)).alias("sold"))
+    stock = sku_report.groupBy(code).agg(
+        F.sum("qoh").alias("units"), F.bool_or(in_sellable_season(rules)).alias("in_season")
+    )
     reason = (
         F.when(F.col("active").isNull(), "unknown")
         .when(~F.col("active"), "inactive")
         .when(F.col("units") <= 0, "out_of_stock")
-        .when(~F.col("sold"), "out_of_season")
+        .when(~F.col("in_season"), "out_of_season")
     )
     return (
         folded_keys(listed_styles, "styleid")

@@ -1,6 +1,6 @@
 """Checks on how a style's tickets would appear on the storefront."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.aggregates import varies
@@ -32,9 +32,12 @@ def colliding_options(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def grid_gaps(tickets: DataFrame, rules: Rules = DEFAULT_RULES, edge: int = OPTIONS_PER_TILE) -> DataFrame:
     """The combinations of a style's colours, sizes and widths that a shopper can pick but no SKU has."""
     provided = stash(_shown_options(tickets, rules).select("style", *OPTIONS).distinct())
-    alone = (F.struct(*(F.when(F.lit(name == option), F.col(name)).alias(name) for name in OPTIONS)) for option in OPTIONS)
-    offered = provided.select("style", F.inline(F.array(*alone))).replace("", None, subset=list(OPTIONS)).distinct()
 
+    def alone(option: str) -> Column:
+        value = F.nullif(F.col(option), F.lit(""))
+        return F.struct(*((value if name == option else F.lit(None)).alias(name) for name in OPTIONS))
+
+    offered = provided.select("style", F.inline(F.array(*map(alone, OPTIONS)))).distinct()
     grid = tiles(offered, "style", OPTIONS, edge)
     for option in OPTIONS:
         grid = grid.withColumn(option, F.explode_outer(option))
@@ -68,7 +71,8 @@ def item_type_review(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return (
         tickets.groupBy(fold_or_empty("typ").alias("typ"), fold_or_empty("of2").alias("of2"))
         .agg(F.count_distinct("style_id").alias("styles"), F.count_distinct("sku_id").alias("skus"))
-        .select("typ", "of2", item_type_rule(rules).alias("rule"), item_type(rules).alias("item_type"), "styles", "skus")
+        .withColumns({"rule": item_type_rule(rules), "item_type": item_type(rules)})
+        .select("typ", "of2", "rule", "item_type", "styles", "skus")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,14 +41,14 @@ class StoredTable:
     Attributes:
         schema: The columns, as DDL.
         key: The columns that identify a row. Without a key, loads are appended.
-        prefer: Sort order that picks among rows of one key, best first. The latest load wins ties.
+        latest_by: Among rows of one key, the greatest by these columns wins, then the latest load.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    prefer: Sequence[Column] = ()
+    latest_by: Sequence[str] = ()
     max_changes: int = 16
 
     def exists(self) -> bool:
@@ -66,7 +66,7 @@ class StoredTable:
         if matching is not None:
             rows = keep_matches(rows, matching)
         if self.key and len(versions) > 1:
-            rows = first_per_group(rows, self.key, [*self.prefer, F.desc_nulls_last("_version"), "_removed"])
+            rows = first_per_group(rows, self.key, [*map(F.desc, [*self.latest_by, "_version"]), "_removed"])
         return rows.where(F.col("_removed").isNull()).drop("_version", "_removed")
 
     def replace(self, rows: DataFrame) -> None:
@@ -84,12 +84,14 @@ class StoredTable:
             return
         changes = self._conform(rows)
         if remove is not None:
-            if not self.key or self.prefer:
+            if not self.key or self.latest_by:
                 raise ValueError("rows can only be removed from a keyed table in which the latest load wins")
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version = folders.next_version(self.spark, self.path, _changes_note(load_id))
-        changes.withColumn("_version", F.lit(folders.version_number(version)).cast("bigint")).write.parquet(version)
+        how_to_merge = {"key": list(self.key), "latest_by": list(self.latest_by)}
+        number = F.lit(folders.version_number(version)).cast("bigint").alias("_version", metadata=how_to_merge)
+        changes.select("*", number).write.parquet(version)
         if len(self._live_versions()) > self.max_changes:
             self.replace(self.read())
 
@@ -113,6 +115,15 @@ class StoredTable:
         return live
 
 
+def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has published. Its files say how to merge them."""
+    newest = spark.read.parquet(folders.current_version(spark, path))
+    if "_version" not in newest.columns:
+        return newest
+    schema = schema_of(newest.drop("_version", "_removed"))
+    return StoredTable(spark, path, schema, **newest.schema["_version"].metadata).read()
+
+
 def refresh_derived(
     detail: StoredTable,
     changes: DataFrame,

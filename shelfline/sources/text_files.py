@@ -14,15 +14,17 @@ def read_key_list(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.text(folders.content_of(spark, path)).toDF(column).where(~is_blank(column))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, keep_empty_files: bool = False) -> DataFrame:
     """Read text as ``(source_file, line_no, line)``, numbering the lines of each file from 1.
 
     ``path`` is a file, a CSV output of this package, or a folder of files. ``source_file`` is the
-    name below that folder. The part files of one folder count as one file, in name order. An empty
-    file is given one empty line, so that every file shows up.
+    name below that folder. The part files of one folder count as one file, in name order.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
     the splits before it are added afterwards.
+
+    Args:
+        keep_empty_files: Give a file of no bytes one empty line, so that it can be accounted for.
     """
     text = spark.read.text(folders.content_of(spark, path), recursiveFileLookup=True)
     lines = stash(
@@ -44,6 +46,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = skew_join(lines, splits, ["uri", "split"], "left").select(
         "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line"
     )
+    if not keep_empty_files:
+        return numbered
     listing = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
     empty_files = listing.select(source_file.alias("source_file")).subtract(splits.select("source_file"))
     return numbered.union(empty_files.select("source_file", F.lit(1), F.lit("")))

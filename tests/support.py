@@ -38,7 +38,9 @@ RUN_TIME = datetime(2025, 3, 4, 5, 6)
 
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:

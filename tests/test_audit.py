@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from shelfline.jobs import audit
-from shelfline.layouts import WORKSHEET_TITLES
+from shelfline.layouts import AUDIT_TABLES, WORKSHEET_TITLES
 from shelfline.plans.audit import not_listed, unlisted_stock
 from shelfline.sources.tables import read_tables
 from tests.support import header, latest, records_of, sheet, table, text_of, values, variant
@@ -15,7 +15,7 @@ from tests.support import header, latest, records_of, sheet, table, text_of, val
 @pytest.fixture
 def inputs(spark):
     def build(*stock, styles=({},), listed=()):
-        return table(spark, "sku_report", *stock), table(spark, "styles", *styles), table(spark, "listed_styles", *listed)
+        return [table(spark, name, *rows) for name, rows in zip(AUDIT_TABLES, [stock, styles, listed])]
 
     return build
 
@@ -44,7 +44,13 @@ def test_stock_is_netted_across_stores_and_spellings_but_not_prices_or_times(inp
 
 
 def test_unsellable_stock_is_left_out(inputs):
-    left_out = [{"dept": None}, {"dept": "Pet impulse bar"}, {"of1": "so"}, {"description": "Old Boot"}, {"style": "B2"}]
+    left_out = [
+        {"dept": None},
+        {"dept": "Pet impulse bar"},
+        {"of1": "so"},
+        {"description": "Old Boot"},
+        {"style": "B2"},
+    ]
     tables = inputs({"dept": ""}, *left_out, styles=[{}, {"style_id": 2, "style": "B2", "status_finish": "Y"}])
     assert values(unlisted_stock(*tables), "dept") == [""]
 
@@ -56,7 +62,7 @@ def test_worksheet_cells(inputs, tmp_path):
 
     undated, dated = records_of(latest(tmp_path))
     assert list(dated) == list(WORKSHEET_TITLES.values())
-    assert list(dated.values()) == ["FOOT", "BOOTS", "", "", "Acme", "A1", '8"" Boot', "10.00", "FALL", "12/30/2024", *[""] * 4]
+    assert "|".join(dated.values()) == 'FOOT|BOOTS|||Acme|A1|8"" Boot|10.00|FALL|12/30/2024||||'
     assert undated["First Rcvd"] == "########"
 
 
@@ -116,7 +122,9 @@ def test_reloading_creates_an_absent_list(spark, resolvable, tmp_path):
 def test_second_merge_of_exported_styles_inserts_nothing(spark, tmp_path):
     listed = audit.listed_styles_table(spark, str(tmp_path))
     listed.replace(table(spark, "listed_styles", "a1", "A1", "Z9"))
-    staging = table(spark, "staging_rows", *sheet("good", header("A1"), header("n2 ")), *sheet("voided", variant("V3", "B")))
+    staging = table(
+        spark, "staging_rows", *sheet("good", header("A1"), header("n2 ")), *sheet("voided", variant("V3", "B"))
+    )
 
     first = audit.add_exported_styles(listed, staging)
     second = audit.add_exported_styles(listed, staging)

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from shelfline.cli import COMMANDS, FILES_VOIDED, main
-from tests.support import latest, records_of, run_sql, text_of
+from tests.support import latest, records_of, run_sql, text_of, values
 
 SHEET = "Product,Name,Price,Item Type,Primary Barcode\nA1,Wtrprf Boot,10,1,\nA1,,12,,B1\n"
+TESTED_IN_DETAIL = {"extract", "feed", "catalog-feed", "snapshot", "query", "table"}
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def test_extract_then_feed_equals_the_direct_feed(run, tmp_path):
     assert text_of(only_feed(tmp_path / "two steps")) == text_of(only_feed(tmp_path / "one step"))
 
 
-@pytest.mark.parametrize("command", sorted(COMMANDS.keys() - {"extract", "feed", "catalog-feed", "snapshot", "query"}))
+@pytest.mark.parametrize("command", sorted(COMMANDS.keys() - TESTED_IN_DETAIL))
 def test_command_publishes_something(run, tmp_path, command):
     assert run(command, tmp_path) == 0
     assert list(tmp_path.rglob("v000001*/_SUCCESS"))
@@ -66,11 +67,14 @@ def test_rules_file_line_breaks_and_exit_status(run, tmp_path):
     }
     (tmp_path / "rules.json").write_text(json.dumps(rules))
 
-    status = run("feed", tmp_path / "out", "--input", tmp_path / "in", "--multi-line", "--rules", tmp_path / "rules.json")
+    status = run(
+        "feed", tmp_path / "out", "--input", tmp_path / "in", "--multi-line", "--rules", tmp_path / "rules.json"
+    )
 
     product, _ = records_of(only_feed(tmp_path / "out"))
     assert status == FILES_VOIDED
-    assert [product[title] for title in ("Name", "Search Keywords", "Weight")] == ["Wtrprf\nBoot", "A1, Waterproof, Boot", "9"]
+    assert product["Name"] == "Wtrprf\nBoot"
+    assert (product["Search Keywords"], product["Weight"]) == ("A1, Waterproof, Boot", "9")
 
 
 def test_query_result_can_be_saved(spark, tiny_dir, tmp_path):
@@ -78,6 +82,13 @@ def test_query_result_can_be_saved(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(str(latest(tmp_path))).columns == ["sku_id", "code", "status", "usable_code"]
 
 
+def test_table_of_several_loads_can_be_saved_as_plain_parquet(spark, run, tmp_path):
+    run("merge-catalog", tmp_path / "catalog")
+    run("merge-catalog", tmp_path / "catalog")
+    assert main(["table", str(tmp_path / "catalog"), "--save", str(tmp_path / "plain")], spark) == 0
+    assert values(spark.read.parquet(str(latest(tmp_path / "plain"))), "sku", "price") == [("A1", "10"), ("B1", "12")]
+
+
 def test_missing_inputs_are_errors(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="--database"):
         run("snapshot", tmp_path)

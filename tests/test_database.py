@@ -2,19 +2,21 @@
 
 import json
 import uuid
-from dataclasses import replace
+from dataclasses import asdict, replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shelfline.cli import main
 from shelfline.jobs.snapshot import control_totals, snapshot_database
 from shelfline.layouts import POS_RELATIONS
 from shelfline.plans.pos import store_tickets
 from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.tables import read_table
-from tests.support import bag, table, values
+from tests.support import bag, latest, table, text_of, values
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,18 @@ def test_read_is_parallel_and_the_store_filter_reaches_the_database(spark, datab
     assert tickets.rdd.getNumPartitions() == database.connections
 
 
+def test_commands_read_the_database_and_its_snapshot_alike(spark, database, tmp_path):
+    settings, styles, snapshot = (str(tmp_path / name) for name in ("pos.json", "styles.txt", "snapshot"))
+    Path(settings).write_text(json.dumps(asdict(database)))
+    Path(styles).write_text("A1\nA2\n011\n0011\n")
+
+    main(["snapshot", "--database", settings, "--output", snapshot], spark)
+    main(["extract", "--tables", snapshot, "--styles", styles, "--output", str(tmp_path / "copied")], spark)
+    main(["extract", "--database", settings, "--styles", styles, "--output", str(tmp_path / "direct")], spark)
+
+    assert text_of(latest(tmp_path / "direct")) == text_of(latest(tmp_path / "copied")) != ""
+
+
 def test_settings_come_from_a_file_that_must_exist(tmp_path):
     with pytest.raises(FileNotFoundError):
         DatabaseSettings.from_file(tmp_path / "pos.json")

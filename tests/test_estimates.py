@@ -5,20 +5,10 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from shelfline.queries import insights
+from shelfline.queries.sql import duckdb_sql
 from shelfline.reports.estimates import QUANTILES, catalog_counts
 from tests.support import run_sql, table, values
 
-EXACT_COUNTS = """
-    SELECT store_id, brand, count(*), count(DISTINCT nullif(upper(rtrim(style, ' ')), '')), count(DISTINCT sku_id),
-        count(DISTINCT nullif(upper(rtrim(lookup, ' ')), ''))
-    FROM (SELECT * REPLACE (coalesce(upper(rtrim(brand, ' ')), '') AS brand) FROM tickets)
-    GROUP BY CUBE (store_id, brand)
-"""
-SORTED_PRICES = """
-    SELECT coalesce(upper(rtrim(of2, ' ')), ''), coalesce(upper(rtrim(typ, ' ')), ''), list(price ORDER BY price)
-    FROM tickets WHERE price > 0 GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request):
@@ -26,7 +16,7 @@ def data_dir(request):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in run_sql(data_dir, EXACT_COUNTS)[1]}
+    exact = {row[:2]: row[2:] for row in run_sql(data_dir, duckdb_sql("exact_catalog_counts"))[1]}
     found = values(insights.approx_catalog_counts(spark, data_dir))
 
     assert len(found) == len(exact)
@@ -43,7 +33,7 @@ def test_nothing_to_count_gives_zeros(spark):
 
 
 def test_quantiles_are_real_prices_near_their_rank(spark, data_dir):
-    groups = {(group, typ): prices for group, typ, prices in run_sql(data_dir, SORTED_PRICES)[1]}
+    groups = {(group, typ): prices for group, typ, prices in run_sql(data_dir, duckdb_sql("sorted_prices"))[1]}
     found = values(insights.approx_price_quantiles(spark, data_dir))
 
     assert len(found) == len(groups)

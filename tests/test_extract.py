@@ -71,7 +71,13 @@ def test_item_type_takes_the_first_matching_rule(inputs):
 
 
 def test_sizes_and_colours_are_cleaned(inputs):
-    cases = {"n/a": ("One Size", ""), "NA ": ("One Size", ""), None: ("One Size", ""), "": ("", ""), "1/2": ("12", "12")}
+    cases = {
+        "n/a": ("One Size", ""),
+        "NA ": ("One Size", ""),
+        None: ("One Size", ""),
+        "": ("", ""),
+        "1/2": ("12", "12"),
+    }
     tickets = [{"lookup": str(place), "siz": raw, "attr1": raw} for place, raw in enumerate(cases)]
     found = values(variants_of(extract_styles(*inputs(*tickets))), "primary_barcode", "size", "color")
     assert [row[1:] for row in found] == list(cases.values())

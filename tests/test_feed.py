@@ -32,7 +32,10 @@ def staging(spark):
 @pytest.fixture(scope="module")
 def feed(staging):
     """The non-empty cells of each feed row, by row number."""
-    return {row.row_num: {name: row[name] for name in FEED_TITLES if row[name] != ""} for row in build_feed(staging).collect()}
+    return {
+        row.row_num: {name: row[name] for name in FEED_TITLES if row[name] != ""}
+        for row in build_feed(staging).collect()
+    }
 
 
 def test_product_row_has_every_cell(feed):
@@ -142,10 +145,16 @@ def test_runs_do_not_depend_on_blocks_or_row_order(spark, block_rows):
     chance = random.Random(block_rows)
     rows, expected = [], []
     for number in range(40):
-        products = [code for code in chance.choices(["", "a", "A", "A ", "b"], k=6) for _ in range(chance.choice([1, 2, 20]))]
+        products = [
+            code for code in chance.choices(["", "a", "A", "A ", "b"], k=6) for _ in range(chance.choice([1, 2, 20]))
+        ]
         row_nums = sorted(chance.sample(range(2, 200), len(products)))
         records = [
-            {"source_file": f"f{number}", "row_num": row_num, **variant(code, chance.choice(["", "", "B"]), price=str(row_num))}
+            {
+                "source_file": f"f{number}",
+                "row_num": row_num,
+                **variant(code, chance.choice(["", "", "B"]), price=str(row_num)),
+            }
             for row_num, code in zip(row_nums, products)
         ]
         rows += records

@@ -75,7 +75,9 @@ def test_large_feed_is_written_in_order_by_several_tasks(spark, tmp_path):
 
 def test_extract_split_by_brand_writes_nothing(spark, tmp_path, caplog):
     tickets = table(spark, "tickets", {"brand": "B"}, {"sku_id": 2, "brand": "A"})
-    staging = extract_styles(tickets, table(spark, "styles", {}), table(spark, "sku_lookups"), table(spark, "style_keys", "A1"))
+    staging = extract_styles(
+        tickets, table(spark, "styles", {}), table(spark, "sku_lookups"), table(spark, "style_keys", "A1")
+    )
     export = feeds.export_extract(staging, str(tmp_path), RUN_TIME)
 
     assert (export.folder, export.voided_files, export.rows.count()) == (None, 1, 0)
@@ -99,7 +101,14 @@ def test_unlisted_style_split_by_brand_is_quarantined(spark, tmp_path):
 
 
 def test_every_record_is_exported_or_quarantined_unchanged(spark, tmp_path):
-    records = [variant(None, "B0"), header("A1"), variant("X", "B1"), variant("X", "B2"), header("A1"), variant("A1", None)]
+    records = [
+        variant(None, "B0"),
+        header("A1"),
+        variant("X", "B1"),
+        variant("X", "B2"),
+        header("A1"),
+        variant("A1", None),
+    ]
     staging = table(spark, "staging_rows", *sheet("a.csv", *records, variant("A1", "B3")))
     feeds.export_with_quarantine(staging, str(tmp_path), RUN_TIME)
 

@@ -11,9 +11,10 @@ from shelfline.learning.priority import score_listing_priority
 from shelfline.learning.synonyms import learn_synonyms, with_synonyms
 from shelfline.plans.feed import build_feed
 from shelfline.queries import insights
+from shelfline.queries.sql import duckdb_sql
 from shelfline.rules import DEFAULT_RULES
 from shelfline.sources.tables import read_table
-from tests.support import header, run_sql, sheet, table, values
+from tests.support import bag, header, run_sql, sheet, table, values
 
 
 def split(result):
@@ -34,23 +35,42 @@ def test_classifier_beats_the_commonest_label(spark, small_dir, query, margin):
     assert (test.predicted == test.label).mean() > (test.label == train.label.mode()[0]).mean() + margin
 
 
+@pytest.mark.parametrize(
+    ("query", "known_values"),
+    [
+        (insights.learn_item_type, "commonest_item_types"),
+        (insights.learn_department, "commonest_departments"),
+        (insights.learn_style_price, "median_style_prices"),
+        (insights.learn_listing_priority, "stocked_styles"),
+        (insights.learn_storefront_categories, "commonest_market_groups"),
+    ],
+)
+def test_every_row_of_dirty_tables_gets_its_label_and_an_answer(spark, awkward_dir, query, known_values):
+    columns, expected = run_sql(awkward_dir, duckdb_sql(known_values))
+    result = query(spark, awkward_dir).toPandas()
+    assert bag(result[columns].itertuples(index=False)) == bag(expected)
+    assert result.drop(columns=columns).notna().all(axis=None)
+
+
 def test_label_is_the_commonest_valid_type_of_a_trimmed_name(spark):
     typed = [("Boot", "3"), (" Boot\t", "1"), ("Boot", "9"), ("Boot", "9"), ("boot", "03"), (" ", "1"), (None, "1")]
-    staging = table(spark, "staging_rows", *sheet("a.csv", *(header("A", name=name, item_type=kind) for name, kind in typed)))
+    staging = table(
+        spark, "staging_rows", *sheet("a.csv", *(header("A", name=name, item_type=kind) for name, kind in typed))
+    )
     assert values(propose_item_types(staging), "name", "label") == [("Boot", "1"), ("boot", None)]
 
 
 def test_price_estimate_beats_the_median_without_seeing_held_out_prices(spark, small_dir):
     result = insights.learn_style_price(spark, small_dir).toPandas().set_index("style_id").sort_index()
-    medians = "SELECT style_id, quantile_disc(price, 0.5) FILTER (price > 0) FROM tickets WHERE style_id NOTNULL GROUP BY 1"
-    assert result.label.to_dict() == dict(run_sql(small_dir, medians)[1])
-
     train, test = split(result.astype({"label": float}))
     assert (result.predicted > 0).all()
-    assert (test.predicted / test.label - 1).abs().median() < 0.5 * (train.label.median() / test.label - 1).abs().median()
+    error, baseline = ((guess / test.label - 1).abs().median() for guess in (test.predicted, train.label.median()))
+    assert error < 0.5 * baseline
 
     held_out = F.col("style_id").isin(test.index.tolist())
-    repriced = read_table(spark, small_dir, "tickets").withColumn("price", F.when(held_out, 999).otherwise(F.col("price")))
+    repriced = read_table(spark, small_dir, "tickets").withColumn(
+        "price", F.when(held_out, 999).otherwise(F.col("price"))
+    )
     estimates = [estimate for _, estimate in values(estimate_style_prices(repriced), "style_id", "predicted")]
     assert estimates == pytest.approx(result.predicted.tolist(), rel=0.02)
 
@@ -104,7 +124,9 @@ def test_synonyms_need_both_likeness_and_shared_company(spark):
         "{} Rain Coat",
     ]
     names = [shape.format(brand) for shape in shapes for brand in ("Acme", "Zenith")]
-    styles = table(spark, "styles", *({"style_id": key, "description": name} for key, name in enumerate([*names, None, ""])))
+    styles = table(
+        spark, "styles", *({"style_id": key, "description": name} for key, name in enumerate([*names, None, ""]))
+    )
     staging = table(spark, "staging_rows", *sheet("a.csv", header("A1", name="Dog Kbbl")))
     learned = learn_synonyms(styles, staging)
 
@@ -120,10 +142,9 @@ def test_synonyms_need_both_likeness_and_shared_company(spark):
 def test_learned_abbreviations_agree_with_styles_that_a_sheet_spells_out(spark, medium_dir):
     """The model never sees which sheet name belongs to which style, so those pairs can judge it."""
     learned = dict(values(insights.learn_keyword_synonyms(spark, medium_dir), "variant", "keyword"))
-    pairs = "SELECT DISTINCT lower(description), lower(name) FROM styles JOIN staging_rows ON style = product AND name <> ''"
     verdicts = [
         learned[short].lower().replace("-", "") == full.replace("-", "")
-        for description, name in run_sql(medium_dir, pairs)[1]
+        for description, name in run_sql(medium_dir, duckdb_sql("master_and_sheet_names"))[1]
         if description and len(description.split()) == len(name.split())
         for short, full in zip(description.split(), name.split())
         if short != full and short in learned

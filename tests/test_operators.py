@@ -68,7 +68,9 @@ def test_packing_matches_filling_batches_one_by_one(spark, limit, fan_in):
             items.append((key, offset, size, sum(sizes)))
             expected.append((key, offset, batch_no))
 
-    packed = pack_in_order(frame(spark, "key int, offset bigint, size bigint, total bigint", items), "key", limit, fan_in)
+    packed = pack_in_order(
+        frame(spark, "key int, offset bigint, size bigint, total bigint", items), "key", limit, fan_in
+    )
     assert values(packed, "key", "offset", "batch_no") == expected
 
 
@@ -103,7 +105,9 @@ def test_components_of_a_shuffled_chain_a_star_and_random_edges(spark):
 
 def test_every_cell_is_in_one_small_tile(spark):
     rows = [("large", x, None) for x in range(60)] + [("large", None, y) for y in range(45)]
-    cut = tiles(frame(spark, "key string, x int, y int", [*rows, ("small", 1, None), ("small", None, 2)]), "key", "xy", 8)
+    cut = tiles(
+        frame(spark, "key string, x int, y int", [*rows, ("small", 1, None), ("small", None, 2)]), "key", "xy", 8
+    )
     cells = [[(key, *cell) for cell in product(xs, ys)] for key, xs, ys in cut.collect()]
 
     assert sorted(sum(cells, [])) == [*product(["large"], range(60), range(45)), ("small", 1, 2)]
@@ -123,14 +127,17 @@ def test_codes_one_edit_away(spark):
 def test_nearest_text_across_tiles(spark):
     chance = random.Random(6)
     wanted = [(key, text) for key in (1, 2, 3) for text in sorted(texts(chance, 25, 9) | {""})]
-    choices = [(key, text, chance.randrange(10**6)) for key in (1, 2, 4) for text in sorted(texts(chance, 20, 9) | {""})]
+    choices = [
+        (key, text, chance.randrange(10**6)) for key in (1, 2, 4) for text in sorted(texts(chance, 20, 9) | {""})
+    ]
     expected = [
         (key, text, *min((edit_distance(text, choice), id_, choice) for owner, choice, id_ in choices if owner == key))
         for key, text in wanted
         if key != 3
     ]
-    frames = frame(spark, "key int, text string", wanted), frame(spark, "key int, choice string, choice_id int", choices)
-    assert values(nearest_text(*frames, "key", edge=4)) == expected
+    text_rows = frame(spark, "key int, text string", wanted)
+    choice_rows = frame(spark, "key int, choice string, choice_id int", choices)
+    assert values(nearest_text(text_rows, choice_rows, "key", edge=4)) == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(3, 5)])
@@ -141,8 +148,8 @@ def test_every_set_with_a_partner_gets_a_true_one(spark, threshold):
     for size in [*range(1, 24), 30, 45] * 5:
         base = chance.sample(vocabulary, size)
         for _ in range(chance.choice([1, 2, 3])):
-            changes = size // 5 + 1
-            items[len(items)] = base[chance.randint(0, changes) :] + chance.sample(vocabulary, chance.randint(0, changes))
+            dropped, added = (chance.randint(0, size // 5 + 1) for _ in range(2))
+            items[len(items)] = base[dropped:] + chance.sample(vocabulary, added)
 
     partners = defaultdict(dict)
     for (one, words), (other, other_words) in product(items.items(), repeat=2):

@@ -49,7 +49,8 @@ def test_columns_are_found_by_title_and_empty_lines_do_not_count(spark, block_ro
 def test_very_long_field_is_read_whole(spark):
     name = 'a "long", text ' * 40_000
     quoted = name.replace('"', '""')
-    assert values(parse_sheets(lines_of(spark, {"a.csv": f'Name,Price\n"{quoted}",5'})), "name", "price") == [(name, "5")]
+    parsed = parse_sheets(lines_of(spark, {"a.csv": f'Name,Price\n"{quoted}",5'}))
+    assert values(parsed, "name", "price") == [(name, "5")]
 
 
 @pytest.mark.parametrize("block_rows", [1, 4, 4096])
@@ -77,12 +78,18 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
 
 def test_files_are_named_by_their_place_in_the_folder(spark, tmp_path):
     inbox = tmp_path / "in box+1"
-    files = {"a+b 5%.csv": "1", "desk/a.csv": "2", "x.csv/part-00001-a": "4", "x.csv/part-00000-a": "3", "empty.csv": ""}
+    files = {
+        "a+b 5%.csv": "1",
+        "desk/a.csv": "2",
+        "x.csv/part-00001-a": "4",
+        "x.csv/part-00000-a": "3",
+        "empty.csv": "",
+    }
     for name, text in files.items():
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_text(text)
 
-    assert values(read_lines(spark, f"{inbox}/")) == [
+    assert values(read_lines(spark, f"{inbox}/", keep_empty_files=True)) == [
         ("a+b 5%.csv", 1, "1"),
         ("desk/a.csv", 1, "2"),
         ("empty.csv", 1, ""),

@@ -1,6 +1,9 @@
 """Stored tables, and the catalog and price history that are kept in them."""
 
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfline.jobs.catalog import merge_into_catalog, update_price_history
+from shelfline.plans.history import price_periods
 from shelfline.sources.scratch import CHECKPOINT_SETTING, scoped_stashes, shared_folder, stash
 from shelfline.sources.stored_table import StoredTable
 from tests.support import frame, header, sheet, table, values, variant
@@ -72,7 +76,11 @@ def test_late_or_repeated_file_never_overwrites_newer_items(spark, tmp_path):
 
 def test_late_files_split_and_merge_price_periods(spark, tmp_path):
     def submit(name, *prices_by_day):
-        rows = [row for day, price in prices_by_day for row in sheet(f"{name}{day}", variant("A", "B1", price=price), day=day)]
+        rows = [
+            row
+            for day, price in prices_by_day
+            for row in sheet(f"{name}{day}", variant("A", "B1", price=price), day=day)
+        ]
         periods = values(update_price_history(table(spark, "staging_rows", *rows), str(tmp_path)))
         return [(start.day, end and end.day, price) for _, start, end, price in periods]
 
@@ -82,6 +90,20 @@ def test_late_files_split_and_merge_price_periods(spark, tmp_path):
     assert submit("z", (5, "10.50")) == [(1, None, Decimal("10.50"))]
 
 
+def test_periods_match_a_walk_through_prices_that_change_within_and_across_hours(spark):
+    chance, rows, expected = random.Random(1), [], []
+    for barcode in "ABCDEFGH":
+        times = [datetime(2025, 3, 9) + timedelta(minutes=minute) for minute in sorted(chance.sample(range(600), 60))]
+        submitted = [(barcode, time, Decimal(chance.choice([1, 1, 2]))) for time in times]
+        starts = [next(equal) for _, equal in groupby(submitted, key=lambda row: row[2])]
+        ends = [time for _, time, _ in starts[1:]] + [None]
+        rows += submitted
+        expected += [(barcode, time, end, price) for (_, time, price), end in zip(starts, ends)]
+
+    prices = frame(spark, "barcode string, saved_at timestamp_ntz, price decimal(19,2)", rows)
+    assert values(price_periods(prices)) == expected
+
+
 def test_stashes_lie_in_the_shared_folder_and_scoped_ones_are_cleared(spark):
     with scoped_stashes(spark):
         (file,) = stash(spark.range(3).coalesce(1)).inputFiles()

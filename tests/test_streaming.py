@@ -76,12 +76,18 @@ def test_stream_survives_a_stop_after_each_write_of_a_batch(spark, awkward_dir,
 
 def test_late_records_void_repair_and_reprice_a_file(spark, tmp_path):
     inbox, state = Inbox(spark, tmp_path, "staging_rows"), tmp_path / "state"
-    records = [header("A1", price="7"), header("A1"), *(variant("A1", f"B{number}") for number in range(7)), variant("K2", "B")]
+    records = [
+        header("A1", price="7"),
+        header("A1"),
+        *(variant("A1", f"B{number}") for number in range(7)),
+        variant("K2", "B"),
+    ]
     first_header, second_header, *variants, last_variant, orphan = sheet("a.csv", *records)
 
     def prices_after(rows):
         inbox.deliver(rows)
-        return [price for _, price in values(maintain_feed(inbox.stream(), str(state), block_rows=2).finish(), "row_num", "price")]
+        feed = maintain_feed(inbox.stream(), str(state), block_rows=2).finish()
+        return [price for _, price in values(feed, "row_num", "price")]
 
     assert prices_after(variants) == []
     assert prices_after([second_header, variants[0]]) == ["10", *[""] * 6]
