@@ -21,6 +21,7 @@ from shelfline.plans.validation import file_outcomes
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources import folders
 from shelfline.sources.scratch import stash, work_folder
+from shelfline.sources.stored_table import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def export_batch(
 def read_manifest(spark: SparkSession, output: str) -> DataFrame:
     """One row per file that has been dealt with: written, empty or aborted."""
     parts = [f"{version}/manifest" for version in folders.finished_versions(spark, output)]
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(*parts)
+    return read_parquet(spark, MANIFEST_SCHEMA, parts)
 
 
 def _export_wave(lines: DataFrame, output: str, run_time: datetime, rules: Rules) -> None:

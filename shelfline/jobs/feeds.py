@@ -86,7 +86,7 @@ def export_sheets(lines: DataFrame, output: str, run_time: datetime, rules: Rule
 
 def export_extract(staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
     """Like ``export_feeds``, for extracted staging rows, which are sorted into one unnamed file."""
-    return export_feeds(number_staging(staging).withColumn("source_file", F.lit("")), output, run_time, rules)
+    return export_feeds(number_staging(staging.withColumn("source_file", F.lit(""))), output, run_time, rules)
 
 
 def export_unlisted_stock(

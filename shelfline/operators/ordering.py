@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import ColumnOrName
+from shelfline.session import shuffle_tasks
 from shelfline.sources.scratch import checkpoint
 
 # Order-dependent work runs on blocks of this many consecutive rows, then on one row per block.
 BLOCK_ROWS = 4096
 
 
+def block_size(spark: SparkSession) -> int:
+    """A block size at which one row per block is never more than an average task's share of the rows."""
+    return max(BLOCK_ROWS, shuffle_tasks(spark))
+
+
 def block_of(position: ColumnOrName, block_rows: int = BLOCK_ROWS) -> Column:
     """The number of the block that holds a position."""
     return F.call_function("div", position, F.lit(block_rows))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.csv import BYTE_ORDER_MARK, ends_inside_quotes
 from shelfline.operators.joins import join_blocks
-from shelfline.operators.ordering import BLOCK_ROWS, block_of
+from shelfline.operators.ordering import block_of, block_size
 
 
-def join_broken_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def join_broken_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Make each record one ``(source_file, line_no, line)``, numbered like the line that it starts on."""
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
     in_file = Window.partitionBy("source_file").orderBy("block")
@@ -23,7 +23,7 @@ def join_broken_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
     traced = _accumulate(
         lines.withColumns(
             {
-                "block": block_of("line_no", block_rows),
+                "block": block_of("line_no", block_rows or block_size(lines.sparkSession)),
                 "if_outside": ends_inside_quotes(F.ltrim("line", F.lit(BYTE_ORDER_MARK))),
                 "if_inside": ends_inside_quotes(F.concat(F.lit('"'), "line")),
             }

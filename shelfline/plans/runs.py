@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import is_blank
 from shelfline.layouts import STAGING_TITLES
 from shelfline.operators.joins import join_blocks
-from shelfline.operators.ordering import BLOCK_ROWS, block_of
+from shelfline.operators.ordering import block_of, block_size
 
 RECORD_KEY = ["source_file", "row_num"]
 BLOCK_KEY = ["source_file", "block"]
 
 
-def segment_runs(staging: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def segment_runs(staging: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Label every staging record with its place in its run and its file.
 
     The records keep their columns, with '' for null cells, and gain these:
@@ -35,7 +35,7 @@ def segment_runs(staging: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     Columns that a caller does not use are not computed.
     """
-    records = in_blocks(staging, block_rows)
+    records = in_blocks(staging, block_rows or block_size(staging.sparkSession))
     return label_records(records, link_blocks(summarize_blocks(records)))
 
 
@@ -49,7 +49,7 @@ def variants(runs: DataFrame) -> DataFrame:
     return runs.where(~F.col("is_header") & F.col("has_barcode"))
 
 
-def in_blocks(staging: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def in_blocks(staging: DataFrame, block_rows: int) -> DataFrame:
     """Fill the empty cells, and add ``block`` and ``has_barcode``."""
     return staging.fillna("", subset=list(STAGING_TITLES)).withColumns(
         {"block": block_of("row_num", block_rows), "has_barcode": ~is_blank("primary_barcode")}

@@ -7,10 +7,10 @@ from shelfline.functions.csv import BYTE_ORDER_MARK, field_value, split_fields
 from shelfline.functions.text import or_empty
 from shelfline.layouts import FIRST_RECORD, STAGING_TITLES
 from shelfline.operators.joins import join_blocks
-from shelfline.operators.ordering import BLOCK_ROWS, block_of
+from shelfline.operators.ordering import block_of, block_size
 
 
-def parse_sheets(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def parse_sheets(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Turn ``(source_file, line_no, line)`` into ``source_file``, ``row_num`` and the staging columns.
 
     Columns are found by title, in any order and case. Absent columns and fields are ''.
@@ -24,19 +24,20 @@ def parse_sheets(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return picked.withColumns({name: or_empty(field_value(F.col(name))) for name in STAGING_TITLES})
 
 
-def number_records(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def number_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """The rows of ``number_lines`` that are records rather than titles."""
     return number_lines(lines, block_rows).where(F.col("row_num") >= FIRST_RECORD)
 
 
-def number_lines(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def number_lines(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Keep the non-empty lines, each with its ``row_num`` and its file's ``layout``.
 
     Row 1 of a file holds its titles. ``layout`` gives the field index of each staging column, or -1.
     Lines are numbered within blocks, and only one row per block is ordered by file, so a file of any
     length is spread over many tasks.
     """
-    filled = lines.where(F.col("line") != "").withColumn("block", block_of("line_no", block_rows))
+    block = block_of("line_no", block_rows or block_size(lines.sparkSession))
+    filled = lines.where(F.col("line") != "").withColumn("block", block)
     up_to_block = Window.partitionBy("source_file").orderBy("block")
     blocks = (
         filled.groupBy("source_file", "block")

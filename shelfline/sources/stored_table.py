@@ -23,6 +23,11 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet folders. None give a table that Spark knows to be empty, and plans no work for."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+
+
 def replace_table(rows: DataFrame, path: str) -> str:
     """Publish the rows as the next version of the Parquet table at ``path``. Returns that version."""
     version = folders.next_version(rows.sparkSession, path)
@@ -62,7 +67,7 @@ class StoredTable:
             matching: Values of some of the key columns. Only rows that have them are read.
         """
         versions = self._live_versions()
-        rows = self.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean").parquet(*versions)
+        rows = read_parquet(self.spark, f"{self.schema}, _version bigint, _removed boolean", versions)
         if matching is not None:
             rows = keep_matches(rows, matching)
         if self.key and len(versions) > 1:
