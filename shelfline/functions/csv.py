@@ -35,8 +35,9 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def field_value(field: Column) -> Column:
     """What a field holds: the text inside its quotes, or else all of it after leading blanks."""
-    inside_quotes = F.replace(F.regexp_extract(field, f'"({QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside_quotes).otherwise(F.ltrim(field, F.lit(" \t")))
+    inside_quotes = F.substring(field, 2, F.length(field) - F.when(field.endswith('"'), 2).otherwise(1))
+    unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(F.ltrim(field, F.lit(" \t")))
 
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:

@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.csv import QUOTE_ALL, csv_line
 from shelfline.functions.pos import clean_barcode, clean_color, clean_size, item_type
 from shelfline.functions.prices import price_text
-from shelfline.functions.text import fold, in_quotes, is_blank, or_empty
+from shelfline.functions.text import double_quotes, fold, in_quotes, is_blank, or_empty
 from shelfline.layouts import FIRST_RECORD, STAGING_TITLES
 from shelfline.operators.joins import flag_matches, skew_join
 from shelfline.operators.ordering import first_per_group, number_rows
@@ -85,12 +84,15 @@ def variant_rows(
 
 
 def staging_order() -> list[Column]:
-    """The sort keys of a staging file. A header's options are empty, which puts it first."""
+    """The sort keys of a staging file, the last being the line's text.
+
+    A header's options are empty, which puts it before its variants.
+    """
     return [
         *map(fold, ["brand", "product", "color", "size", "width"]),
         F.col("row_priority") != HEADER_PRIORITY,
         *map(F.col, ["primary_barcode", "upc", "price"]),
-        csv_line(STAGING_TITLES, QUOTE_ALL),
+        F.concat_ws('","', *map(double_quotes, STAGING_TITLES)),
     ]
 
 

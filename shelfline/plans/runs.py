@@ -61,12 +61,12 @@ def summarize_blocks(records: DataFrame) -> DataFrame:
     marked = records.withColumns(
         {"place": F.row_number().over(_within_block()), "new_product": _code() != F.lag(_code()).over(_within_block())}
     )
-    new_product, has_barcode, record = F.col("new_product"), F.col("has_barcode"), _as_header(F.col("place"))
+    new_product, has_barcode = F.col("new_product"), F.col("has_barcode")
     return marked.groupBy(*BLOCK_KEY).agg(
         F.count("*").alias("records"),
-        F.min(record).alias("first_record"),
-        F.max_by(_code(), "row_num").alias("last_code"),
-        F.max(F.when(new_product, record)).alias("last_sure_header"),
+        F.min_by(_as_header(F.lit(1)), "row_num").alias("first_record"),
+        F.upper(F.max_by("product", "row_num")).alias("last_code"),
+        F.max(F.when(new_product, _as_header(F.col("place")))).alias("last_sure_header"),
         F.min(F.when(new_product & has_barcode, F.col("row_num"))).alias("first_sure_orphan"),
         F.count_if(new_product | has_barcode).alias("sure_feed_rows"),
     )
