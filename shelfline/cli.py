@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs import audit, batch_export, catalog, extract, feeds
+from shelfline.jobs.diagnostics import validate_sheets
 from shelfline.jobs.keywords import build_keyword_index
 from shelfline.jobs.snapshot import snapshot_database
 from shelfline.layouts import AUDIT_TABLES, EXTRACT_TABLES, POS_RELATIONS
@@ -22,10 +23,10 @@ from shelfline.queries import all_queries
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.session import build_session
 from shelfline.sources.database import DatabaseSettings, read_relation
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import read_stored_table, replace_table
 from shelfline.sources.tables import read_table, stream_table
 from shelfline.sources.text_files import read_key_list, read_lines, read_save_times
+from shelfline.storage.scratch import stash
 from shelfline.streaming.requests import extract_on_request, maintain_listed_styles
 from shelfline.streaming.sheets import maintain_feed, watch_barcode_conflicts
 from shelfline.streaming.stock import count_weekly_arrivals, watch_unlisted_stock
@@ -183,15 +184,16 @@ def _quarantine_feed(run: Run) -> None:
 
 
 @command("upload-batches", *TO_FEEDS, "--limit")
-def _upload_batches(run: Run) -> None:
+def _upload_batches(run: Run) -> int:
     """Convert staging files into upload files of limited size."""
-    feeds.export_upload_batches(run.sheets(), run.output, run.time, run.options.limit, run.rules)
+    batches = feeds.export_upload_batches(run.sheets(), run.output, run.time, run.options.limit, run.rules)
+    return _status(batches.voided_files)
 
 
 @command("validate", *FROM_SHEETS, "--rules")
 def _validate(run: Run) -> int:
     """Store the diagnostics of staging files without exporting them."""
-    return _status(feeds.validate_sheets(run.sheets(), run.output, run.rules).where("severity = 'fatal'").count())
+    return _status(validate_sheets(run.sheets(), run.output, run.rules).voided_files)
 
 
 @command("audit", *FROM_POS, "--listed")

@@ -10,10 +10,10 @@ from shelfline.operators.ordering import number_rows
 from shelfline.plans.audit import number_worksheet, unlisted_stock, worksheet
 from shelfline.plans.listings import list_changes, merge_exported, resolve_barcodes, stock_by_barcode
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources import folders
 from shelfline.sources.csv_files import replace_csv
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable
+from shelfline.storage import folders
+from shelfline.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 

@@ -1,8 +1,8 @@
 """Export a whole folder of staging files in a way that survives a stop.
 
-Files are exported in waves. A wave writes its ``feeds`` and its part of the ``manifest`` into a
-hidden work folder, and one rename then publishes both as a version of the output. A feed is
-therefore visible exactly when the manifest lists it, and a restart skips what the manifest lists.
+Files are exported in waves. A wave writes its ``feeds``, its ``diagnostics`` and its part of the
+``manifest`` into a hidden work folder, and one rename publishes them as a version of the output. A
+feed is therefore visible exactly when the manifest lists it, and a restart skips what it lists.
 The output's file system must rename a folder atomically, as HDFS and POSIX file systems do.
 """
 
@@ -11,17 +11,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.jobs.diagnostics import log_problems
 from shelfline.jobs.feeds import feed_name, write_feeds
 from shelfline.jobs.loads import whole_file_loads
 from shelfline.operators.joins import drop_matches
 from shelfline.plans.feed import exported_records, to_feed_rows
 from shelfline.plans.runs import segment_runs
 from shelfline.plans.sheets import parse_sheets
-from shelfline.plans.validation import file_outcomes
+from shelfline.plans.validation import diagnostics, file_outcomes
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources import folders
-from shelfline.sources.scratch import stash, work_folder
 from shelfline.sources.stored_table import read_parquet
+from shelfline.storage import folders
+from shelfline.storage.scratch import stash, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,9 @@ def _export_wave(lines: DataFrame, output: str, run_time: datetime, rules: Rules
     with work_folder(spark, output) as work:
         write_feeds(to_feed_rows(exported_records(runs), rules), feed_name(run_time), f"{work}/wave/feeds")
         file_outcomes(lines, runs).write.parquet(f"{work}/wave/manifest")
+        diagnostics(runs, rules).write.parquet(f"{work}/wave/diagnostics")
         folders.mark_finished(spark, f"{work}/wave")
         version = folders.next_version(spark, output)
         folders.move_into_place(spark, f"{work}/wave", version)
     log.info("published %s", version)
+    log_problems(spark.read.parquet(f"{version}/diagnostics"), f"{version}/diagnostics")

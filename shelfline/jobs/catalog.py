@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs.loads import whole_file_loads
 from shelfline.plans.history import SUBMISSION_ORDER, latest_items, price_periods, submitted_prices
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable, refresh_derived
+from shelfline.storage.scratch import stash
 
 CATALOG_SCHEMA = (
     "item string, sku string, parent_sku string, name string, options string, price string, upc_ean string, "

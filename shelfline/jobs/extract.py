@@ -9,9 +9,9 @@ from shelfline.functions.csv import QUOTE_ALL
 from shelfline.layouts import STAGING_TITLES
 from shelfline.plans.extract import extract_all_stores, extract_styles, number_staging, staging_order
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources import folders
 from shelfline.sources.csv_files import replace_csv, write_csv_per_group
-from shelfline.sources.scratch import stash, work_folder
+from shelfline.storage import folders
+from shelfline.storage.scratch import stash, work_folder
 
 
 def export_staging(

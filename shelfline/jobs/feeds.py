@@ -3,8 +3,7 @@
 Every job here writes below one output folder:
 
 - ``feeds``: one version per run, holding a CSV ``feed=<name>`` for each input file;
-- ``diagnostics``: a Parquet table of the latest run's problems, in which ``is_first_fatal`` marks the
-  first offending row of each voided file;
+- ``diagnostics``: a Parquet table of the latest run's problems;
 - ``quarantine``: the records that the latest run set aside, where a job does that.
 """
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_AS_NEEDED
 from shelfline.functions.text import percent_decoded
+from shelfline.jobs.diagnostics import Outcome, report_problems
 from shelfline.layouts import FEED_TITLES, FIRST_RECORD, STAGING_TITLES
 from shelfline.operators.ordering import block_of
 from shelfline.plans import validation
@@ -34,23 +34,17 @@ from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.plans.sheets import number_lines, parse_sheets
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources import folders
 from shelfline.sources.csv_files import as_lines, write_csv_per_group
-from shelfline.sources.scratch import stash
-from shelfline.sources.stored_table import read_stored_table, replace_table
+from shelfline.sources.stored_table import replace_table
 from shelfline.sources.text_files import read_lines
+from shelfline.storage import folders
+from shelfline.storage.scratch import stash
 
 log = logging.getLogger(__name__)
 
 # How a feed's name starts: a fixed word and the run time.
 FEED_NAME_FORMAT = "NewProducts%Y-%m-%d_%H%M"
 
-FILES_NAMED_IN_LOG = 50
-WARNINGS = {
-    validation.MISSING_BARCODE: "%d variant rows have no barcode and are skipped; see %s",
-    validation.UNKNOWN_ITEM_TYPE: "%d products have an unknown item type and ship with default values; see %s",
-}
-
 
 class FeedExport(NamedTuple):
     """What a run exported.
@@ -73,7 +67,7 @@ class FeedExport(NamedTuple):
 def export_feeds(staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
     """Write one feed per staging file. Voided files and files without feed rows get none."""
     runs = stash(segment_runs(staging))
-    voided_files = report_problems(runs, output, rules)
+    voided_files = report_problems(runs, output, rules).voided_files
     line_no = (F.col("feed_position") + FIRST_RECORD - 1).alias("line_no")
     feed = to_feed_rows(exported_records(runs), rules, keep=[line_no])
     return FeedExport(feed, _publish(feed, feed_name(run_time), output), voided_files)
@@ -131,43 +125,18 @@ def export_with_quarantine(
 
 def export_upload_batches(
     staging: DataFrame, output: str, run_time: datetime, limit: int = UPLOAD_LIMIT, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+) -> Outcome:
     """Write each feed as several CSVs of at most ``limit`` rows, and return one row for each.
 
     A product stays with its variants, even if that makes its batch larger.
     """
     runs = stash(segment_runs(staging))
-    report_problems(runs, output, rules)
+    voided_files = report_problems(runs, output, rules).voided_files
     records = exported_records(runs)
     assigned = stash(assign_upload_batches(records, limit))
     feed = to_feed_rows(with_batch_numbers(records, assigned), rules, keep=["batch_no"])
     _publish(feed, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output)
-    return describe_upload_batches(assigned)
-
-
-def validate_sheets(staging: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store and return the diagnostics of staging records without exporting anything."""
-    replace_table(validation.diagnostics(segment_runs(staging), rules), f"{output}/diagnostics")
-    return read_stored_table(staging.sparkSession, f"{output}/diagnostics")
-
-
-def report_problems(runs: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> int:
-    """Store and log what is wrong with segmented records. Returns the number of voided files."""
-    problems = validation.diagnostics(runs, rules, keep=[validation.is_first_orphan().alias("is_first_fatal")])
-    table = replace_table(problems, f"{output}/diagnostics")
-    stored = runs.sparkSession.read.schema(problems.schema).parquet(table)
-
-    voided_files = 0
-    for code, records, files in stored.groupBy("code").agg(F.count("*"), F.count_if("is_first_fatal")).collect():
-        voided_files += files
-        if code in WARNINGS:
-            log.warning(WARNINGS[code], records, table)
-    if voided_files:
-        for row in stored.where("is_first_fatal").orderBy("source_file").take(FILES_NAMED_IN_LOG):
-            name = row.source_file or "the extract"
-            log.error("%s gives no feed: row %d starts a product on a variant", name, row.row_num)
-        log.error("%d files are voided; the first offending row of each is marked in %s", voided_files, table)
-    return voided_files
+    return Outcome(describe_upload_batches(assigned), voided_files)
 
 
 def feed_name(run_time: datetime, *qualifiers: Column) -> Column:

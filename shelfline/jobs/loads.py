@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.sources import folders
-from shelfline.sources.scratch import session_folder
+from shelfline.storage import folders
+from shelfline.storage.scratch import session_folder
 
 
 def whole_file_loads(rows: DataFrame, loads: int) -> list[DataFrame]:

@@ -10,9 +10,9 @@ from shelfline.functions.aggregates import total
 from shelfline.functions.prices import TOTAL_TYPE
 from shelfline.functions.text import or_empty
 from shelfline.layouts import POS_RELATIONS
-from shelfline.sources import folders
 from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.tables import read_table
+from shelfline.storage import folders
 
 
 def snapshot_database(

@@ -11,7 +11,7 @@ from shelfline.learning.examples import fit, vectorizer, word_tokens
 from shelfline.operators.ordering import commonest
 from shelfline.plans.pos import active_styles
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 CATEGORIES = 20
 # Only the commonest words say what kind of article something is; the rest name brands and models.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import ColumnOrName, fold_or_empty, or_empty
-from shelfline.sources.scratch import session_folder, stash
+from shelfline.storage.scratch import session_folder, stash
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HELD_OUT_SHARE = 0.2

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.joins import skew_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.rules import Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 # Accented Latin letters and the plain letters that people type for them.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"

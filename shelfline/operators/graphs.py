@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import skew_join
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 
 def follow_links(links: DataFrame) -> DataFrame:

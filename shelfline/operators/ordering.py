@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import ColumnOrName
 from shelfline.session import shuffle_tasks
-from shelfline.sources.scratch import checkpoint
+from shelfline.storage.scratch import checkpoint
 
 # Order-dependent work runs on blocks of this many consecutive rows, then on one row per block.
 BLOCK_ROWS = 4096

@@ -7,23 +7,30 @@ member with one leader. The result is exact.
 - Equal sets are collapsed first.
 - Two short sets are similar only if dropping at most two words from each makes them equal. They
   meet under the hash of what is left, however common their words are.
-- Long sets have too many subsets for that. Two of them are similar only if they share one of their
-  rarest words (prefix filtering; Xiao, Wang, Lin and Yu, WWW 2008). They try the leader of each such
-  word, and only those still without a partner search that word's other holders.
+- Long sets have too many subsets for that. With their words ordered from rare to common, two of
+  them are similar only if their first few shared words come early in both (prefix filtering; Xiao,
+  Wang, Lin and Yu, WWW 2008). They try the leader of each early word. Only those still without a
+  partner then search, and only among sets that have several such words in common with them.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import drop_matches, skew_join
+from shelfline.operators.joins import drop_matches, keep_matches, skew_join
 from shelfline.operators.ordering import first_per_group
-from shelfline.sources.scratch import stash
+from shelfline.session import shuffle_tasks
+from shelfline.storage.scratch import stash
 
 MAX_DROPPED = 2
 
+# How many rare words two sets must have in common to be compared, by the size of the larger one.
+# More words make fewer candidates, but a long set has too many ways of choosing them.
+WORDS_TO_MATCH = {range(0, 25): 6, range(25, 50): 4, range(50, 400): 2, range(400, 2**31): 1}
+SEARCH_KEY = ["signature", "early"]
+
 
 def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
     """``(id, partner_id, similarity)`` for each ``(id, words)`` with a partner at ``threshold`` or above."""
@@ -44,11 +51,16 @@ def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     long_size = math.ceil((MAX_DROPPED + 1) / (1 - threshold))
     subsets = _subsets(sets.where(F.col("size") < long_size), threshold)
-    rare_words = stash(_rare_words(sets.where(F.col("size") >= math.ceil(long_size * threshold)), threshold))
+    least_shared = math.ceil(long_size * threshold)
+    long_sets = stash(_by_rarity(sets.where(F.col("size") >= least_shared)))
+    rare_words = _openings(long_sets.withColumn("length", F.lit(1)), 1, threshold)
     by_leader = stash(_verified(_leader_pairs(subsets.union(rare_words), threshold), sets, threshold))
 
-    unsettled = drop_matches(rare_words, by_leader.select("id").union(repeated.select("id")))
-    by_search = _verified(_searched_pairs(unsettled, rare_words, long_size, threshold), sets, threshold)
+    settled = by_leader.select("id").union(repeated.select("id"))
+    in_reach = stash(keep_matches(long_sets, _within_reach(rare_words, settled, threshold)))
+    openings = _long_openings(in_reach, least_shared, threshold)
+    searched = skew_join(*_search_sides(openings, settled, threshold), SEARCH_KEY)
+    by_search = _verified(_plausible(searched, threshold), sets, threshold)
     near = drop_matches(by_leader.union(by_search), repeated.select("id"))
     return copies.union(first_per_group(near, ["id"], [F.desc("similarity"), "partner_id"]))
 
@@ -82,18 +94,43 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(signature, id, size, shared)`` for each word that could be the rarest one a partner shares.
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Each set's ``id`` and ``size`` with the ``hashes`` of its words, rarest word first."""
+    held = sets.select("id", "size", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
+    return (
+        skew_join(held, held.groupBy("word").count(), "word")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("hashes"))
+    )
+
+
+def _openings(sets: DataFrame, max_length: int, threshold: Fraction) -> DataFrame:
+    """``(signature, id, size, shared)`` for each choice of the first ``length`` words that a partner shares.
 
-    ``shared`` is the most that the two can have in common in that case.
+    ``shared`` is the most that the two can then have in common: the size, less the words passed over.
     """
-    held = sets.select("id", "size", F.explode("words").alias("word"))
-    counted = skew_join(held, held.groupBy("word").count(), "word")
-    rarer_words = F.row_number().over(Window.partitionBy("id").orderBy("count", "word")) - 1
-    size, shared = F.col("size"), F.col("shared")
-    return counted.select(
-        F.xxhash64(F.lit("word"), "word").alias("signature"), "id", "size", (size - rarer_words).alias("shared")
-    ).where(_reaches(shared, size, shared, threshold))
+    size, skipped = F.col("size"), F.col("skipped")
+    may_skip = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
+    chosen = sets.withColumns({"signature": F.xxhash64("length"), "skipped": F.lit(0)})
+    for place in range(max_length):
+        goes_on = F.col("length") > place
+        ways_to_go_on = F.sequence(skipped, F.when(goes_on, may_skip).otherwise(skipped))
+        word = F.when(goes_on, F.get("hashes", skipped + place))
+        chosen = chosen.withColumn("skipped", F.explode(ways_to_go_on))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", word))
+    return chosen.select("signature", "id", "size", (size - skipped).alias("shared"))
+
+
+def _long_openings(sets: DataFrame, least_shared: int, threshold: Fraction) -> DataFrame:
+    """The openings of every length that a set needs in order to meet partners of its size or larger."""
+    size = F.col("size")
+    lengths = (
+        F.when(size.between(math.ceil(sizes.start * threshold), sizes[-1]), min(length, least_shared))
+        for sizes, length in WORDS_TO_MATCH.items()
+    )
+    spread = sets.repartition(shuffle_tasks(sets.sparkSession), "id")
+    with_lengths = spread.withColumn("length", F.explode(F.array_compact(F.array(*lengths))))
+    return _openings(with_lengths, max(WORDS_TO_MATCH.values()), threshold)
 
 
 def _as_partners(entries: DataFrame) -> DataFrame:
@@ -118,22 +155,22 @@ def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return _plausible(skew_join(entries, _as_partners(leaders), "signature"), threshold)
 
 
-def _searched_pairs(seekers: DataFrame, entries: DataFrame, long_size: int, threshold: Fraction) -> DataFrame:
-    """All candidates of the seekers among pairs that involve a long set.
+def _search_sides(entries: DataFrame, settled: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The entries that still seek a partner and those that could be one, to be joined on ``SEARCH_KEY``.
 
-    The smaller set of a similar pair holds their rarest shared word so early that it would do for a
+    The smaller set of a similar pair holds their shared words so ``early`` that they would do for a
     partner of equal size. Asking that of one side keeps mere boilerplate from bringing sets together.
     """
     early = _reaches(F.col("shared"), F.col("size"), F.col("size"), threshold)
-    is_long = F.col("size") >= long_size
+    seekers_served = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
+    seekers = drop_matches(entries, settled).withColumn("early", early)
+    return seekers, _as_partners(entries.withColumn("early", F.explode(seekers_served)))
 
-    def seekers_served(condition: Column) -> Column:
-        """A partner that meets the condition serves any seeker; another, only those that meet it."""
-        return F.explode(F.when(condition, F.lit([True, False])).otherwise(F.lit([True])))
 
-    partners = entries.withColumn("early", seekers_served(early)).withColumn("long", seekers_served(is_long))
-    keyed = seekers.withColumns({"early": early, "long": is_long})
-    return _plausible(skew_join(keyed, _as_partners(partners), ["signature", "early", "long"]), threshold)
+def _within_reach(entries: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``id`` of every seeker and of every set that one could meet, found without pairing any."""
+    seekers, partners = _search_sides(entries, settled, threshold)
+    return keep_matches(partners, seekers.select(*SEARCH_KEY)).select(F.col("partner_id").alias("id"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

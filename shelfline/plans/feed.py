@@ -12,7 +12,7 @@ from shelfline.operators.ordering import block_of
 from shelfline.operators.packing import FAN_IN, pack_in_order
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 PRODUCT = "Product"
 VARIANT = "Variant"

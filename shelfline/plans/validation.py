@@ -1,7 +1,5 @@
 """What is wrong with segmented staging records, and what each file comes to."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,11 @@ UNKNOWN_ITEM_TYPE = "unknown_item_type"
 MISSING_BARCODE = "missing_barcode"
 
 
-def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[Column] = ()) -> DataFrame:
-    """Every record that voids its file, is skipped, or ships with default values."""
+def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every record that voids its file, is skipped, or ships with default values.
+
+    ``is_first_fatal`` marks the first offending record of each voided file.
+    """
     is_header, has_barcode = F.col("is_header"), F.col("has_barcode")
     code = (
         F.when(is_header & has_barcode, ORPHAN_VARIANT)
@@ -24,13 +25,10 @@ def diagnostics(runs: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[Co
         .when(~is_header & ~has_barcode, MISSING_BARCODE)
     )
     severity = F.when(code == ORPHAN_VARIANT, "fatal").otherwise("warning")
-    checked = runs.select(*RECORD_KEY, "product", code.alias("code"), severity.alias("severity"), *keep)
-    return checked.dropna(subset=["code"])
-
-
-def is_first_orphan() -> Column:
-    """Whether a record is the one to look at first in a voided file."""
-    return F.col("row_num").eqNullSafe(F.col("fatal_row"))
+    is_first_fatal = F.col("row_num").eqNullSafe(F.col("fatal_row"))
+    return runs.where(code.isNotNull()).select(
+        *RECORD_KEY, "product", code.alias("code"), severity.alias("severity"), is_first_fatal.alias("is_first_fatal")
+    )
 
 
 def quarantine_reason() -> Column:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs import audit
 from shelfline.layouts import AUDIT_TABLES
 from shelfline.reports import stock
-from shelfline.sources.scratch import session_folder
 from shelfline.sources.stored_table import StoredTable
 from shelfline.sources.tables import read_table, read_tables
+from shelfline.storage.scratch import session_folder
 
 
 def audit_unlisted_stock(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from shelfline.layouts import EXTRACT_TABLES
 from shelfline.plans import extract, pos
 from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.sheets import parse_sheets
-from shelfline.sources.scratch import session_folder, stash
 from shelfline.sources.tables import read_table, read_tables
 from shelfline.sources.text_files import read_lines
+from shelfline.storage.scratch import session_folder, stash
 
 
 def filter_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from shelfline.jobs.feeds import export_extract, export_unlisted_stock
 from shelfline.layouts import EXTRACT_TABLES, FEED_TITLES, STAGING_TITLES
 from shelfline.plans.extract import extract_styles
 from shelfline.sources.csv_files import as_lines
-from shelfline.sources.scratch import session_folder
 from shelfline.sources.tables import read_tables
+from shelfline.storage.scratch import session_folder
 
 
 def extract_staging(spark: SparkSession, data_dir: str) -> DataFrame:

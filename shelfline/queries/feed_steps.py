@@ -13,8 +13,8 @@ from shelfline.plans import validation
 from shelfline.plans.feed import exported_records, to_feed_rows
 from shelfline.plans.runs import RECORD_KEY, headers, segment_runs, variants
 from shelfline.plans.sheets import number_records
-from shelfline.sources.scratch import session_folder
 from shelfline.sources.tables import read_table
+from shelfline.storage.scratch import session_folder
 
 
 def number_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnostics(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
-    return validation.diagnostics(_runs(spark, data_dir)).where(F.col("code") == code)
+    return validation.diagnostics(_runs(spark, data_dir)).where(F.col("code") == code).drop("is_first_fatal")
 
 
 def _record_cells(spark: SparkSession, data_dir: str, *inputs: str, **cells: Column) -> DataFrame:

@@ -14,12 +14,13 @@ from shelfline.functions.feed import (
 from shelfline.jobs import feeds
 from shelfline.jobs.batch_export import export_batch
 from shelfline.jobs.catalog import merge_into_catalog, update_price_history
+from shelfline.jobs.diagnostics import validate_sheets
 from shelfline.jobs.keywords import build_keyword_index
 from shelfline.plans.runs import RECORD_KEY, headers, segment_runs, variants
 from shelfline.plans.sheets import parse_sheets
 from shelfline.plans.validation import product_log
-from shelfline.sources.scratch import session_folder
 from shelfline.sources.tables import read_table
+from shelfline.storage.scratch import session_folder
 
 
 def parse_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def variant_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staging record that would void a feed, be skipped, or ship with default values."""
-    return feeds.validate_sheets(read_table(spark, data_dir, "staging_rows"), session_folder(spark))
+    staging = read_table(spark, data_dir, "staging_rows")
+    return validate_sheets(staging, session_folder(spark)).rows.drop("is_first_fatal")
 
 
 def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def quarantine_bad_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload files of limited size into which each feed is cut, products kept whole."""
     staging = read_table(spark, data_dir, "staging_rows")
-    return feeds.export_upload_batches(staging, session_folder(spark), datetime.now())
+    return feeds.export_upload_batches(staging, session_folder(spark), datetime.now()).rows
 
 
 def upsert_storefront_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.layouts import EXTRACT_TABLES
-from shelfline.sources.scratch import session_folder
 from shelfline.sources.tables import read_table, read_tables, stream_table
+from shelfline.storage.scratch import session_folder
 from shelfline.streaming.requests import extract_on_request, maintain_listed_styles
 from shelfline.streaming.sheets import maintain_feed, watch_barcode_conflicts
 from shelfline.streaming.stock import count_weekly_arrivals, watch_unlisted_stock

@@ -15,7 +15,7 @@ from shelfline.plans.history import SUBMISSION_ORDER, latest_first
 from shelfline.plans.pos import active_styles, upcs
 from shelfline.plans.runs import headers, segment_runs
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 # A folded description that ends in a pack size: the name, the amount and the unit.
 PACK_SIZE = r"(?s)\A(.*) ([0-9]+(?:\.[0-9]+)?) ?(LB|OZ|CT)\z"

@@ -12,7 +12,7 @@ from shelfline.plans.feed import PRODUCT, build_feed
 from shelfline.plans.pos import store_tickets, upcs
 from shelfline.plans.runs import RECORD_KEY
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 # The cells that make a variant count as changed between two sheets.
 VARIANT_CELLS = ("price", "upc", "size", "width", "color")

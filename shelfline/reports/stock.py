@@ -13,7 +13,7 @@ from shelfline.operators.ordering import top_per_group
 from shelfline.plans.audit import TEXT_KEYS, VALUE_KEYS, active_descriptions, in_stock, listed_codes, unlisted_stock
 from shelfline.plans.pos import active_styles, folded_keys
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 # Age bands, each with the greatest age in days that it takes.
 AGE_BANDS = {"0-30": 30, "31-90": 90, "91-365": 365}

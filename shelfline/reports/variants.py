@@ -9,7 +9,7 @@ from shelfline.functions.text import fold, fold_or_empty, or_empty
 from shelfline.operators.tiling import tiles
 from shelfline.plans.pos import sellable_tickets, store_tickets
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
+from shelfline.storage.scratch import stash
 
 OPTIONS = ("color", "size", "width")
 OPTIONS_PER_TILE = 32

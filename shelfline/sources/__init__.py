@@ -1 +1 @@
-"""Readers, writers and the folders they work in."""
+"""Readers and writers of tables, text, CSV and the POS database."""

@@ -14,7 +14,7 @@ from shelfline.functions.csv import QUOTE_AS_NEEDED, csv_line
 from shelfline.layouts import FIRST_RECORD
 from shelfline.operators.ordering import with_sort_keys
 from shelfline.session import shuffle_tasks
-from shelfline.sources import folders
+from shelfline.storage import folders
 
 log = logging.getLogger(__name__)
 

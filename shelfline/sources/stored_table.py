@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.operators.joins import keep_matches
 from shelfline.operators.ordering import first_per_group
-from shelfline.sources import folders
+from shelfline.storage import folders
 
 log = logging.getLogger(__name__)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.layouts import TABLE_SCHEMAS
-from shelfline.sources.folders import content_of, is_folder
+from shelfline.storage.folders import content_of, is_folder
 
 FILES_PER_BATCH = 1000
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import is_blank, percent_decoded
 from shelfline.operators.joins import skew_join
-from shelfline.sources import folders
-from shelfline.sources.scratch import stash
+from shelfline.storage import folders
+from shelfline.storage.scratch import stash
 
 
 def read_key_list(spark: SparkSession, path: str, column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.sources.folders import locate
+from shelfline.storage.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.sources.scratch import scoped_stashes, stash
 from shelfline.sources.stored_table import StoredTable
+from shelfline.storage.folders import child_names
+from shelfline.storage.scratch import scoped_stashes, stash
+
+CHECKPOINT = "checkpoint"
 
 ApplyBatch = Callable[[DataFrame, str], None]
 
@@ -41,6 +44,9 @@ def start_stream(
             that ``apply`` gets adaptive execution, which such a stream's own session turns off.
     """
     spark = stream.sparkSession
+    present = child_names(spark, folder)
+    if present and CHECKPOINT not in present:
+        raise FileExistsError(f"{folder} is not empty but has no checkpoint, so new batches would pass for old ones")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scoped_stashes(spark):
@@ -50,7 +56,7 @@ def start_stream(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        .option("checkpointLocation", f"{folder}/{CHECKPOINT}")
         .trigger(**trigger)
         .start()
     )

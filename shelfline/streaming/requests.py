@@ -9,8 +9,8 @@ from shelfline.plans.extract import extract_styles
 from shelfline.plans.listings import barcode_styles
 from shelfline.plans.pos import folded_keys
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable, refresh_derived
+from shelfline.storage.scratch import stash
 from shelfline.streaming.batches import LiveTable, first_arrivals, start_stream
 
 STAGING_SCHEMA = ", ".join(f"{name} string" for name in STAGING_TITLES)

@@ -11,8 +11,8 @@ from shelfline.plans.feed import exported_records, to_feed_rows
 from shelfline.plans.history import SUBMISSION_ORDER
 from shelfline.plans.runs import BLOCK_KEY, RECORD_KEY, in_blocks, label_records, link_blocks, summarize_blocks
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable, refresh_derived, schema_of
+from shelfline.storage.scratch import stash
 from shelfline.streaming.batches import LiveTable, start_stream
 
 FEED_SCHEMA = ", ".join(["source_file string", "row_num bigint", *(f"{name} string" for name in FEED_TITLES)])
@@ -33,7 +33,7 @@ def maintain_feed(
     A late record can change which rows are headers, void its file, or repair it. The job keeps the
     records and a summary of each block of them. A batch rebuilds the blocks that it adds to, and of
     the others only those that now inherit something else from their file. Appending to a large file
-    therefore rewrites one block of it, not all.
+    therefore rewrites one block of it, not all. ``block_rows`` must stay the same for a folder.
     """
     spark = staging.sparkSession
     arrivals = in_blocks(staging.select(*RECORD_KEY, *STAGING_TITLES), block_rows)

@@ -8,8 +8,8 @@ from shelfline.functions.text import fold, fold_or_empty
 from shelfline.operators.joins import drop_matches, flag_matches, keep_matches
 from shelfline.plans.audit import active_descriptions, auditable, in_stock, listed_codes
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.scratch import stash
 from shelfline.sources.stored_table import StoredTable, refresh_derived, schema_of
+from shelfline.storage.scratch import stash
 from shelfline.streaming.batches import LiveTable, first_arrivals, start_stream
 
 UNLISTED_SCHEMA = "style string, units bigint, stock_rows bigint, stores bigint"

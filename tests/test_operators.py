@@ -145,7 +145,7 @@ def test_every_set_with_a_partner_gets_a_true_one(spark, threshold):
     chance = random.Random(7)
     vocabulary = [f"w{number}" for number in range(90)]
     items = {0: [], 1: []}
-    for size in [*range(1, 24), 30, 45] * 5:
+    for size in [*range(1, 28), 42, 48, 52] * 5:
         base = chance.sample(vocabulary, size)
         for _ in range(chance.choice([1, 2, 3])):
             dropped, added = (chance.randint(0, size // 5 + 1) for _ in range(2))
@@ -161,3 +161,17 @@ def test_every_set_with_a_partner_gets_a_true_one(spark, threshold):
     found = values(find_partners(frame(spark, "id bigint, words array<string>", items.items()), threshold))
     assert [one for one, _, _ in found] == sorted(partners)
     assert all(partners[one].get(other) == similarity for one, other, similarity in found)
+
+
+@pytest.mark.parametrize("size", [16, 24, 48, 396])
+def test_long_sets_find_each_other_behind_an_unrelated_leader(spark, size):
+    """The smaller set is the least that the larger may contain, and a decoy leads all their early words."""
+    shared = [f"s{number}" for number in range(size)]
+    early, late = shared[: size // 4], shared[size // 4 :]
+    own = [f"o{number}" for number in range(size // 4)]
+    common = [f"c{number}" for number in range(2 * size)]
+    items = [(0, early + common), (1, shared), (2, own + shared)]
+    items += [(key, [*late, *common, f"u{key}"]) for key in (3, 4, 5)]
+
+    found = find_partners(frame(spark, "id bigint, words array<string>", items), Fraction(4, 5))
+    assert values(found.where("id < 3")) == [(1, 2, 0.8), (2, 1, 0.8)]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.catalog import merge_into_catalog, update_price_history
 from shelfline.plans.history import price_periods
-from shelfline.sources.scratch import CHECKPOINT_SETTING, scoped_stashes, shared_folder, stash
 from shelfline.sources.stored_table import StoredTable
+from shelfline.storage.scratch import CHECKPOINT_SETTING, scoped_stashes, shared_folder, stash
 from tests.support import frame, header, sheet, table, values, variant
 
 SCHEMA = "name string, amount bigint"

@@ -98,6 +98,12 @@ def test_late_records_void_repair_and_reprice_a_file(spark, tmp_path):
     assert prices_after([orphan]) == []
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tiny_dir, tmp_path):
+    (tmp_path / "alerts").mkdir()
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        watch_barcode_conflicts(stream_table(spark, tiny_dir, "staging_rows"), str(tmp_path))
+
+
 def test_style_leaves_the_list_and_returns_while_the_stream_runs(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "sku_report")
     inbox.deliver([])
