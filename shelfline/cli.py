@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs import audit, batch_export, catalog, extract, feeds
 from shelfline.jobs.diagnostics import validate_sheets
 from shelfline.jobs.keywords import build_keyword_index
+from shelfline.jobs.repairs import export_repaired_sheets
 from shelfline.jobs.snapshot import snapshot_database
 from shelfline.layouts import AUDIT_TABLES, EXTRACT_TABLES, POS_RELATIONS
 from shelfline.operators.joins import skew_join
@@ -196,6 +197,12 @@ def _validate(run: Run) -> int:
     return _status(validate_sheets(run.sheets(), run.output, run.rules).voided_files)
 
 
+@command("repair", *FROM_STORE, "--input", "--multi-line")
+def _repair(run: Run) -> None:
+    """Write copies of staging files with codes and prices tidied and lost headers restored."""
+    export_repaired_sheets(run.sheets(), run.table("tickets"), run.output, run.rules)
+
+
 @command("audit", *FROM_POS, "--listed")
 def _audit(run: Run) -> None:
     """Write the worksheet of in-stock products that are not listed."""

@@ -3,9 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import ColumnOrName, strip
+
 PRICE_TYPE = "decimal(19,2)"
 TOTAL_TYPE = "decimal(38,2)"
 WELL_FORMED_PRICE = r"\A[0-9]{1,15}(\.[0-9]{1,2})?\z"
+GROUPED_THOUSANDS = r"\A[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
 
 
 def price_text(column: str) -> Column:
@@ -13,6 +16,13 @@ def price_text(column: str) -> Column:
     return F.col(column).cast(PRICE_TYPE).cast("string")
 
 
-def typed_price(column: str) -> Column:
+def typed_price(text: ColumnOrName) -> Column:
     """A typed price as a number, or null if it holds anything but digits and up to two decimals."""
-    return F.when(F.col(column).rlike(WELL_FORMED_PRICE), F.col(column).try_cast(PRICE_TYPE))
+    return F.regexp_substr(text, F.lit(WELL_FORMED_PRICE)).cast(PRICE_TYPE)
+
+
+def repaired_price(text: ColumnOrName) -> Column:
+    """A price typed like ``$1,050``, ``10,50`` or ``10.5`` with a point and two decimals, else null."""
+    bare = strip(F.ltrim(strip(text), F.lit("$")))
+    comma_becomes = F.when(bare.rlike(GROUPED_THOUSANDS), "").otherwise(".")
+    return typed_price(F.replace(bare, F.lit(","), comma_becomes)).cast("string")

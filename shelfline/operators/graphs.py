@@ -51,14 +51,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     collapse into their roots, and the same is done to the edges that remain between roots. The
     number of roots at least halves every second time.
     """
-    labels = nodes.select("node", F.col("node").alias("component"))
     edges = _pointing_down(edges)
+    absorbed = edges.toDF("node", "root").limit(0)
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("neighbour").alias("target"))
-        roots = stash(follow_links(hooks).select("node", "end"))
-        labels = _move_to_roots(labels, "component", roots)
+        roots = stash(follow_links(hooks).select("node", F.col("end").alias("root")))
+        absorbed = _move_to_roots(absorbed, "root", roots).union(roots)
         edges = _pointing_down(_move_to_roots(_move_to_roots(edges, "node", roots), "neighbour", roots))
-    return labels.select("node", "component")
+    return _move_to_roots(nodes.select("node", F.col("node").alias("component")), "component", absorbed)
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -72,4 +72,4 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 def _move_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = skew_join(rows, roots.toDF(column, "_root"), column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

@@ -145,12 +145,12 @@ def _plausible(pairs: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each entry with the holder of its signature that has the fewest other words."""
-    leader = F.min(F.struct(F.col("size") - F.col("shared"), "id", "size", "shared"))
+    # One number rather than a struct, so that this largest step is a hash aggregate and not a sort.
+    rank = (F.col("size") - F.col("shared")).cast("bigint") * 2**32 + F.hash("id")
     leaders = (
         entries.groupBy("signature")
-        .agg(leader.alias("leader"), F.count("*").alias("holders"))
+        .agg(*(F.min_by(name, rank).alias(name) for name in ("id", "size", "shared")), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
-        .select("signature", "leader.id", "leader.size", "leader.shared")
     )
     return _plausible(skew_join(entries, _as_partners(leaders), "signature"), threshold)
 

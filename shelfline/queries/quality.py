@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.jobs.repairs import export_repaired_sheets
+from shelfline.plans import repairs
 from shelfline.reports import barcodes, prices, requests, sheets, variants
 from shelfline.sources.tables import read_table, read_tables
+from shelfline.storage.scratch import session_folder
 
 
 def style_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,21 @@ def sheet_pos_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.pos_differences(*read_tables(spark, data_dir, "staging_rows", "tickets", "sku_lookups"))
 
 
+def repair_typed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed prices that are not in the usual form, and what they should be."""
+    return repairs.price_repairs(read_table(spark, data_dir, "staging_rows"))
+
+
+def restore_lost_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A header, from another sheet or from the POS, for each run that has lost its own."""
+    return repairs.lost_headers(*read_tables(spark, data_dir, "staging_rows", "tickets"))
+
+
+def repair_staging_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets with codes and prices tidied and lost headers restored, so that fewer are voided."""
+    return export_repaired_sheets(*read_tables(spark, data_dir, "staging_rows", "tickets"), session_folder(spark))
+
+
 def colliding_variant_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different SKUs of a style that shoppers could not tell apart."""
     return variants.colliding_options(read_table(spark, data_dir, "tickets"))

@@ -18,7 +18,8 @@ def read_lines(spark: SparkSession, path: str, keep_empty_files: bool = False) -
     """Read text as ``(source_file, line_no, line)``, numbering the lines of each file from 1.
 
     ``path`` is a file, a CSV output of this package, or a folder of files. ``source_file`` is the
-    name below that folder. The part files of one folder count as one file, in name order.
+    name below that folder. The part files of one folder count as one file, in name order, and a
+    folder that Spark wrote as ``source_file=<name>`` gets that name back.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
     the splits before it are added afterwards.
@@ -69,4 +70,5 @@ def _source_file(spark: SparkSession, path: str) -> Column:
     root_name = folders.qualified(spark, path).rpartition("/")[2]
     below_root = F.substr(F.regexp_replace(percent_decoded("uri"), "^file:/+", "file:/"), F.lit(len(root) + 1))
     name = F.regexp_replace(below_root, r"/part-[0-9]{5,}[^/]*\z|\A/", "")
-    return F.when(name == "", root_name).otherwise(name)
+    partition_value = F.regexp_extract(name, r"\Asource_file=(.+)", 1)
+    return F.when(name == "", root_name).when(partition_value != "", percent_decoded(partition_value)).otherwise(name)

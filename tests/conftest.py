@@ -23,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving shows that local timestamps never pass through one.
             "spark.sql.session.timeZone": "America/Chicago",
+            # One test loses shuffle output far more often than any cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

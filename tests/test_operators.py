@@ -165,13 +165,14 @@ def test_every_set_with_a_partner_gets_a_true_one(spark, threshold):
 
 @pytest.mark.parametrize("size", [16, 24, 48, 396])
 def test_long_sets_find_each_other_behind_an_unrelated_leader(spark, size):
-    """The smaller set is the least that the larger may contain, and a decoy leads all their early words."""
+    """The smaller set is the least that the larger may contain, and decoys lead their early words."""
     shared = [f"s{number}" for number in range(size)]
     early, late = shared[: size // 4], shared[size // 4 :]
     own = [f"o{number}" for number in range(size // 4)]
     common = [f"c{number}" for number in range(2 * size)]
-    items = [(0, early + common), (1, shared), (2, own + shared)]
-    items += [(key, [*late, *common, f"u{key}"]) for key in (3, 4, 5)]
+    items = [(1, shared), (2, own + shared)]
+    items += [(key, [*early, *common[: 2 * size - key % 8]]) for key in range(10, 18)]
+    items += [(key, [*late, *common, f"u{key}"]) for key in range(20, 40)]
 
     found = find_partners(frame(spark, "id bigint, words array<string>", items), Fraction(4, 5))
     assert values(found.where("id < 3")) == [(1, 2, 0.8), (2, 1, 0.8)]
