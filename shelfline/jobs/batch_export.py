@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs.diagnostics import log_problems
 from shelfline.jobs.feeds import feed_name, write_feeds
 from shelfline.jobs.loads import whole_file_loads
-from shelfline.operators.joins import drop_matches
+from shelfline.operators.joins import drop_matches, salted_join
 from shelfline.plans.feed import exported_records, to_feed_rows
 from shelfline.plans.runs import segment_runs
 from shelfline.plans.sheets import parse_sheets
@@ -42,7 +42,7 @@ def export_batch(
         waves: How many parts to publish the files in. A stop loses the work of one part at most.
     """
     spark = lines.sparkSession
-    pending = drop_matches(lines, read_manifest(spark, output).select("source_file"))
+    pending = drop_matches(lines, read_manifest(spark, output).select("source_file"), salted_join)
     for wave in whole_file_loads(pending, waves):
         _export_wave(wave, output, run_time, rules)
     return read_manifest(spark, output)

@@ -1,25 +1,31 @@
 """Joins on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import fits_broadcast, shuffle_tasks
+
+# Keys are counted in hash buckets, and a hot bucket is cut into slices of a quarter of a task's fair
+# share. The other side's rows in that bucket are copied to each slice, which adds a quarter at most.
+BUCKETS_PER_TASK = 16
+SLICES_PER_TASK = 4
+# Buckets beyond these hold under 2% of the rows each, and are left to adaptive execution.
+SALTED_BUCKETS = 64
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join so that a hot key of ``left`` is split over many tasks.
+    """Equi-join so that adaptive execution can split a hot key of ``left`` over many tasks.
 
-    Adaptive execution splits an oversized join partition only if the join owns both of its
-    shuffles and nothing after it relies on their partitioning. An ordinary join loses that,
-    silently, as soon as it stands next to an aggregate or another join on the same key. Joining on
-    the key's hash as well gives the same rows under a partitioning that no neighbour shares. Spark
-    still broadcasts a side that it measures to be small.
+    It splits an oversized join partition only if the join owns both of its shuffles and nothing
+    after it relies on their partitioning. An ordinary join loses that, silently, as soon as it stands
+    next to an aggregate or another join on the same key. Joining on the key's hash as well gives the
+    same rows under a partitioning that no neighbour shares. Spark still broadcasts a small side.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    for key in keys:
-        if left_types[key] != right_types[key]:
-            raise TypeError(f"cannot join {key} of type {left_types[key]} with one of type {right_types[key]}")
+    keys = _checked_keys(left, right, on)
     key_hash = F.hash(*keys)
     return (
         left.withColumn("_key_hash", key_hash)
@@ -28,6 +34,33 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     )
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``skew_join``, for raw rows that may be copies of each other.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So unless
+    ``right`` is small enough to be broadcast, the keys are counted first and the hot ones are salted.
+    The count runs at once and reads only the keys; the inputs should be cheap to read again.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    keys = _checked_keys(left, right, on)
+    if fits_broadcast(right):
+        return skew_join(left, right, keys, how)
+
+    left_slices = _slices_per_key(left, keys)
+    right_slices = _slices_per_key(right, keys) if how in ("inner", "left") else None
+    salted_left, salted_right = _salt(left, right, left_slices, "_left_salt")
+    salted_right, salted_left = _salt(salted_right, salted_left, right_slices, "_right_salt")
+    salts = [name for name in salted_left.columns if name not in left.columns]
+
+    if how == "left" and right_slices is not None:
+        # A left row that was copied to several slices must still come out unmatched only once.
+        matched = skew_join(salted_left, salted_right, [*keys, *salts]).drop(*salts)
+        return matched.unionByName(drop_matches(left, right.select(*keys), salted_join), allowMissingColumns=True)
+    return skew_join(salted_left, salted_right, [*keys, *salts], how).drop(*salts)
+
+
 def join_blocks(rows: DataFrame, per_block: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach one row per block to the rows of that block, leaving the result partitioned by block.
 
@@ -37,17 +70,47 @@ def join_blocks(rows: DataFrame, per_block: DataFrame, on: Sequence[str]) -> Dat
     return rows.join(per_block.hint("shuffle_hash"), list(on))
 
 
-def keep_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matches(rows: DataFrame, keys: DataFrame, join: Join = skew_join) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    return join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
-def drop_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def drop_matches(rows: DataFrame, keys: DataFrame, join: Join = skew_join) -> DataFrame:
     """The rows that agree with no row of ``keys``. Nulls agree with nothing."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
+    return join(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, join: Join = skew_join) -> DataFrame:
     """All rows, with a boolean column that tells whether ``keep_matches`` would keep each."""
-    marked = skew_join(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
+    marked = join(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def _checked_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """The key columns. Equal values of different types have different hashes, so the types must agree."""
+    keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"cannot join {key} of type {left_types[key]} with one of type {right_types[key]}")
+    return keys
+
+
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many slices the rows of each key should be cut into; None if no key is hot."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks))
+    sizes = dict(rows.rollup(bucket).count().orderBy(F.desc("count")).take(SALTED_BUCKETS + 1))
+    all_rows = sizes.pop(None, 0)
+    slices = {number: SLICES_PER_TASK * tasks * size // all_rows for number, size in sizes.items()}
+    hot = [F.lit(value) for number, count in slices.items() if count > 1 for value in (number, count)]
+    return F.coalesce(F.try_element_at(F.create_map(*hot), bucket), F.lit(1)) if hot else None
+
+
+def _salt(rows: DataFrame, other: DataFrame, slices: Column | None, name: str) -> tuple[DataFrame, DataFrame]:
+    """Put each of the rows into one slice of its key, and each row of the other side into all."""
+    if slices is None:
+        return rows, other
+    # Unlike a random number, a row's partition is the same when a lost task runs again.
+    one_slice, every_slice = F.spark_partition_id() % slices, F.explode(F.sequence(F.lit(0), slices - 1))
+    return rows.withColumn(name, one_slice), other.withColumn(name, every_slice)

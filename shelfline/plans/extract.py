@@ -9,10 +9,12 @@ from shelfline.functions.pos import clean_barcode, clean_color, clean_size, item
 from shelfline.functions.prices import price_text
 from shelfline.functions.text import double_quotes, fold, in_quotes, is_blank, or_empty
 from shelfline.layouts import FIRST_RECORD, STAGING_TITLES
-from shelfline.operators.joins import flag_matches, skew_join
+from shelfline.operators.joins import flag_matches, keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group, number_rows
 from shelfline.plans.pos import on_list, sellable_tickets, store_tickets, upcs
 from shelfline.rules import DEFAULT_RULES, Rules
+from shelfline.session import fits_broadcast
+from shelfline.storage.scratch import stash
 
 HEADER_PRIORITY = "1"
 VARIANT_PRIORITY = "0"
@@ -43,7 +45,11 @@ def requested_tickets(
 def staging_rows(
     tickets: DataFrame, sku_lookups: DataFrame, rules: Rules = DEFAULT_RULES, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Headers and variants of the given tickets. Each value of the ``per`` columns has its own."""
+    """Headers and variants of the given tickets. Each value of the ``per`` columns has its own.
+
+    The tickets are computed at once, since both kinds of row need them.
+    """
+    tickets = stash(tickets)
     return header_rows(tickets, rules, per).union(variant_rows(tickets, sku_lookups, rules, per))
 
 
@@ -65,7 +71,11 @@ def header_rows(tickets: DataFrame, rules: Rules = DEFAULT_RULES, per: Sequence[
 
 def with_upcs(tickets: DataFrame, sku_lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticket once per ``upc`` of its SKU, or once with null. The storefront wants every UPC."""
-    return skew_join(tickets, upcs(sku_lookups, rules), "sku_id", "left")
+    codes = upcs(sku_lookups, rules)
+    if fits_broadcast(tickets.select("sku_id")) and not fits_broadcast(codes):
+        # A left join cannot broadcast its left side, and would shuffle every code for a few tickets.
+        codes = keep_matches(codes, tickets.select("sku_id"))
+    return salted_join(tickets, codes, "sku_id", "left")
 
 
 def variant_rows(
@@ -110,7 +120,7 @@ def flag_split_products(staging: DataFrame) -> DataFrame:
     keyed = staging.withColumn("_product", fold("product"))
     spellings = keyed.select("_product", F.upper("product"), F.upper("brand")).distinct()
     split = spellings.groupBy("_product").count().where(F.col("count") > 1).select("_product")
-    return flag_matches(keyed, split, "is_split").drop("_product")
+    return flag_matches(keyed, split, "is_split", salted_join).drop("_product")
 
 
 def _staging_cells(own: Mapping[str, Column]) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.aggregates import total
 from shelfline.functions.pos import style_literal
 from shelfline.functions.text import fold, fold_or_empty, is_blank, or_empty
-from shelfline.operators.joins import keep_matches, skew_join
+from shelfline.operators.joins import keep_matches, salted_join, skew_join
 from shelfline.plans.feed import PRODUCT, build_feed
 from shelfline.plans.pos import active_styles, folded_keys, on_list, store_tickets, with_master
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -62,7 +62,7 @@ def stock_by_barcode(
 ) -> DataFrame:
     """The units on hand in all stores for each listed barcode that the feeding store knows."""
     skus = store_tickets(tickets, rules).select(fold("lookup").alias("barcode"), "sku_id")
-    wanted = keep_matches(skus, folded_keys(barcode_list, "barcode")).distinct()
+    wanted = keep_matches(skus, folded_keys(barcode_list, "barcode"), salted_join).distinct()
     stock = sku_report.groupBy("sku_id").agg(F.sum("qoh").alias("units"))
     return (
         skew_join(wanted, stock, "sku_id", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.pos import in_feeding_store, in_sellable_season, is_active, is_upc
 from shelfline.functions.text import fold, is_blank
-from shelfline.operators.joins import keep_matches, skew_join
+from shelfline.operators.joins import keep_matches, salted_join
 from shelfline.rules import DEFAULT_RULES, Rules
 
 
@@ -21,13 +21,14 @@ def active_styles(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def sellable_tickets(tickets: DataFrame, styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The tickets that belong to an active style and to a season that is sold online."""
-    return keep_matches(tickets.where(in_sellable_season(rules)), active_styles(styles, rules).select("style_id"))
+    in_season = tickets.where(in_sellable_season(rules))
+    return keep_matches(in_season, active_styles(styles, rules).select("style_id"), salted_join)
 
 
 def with_master(tickets: DataFrame, styles: DataFrame) -> DataFrame:
     """The tickets that have a style, with its ``master_style`` code and ``status_finish``."""
     master = styles.select("style_id", F.col("style").alias("master_style"), "status_finish")
-    return skew_join(tickets, master, "style_id")
+    return salted_join(tickets, master, "style_id")
 
 
 def upcs(sku_lookups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,4 +44,4 @@ def folded_keys(key_list: DataFrame, name: str) -> DataFrame:
 
 def on_list(rows: DataFrame, column: str, key_list: DataFrame) -> DataFrame:
     """The rows whose ``column`` is in a one-column list. Entries are plain data, never patterns."""
-    return keep_matches(rows.withColumn("_key", fold(column)), folded_keys(key_list, "_key")).drop("_key")
+    return keep_matches(rows.withColumn("_key", fold(column)), folded_keys(key_list, "_key"), salted_join).drop("_key")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.prices import repaired_price
 from shelfline.functions.text import is_blank, strip, typed_code
 from shelfline.layouts import STAGING_TITLES
-from shelfline.operators.joins import keep_matches, skew_join
+from shelfline.operators.joins import keep_matches, salted_join, skew_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.plans.extract import HEADER_PRIORITY, header_rows
 from shelfline.plans.history import latest_first
@@ -50,7 +50,7 @@ def lost_headers(staging: DataFrame, tickets: DataFrame, rules: Rules = DEFAULT_
 
     in_sheets = keep_matches(starts.where(~is_blank("name")), wanted).withColumn("origin", F.lit("sheet"))
     coded_tickets = store_tickets(tickets, rules).withColumn("style", typed_code("style"))
-    in_pos = header_rows(keep_matches(coded_tickets, wanted.toDF("style")), rules).select(
+    in_pos = header_rows(keep_matches(coded_tickets, wanted.toDF("style"), salted_join), rules).select(
         F.col("product").alias("code"), *HEADER_CELLS, F.lit("pos").alias("origin")
     )
     # A POS header has no save time, so it sorts after every sheet's.

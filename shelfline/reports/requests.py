@@ -7,7 +7,7 @@ from shelfline.functions.aggregates import total
 from shelfline.functions.pos import in_feeding_store, in_sellable_season
 from shelfline.functions.text import fold
 from shelfline.operators.edits import one_edit_away
-from shelfline.operators.joins import drop_matches, flag_matches, keep_matches
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.plans.pos import active_styles, folded_keys
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -68,7 +68,7 @@ def barcode_outcomes(
     barcodes = folded_keys(barcode_list, "barcode").distinct()
     barcode, rank = fold("lookup").alias("barcode"), BARCODE_OUTCOMES.index
 
-    on_tickets = keep_matches(tickets.select(barcode, "sku_id", "style_id", "store_id"), barcodes)
+    on_tickets = keep_matches(tickets.select(barcode, "sku_id", "style_id", "store_id"), barcodes, salted_join)
     ticket_rank = (
         F.when(~in_feeding_store(rules), rank("other_stores_only"))
         .when(F.col("active"), rank("resolved"))
@@ -76,9 +76,9 @@ def barcode_outcomes(
     )
     in_lookups = sku_lookups.select(barcode, "sku_id", F.lit(rank("alternate_code")).alias("rank"))
     sightings = (
-        flag_matches(on_tickets, active_styles(styles, rules).select("style_id"), "active")
+        flag_matches(on_tickets.distinct(), active_styles(styles, rules).select("style_id"), "active")
         .select("barcode", "sku_id", ticket_rank.alias("rank"))
-        .union(keep_matches(in_lookups, barcodes))
+        .union(keep_matches(in_lookups, barcodes, salted_join))
         .groupBy("barcode", "rank")
         .agg(F.count_distinct("sku_id").alias("skus"), F.min("sku_id").alias("sku_id"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.aggregates import varies
 from shelfline.functions.prices import price_text, typed_price
 from shelfline.functions.text import or_empty, typed_code
-from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, skew_join
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, salted_join, skew_join
 from shelfline.operators.ordering import block_of, top_per_group
 from shelfline.plans.feed import PRODUCT, build_feed
 from shelfline.plans.pos import store_tickets, upcs
@@ -107,7 +107,7 @@ def pos_differences(
         typed_code("lookup").alias("barcode"), typed_code("style").alias("style"), "price", "sku_id"
     )
     sku_upcs = stash(upcs(sku_lookups, rules).withColumn("upc", typed_code("upc")).where(upc != "").distinct())
-    matched = keep_matches(held, typed.select("barcode")).distinct()
+    matched = keep_matches(held, typed.select("barcode"), salted_join).distinct()
     known = stash(flag_matches(matched, sku_upcs.select("sku_id"), "has_upc"))
 
     def statement(issue: str, value: Column | None = None) -> Column:
@@ -125,7 +125,7 @@ def pos_differences(
         F.array_compact(F.array(on_style, on_price, upc_claim))
     )
     barcodes = known.groupBy("barcode").agg(F.bool_or("has_upc").alias("has_upc"))
-    claims = skew_join(typed, barcodes, "barcode", "left").select(*RECORD_KEY, "barcode", F.inline(claimed))
+    claims = salted_join(typed, barcodes, "barcode", "left").select(*RECORD_KEY, "barcode", F.inline(claimed))
     return drop_matches(claims, facts).select(*RECORD_KEY, "issue")
 
 
@@ -137,6 +137,6 @@ def _upcs_of_barcodes(tickets: DataFrame, sku_upcs: DataFrame, typed: DataFrame)
     """
     owners = tickets.select("barcode", "sku_id")
     catch_alls = stash(sku_upcs.groupBy("sku_id").count().where(F.col("count") > FEW_UPCS).select("sku_id"))
-    handed_out = skew_join(owners, drop_matches(sku_upcs, catch_alls), "sku_id")
+    handed_out = skew_join(owners, drop_matches(sku_upcs, catch_alls, salted_join), "sku_id")
     asked = skew_join(typed.select("barcode", "upc").distinct(), keep_matches(owners, catch_alls).distinct(), "barcode")
     return handed_out.unionByName(keep_matches(asked, sku_upcs)).select("barcode", "upc")

@@ -1,8 +1,8 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and what plans ask of a session."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can only be made before the session starts.
 START_SETTINGS = {
@@ -32,3 +32,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's shuffle width, for stages whose work is far greater than their input's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate of the rows is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -70,7 +70,7 @@ def count_weekly_arrivals(
         F.date_sub(received, F.weekday(received)).alias("week_start"),
         fold_or_empty("of2").alias("mkt_group"),
         fold("style").alias("style"),
-        F.col("qoh").alias("units"),
+        "qoh",
     )
     increments = StoredTable(spark, f"{folder}/increments", WEEKS_SCHEMA)
     weeks = StoredTable(spark, f"{folder}/weeks", WEEKS_SCHEMA, key=WEEK_KEY)
@@ -80,9 +80,9 @@ def count_weekly_arrivals(
         return rows.groupBy(*WEEK_KEY).agg(*sums)
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        counted = flag_matches(batch, listed_codes(listed_styles), "is_listed").withColumns(
-            {"stock_rows": F.lit(1), "unlisted_units": F.when(~F.col("is_listed"), F.col("units"))}
-        )
+        per_style = batch.groupBy(*WEEK_KEY, "style").agg(F.count("*").alias("stock_rows"), F.sum("qoh").alias("units"))
+        flagged = flag_matches(per_style, listed_codes(listed_styles), "is_listed")
+        counted = flagged.withColumn("unlisted_units", F.when(~F.col("is_listed"), F.col("units")))
         refresh_derived(increments, stash(per_week(counted)), weeks, WEEK_KEY, per_week, load_id)
 
     return LiveTable(start_stream(first_arrivals(receipts), apply, folder, every), weeks)

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.layouts import STAGING_TITLES
-from shelfline.operators.joins import drop_matches, flag_matches, keep_matches
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, salted_join
 from shelfline.operators.ordering import number_rows
 from shelfline.plans.runs import segment_runs
 from shelfline.plans.sheets import parse_sheets
-from shelfline.queries import extract_steps, quality
-from tests.support import settings
+from shelfline.queries import all_queries, extract_steps, quality
+from shelfline.queries.sql import duckdb_sql
+from tests.support import bag, run_sql, settings
 
 ROWS = 240_000
 
@@ -53,6 +54,31 @@ def test_hot_key_is_split_in_a_join_with_an_aggregate(numbers, join):
     assert largest_share(join(rows, numbers.toDF("key"))) < 0.1
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_copies_are_salted_without_help_from_adaptive_execution(spark, numbers, hot_side):
+    copies, once = numbers.select(hot_key()), numbers.select(F.col("id").alias("key"), "id")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        sides = (copies, once) if hot_side == "left" else (once, copies)
+        assert largest_share(salted_join(*sides, "key", "left")) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, numbers, how):
+    def side(name, hot_keys):
+        key = F.coalesce(F.get(F.lit(hot_keys), (F.col("id") % 5).cast("int")), F.col("id") * len(name))
+        return spark.range(0, 400, 1, 7).select(F.nullif(key, F.lit(-9)).alias("key"), F.col("id").alias(name))
+
+    left, right = side("ab", [-1, -2, -9, 9]), side("xyz", [-1, -3, -9, 8])
+    assert bag(salted_join(left, right, "key", how).collect()) == bag(left.join(right, "key", how).collect())
+
+
+@pytest.mark.parametrize("name", ["gap_to_feed", "sheet_pos_differences", "barcode_outcomes"])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = all_queries()[name](spark, awkward_dir).collect()
+    assert bag(result) == bag(run_sql(awkward_dir, duckdb_sql(name))[1])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
 def test_one_run_in_one_file_is_labelled_by_many_tasks(spark, numbers, broadcast_limit):
     cells = dict.fromkeys(["source_file", *STAGING_TITLES], F.lit("x"))
