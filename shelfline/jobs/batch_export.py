@@ -15,8 +15,7 @@ from shelfline.jobs.diagnostics import log_problems
 from shelfline.jobs.feeds import feed_name, write_feeds
 from shelfline.jobs.loads import whole_file_loads
 from shelfline.operators.joins import drop_matches, salted_join
-from shelfline.plans.feed import exported_records, to_feed_rows
-from shelfline.plans.runs import segment_runs
+from shelfline.plans.feed import exported_records, prepare_export, to_feed_rows
 from shelfline.plans.sheets import parse_sheets
 from shelfline.plans.validation import diagnostics, file_outcomes
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -56,7 +55,7 @@ def read_manifest(spark: SparkSession, output: str) -> DataFrame:
 
 def _export_wave(lines: DataFrame, output: str, run_time: datetime, rules: Rules) -> None:
     spark = lines.sparkSession
-    runs = stash(segment_runs(stash(parse_sheets(lines))))
+    runs = prepare_export(stash(parse_sheets(lines)))
     with work_folder(spark, output) as work:
         write_feeds(to_feed_rows(exported_records(runs), rules), feed_name(run_time), f"{work}/wave/feeds")
         file_outcomes(lines, runs).write.parquet(f"{work}/wave/manifest")

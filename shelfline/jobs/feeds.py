@@ -27,6 +27,7 @@ from shelfline.plans.feed import (
     assign_upload_batches,
     describe_upload_batches,
     exported_records,
+    prepare_export,
     to_feed_rows,
     with_batch_numbers,
 )
@@ -66,7 +67,7 @@ class FeedExport(NamedTuple):
 
 def export_feeds(staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
     """Write one feed per staging file. Voided files and files without feed rows get none."""
-    runs = stash(segment_runs(staging))
+    runs = prepare_export(staging)
     voided_files = report_problems(runs, output, rules).voided_files
     line_no = (F.col("feed_position") + FIRST_RECORD - 1).alias("line_no")
     feed = to_feed_rows(exported_records(runs), rules, keep=[line_no])
@@ -130,7 +131,7 @@ def export_upload_batches(
 
     A product stays with its variants, even if that makes its batch larger.
     """
-    runs = stash(segment_runs(staging))
+    runs = prepare_export(staging)
     voided_files = report_problems(runs, output, rules).voided_files
     records = exported_records(runs)
     assigned = stash(assign_upload_batches(records, limit))

@@ -43,26 +43,32 @@ def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("size", F.size("words"))
     )
     repeated = sets.where(F.col("id") != F.col("last_id"))
-    copies = skew_join(items, repeated.withColumnRenamed("id", "first_id"), "words").select(
-        "id",
-        F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")).alias("partner_id"),
-        F.lit(1.0).alias("similarity"),
-    )
+    near = drop_matches(_near_pairs(sets, repeated.select("id"), threshold), repeated.select("id"))
+    return _copies(items, repeated).union(first_per_group(near, ["id"], [F.desc("similarity"), "partner_id"]))
+
+
+def _copies(items: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Partner each holder of a repeated set with its first holder, and the first with the last."""
+    partner = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
+    holders = skew_join(items, repeated.withColumnRenamed("id", "first_id"), "words")
+    return holders.select("id", partner.alias("partner_id"), F.lit(1.0).alias("similarity"))
+
 
+def _near_pairs(sets: DataFrame, partnered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Similar pairs of distinct sets, at least one for each set that has any and is not ``partnered``."""
     long_size = math.ceil((MAX_DROPPED + 1) / (1 - threshold))
-    subsets = _subsets(sets.where(F.col("size") < long_size), threshold)
     least_shared = math.ceil(long_size * threshold)
+
+    subsets = _subsets(sets.where(F.col("size") < long_size), threshold)
     long_sets = stash(_by_rarity(sets.where(F.col("size") >= least_shared)))
     rare_words = _openings(long_sets.withColumn("length", F.lit(1)), 1, threshold)
     by_leader = stash(_verified(_leader_pairs(subsets.union(rare_words), threshold), sets, threshold))
 
-    settled = by_leader.select("id").union(repeated.select("id"))
+    settled = by_leader.select("id").union(partnered)
     in_reach = stash(keep_matches(long_sets, _within_reach(rare_words, settled, threshold)))
     openings = _long_openings(in_reach, least_shared, threshold)
     searched = skew_join(*_search_sides(openings, settled, threshold), SEARCH_KEY)
-    by_search = _verified(_plausible(searched, threshold), sets, threshold)
-    near = drop_matches(by_leader.union(by_search), repeated.select("id"))
-    return copies.union(first_per_group(near, ["id"], [F.desc("similarity"), "partner_id"]))
+    return by_leader.union(_verified(_plausible(searched, threshold), sets, threshold))
 
 
 def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:

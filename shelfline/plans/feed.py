@@ -34,6 +34,7 @@ PRODUCT_CONSTANTS = {
 }
 VARIANT_CONSTANTS = {"item": VARIANT, "free_shipping": "False"}
 
+UNUSED_BY_EXPORTS = ("saved_at", "brand", "pref_vendor", "row_priority", "run_position", "header_product", "orphan_run")
 UPLOAD_LIMIT = 100
 
 
@@ -42,6 +43,11 @@ def build_feed(staging: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[
     return to_feed_rows(exported_records(segment_runs(staging)), rules, keep)
 
 
+def prepare_export(staging: DataFrame) -> DataFrame:
+    """Segment the records once, keeping what validating and exporting them will need."""
+    return stash(segment_runs(staging).drop(*UNUSED_BY_EXPORTS))
+
+
 def exported_records(runs: DataFrame) -> DataFrame:
     """The records that reach a feed: headers and barcoded variants of files without an orphan."""
     return runs.where(F.col("fatal_row").isNull() & (F.col("is_header") | F.col("has_barcode")))

@@ -18,6 +18,12 @@ from shelfline.storage import folders
 
 log = logging.getLogger(__name__)
 
+# People edit these files. On a local disk, Hadoop would keep a checksum beside each and then refuse it.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def with_title_row(records: DataFrame, titles: Mapping[str, str], line_no: str) -> DataFrame:
     """Put a line 1 that holds the titles before every first record. Other columns pass through."""
@@ -44,7 +50,8 @@ def replace_csv(
             in order, so they are written without a shuffle. No rows give an empty file.
     """
     version = folders.next_version(numbered.sparkSession, output)
-    with_title_row(numbered, titles, "row_num").select(*titles).write.options(**quoting).csv(version)
+    lines = with_title_row(numbered, titles, "row_num").select(*titles)
+    lines.write.options(**quoting, **WITHOUT_CHECKSUM_FILES).csv(version)
     log.info("wrote %s", version)
     return version
 
@@ -79,7 +86,7 @@ def write_csv_per_group(
         .sortWithinPartitions(group, F.asc_nulls_last("_is_title"), *keys)
         .select(group, *titles)
         .write.partitionBy(group)
-        .options(**quoting)
+        .options(**quoting, **WITHOUT_CHECKSUM_FILES)
         .csv(folder)
     )
 

@@ -51,6 +51,15 @@ def test_extract_then_feed_equals_the_direct_feed(run, tmp_path):
     assert text_of(only_feed(tmp_path / "two steps")) == text_of(only_feed(tmp_path / "one step"))
 
 
+def test_extracted_file_can_be_edited_by_hand_before_the_feed(run, tmp_path):
+    run("extract", tmp_path / "staging.csv")
+    (part,) = latest(tmp_path / "staging.csv").glob("part-*")
+    part.write_text(SHEET)
+
+    assert run("feed", tmp_path, "--input", tmp_path / "staging.csv") == 0
+    assert [record["SKU"] for record in records_of(only_feed(tmp_path))] == ["A1", "B1"]
+
+
 @pytest.mark.parametrize("command", sorted(COMMANDS.keys() - TESTED_IN_DETAIL))
 def test_command_publishes_something(run, tmp_path, command):
     assert run(command, tmp_path) == 0

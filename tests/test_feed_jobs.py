@@ -129,7 +129,7 @@ def test_upload_files_keep_products_whole(spark, tmp_path):
 
     records = [variant("", "loose"), *product("A", 1), *product("B", 0), *product("C", 4), *product("D", 0)]
     staging = table(spark, "staging_rows", *sheet("a.csv", *records))
-    batches = feeds.export_upload_batches(staging, str(tmp_path), RUN_TIME, limit=3)
+    batches = feeds.export_upload_batches(staging, str(tmp_path), RUN_TIME, limit=3).rows
 
     assert skus_by_feed(tmp_path) == {
         "_batch00001_a.csv": ["loose", "A", "A0"],
