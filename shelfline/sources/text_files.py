@@ -68,7 +68,8 @@ def _source_file(spark: SparkSession, path: str) -> Column:
     """Name the file at ``uri`` by its place below ``path``, or by its own name if it is that path."""
     root = folders.qualified(spark, folders.content_of(spark, path))
     root_name = folders.qualified(spark, path).rpartition("/")[2]
-    below_root = F.substr(F.regexp_replace(percent_decoded("uri"), "^file:/+", "file:/"), F.lit(len(root) + 1))
+    like_root = F.regexp_replace(percent_decoded("uri"), r"\A([^:/]+):///", "$1:/")
+    below_root = F.substr(like_root, F.lit(len(root) + 1))
     name = F.regexp_replace(below_root, r"/part-[0-9]{5,}[^/]*\z|\A/", "")
     partition_value = F.regexp_extract(name, r"\Asource_file=(.+)", 1)
     return F.when(name == "", root_name).when(partition_value != "", percent_decoded(partition_value)).otherwise(name)
