@@ -27,7 +27,7 @@ def export_staging(
     Returns the staging rows with their ``row_num``.
     """
     staging = number_staging(extract_styles(tickets, styles, sku_lookups, style_list, rules))
-    replace_csv(staging, STAGING_TITLES, output, QUOTE_ALL)
+    replace_csv(staging, STAGING_TITLES, output, QUOTE_ALL, always_titles=False)
     return staging
 
 

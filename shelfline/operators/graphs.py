@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import skew_join
+from shelfline.operators.joins import Join, salted_join, skew_join
 from shelfline.storage.scratch import stash
 
 
@@ -27,7 +27,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     while True:
         ahead = reduce(DataFrame.union, arrived, walking).toDF("end", "next_end", "next_hops", "next_arrived")
         moved = stash(
-            skew_join(walking, ahead, "end", "left").select(
+            salted_join(walking, ahead, "end", "left").select(
                 "node",
                 F.coalesce("next_end", "end").alias("end"),
                 (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
@@ -56,8 +56,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("neighbour").alias("target"))
         roots = stash(follow_links(hooks).select("node", F.col("end").alias("root")))
-        absorbed = _move_to_roots(absorbed, "root", roots).union(roots)
-        edges = _pointing_down(_move_to_roots(_move_to_roots(edges, "node", roots), "neighbour", roots))
+        absorbed = _move_to_roots(absorbed, "root", roots, salted_join).union(roots)
+        # Edges point down, so the hub of a large component is at their neighbour end.
+        edges = _move_to_roots(edges, "neighbour", roots, salted_join)
+        edges = _pointing_down(_move_to_roots(edges, "node", roots))
     return _move_to_roots(nodes.select("node", F.col("node").alias("component")), "component", absorbed)
 
 
@@ -70,6 +72,6 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     )
 
 
-def _move_to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = skew_join(rows, roots.toDF(column, "_root"), column, "left")
+def _move_to_roots(rows: DataFrame, column: str, roots: DataFrame, join: Join = skew_join) -> DataFrame:
+    joined = join(rows, roots.toDF(column, "_root"), [column], "left")
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

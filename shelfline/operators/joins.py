@@ -34,22 +34,25 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``skew_join``, for raw rows that may be copies of each other.
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", right_may_be_hot: bool = False
+) -> DataFrame:
+    """Like ``skew_join``, but hot keys are found by counting rows and are split by a salt.
 
-    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So unless
-    ``right`` is small enough to be broadcast, the keys are counted first and the hot ones are salted.
-    The count runs at once and reads only the keys; the inputs should be cheap to read again.
+    Rows that are much alike compress so well that adaptive execution, which goes by bytes, overlooks
+    them. The count is skipped if ``right`` is small enough to be broadcast. Otherwise it runs at once
+    and reads only the keys, so use this where ``left`` is cheap to read again.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        right_may_be_hot: Count and salt the right side of an inner or left join as well.
     """
     keys = _checked_keys(left, right, on)
     if fits_broadcast(right):
         return skew_join(left, right, keys, how)
 
     left_slices = _slices_per_key(left, keys)
-    right_slices = _slices_per_key(right, keys) if how in ("inner", "left") else None
+    right_slices = _slices_per_key(right, keys) if right_may_be_hot and how in ("inner", "left") else None
     salted_left, salted_right = _salt(left, right, left_slices, "_left_salt")
     salted_right, salted_left = _salt(salted_right, salted_left, right_slices, "_right_salt")
     salts = [name for name in salted_left.columns if name not in left.columns]

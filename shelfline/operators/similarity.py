@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import drop_matches, keep_matches, skew_join
+from shelfline.operators.joins import drop_matches, keep_matches, salted_join, skew_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
@@ -50,7 +50,7 @@ def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
 def _copies(items: DataFrame, repeated: DataFrame) -> DataFrame:
     """Partner each holder of a repeated set with its first holder, and the first with the last."""
     partner = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
-    holders = skew_join(items, repeated.withColumnRenamed("id", "first_id"), "words")
+    holders = salted_join(items, repeated.withColumnRenamed("id", "first_id"), "words")
     return holders.select("id", partner.alias("partner_id"), F.lit(1.0).alias("similarity"))
 
 
@@ -104,7 +104,7 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     """Each set's ``id`` and ``size`` with the ``hashes`` of its words, rarest word first."""
     held = sets.select("id", "size", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
     return (
-        skew_join(held, held.groupBy("word").count(), "word")
+        salted_join(held, held.groupBy("word").count(), "word")
         .groupBy("id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("hashes"))
     )

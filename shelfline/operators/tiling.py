@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import skew_join
+from shelfline.operators.joins import salted_join
 from shelfline.session import shuffle_tasks
 
 
@@ -21,7 +21,7 @@ def tiles(values: DataFrame, key: str, axes: Sequence[str], edge: int) -> DataFr
     shapes = values.groupBy(key).agg(F.struct(*(count.alias(axis) for axis, count in slices.items())).alias("_shape"))
 
     # A value goes to one slice of its own axis, and to every slice of the other axes.
-    placed = skew_join(values, shapes, key)
+    placed = salted_join(values, shapes, key)
     for axis in axes:
         count = F.col("_shape")[axis]
         own_slice = F.when(F.col(axis).isNotNull(), F.array(F.pmod(F.xxhash64(axis), count)))

@@ -7,7 +7,7 @@ from shelfline.functions.pos import in_audited_department, in_sellable_season, r
 from shelfline.functions.prices import price_text
 from shelfline.functions.text import double_quotes, fold
 from shelfline.layouts import FIRST_RECORD, WORKSHEET_TITLES
-from shelfline.operators.joins import drop_matches, keep_matches
+from shelfline.operators.joins import Join, drop_matches, keep_matches, skew_join
 from shelfline.operators.ordering import number_rows
 from shelfline.plans.pos import active_styles
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -61,13 +61,15 @@ def listed_codes(listed_styles: DataFrame) -> DataFrame:
     return listed_styles.select(fold("styleid").alias("style"))
 
 
-def described_as_active(stock: DataFrame, styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def described_as_active(
+    stock: DataFrame, styles: DataFrame, rules: Rules = DEFAULT_RULES, join: Join = skew_join
+) -> DataFrame:
     """The stock whose code and description are those of an active style. Codes get reused."""
     keys = {"_style": fold("style"), "_description": fold("description")}
-    return keep_matches(stock.withColumns(keys), active_descriptions(styles, rules).toDF(*keys)).drop(*keys)
+    return keep_matches(stock.withColumns(keys), active_descriptions(styles, rules).toDF(*keys), join).drop(*keys)
 
 
-def not_listed(stock: DataFrame, listed_styles: DataFrame) -> DataFrame:
+def not_listed(stock: DataFrame, listed_styles: DataFrame, join: Join = skew_join) -> DataFrame:
     """The stock whose style is certainly not in the list, as SQL's ``NOT IN`` decides it.
 
     A null in the list could be any style, so it leaves nothing, and a null style passes only an
@@ -76,7 +78,7 @@ def not_listed(stock: DataFrame, listed_styles: DataFrame) -> DataFrame:
     list_has_null = listed_styles.where(F.col("styleid").isNull()).exists()
     decidable = ~list_has_null & (F.col("style").isNotNull() | ~listed_styles.exists())
     keyed = stock.where(decidable).withColumn("_style", fold("style"))
-    return drop_matches(keyed, listed_codes(listed_styles).toDF("_style")).drop("_style")
+    return drop_matches(keyed, listed_codes(listed_styles).toDF("_style"), join).drop("_style")
 
 
 def worksheet(groups: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def with_upcs(tickets: DataFrame, sku_lookups: DataFrame, rules: Rules = DEFAULT
     if fits_broadcast(tickets.select("sku_id")) and not fits_broadcast(codes):
         # A left join cannot broadcast its left side, and would shuffle every code for a few tickets.
         codes = keep_matches(codes, tickets.select("sku_id"))
-    return salted_join(tickets, codes, "sku_id", "left")
+    return salted_join(tickets, codes, "sku_id", "left", right_may_be_hot=True)
 
 
 def variant_rows(

@@ -6,6 +6,7 @@ from shelfline.functions.pos import in_audited_department, received_text, style_
 from shelfline.functions.prices import price_text
 from shelfline.functions.text import double_quotes
 from shelfline.layouts import AUDIT_TABLES
+from shelfline.operators.joins import salted_join
 from shelfline.plans import audit
 from shelfline.plans.listings import distinct_codes
 from shelfline.plans.pos import on_list
@@ -35,12 +36,12 @@ def filter_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anti_join_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock rows whose style is not listed."""
-    return audit.not_listed(*read_tables(spark, data_dir, "sku_report", "listed_styles"))
+    return audit.not_listed(*read_tables(spark, data_dir, "sku_report", "listed_styles"), join=salted_join)
 
 
 def semi_join_active_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock rows whose code and description are those of an active style."""
-    return audit.described_as_active(*read_tables(spark, data_dir, "sku_report", "styles"))
+    return audit.described_as_active(*read_tables(spark, data_dir, "sku_report", "styles"), join=salted_join)
 
 
 def agg_stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.barcodes import significant_code
 from shelfline.functions.text import comma_separated, fold, name_words, typed_code
 from shelfline.operators.graphs import connected_components, follow_links
-from shelfline.operators.joins import keep_matches, skew_join
+from shelfline.operators.joins import keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.operators.similarity import find_partners
 from shelfline.plans.history import SUBMISSION_ORDER, latest_first
@@ -25,7 +25,7 @@ SIMILARITY = Fraction(4, 5)
 def pack_size_families(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active styles that differ only in pack size. The largest pack leads its family."""
     name, amount, unit = (F.regexp_extract(fold("description"), PACK_SIZE, group) for group in (1, 2, 3))
-    packs = (
+    packs = stash(
         active_styles(styles, rules)
         .withColumns({"family": F.rtrim(name), "unit": unit, "amount": amount.try_cast("double")})
         .select("style_id", "family", "unit", "amount")
@@ -40,7 +40,7 @@ def pack_size_families(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         )
         .where("has_sizes")
     )
-    return skew_join(packs, families, ["family", "unit"]).select(*packs.columns, "members", "lead_style_id")
+    return salted_join(packs, families, ["family", "unit"]).select(*packs.columns, "members", "lead_style_id")
 
 
 def similar_styles(styles: DataFrame, threshold: Fraction = SIMILARITY) -> DataFrame:
@@ -59,14 +59,14 @@ def barcode_linked_styles(tickets: DataFrame, sku_lookups: DataFrame, rules: Rul
     owned = tickets.dropna(subset=["style_id"]).withColumnRenamed("style_id", "node")
     sku_codes = upcs(sku_lookups, rules).select("sku_id", significant_code("upc").alias("code")).where(code != "")
     sku_owners = stash(keep_matches(owned.select("sku_id", "node").distinct(), sku_codes.select("sku_id")))
-    upc_holders = skew_join(sku_codes, sku_owners.groupBy("sku_id").agg(F.min("node").alias("node")), "sku_id")
+    upc_holders = salted_join(sku_codes, sku_owners.groupBy("sku_id").agg(F.min("node").alias("node")), "sku_id")
     barcode_holders = owned.select(significant_code("lookup").alias("code"), "node").where(code != "")
     holders = stash(barcode_holders.union(upc_holders.select("code", "node")).distinct())
 
     edges = _edges_to_smallest(holders, "code").union(_edges_to_smallest(sku_owners, "sku_id"))
     members = stash(connected_components(owned.select("node").distinct(), edges).toDF("style_id", "family_id"))
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return skew_join(members, sizes, "family_id").select("style_id", "family_id", "family_size")
+    return salted_join(members, sizes, "family_id").select("style_id", "family_id", "family_size")
 
 
 def superseded_code_chains(staging: DataFrame) -> DataFrame:
@@ -89,4 +89,4 @@ def superseded_code_chains(staging: DataFrame) -> DataFrame:
 def _edges_to_smallest(holders: DataFrame, key: str) -> DataFrame:
     """An edge from each ``node`` to the smallest one with the same key, for keys that are shared."""
     smallest = holders.groupBy(key).agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
-    return skew_join(holders, smallest.where(F.col("holders") > 1), key).select("node", "neighbour")
+    return salted_join(holders, smallest.where(F.col("holders") > 1), key).select("node", "neighbour")

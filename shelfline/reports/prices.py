@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.pos import in_feeding_store
-from shelfline.operators.joins import skew_join
+from shelfline.operators.joins import salted_join
 from shelfline.operators.medians import lower_median
 from shelfline.plans.pos import store_tickets
 from shelfline.rules import DEFAULT_RULES, Rules
+from shelfline.storage.scratch import stash
 
 
 def store_price_differences(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -29,7 +30,8 @@ def store_price_differences(tickets: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def price_outliers(tickets: DataFrame, factor: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Prices that are missing, not positive, or more than ``factor`` times off their style's median."""
     price, median = F.col("price"), F.col("median_price")
-    prices = store_tickets(tickets, rules).dropna(subset=["style_id"]).select("style_id", "sku_id", "price").distinct()
+    styled = store_tickets(tickets, rules).dropna(subset=["style_id"])
+    prices = stash(styled.select("style_id", "sku_id", "price").distinct())
     medians = lower_median(prices.where(price > 0), "style_id", "price", "median_price")
     problem = (
         F.when(price.isNull(), "missing")
@@ -37,4 +39,4 @@ def price_outliers(tickets: DataFrame, factor: int = 5, rules: Rules = DEFAULT_R
         .when(price > median * factor, "too_high")
         .when(price * factor < median, "too_low")
     )
-    return skew_join(prices, medians, "style_id", "left").withColumn("problem", problem).dropna(subset=["problem"])
+    return salted_join(prices, medians, "style_id", "left").withColumn("problem", problem).dropna(subset=["problem"])

@@ -24,20 +24,32 @@ def exclusion_funnel(
     sku_report: DataFrame, styles: DataFrame, listed_styles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many stock rows, styles and units each rule of the audit removes, and how many remain."""
-    groups = sku_report.groupBy(*(fold(name).alias(name) for name in TEXT_KEYS), *VALUE_KEYS).agg(
-        F.count("*").alias("stock_rows"), F.sum("qoh").alias("units")
+    sums = [F.sum("stock_rows").alias("stock_rows"), F.sum("units").alias("units")]
+    groups = (
+        sku_report.groupBy(*(fold(name).alias(name) for name in TEXT_KEYS), *VALUE_KEYS)
+        .agg(F.count("*").alias("stock_rows"), F.sum("qoh").alias("units"))
+        .groupBy(
+            "style",
+            "description",
+            in_sellable_season(rules).alias("in_season"),
+            in_audited_department(rules).alias("in_department"),
+            (F.col("units") > 0).alias("in_stock"),
+        )
+        .agg(*sums)
     )
     active = active_descriptions(styles, rules)
     groups = flag_matches(groups, active, "is_described")
+    # Without its descriptions a style is a few rows, however many stock rows it had.
+    groups = groups.groupBy("style", "is_described", "in_season", "in_department", "in_stock").agg(*sums)
     groups = flag_matches(groups, active.select("style"), "is_active")
     groups = flag_matches(groups, listed_codes(listed_styles), "is_listed")
     stage = (
         F.when(F.col("is_listed"), "listed")
-        .when(~in_sellable_season(rules), "season")
-        .when(~in_audited_department(rules), "department")
+        .when(~F.col("in_season"), "season")
+        .when(~F.col("in_department"), "department")
         .when(~F.col("is_active"), "no_active_style")
         .when(~F.col("is_described"), "description")
-        .when(F.col("units") > 0, "reported")
+        .when(F.col("in_stock"), "reported")
         .otherwise("no_net_stock")
     )
     return groups.groupBy(stage.alias("stage")).agg(

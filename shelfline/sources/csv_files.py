@@ -41,16 +41,23 @@ def as_lines(records: DataFrame, titles: Mapping[str, str], line_no: str, quotin
 
 
 def replace_csv(
-    numbered: DataFrame, titles: Mapping[str, str], output: str, quoting: Mapping[str, str] = QUOTE_AS_NEEDED
+    numbered: DataFrame,
+    titles: Mapping[str, str],
+    output: str,
+    quoting: Mapping[str, str] = QUOTE_AS_NEEDED,
+    always_titles: bool = True,
 ) -> str:
     """Publish one CSV as the next version of ``output`` and return that version's path.
 
     Args:
         numbered: Rows as ``number_rows`` leaves them, with a ``row_num`` from 2. They are already
-            in order, so they are written without a shuffle. No rows give an empty file.
+            in order, so they are written without a shuffle.
+        always_titles: Write the titles even if there are no rows, rather than an empty file.
     """
     version = folders.next_version(numbered.sparkSession, output)
     lines = with_title_row(numbered, titles, "row_num").select(*titles)
+    if always_titles and numbered.isEmpty():
+        lines = numbered.sparkSession.range(0, 1, numPartitions=1).select(*_title_cells(titles))
     lines.write.options(**quoting, **WITHOUT_CHECKSUM_FILES).csv(version)
     log.info("wrote %s", version)
     return version

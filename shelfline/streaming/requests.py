@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.layouts import STAGING_TITLES
-from shelfline.operators.joins import skew_join
+from shelfline.operators.joins import salted_join
 from shelfline.plans.extract import extract_styles
 from shelfline.plans.listings import barcode_styles
 from shelfline.plans.pos import folded_keys
@@ -58,7 +58,7 @@ def maintain_listed_styles(
         return barcodes.groupBy("style").agg(F.count("*").alias("barcodes"), F.sum("arrivals").alias("arrivals"))
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        refresh_derived(seen, stash(skew_join(resolutions, batch, "barcode")), listed, ["style"], per_style, load_id)
+        refresh_derived(seen, stash(salted_join(resolutions, batch, "barcode")), listed, ["style"], per_style, load_id)
 
     arrivals = folded_keys(barcode_list, "barcode").groupBy("barcode").agg(F.count("*").alias("arrivals"))
     return LiveTable(start_stream(arrivals, apply, folder, every), listed)

@@ -69,6 +69,7 @@ def test_worksheet_cells(inputs, tmp_path):
 def test_worksheet_emptied_by_a_null_is_explained(inputs, tmp_path, caplog):
     assert audit.export_worksheet(*inputs({}, listed=[None]), str(tmp_path)).isEmpty()
     assert "hold a null" in caplog.text
+    assert text_of(latest(tmp_path)) == ",".join(WORKSHEET_TITLES.values()) + "\n"
 
 
 def test_whole_audit_reloads_its_list_and_writes_a_sorted_worksheet(spark, small_dir, tmp_path):

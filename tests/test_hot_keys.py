@@ -59,7 +59,7 @@ def test_copies_are_salted_without_help_from_adaptive_execution(spark, numbers,
     copies, once = numbers.select(hot_key()), numbers.select(F.col("id").alias("key"), "id")
     with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         sides = (copies, once) if hot_side == "left" else (once, copies)
-        assert largest_share(salted_join(*sides, "key", "left")) < 0.1
+        assert largest_share(salted_join(*sides, "key", "left", right_may_be_hot=True)) < 0.1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -69,7 +69,8 @@ def test_salting_does_not_change_a_join(spark, numbers, how):
         return spark.range(0, 400, 1, 7).select(F.nullif(key, F.lit(-9)).alias("key"), F.col("id").alias(name))
 
     left, right = side("ab", [-1, -2, -9, 9]), side("xyz", [-1, -3, -9, 8])
-    assert bag(salted_join(left, right, "key", how).collect()) == bag(left.join(right, "key", how).collect())
+    salted = salted_join(left, right, "key", how, right_may_be_hot=True)
+    assert bag(salted.collect()) == bag(left.join(right, "key", how).collect())
 
 
 @pytest.mark.parametrize("name", ["gap_to_feed", "sheet_pos_differences", "barcode_outcomes"])
