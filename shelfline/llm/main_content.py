@@ -10,8 +10,8 @@ from shelfline.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN
 from shelfline.llm.wrappers import GROUP, LINKS, TEXT, Term, descendants
 
 PARAGRAPHS = {"p", "pre", "blockquote", *HEADINGS}
-# Elements that are a part of an article rather than the whole of one.
-PARTS = {*PARAGRAPHS, "section", "figure", "figcaption", "ul", "ol", "li", "dl", "dt", "dd"}
+# Elements that, without a headline of their own, are a part of an article rather than the whole of one.
+PARTS = {"section", "figure", "figcaption", "ul", "ol", "li", "dl", "dt", "dd"}
 # Text that was the same on this many pages is the template's, even within the article.
 TEMPLATE_PAGES = 3
 HEADLINE_BONUS = 4
@@ -54,11 +54,10 @@ def _elements(path: Path) -> Iterator[Path]:
 def _is_furniture(term: Term) -> bool:
     if term.tag.cue not in (SUSPECT, HEADER):
         return term.tag.cue == FURNITURE
-    inner = list(descendants(term))
-    is_frame = any(part.tag.cue == MAIN for part in inner) or (
-        any(map(_is_headline, inner)) and (term.tag.cue == SUSPECT or any(part.tag.cue == ARTICLE for part in inner))
-    )
-    return not is_frame
+    # An element that holds the page's main part is a frame around it, whatever it is called.
+    inner = {part.tag for part in descendants(term)}
+    cues, has_top_heading = {tag.cue for tag in inner}, any(tag.name == "h1" for tag in inner)
+    return not (MAIN in cues or (has_top_heading and (term.tag.cue == SUSPECT or ARTICLE in cues)))
 
 
 def _is_fixed(slot: Term, pages: float = 2) -> bool:
@@ -99,11 +98,18 @@ def _widened(path: Path) -> Path:
         marked = [depth for depth, term in enumerate(path, 1) if term.tag.cue == cue]
         if marked and (cue == ARTICLE or not _holds_headline(path[-1])):
             return path[: marked[-1]]
-    while path[-1].tag.name in PARTS or (path[-1].repeated and not _holds_headline(path[-1])):
+    while len(path) > 1 and _is_part_of(path[-1], path[-2]):
         path = path[:-1]
     return path
 
 
+def _is_part_of(element: Term, parent: Term) -> bool:
+    if element.tag.name in PARAGRAPHS:
+        return True
+    goes_on_from_parent = element.tag == parent.tag and not all(map(_is_fixed, _prose(parent)))
+    return (element.tag.name in PARTS or element.repeated or goes_on_from_parent) and not _holds_headline(element)
+
+
 def _content(element: Term, template_pages: float) -> Iterator[int]:
     """The texts below an element, without furniture, menus and the template's own sentences."""
     is_label = element.tag.name in HEADINGS or element.tag.name in ("th", "dt")
@@ -117,5 +123,5 @@ def _content(element: Term, template_pages: float) -> Iterator[int]:
         elif not _is_furniture(member):
             yield from _content(member, template_pages)
         elif member.tag.cue == HEADER and element.tag.cue in (ARTICLE, MAIN):
-            for headline in filter(_is_headline, descendants(member)):
+            for headline in (part for part in descendants(member) if part.tag.name == "h1"):
                 yield from _content(headline, template_pages)

@@ -6,6 +6,7 @@ where none does, one character is copied.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,14 @@ SPACE = ord(" ")
 SPACE_MARK = "▁".encode()
 
 
+class Rewritten(NamedTuple):
+    """The new bytes, where the rule or character behind each one starts, and where those start that left none."""
+
+    content: np.ndarray
+    sources: np.ndarray
+    vanished: np.ndarray
+
+
 class CharacterMap:
     """A compiled character map. Each 32-bit unit of its trie packs a label, a leaf flag and an offset."""
 
@@ -48,11 +57,12 @@ class CharacterMap:
             values[walking[matched]] = self.values[self.children[nodes[matched]]]
         return lengths, values
 
-    def apply(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rewritten bytes, and for each the position at which its rule or character starts in the text."""
+    def apply(self, text: np.ndarray) -> Rewritten:
+        """Rewrite a text from left to right."""
         starts_character = text & 0xC0 != 0x80
         if not len(self.labels):
-            return text, np.maximum.accumulate(np.arange(len(text), dtype=np.int32) * starts_character)
+            sources = np.maximum.accumulate(np.arange(len(text), dtype=np.int32) * starts_character)
+            return Rewritten(text, sources, sources[:0])
 
         starts = np.flatnonzero(starts_character)
         widths = np.diff(starts, append=len(text))
@@ -66,7 +76,7 @@ class CharacterMap:
                 produced[first + 1 : consumed_to] = 0
         pool = np.concatenate([text, self.replacements])
         rewritten = pool[ranges(np.where(lengths > 0, len(text) + values, starts), produced)]
-        return rewritten, np.repeat(starts.astype(np.int32), produced)
+        return Rewritten(rewritten, np.repeat(starts.astype(np.int32), produced), starts[produced == 0])
 
 
 @dataclass(frozen=True)
@@ -79,14 +89,15 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text with its spaces marked, and the source position of each byte and of its end."""
-        content, sources = self.character_map.apply(np.frombuffer(text, np.uint8))
+        content, sources, vanished = self.character_map.apply(np.frombuffer(text, np.uint8))
+        after_leading_spaces = 0
         if self.collapses_spaces:
             needed = _needed_bytes(content, sources)
             content, sources = content[needed], sources[needed]
+            after_leading_spaces = min([*sources[:1], *vanished[:1]], default=0)
         leading = b" " if self.adds_leading_space and text else b""
         spaced = leading + content.tobytes()
-        start = sources[:1] if self.collapses_spaces and len(sources) else [0]
-        sources = np.concatenate([start[: len(leading)], sources, [len(text)]], dtype=np.int32, casting="unsafe")
+        sources = np.concatenate([np.full(len(leading), after_leading_spaces), sources, [len(text)]], dtype=np.int32)
         widths = 1 + (len(SPACE_MARK) - 1) * (np.frombuffer(spaced + b"\0", np.uint8) == SPACE)
         marked = spaced.replace(b" ", SPACE_MARK)
         if self.collapses_spaces:
