@@ -1,9 +1,9 @@
 """A Parquet table that can be replaced, appended to and upserted into, all or nothing."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,18 @@ from pyspark.sql.types import StructType
 from shelfline.operators.joins import keep_matches
 from shelfline.operators.ordering import first_per_group
 from shelfline.storage import folders
+from shelfline.storage.scratch import session_folder
 
 log = logging.getLogger(__name__)
 
-CHANGES_NOTE = "changes"
+# The file in which a version says what the table consists of, and how it is defined.
+STATE_FILE = "_table.json"
+DEFINITION = ("schema", "key", "latest_by", "lookup")
+
+# Small pages make a lookup cheap. The marker is written last, after the state file.
+WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A lookup names at most 2 ** this many ranges of hashes.
+RANGE_BITS = 7
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -36,17 +44,20 @@ def replace_table(rows: DataFrame, path: str) -> str:
     return version
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
-    """A versioned folder in which a version is either all rows or the rows that one load changed.
+    """A versioned folder in which each load adds a version that holds only its changes.
 
-    A load costs what it changes. Reading lays the changes over the last full version, and after
-    ``max_changes`` loads the outcome is saved as a new full version.
+    Reading lays the live versions over each other. Once more than ``max_changes`` of them stand for
+    equally many loads, those are merged into one. Over n loads a row is thus rewritten log n times,
+    and about log n versions are live. One job at a time may write to a table.
 
     Attributes:
         schema: The columns, as DDL.
         key: The columns that identify a row. Without a key, loads are appended.
         latest_by: Among rows of one key, the greatest by these columns wins, then the latest load.
+        lookup: The columns by which rows are asked for; with a key, some of its own. Files are sorted
+            by their hash, so that a read for some values skips the pages of all others.
     """
 
     spark: SparkSession
@@ -54,38 +65,36 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     latest_by: Sequence[str] = ()
-    max_changes: int = 16
+    lookup: Sequence[str] = ()
+    max_changes: int = 7
+    _last_seen: int | None = field(default=None, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self._live_versions())
+        return bool(self._state()["live"])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; none if nothing was stored. Later loads do not affect the result.
 
         Args:
-            matching: Values of some of the key columns. Only rows that have them are read.
+            matching: Values of some key columns, the ``lookup`` ones among them. Only their rows are read.
         """
-        versions = self._live_versions()
-        rows = read_parquet(self.spark, f"{self.schema}, _version bigint, _removed boolean", versions)
-        if matching is not None:
-            rows = keep_matches(rows, matching)
-        if self.key and len(versions) > 1:
-            rows = first_per_group(rows, self.key, [*map(F.desc, [*self.latest_by, "_version"]), "_removed"])
-        return rows.where(F.col("_removed").isNull()).drop("_version", "_removed")
+        rows = self._merged(self._state()["live"], matching)
+        return rows.where(F.col("_removed").isNull()).drop("_hash", "_version", "_removed")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table, creating it if need be."""
-        replace_table(self._conform(rows), self.path)
+        self._publish(self._conform(rows), [], 1, None)
 
     def load(self, rows: DataFrame, remove: DataFrame | None = None, load_id: str | None = None) -> None:
         """Upsert rows, one per key, or append them if the table has no key.
 
         Args:
             remove: Keys that leave the table unless ``rows`` holds them.
-            load_id: Names the load. A load whose name the table has already taken is skipped.
+            load_id: Names the load. Repeating the last named load, as after a stop, does nothing.
         """
-        if load_id and self.has_load(load_id):
+        state = self._state()
+        if load_id and load_id == state["load_id"]:
             return
         changes = self._conform(rows)
         if remove is not None:
@@ -93,64 +102,100 @@ class StoredTable:
                 raise ValueError("rows can only be removed from a keyed table in which the latest load wins")
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        version = folders.next_version(self.spark, self.path, _changes_note(load_id))
-        how_to_merge = {"key": list(self.key), "latest_by": list(self.latest_by)}
-        number = F.lit(folders.version_number(version)).cast("bigint").alias("_version", metadata=how_to_merge)
-        changes.select("*", number).write.parquet(version)
-        if len(self._live_versions()) > self.max_changes:
-            self.replace(self.read())
-
-    def has_load(self, load_id: str) -> bool:
-        """Whether the load of this name was finished."""
-        return any(
-            name.partition("_")[2] == _changes_note(load_id) and folders.is_finished(self.spark, f"{self.path}/{name}")
-            for name in folders.version_names(self.spark, self.path)
-        )
+        changes = changes.withColumn("_version", F.lit(self._last_number() + 1).cast("bigint"))
+
+        load_id, merged_at_once = load_id or state["load_id"], self.max_changes + 1
+        live = self._publish(changes, state["live"], 1, load_id)
+        while len(live) >= merged_at_once and live[-merged_at_once]["loads"] == live[-1]["loads"]:
+            older, newer = live[:-merged_at_once], live[-merged_at_once:]
+            # A removal has to be kept for as long as an older version may hold its row.
+            merged = self._merged(newer).where(F.col("_removed").isNull() | bool(older))
+            live = self._publish(merged, older, sum(version["loads"] for version in newer), load_id)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _live_versions(self) -> list[str]:
-        """The finished versions back to the last full one."""
-        live = []
-        for path in folders.finished_versions(self.spark, self.path):
-            live.append(path)
-            if CHANGES_NOTE not in path.rpartition("/")[2]:
-                break
+    def _merged(self, live: Sequence[dict], matching: DataFrame | None = None) -> DataFrame:
+        paths = [folders.version_path(self.path, version["number"]) for version in live]
+        rows = read_parquet(self.spark, f"{self.schema}, _hash int, _version bigint, _removed boolean", paths)
+        if matching is not None and live:
+            rows = keep_matches(rows.where(self._hash_ranges(matching)) if self.lookup else rows, matching)
+        if self.key and len(live) > 1:
+            rows = first_per_group(rows, self.key, [*map(F.desc, [*self.latest_by, "_version"]), "_removed"])
+        return rows
+
+    def _hash_ranges(self, matching: DataFrame) -> str:
+        """A condition that Parquet can apply. It is exact for a few values, and widens as they get many."""
+        hashed = F.hash(*self.lookup)
+        ranges = matching.groupBy(F.shiftright(hashed, 32 - RANGE_BITS)).agg(F.min(hashed), F.max(hashed)).collect()
+        return " OR ".join(f"(_hash >= {low} AND _hash <= {high})" for _, low, high in ranges) or "false"
+
+    def _publish(self, rows: DataFrame, older: Sequence[dict], loads: int, load_id: str | None) -> list[dict]:
+        """Write a version that stands for ``loads`` loads on top of ``older``. Returns the live versions."""
+        number = self._last_number() + 1
+        version, live = folders.version_path(self.path, number), [*older, {"number": number, "loads": loads}]
+        if self.lookup:
+            rows = rows.withColumn("_hash", F.hash(*self.lookup)).sortWithinPartitions("_hash")
+        rows.write.options(**WRITE_OPTIONS).parquet(version)
+        state = {"live": live, "load_id": load_id, **{name: getattr(self, name) for name in DEFINITION}}
+        folders.write_small_file(self.spark, f"{version}/{STATE_FILE}", json.dumps(state).encode())
+        folders.mark_finished(self.spark, version)
+        log.info("wrote %s", version)
         return live
 
+    def _state(self) -> dict:
+        for number in range(self._last_number(), 0, -1):
+            version = folders.version_path(self.path, number)
+            if folders.is_finished(self.spark, version):
+                return _state_in(self.spark, version) or {"live": [{"number": number, "loads": 1}], "load_id": None}
+        return {"live": [], "load_id": None}
+
+    def _last_number(self) -> int:
+        """The highest version, finished or not. The folder is listed once; later versions are probed for."""
+        number = folders.last_version_number(self.spark, self.path) if self._last_seen is None else self._last_seen
+        while folders.exists(self.spark, folders.version_path(self.path, number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
 
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has published. Its files say how to merge them."""
-    newest = spark.read.parquet(folders.current_version(spark, path))
-    if "_version" not in newest.columns:
-        return newest
-    schema = schema_of(newest.drop("_version", "_removed"))
-    return StoredTable(spark, path, schema, **newest.schema["_version"].metadata).read()
+    """The current rows of any table that a job has published."""
+    version = folders.current_version(spark, path)
+    state = _state_in(spark, version)
+    return StoredTable(spark, path, *map(state.get, DEFINITION)).read() if state else spark.read.parquet(version)
+
+
+def indexed(rows: DataFrame, *lookup: str) -> StoredTable:
+    """Compute the rows once and keep them, until the application ends, to be asked for by some columns."""
+    table = StoredTable(rows.sparkSession, session_folder(rows.sparkSession), schema_of(rows), lookup=lookup)
+    table.replace(rows)
+    return table
 
 
 def refresh_derived(
     detail: StoredTable,
     changes: DataFrame,
     derived: StoredTable,
-    group: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
     load_id: str | None = None,
 ) -> None:
     """Load changes into a table, and recompute the groups that they touch in a table derived from it.
 
-    After a stop between the two loads, the same call completes the work.
+    A group is a value of the ``lookup`` columns, which both tables must share. After a stop between
+    the two loads, the same call completes the work.
 
     Args:
         changes: The new detail rows. They are read several times.
-        group: Columns that both tables have. ``derive`` must treat each group by itself.
-        derive: Makes the derived rows of whole groups from their detail rows.
+        derive: Makes the derived rows of whole groups from their detail rows, each group by itself.
     """
-    touched = changes.select(*group) if derived.exists() else None
+    touched = changes.select(*detail.lookup) if derived.exists() else None
     detail.load(changes, load_id=load_id)
     outdated = None if touched is None else derived.read(touched)
     derived.load(derive(detail.read(touched)), remove=outdated, load_id=load_id)
 
 
-def _changes_note(load_id: str | None) -> str:
-    return f"{CHANGES_NOTE}_{quote(load_id, safe='')}" if load_id else CHANGES_NOTE
+def _state_in(spark: SparkSession, version: str) -> dict | None:
+    """A version's state file. A version without one is a whole table by itself."""
+    path = f"{version}/{STATE_FILE}"
+    return json.loads(folders.read_small_file(spark, path)) if folders.exists(spark, path) else None

@@ -7,13 +7,16 @@ therefore leaves the previous content whole, and readers never see a mixture.
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The file that Spark's writers add to a folder once everything else is in it.
 SUCCESS_MARKER = "_SUCCESS"
-VERSION_NAME = re.compile(r"v([0-9]{6,})(?:_.+)?")
+# A version's number in the text of a Java array of paths.
+LISTED_VERSION = re.compile(r"/v([0-9]{6,})(?=,[a-z][^:/]*:/|}\Z)")
+PATTERN_CHARACTERS = re.compile(r"[][{}*?\\]")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -48,6 +51,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that does not grow with the data."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file that must not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that must not exist yet."""
     file_system, destination = locate(spark, target)
@@ -58,8 +75,7 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a version finished that no single Spark write produced."""
-    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.create(marker, False).close()
+    write_small_file(spark, f"{folder}/{SUCCESS_MARKER}", b"")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -67,19 +83,29 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def version_names(spark: SparkSession, output: str) -> list[str]:
-    """The names of all versions of an output, finished or not, newest first."""
-    return sorted(filter(VERSION_NAME.fullmatch, child_names(spark, output)), key=version_number, reverse=True)
+def version_path(output: str, number: int) -> str:
+    """Where a version of an output lies."""
+    return f"{output}/v{number:06d}"
+
+
+def version_numbers(spark: SparkSession, output: str) -> list[int]:
+    """All versions of an output, finished or not, newest first. The listing leaves the JVM in one piece."""
+    if not is_folder(spark, output):
+        return []
+    file_system, location = locate(spark, output)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, LISTED_VERSION.findall(listing)), reverse=True)
 
 
-def version_number(version: str) -> int:
-    """The number in a version's name or path."""
-    return int(VERSION_NAME.fullmatch(version.rpartition("/")[2]).group(1))
+def last_version_number(spark: SparkSession, output: str) -> int:
+    """The highest version of an output, finished or not; 0 if there is none."""
+    return max(version_numbers(spark, output), default=0)
 
 
 def finished_versions(spark: SparkSession, output: str) -> Iterator[str]:
     """The paths of an output's finished versions, newest first."""
-    paths = (f"{output}/{name}" for name in version_names(spark, output))
+    paths = (version_path(output, number) for number in version_numbers(spark, output))
     return (path for path in paths if is_finished(spark, path))
 
 
@@ -92,12 +118,12 @@ def current_version(spark: SparkSession, output: str) -> str:
 
 def content_of(spark: SparkSession, path: str) -> str:
     """The current version if the path is a versioned output, so that it can serve as an input."""
-    file_system, pattern = locate(spark, f"{path}/v{'[0-9]' * 6}*")
+    literal_path = PATTERN_CHARACTERS.sub(r"\\\g<0>", path)
+    file_system, pattern = locate(spark, f"{literal_path}/v{'[0-9]' * 6}*")
     is_versioned = any(status.isDirectory() for status in file_system.globStatus(pattern) or ())
     return current_version(spark, path) if is_versioned else path
 
 
-def next_version(spark: SparkSession, output: str, note: str = "") -> str:
+def next_version(spark: SparkSession, output: str) -> str:
     """A path for the next version of an output. One job at a time may write to an output."""
-    number = max(map(version_number, version_names(spark, output)), default=0) + 1
-    return f"{output}/v{number:06d}" + (f"_{note}" if note else "")
+    return version_path(output, last_version_number(spark, output) + 1)

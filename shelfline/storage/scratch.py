@@ -20,9 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfline-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="shelfline-"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -30,10 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def session_folder(spark: SparkSession) -> str:
     """Make a new scratch folder that is removed when the application ends."""
-    folder = _make_unique_folder(spark, shared_folder(spark), "shelfline-")
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+    return _removed_at_exit(spark, _make_unique_folder(spark, shared_folder(spark), "shelfline-"))
 
 
 @contextmanager
@@ -78,6 +75,12 @@ def scoped_stashes(spark: SparkSession) -> Iterator[None]:
             _stash_scope.reset(previous)
 
 
+def _removed_at_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = locate(spark, new_folder)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)

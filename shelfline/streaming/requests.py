@@ -1,15 +1,18 @@
 """Streams of list entries, looked up in POS tables that stand still."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import fold
 from shelfline.layouts import STAGING_TITLES
 from shelfline.operators.joins import salted_join
-from shelfline.plans.extract import extract_styles
+from shelfline.plans.extract import staging_rows
 from shelfline.plans.listings import barcode_styles
-from shelfline.plans.pos import folded_keys
+from shelfline.plans.pos import folded_keys, sellable_tickets, store_tickets
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.stored_table import StoredTable, refresh_derived
+from shelfline.sources.stored_table import StoredTable, indexed, refresh_derived
 from shelfline.storage.scratch import stash
 from shelfline.streaming.batches import LiveTable, first_arrivals, start_stream
 
@@ -25,11 +28,16 @@ def extract_on_request(
     every: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> LiveTable:
-    """Append each style's staging rows to ``<folder>/staging`` when it is first requested."""
+    """Append each style's staging rows to ``<folder>/staging`` when it is first requested.
+
+    Everything that could be requested is extracted once, at the start. A batch only looks its styles up.
+    """
+    extractable = staging_rows(sellable_tickets(store_tickets(tickets, rules), styles, rules), sku_lookups, rules)
+    prepared = indexed(extractable.withColumn("style", fold("product")), "style")
     staging = StoredTable(tickets.sparkSession, f"{folder}/staging", STAGING_SCHEMA)
 
     def apply(new_keys: DataFrame, load_id: str) -> None:
-        staging.load(extract_styles(tickets, styles, sku_lookups, new_keys, rules), load_id=load_id)
+        staging.load(prepared.read(new_keys), load_id=load_id)
 
     return LiveTable(start_stream(first_arrivals(folded_keys(style_list, "style")), apply, folder, every), staging)
 
@@ -47,18 +55,17 @@ def maintain_listed_styles(
     The stream's state is the number of arrivals of each barcode. A batch recounts the styles that
     its barcodes belong to.
     """
-    spark = tickets.sparkSession
-    resolutions = stash(barcode_styles(tickets, styles, rules))
-    seen = StoredTable(
-        spark, f"{folder}/barcodes", "style string, barcode string, arrivals bigint", key=["style", "barcode"]
-    )
-    listed = StoredTable(spark, f"{folder}/styles", "style string, barcodes bigint, arrivals bigint", key=["style"])
+    resolutions = indexed(barcode_styles(tickets, styles, rules), "barcode")
+    by_style = partial(StoredTable, tickets.sparkSession, lookup=["style"])
+    seen = by_style(f"{folder}/barcodes", "style string, barcode string, arrivals bigint", key=["style", "barcode"])
+    listed = by_style(f"{folder}/styles", "style string, barcodes bigint, arrivals bigint", key=["style"])
 
     def per_style(barcodes: DataFrame) -> DataFrame:
         return barcodes.groupBy("style").agg(F.count("*").alias("barcodes"), F.sum("arrivals").alias("arrivals"))
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        refresh_derived(seen, stash(salted_join(resolutions, batch, "barcode")), listed, ["style"], per_style, load_id)
+        resolved = salted_join(resolutions.read(batch.select("barcode")), batch, "barcode")
+        refresh_derived(seen, stash(resolved), listed, per_style, load_id)
 
     arrivals = folded_keys(barcode_list, "barcode").groupBy("barcode").agg(F.count("*").alias("arrivals"))
     return LiveTable(start_stream(arrivals, apply, folder, every), listed)

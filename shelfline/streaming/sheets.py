@@ -1,5 +1,7 @@
 """Streams of staging records. Records may come in any order, and none is dropped for being late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,14 @@ def maintain_feed(
     """
     spark = staging.sparkSession
     arrivals = in_blocks(staging.select(*RECORD_KEY, *STAGING_TITLES), block_rows)
-    records = StoredTable(spark, f"{folder}/records", schema_of(arrivals))
-    blocks = StoredTable(spark, f"{folder}/blocks", schema_of(summarize_blocks(records.read())), key=BLOCK_KEY)
+    records = StoredTable(spark, f"{folder}/records", schema_of(arrivals), lookup=BLOCK_KEY)
+    summary_schema = schema_of(summarize_blocks(records.read()))
+    blocks = StoredTable(spark, f"{folder}/blocks", summary_schema, key=BLOCK_KEY, lookup=["source_file"])
     feed = StoredTable(spark, f"{folder}/feed", FEED_SCHEMA, key=RECORD_KEY)
 
     def records_of(wanted: DataFrame) -> DataFrame:
         """The records of some blocks, partitioned by block, each once however often it was sent."""
-        stored = records.read().join(wanted.select(*BLOCK_KEY).distinct(), BLOCK_KEY, "left_semi")
+        stored = records.read(wanted.select(*BLOCK_KEY))
         return first_per_group(stored.repartition(*BLOCK_KEY), [*BLOCK_KEY, "row_num"], list(STAGING_TITLES))
 
     def apply(batch: DataFrame, load_id: str) -> None:
@@ -69,17 +72,17 @@ def watch_barcode_conflicts(staging: DataFrame, folder: str, every: str | None =
     The stream's state is the first submission of each barcode and product. A batch recomputes the
     alerts of the barcodes that it holds.
     """
-    spark = staging.sparkSession
     first_uses = (
         staging.groupBy(typed_code("primary_barcode").alias("barcode"), typed_code("product").alias("product"))
         .agg(F.min(F.struct(*SUBMISSION_ORDER)).alias("submitted"))
         .where((F.col("barcode") != "") & (F.col("product") != ""))
     )
-    uses = StoredTable(spark, f"{folder}/uses", schema_of(first_uses), key=["barcode", "product"])
-    alerts = StoredTable(spark, f"{folder}/alerts", CONFLICTS_SCHEMA, key=["barcode"])
+    by_barcode = partial(StoredTable, staging.sparkSession, lookup=["barcode"])
+    uses = by_barcode(f"{folder}/uses", schema_of(first_uses), key=["barcode", "product"])
+    alerts = by_barcode(f"{folder}/alerts", CONFLICTS_SCHEMA, key=["barcode"])
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        refresh_derived(uses, batch, alerts, ["barcode"], _conflicts, load_id)
+        refresh_derived(uses, batch, alerts, _conflicts, load_id)
 
     return LiveTable(start_stream(first_uses, apply, folder, every), alerts)
 

@@ -1,5 +1,7 @@
 """Streams of stock rows. Rows may be years late and still count, so there is no watermark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from shelfline.functions.text import fold, fold_or_empty
 from shelfline.operators.joins import drop_matches, flag_matches, keep_matches
 from shelfline.plans.audit import active_descriptions, auditable, in_stock, listed_codes
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.stored_table import StoredTable, refresh_derived, schema_of
+from shelfline.sources.stored_table import StoredTable, indexed, refresh_derived, schema_of
 from shelfline.storage.scratch import stash
 from shelfline.streaming.batches import LiveTable, first_arrivals, start_stream
 
@@ -30,15 +32,15 @@ def watch_unlisted_stock(
     The stream's state is a running balance per style, description and store. A style whose total
     falls to zero leaves the list, and comes back when it rises again.
     """
-    spark = styles.sparkSession
-    watched = stash(drop_matches(active_descriptions(styles, rules), listed_codes(listed_styles)))
+    watched = indexed(drop_matches(active_descriptions(styles, rules), listed_codes(listed_styles)), "style")
     running = (
         auditable(sku_report, rules)
         .groupBy(fold("style").alias("style"), fold("description").alias("description"), "store_id")
         .agg(F.sum("qoh").alias("units"), F.count("*").alias("stock_rows"))
     )
-    balances = StoredTable(spark, f"{folder}/balances", schema_of(running), key=["style", "description", "store_id"])
-    unlisted = StoredTable(spark, f"{folder}/unlisted", UNLISTED_SCHEMA, key=["style"])
+    by_style = partial(StoredTable, styles.sparkSession, lookup=["style"])
+    balances = by_style(f"{folder}/balances", schema_of(running), key=["style", "description", "store_id"])
+    unlisted = by_style(f"{folder}/unlisted", UNLISTED_SCHEMA, key=["style"])
 
     def per_style(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("style").agg(
@@ -49,7 +51,8 @@ def watch_unlisted_stock(
         return in_stock(totals)
 
     def apply(batch: DataFrame, load_id: str) -> None:
-        refresh_derived(balances, stash(keep_matches(batch, watched)), unlisted, ["style"], per_style, load_id)
+        changed = keep_matches(batch, watched.read(batch.select("style")))
+        refresh_derived(balances, stash(changed), unlisted, per_style, load_id)
 
     return LiveTable(start_stream(running, apply, folder, every), unlisted)
 
@@ -62,7 +65,7 @@ def count_weekly_arrivals(
     A row that arrives again counts once. The stream's state holds a SHA-256 digest of each row with
     the few values that are counted, rather than the row's long texts.
     """
-    spark = listed_styles.sparkSession
+    listed = indexed(listed_codes(listed_styles), "style")
     received = F.to_date("first_rcvd")
     whole_row = F.to_json(F.array(*(F.col(name).cast("string") for name in sku_report.columns)))
     receipts = sku_report.dropna(subset=["first_rcvd"]).select(
@@ -72,8 +75,9 @@ def count_weekly_arrivals(
         fold("style").alias("style"),
         "qoh",
     )
-    increments = StoredTable(spark, f"{folder}/increments", WEEKS_SCHEMA)
-    weeks = StoredTable(spark, f"{folder}/weeks", WEEKS_SCHEMA, key=WEEK_KEY)
+    by_week = partial(StoredTable, listed_styles.sparkSession, lookup=WEEK_KEY)
+    increments = by_week(f"{folder}/increments", WEEKS_SCHEMA)
+    weeks = by_week(f"{folder}/weeks", WEEKS_SCHEMA, key=WEEK_KEY)
 
     def per_week(rows: DataFrame) -> DataFrame:
         sums = (total(name).alias(name) for name in ("stock_rows", "units", "unlisted_units"))
@@ -81,8 +85,8 @@ def count_weekly_arrivals(
 
     def apply(batch: DataFrame, load_id: str) -> None:
         per_style = batch.groupBy(*WEEK_KEY, "style").agg(F.count("*").alias("stock_rows"), F.sum("qoh").alias("units"))
-        flagged = flag_matches(per_style, listed_codes(listed_styles), "is_listed")
+        flagged = flag_matches(per_style, listed.read(batch.select("style")), "is_listed")
         counted = flagged.withColumn("unlisted_units", F.when(~F.col("is_listed"), F.col("units")))
-        refresh_derived(increments, stash(per_week(counted)), weeks, WEEK_KEY, per_week, load_id)
+        refresh_derived(increments, stash(per_week(counted)), weeks, per_week, load_id)
 
     return LiveTable(start_stream(first_arrivals(receipts), apply, folder, every), weeks)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.catalog import merge_into_catalog, update_price_history
 from shelfline.plans.history import price_periods
-from shelfline.sources.stored_table import StoredTable
+from shelfline.sources.stored_table import StoredTable, read_stored_table
 from shelfline.storage.scratch import CHECKPOINT_SETTING, scoped_stashes, shared_folder, stash
 from tests.support import frame, header, sheet, table, values, variant
 
@@ -37,6 +37,16 @@ def test_loads_upsert_and_remove_across_a_compaction(spark, tmp_path):
     assert values(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_removal_outlasts_a_merge_that_leaves_older_versions_alone(spark, tmp_path):
+    amounts = StoredTable(spark, str(tmp_path), SCHEMA, key=["name"], lookup=["name"], max_changes=1)
+    for name in "abcde":
+        amounts.load(frame(spark, SCHEMA, [(name, 1)]))
+    amounts.load(frame(spark, SCHEMA, [("b", 2)]), remove=frame(spark, "name string", ["a"]))
+
+    assert len({Path(file).parent for file in amounts.read().inputFiles()}) == 2
+    assert values(read_stored_table(spark, str(tmp_path))) == [("b", 2), ("c", 1), ("d", 1), ("e", 1)]
+
+
 def test_failed_load_leaves_the_table_whole_and_can_be_repeated(spark, tmp_path):
     amounts = StoredTable(spark, str(tmp_path), SCHEMA)
     amounts.load(frame(spark, SCHEMA, [("a", 1)]))
