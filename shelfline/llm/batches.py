@@ -1,47 +1,22 @@
 """Run NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
-import io
-import threading
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.rows import text_of
-from shelfline.storage.folders import locate, qualified
-from shelfline.storage.scratch import session_folder
+from shelfline.storage.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
 
-_shipping = threading.Lock()
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors' Python workers, once, so that it need not be installed there."""
-    package = Path(__file__).parents[1]
-    with _shipping:
-        # A library that runs from an archive came with --py-files, which has shipped it already.
-        if spark.sparkContext in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = qualified(spark, f"{session_folder(spark)}/{package.name}-modules.zip")
-        file_system, location = locate(spark, path)
-        stream = file_system.create(location)
-        stream.write(content.getvalue())
-        stream.close()
-        spark.sparkContext.addPyFile(path)
-        _shipped_to.add(spark.sparkContext)
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the executors' Python workers ready for this package's tasks."""
+    ship_library(spark)
 
 
 def text_chunks(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
@@ -60,7 +35,7 @@ def over_texts(
 
     The row's other columns stay in the JVM.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import ship_library
+from shelfline.llm.batches import prepare_workers
 from shelfline.llm.components import spanning_edges, with_first_of_component
 from shelfline.llm.cross_polytope import CrossPolytopeIndex, plan_index, unit_length
 from shelfline.operators.joins import salted_join
@@ -53,7 +53,7 @@ def find_similar_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "embedding")
     usable = rows.where(_has_direction("embedding"))
     nodes = stash(

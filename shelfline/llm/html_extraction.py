@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfline.llm.batches import ship_library
+from shelfline.llm.batches import prepare_workers
 from shelfline.llm.html_tokens import Tag, Text, tokenize
 from shelfline.llm.main_content import article_tokens
 from shelfline.llm.rows import text_of
@@ -38,7 +38,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
         max_terms: Beyond this size a wrapper forgets its rarest terms. No text is lost by that: what
             a wrapper does not cover is judged by the page itself.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(_host(), _html()).where(F.isnotnull("host"))
     shapes = hosted.mapInArrow(_merge_equal_shapes, SHAPES)
     lanes = _align_groups(shapes.withColumn("lane", F.col("shape") % LANES), ["host", "lane"], max_terms)
@@ -56,7 +56,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Args:
         wrappers: The result of ``infer_wrappers`` for an earlier crawl; by default, for these pages.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array, stored_wrappers: pa.Array) -> pa.Array:

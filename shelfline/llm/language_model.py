@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import offsets_of, ship_library, text_chunks
+from shelfline.llm.batches import offsets_of, prepare_workers, text_chunks
 from shelfline.llm.ppm import ALPHABET, code_lengths, grams_of, grow_trie
 from shelfline.llm.rows import text_of
 from shelfline.session import shuffle_tasks
@@ -72,7 +72,7 @@ def score_corpus(docs: DataFrame, trains: Column, order: int = 4, block_bytes: i
 
 def _pack(docs: DataFrame, trains: Column, block_bytes: int) -> DataFrame:
     """Store the normalised texts compressed, a chunk of many to a row, with the number of their block."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, packed_bytes = TaskContext.get().partitionId() << 32, 0

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import ship_library
+from shelfline.llm.batches import prepare_workers
 from shelfline.llm.knapsack import fit_budget
 from shelfline.llm.rows import repeat_rows, row_key, word_count
 from shelfline.operators.ordering import number_rows
@@ -47,7 +47,7 @@ def plan_mix(
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and at least one epoch must be allowed")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
     sized = stash(docs.select(_identity().alias("row_key"), _origin(), tokens.alias("size")))
     draw = F.xxhash64(F.lit(seed), "row_key")

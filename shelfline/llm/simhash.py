@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfline.llm.batches import over_texts, ship_library
+from shelfline.llm.batches import over_texts, prepare_workers
 from shelfline.llm.components import spanning_edges, with_first_of_component
 from shelfline.llm.rows import repeat_rows, row_key
 from shelfline.operators.joins import salted_join
@@ -92,7 +92,7 @@ def link_fingerprints(
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}")
     spark = fingerprints.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     distinct = stash(fingerprints.select("fingerprint").distinct())
     placed = distinct.select(
         "fingerprint",

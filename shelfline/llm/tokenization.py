@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import over_texts, ship_library
+from shelfline.llm.batches import over_texts, prepare_workers
 from shelfline.llm.piece_model import load_model
-from shelfline.storage.folders import locate
+from shelfline.storage.folders import read_small_file
 
 # The more text is encoded at once, the more of its words are repeats that need no segmenting.
 CHUNK_BYTES = 2 << 20
@@ -44,7 +44,7 @@ def encode_documents(docs: DataFrame, model_path: str, round_trip: bool = False)
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Turn each ``(doc_id, ids)`` into ``(doc_id, text)``. Null ids are skipped, and a null list is empty."""
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     model_file = _read_model(encoded.sparkSession, model_path)
 
     @F.arrow_udf("string")
@@ -56,12 +56,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
 def _read_model(spark: SparkSession, path: str) -> bytes:
     """A model file's content, which travels with the tasks. Its size is fixed by its vocabulary."""
-    file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        model_file = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    model_file = read_small_file(spark, path)
     # An unsupported model should fail here, not in every task.
     load_model(model_file)
     return model_file
