@@ -13,10 +13,16 @@ from shelfline.storage.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+# A batch is copied several times outside the JVM's heap on its way to Python. With long texts, Spark's
+# default size would take hundreds of megabytes per task.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Get the executors' Python workers ready for this package's tasks."""
+    """Send the library to the Python workers, and keep their batches small unless the session sizes them."""
     ship_library(spark)
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
 
 def text_chunks(batches: Iterable[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[bytes]]:

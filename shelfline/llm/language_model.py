@@ -26,6 +26,7 @@ from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
 
 BLOCK_BYTES = 32 << 20
+KEYS_PER_BATCH = 1 << 16
 SMOOTHING = 0.1
 # Words hold no white space, so a line feed can end a text, and serve as the context of its start.
 END = b"\n"
@@ -136,7 +137,8 @@ def _keys_per_block(chunks: DataFrame, tokenize: Tokenizer, key: str, training_o
             if counted:
                 by_key = pa.Table.from_batches(counted).group_by("values", use_threads=False)
                 sums = by_key.aggregate([("counts", "sum")]).select(["values", "counts_sum"])
-                yield from sums.add_column(0, "block", pa.repeat(block, len(sums))).to_batches()
+                yield from sums.add_column(0, "block", pa.repeat(block, len(sums))).to_batches(KEYS_PER_BATCH)
+            pa.default_memory_pool().release_unused()
 
     return chunks.drop("doc_ids").mapInArrow(count, f"block bigint, {key}, count bigint")
 
@@ -211,8 +213,11 @@ def _sum_chunk(texts: list[bytes], order: int, costs: pa.Table, counts: pa.Table
     """The ``SUMS`` of each text, given the costs of its grams and the counts of its known words."""
 
     def values(keys: pa.Array, answers: pa.Table) -> np.ndarray:
-        places = pc.index_in(keys, answers[0]).fill_null(len(answers))
-        return np.append(answers["value"].to_numpy(), 0)[places.to_numpy()]
+        # The chunk's keys are far fewer than the block's, so theirs is the hash table to build.
+        encoded = keys.dictionary_encode()
+        found = np.zeros(len(encoded.dictionary) + 1)
+        found[pc.index_in(answers[0], encoded.dictionary).fill_null(-1).to_numpy()] = answers["value"].to_numpy()
+        return found[encoded.indices.to_numpy()]
 
     def per_text(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(texts), terms.dtype)
