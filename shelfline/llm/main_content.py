@@ -23,8 +23,10 @@ def article_tokens(page: Term) -> list[int]:
     """The places of the article's texts in a page's token stream, given the page merged with its wrapper."""
     paths = list(_elements((page,)))
     path = _widened(max(paths, key=_merit))
-    has_own_text = any(term.tag == TEXT and term.constant is None for term in descendants(path[-1]))
-    template_pages = max(TEMPLATE_PAGES, path[-1].pages / 2) if has_own_text else float("inf")
+    template_pages = max(TEMPLATE_PAGES, path[-1].pages / 2)
+    # Where most of the article never changes, the pages are copies of one article.
+    if sum(term.chars if _is_fixed(term, template_pages) else -term.chars for term in descendants(path[-1])) > 0:
+        template_pages = float("inf")
     tokens = sorted(_content(path[-1], template_pages))
 
     # A headline may stand before the element that holds the body.

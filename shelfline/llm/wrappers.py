@@ -39,7 +39,7 @@ class Term(NamedTuple):
     pages: int = 0
     occurrences: int = 1
     chars: int = 0
-    # The hash of a slot's text while that has always been the same, else None.
+    # A hash of what a page has in a slot, while that has been the same on every page; else None.
     constant: int | None = None
     # The tokens of the page in hand that the term matches. A stored wrapper has none.
     tokens: tuple[int, ...] = ()
@@ -65,6 +65,10 @@ def page_wrapper(tokens: Iterable[Tag | Text]) -> Term:
 
 def merge(ours: Term, theirs: Term) -> Term:
     """A term that matches whatever either of two terms with one tag does."""
+    constant = ours.constant if ours.constant == theirs.constant else None
+    if ours.constant and not (ours.pages or theirs.pages):
+        # Repeats within one page say nothing about whether pages differ.
+        constant = (ours.constant + theirs.constant) % 2**64
     return Term(
         ours.tag,
         _align(ours.children, theirs.children),
@@ -73,7 +77,7 @@ def merge(ours: Term, theirs: Term) -> Term:
         ours.pages + theirs.pages,
         ours.occurrences + theirs.occurrences,
         ours.chars + theirs.chars,
-        ours.constant if ours.constant == theirs.constant else None,
+        constant,
         ours.tokens + theirs.tokens,
     )
 
