@@ -1,6 +1,7 @@
 """Joins on keys that may be hot."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,6 @@ from shelfline.session import fits_broadcast, shuffle_tasks
 # share. The other side's rows in that bucket are copied to each slice, which adds a quarter at most.
 BUCKETS_PER_TASK = 16
 SLICES_PER_TASK = 4
-# Buckets beyond these hold under 2% of the rows each, and are left to adaptive execution.
-SALTED_BUCKETS = 64
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
@@ -51,8 +50,19 @@ def salted_join(
     if fits_broadcast(right):
         return skew_join(left, right, keys, how)
 
-    left_slices = _slices_per_key(left, keys)
-    right_slices = _slices_per_key(right, keys) if right_may_be_hot and how in ("inner", "left") else None
+    (left_slices,) = _slices_per_key(left, [keys])
+    (right_slices,) = _slices_per_key(right, [keys]) if right_may_be_hot and how in ("inner", "left") else [None]
+    return _join_slices(left, right, keys, how, left_slices, right_slices)
+
+
+def _join_slices(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_slices: Column | None,
+    right_slices: Column | None = None,
+) -> DataFrame:
     salted_left, salted_right = _salt(left, right, left_slices, "_left_salt")
     salted_right, salted_left = _salt(salted_right, salted_left, right_slices, "_right_salt")
     salts = [name for name in salted_left.columns if name not in left.columns]
@@ -78,6 +88,17 @@ def keep_matches(rows: DataFrame, keys: DataFrame, join: Join = skew_join) -> Da
     return join(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
+def keep_all_matches(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """A salted ``keep_matches`` with each of several sides, whose hot keys are all counted in one pass."""
+    small, large = [], []
+    for keys in key_sets:
+        (small if fits_broadcast(keys) else large).append(keys)
+    kept = reduce(keep_matches, small, rows)
+    for keys, slices in zip(large, _slices_per_key(rows, [keys.columns for keys in large])):
+        kept = keep_matches(kept, keys, partial(_join_slices, left_slices=slices))
+    return kept
+
+
 def drop_matches(rows: DataFrame, keys: DataFrame, join: Join = skew_join) -> DataFrame:
     """The rows that agree with no row of ``keys``. Nulls agree with nothing."""
     return join(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
@@ -99,15 +120,22 @@ def _checked_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) ->
     return keys
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many slices the rows of each key should be cut into; None if no key is hot."""
+def _slices_per_key(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> Iterator[Column | None]:
+    """For each list of key columns: how many slices to cut each key's rows into; None if no key is hot.
+
+    Only the buckets' counts are collected, whose number depends on the tasks and not on the data.
+    """
+    if not key_lists:
+        return
     tasks = shuffle_tasks(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks))
-    sizes = dict(rows.rollup(bucket).count().orderBy(F.desc("count")).take(SALTED_BUCKETS + 1))
-    all_rows = sizes.pop(None, 0)
-    slices = {number: SLICES_PER_TASK * tasks * size // all_rows for number, size in sizes.items()}
-    hot = [F.lit(value) for number, count in slices.items() if count > 1 for value in (number, count)]
-    return F.coalesce(F.try_element_at(F.create_map(*hot), bucket), F.lit(1)) if hot else None
+    buckets = [F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_TASK * tasks)) for keys in key_lists]
+    sizes = [[0] * (BUCKETS_PER_TASK * tasks) for _ in key_lists]
+    for place, number, size in rows.select(F.posexplode(F.array(*buckets))).groupBy("pos", "col").count().collect():
+        sizes[place][number] = size
+    all_rows = max(sum(sizes[0]), 1)
+    for bucket, own_sizes in zip(buckets, sizes):
+        slices = [max(SLICES_PER_TASK * tasks * size // all_rows, 1) for size in own_sizes]
+        yield F.from_json(F.lit(str(slices)), "array<int>")[bucket] if max(slices) > 1 else None
 
 
 def _salt(rows: DataFrame, other: DataFrame, slices: Column | None, name: str) -> tuple[DataFrame, DataFrame]:

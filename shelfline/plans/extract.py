@@ -5,13 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.pos import clean_barcode, clean_color, clean_size, item_type
+from shelfline.functions.pos import clean_barcode, clean_color, clean_size, in_sellable_season, item_type
 from shelfline.functions.prices import price_text
 from shelfline.functions.text import double_quotes, fold, in_quotes, is_blank, or_empty
 from shelfline.layouts import FIRST_RECORD, STAGING_TITLES
-from shelfline.operators.joins import flag_matches, keep_matches, salted_join
+from shelfline.operators.joins import flag_matches, keep_all_matches, keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group, number_rows
-from shelfline.plans.pos import on_list, sellable_tickets, store_tickets, upcs
+from shelfline.plans.pos import active_styles, folded_keys, sellable_tickets, store_tickets, upcs
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.session import fits_broadcast
 from shelfline.storage.scratch import stash
@@ -39,7 +39,9 @@ def requested_tickets(
     tickets: DataFrame, styles: DataFrame, style_list: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The feeding store's sellable tickets of the listed styles."""
-    return sellable_tickets(on_list(store_tickets(tickets, rules), "style", style_list), styles, rules)
+    in_season = store_tickets(tickets, rules).where(in_sellable_season(rules)).withColumn("_key", fold("style"))
+    wanted = folded_keys(style_list, "_key"), active_styles(styles, rules).select("style_id")
+    return keep_all_matches(in_season, *wanted).drop("_key")
 
 
 def staging_rows(
@@ -107,8 +109,11 @@ def staging_order() -> list[Column]:
 
 
 def number_staging(staging: DataFrame) -> DataFrame:
-    """Sort staging rows into one file and give each its ``row_num``. This runs the plan."""
-    return number_rows(staging, staging_order(), "row_num", FIRST_RECORD)
+    """Sort staging rows into one file and give each its ``row_num``. This runs the plan.
+
+    A sort samples its input before it reads it, so the rows are stored first and no join runs twice.
+    """
+    return number_rows(stash(staging), staging_order(), "row_num", FIRST_RECORD)
 
 
 def flag_split_products(staging: DataFrame) -> DataFrame:

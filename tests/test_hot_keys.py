@@ -62,6 +62,14 @@ def test_copies_are_salted_without_help_from_adaptive_execution(spark, numbers,
         assert largest_share(salted_join(*sides, "key", "left", right_may_be_hot=True)) < 0.1
 
 
+def test_every_one_of_many_hot_keys_is_salted(spark, numbers):
+    copies = numbers.select((F.col("id") % 100).alias("key"))
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "200"}):
+        joined = salted_join(copies, spark.range(100).toDF("key"), "key")
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task.nunique()
+    assert len(tasks) == 100 and tasks.min() > 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, numbers, how):
     def side(name, hot_keys):
