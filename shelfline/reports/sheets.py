@@ -17,7 +17,6 @@ from shelfline.storage.scratch import stash
 # The cells that make a variant count as changed between two sheets.
 VARIANT_CELLS = ("price", "upc", "size", "width", "color")
 MAX_SALTS = 8192
-FEW_UPCS = 8
 
 
 def duplicate_feed_skus(staging: DataFrame) -> DataFrame:
@@ -130,13 +129,20 @@ def pos_differences(
 
 
 def _upcs_of_barcodes(tickets: DataFrame, sku_upcs: DataFrame, typed: DataFrame) -> DataFrame:
-    """``(barcode, upc)`` pairs that share a SKU, among them all such pairs that were typed.
+    """The typed ``(barcode, upc)`` pairs that some SKU has both of.
 
-    A SKU with a few UPCs gives them to each of its barcodes. A catch-all SKU may have a great many
-    of both, so for it only the typed pairs are looked up.
+    A barcode or a UPC may be shared by a great many SKUs, and a SKU may have a great many of both. So
+    each pair fetches the SKUs of whichever of its codes has fewer, and checks those against the other.
     """
-    owners = tickets.select("barcode", "sku_id")
-    catch_alls = stash(sku_upcs.groupBy("sku_id").count().where(F.col("count") > FEW_UPCS).select("sku_id"))
-    handed_out = skew_join(owners, drop_matches(sku_upcs, catch_alls, salted_join), "sku_id")
-    asked = skew_join(typed.select("barcode", "upc").distinct(), keep_matches(owners, catch_alls).distinct(), "barcode")
-    return handed_out.unionByName(keep_matches(asked, sku_upcs)).select("barcode", "upc")
+    holders = {"barcode": stash(tickets.select("barcode", "sku_id").distinct()), "upc": sku_upcs}
+    pairs = typed.select(*holders).distinct()
+    for code, skus in holders.items():
+        pairs = skew_join(pairs, skus.groupBy(code).agg(F.count("*").alias(f"{code}_skus")), code)
+    rarer = F.when(F.col("barcode_skus") <= F.col("upc_skus"), "barcode").otherwise("upc")
+    pairs = stash(pairs.select(*holders, rarer.alias("rarer")))
+
+    def probe(code: str, other: str) -> DataFrame:
+        candidates = salted_join(pairs.where(F.col("rarer") == code), holders[code], code, right_may_be_hot=True)
+        return keep_matches(candidates, holders[other]).select(*holders)
+
+    return probe("barcode", "upc").union(probe("upc", "barcode"))
