@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import keep_matches, skew_join
+from shelfline.operators.joins import drop_matches, keep_matches, salted_join, skew_join
+from shelfline.operators.ordering import first_per_group
 from shelfline.operators.tiling import tiles
+from shelfline.storage.scratch import stash
 
 # Kinds of signature besides a position: a code as it is, and a code less any one character.
 WHOLE, SHORTENED = 0, -1
 TEXTS_PER_TILE = 256
+# Long grams are rare, and short ones survive more edits. Each text searches by the length that suits it.
+GRAM_LENGTHS = [3, 6, 12]
+GUESSES = 2
 
 
 def one_edit_away(keys: DataFrame, codes: DataFrame) -> DataFrame:
@@ -47,14 +52,72 @@ def _signatures(rows: DataFrame, column: str, as_is: int, less_one: int) -> Data
 
 
 def nearest_text(texts: DataFrame, choices: DataFrame, key: str, edge: int = TEXTS_PER_TILE) -> DataFrame:
-    """For each distinct ``(key, text)``, the nearest of that key's ``(key, choice, choice_id)``.
+    """For each distinct ``(key, text)``, the nearest of that key's ``(key, choice, choice_id)``, exactly.
 
-    Adds ``distance``, ``choice_id`` and ``choice``; ties go to the smallest id. Each text runs
-    through a tile of choices with the best distance so far as a cut-off, which ends hopeless
-    comparisons early, and gives one row per tile.
+    Adds ``distance``, ``choice_id`` and ``choice``; ties go to the smallest id. Where a key has more
+    choices than fit a tile, an index rules most of them out. Only a text that resembles none of them
+    closely still has to try them all.
     """
-    options = keep_matches(choices, texts.select(key)).select(key, F.struct("choice_id", "choice").alias("option"))
-    values = texts.select(key, "text").unionByName(options, allowMissingColumns=True)
+    texts = texts.select(key, "text")
+    option = F.struct("choice_id", "choice").alias("option")
+    options = stash(keep_matches(choices, texts.select(key)).select(key, option, _serial("option_no")))
+    crowded = options.groupBy(key).agg(F.count("*").alias("options")).where(F.col("options") > edge)
+    if crowded.isEmpty():
+        return _search_tiles(texts, options, key, edge)
+    seekers = stash(salted_join(texts, crowded, key).select("*", _serial("text_no")))
+    found = stash(_search_index(seekers, keep_matches(options, crowded.select(key), salted_join), key))
+    return found.union(_search_tiles(stash(drop_matches(texts, found.select(key, "text"))), options, key, edge))
+
+
+def _serial(name: str) -> Column:
+    return F.monotonically_increasing_id().alias(name)
+
+
+def _grams(rows: DataFrame, key: str, text: Column, number: str) -> DataFrame:
+    """``(number, q, gram)`` for each distinct run of ``q`` characters of a text, hashed with its key."""
+    q = F.col("q")
+    starts = F.sequence(F.lit(1), F.length(text) - q + 1)
+    grams = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(key, F.substr(text, start, q))))
+    sized = rows.withColumn("q", F.explode(F.lit(GRAM_LENGTHS))).where(q <= F.length(text))
+    return sized.select(number, "q", F.explode(grams).alias("gram"))
+
+
+def _search_index(texts: DataFrame, options: DataFrame, key: str) -> DataFrame:
+    """The nearest option of those texts for which an index of q-grams leaves few candidates.
+
+    The holders of a text's rarest grams give an upper bound ``d`` on its distance. An edit destroys at
+    most ``q`` grams, so every option within ``d`` has one of the text's ``q * d + 1`` rarest.
+    """
+    postings = stash(_grams(options, key, F.col("option.choice"), "option_no"))
+    index = postings.groupBy("gram").agg(F.count("*").alias("holders"), F.min("option_no").alias("option_no"))
+    rarest_first = F.sort_array(F.collect_list(F.struct(F.zeroifnull("holders").alias("holders"), "gram", "option_no")))
+    probes = skew_join(_grams(texts, key, F.col("text"), "text_no"), index, "gram", "left")
+    probes = stash(probes.groupBy("text_no", "q").agg(rarest_first.alias("grams")))
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        pairs = skew_join(pairs.select("text_no", "option_no").distinct(), options.drop(key), "option_no")
+        best = F.min(F.struct(F.levenshtein("text", "option.choice").alias("distance"), "option"))
+        return skew_join(pairs, texts, "text_no").groupBy(*texts.columns).agg(best.alias("best"))
+
+    guesses = F.slice(F.array_compact("grams.option_no"), 1, GUESSES)
+    bounds = nearest(probes.withColumn("option_no", F.explode(guesses)))
+    needed = F.col("q") * F.col("best.distance") + 1
+    searches = (
+        probes.join(bounds, "text_no")
+        .where(needed <= F.size("grams"))
+        .withColumn("grams", F.slice("grams", 1, needed))
+        .withColumn("cost", F.aggregate("grams.holders", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more))
+        .where(F.col("cost") < F.col("options"))
+    )
+    wanted = first_per_group(searches, ["text_no"], ["cost", "q"]).select("text_no", F.explode("grams.gram").alias("gram"))
+    candidates = salted_join(stash(wanted), postings, "gram", right_may_be_hot=True)
+    return nearest(candidates).select(key, "text", "best.distance", "best.option.*")
+
+
+def _search_tiles(texts: DataFrame, options: DataFrame, key: str, edge: int) -> DataFrame:
+    """Run each text through all tiles of its options, with the best distance so far as a cut-off."""
+    options = options.select(key, "option")
+    values = texts.unionByName(options, allowMissingColumns=True)
     batches = tiles(values, key, ["text", "option"], edge).where(F.size("option") > 0)
 
     def scored(option: Column, *cut_off: Column) -> Column:

@@ -1,16 +1,9 @@
-"""Find a similar partner for every set of words that has one, without comparing all pairs.
-
-Similarity is Jaccard's: shared words over words that either has. Only one partner per set is
-wanted, so a group of any size in which everything resembles everything is settled by comparing each
-member with one leader. The result is exact.
-
-- Equal sets are collapsed first.
-- Two short sets are similar only if dropping at most two words from each makes them equal. They
-  meet under the hash of what is left, however common their words are.
-- Long sets have too many subsets for that. With their words ordered from rare to common, two of
-  them are similar only if their first few shared words come early in both (prefix filtering; Xiao,
-  Wang, Lin and Yu, WWW 2008). They try the leader of each early word. Only those still without a
-  partner then search, and only among sets that have several such words in common with them.
+"""Find a similar partner for the sets of words that have one, in work that is linear in their number.
+
+Similarity is Jaccard's: shared words over words that either has. Equal sets are collapsed and always
+find each other. The distinct ones, of whatever length, meet in the buckets of banded MinHash. Only one
+partner per set is wanted, so a bucket of any size is settled by comparing each member with its leader.
+Every pair that is reported has been verified exactly; a set's only partner may rarely be missed.
 """
 
 import math
@@ -19,32 +12,26 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import drop_matches, keep_matches, salted_join, skew_join
+from shelfline.operators.joins import drop_matches, salted_join, skew_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
 
-MAX_DROPPED = 2
-
-# How many rare words two sets must have in common to be compared, by the size of the larger one.
-# More words make fewer candidates, but a long set has too many ways of choosing them.
-WORDS_TO_MATCH = {range(0, 25): 6, range(25, 50): 4, range(50, 400): 2, range(400, 2**31): 1}
-SEARCH_KEY = ["signature", "early"]
+# For a pair right at the threshold: about how often it shares a band, and how rarely it shares none.
+BAND_CHANCE = 1 / 6
+MISS_CHANCE = 0.001
 
 
 def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(id, partner_id, similarity)`` for each ``(id, words)`` with a partner at ``threshold`` or above."""
+    """``(id, partner_id, similarity)`` for the ``(id, words)`` that find a partner at ``threshold`` or above."""
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
     items = items.select("id", F.sort_array(F.array_distinct("words")).alias("words")).where(F.size("words") > 0)
-    sets = stash(
-        items.groupBy("words")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
-        .withColumn("size", F.size("words"))
-    )
+    sets = stash(items.groupBy("words").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = sets.where(F.col("id") != F.col("last_id"))
-    near = drop_matches(_near_pairs(sets, repeated.select("id"), threshold), repeated.select("id"))
-    return _copies(items, repeated).union(first_per_group(near, ["id"], [F.desc("similarity"), "partner_id"]))
+    near = _verified(_leader_pairs(stash(_band_entries(sets, threshold)), threshold), sets, threshold)
+    best = first_per_group(drop_matches(near, repeated.select("id")), ["id"], [F.desc("similarity"), "partner_id"])
+    return _copies(items, repeated).union(best)
 
 
 def _copies(items: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -54,135 +41,40 @@ def _copies(items: DataFrame, repeated: DataFrame) -> DataFrame:
     return holders.select("id", partner.alias("partner_id"), F.lit(1.0).alias("similarity"))
 
 
-def _near_pairs(sets: DataFrame, partnered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Similar pairs of distinct sets, at least one for each set that has any and is not ``partnered``."""
-    long_size = math.ceil((MAX_DROPPED + 1) / (1 - threshold))
-    least_shared = math.ceil(long_size * threshold)
-
-    subsets = _subsets(sets.where(F.col("size") < long_size), threshold)
-    long_sets = stash(_by_rarity(sets.where(F.col("size") >= least_shared)))
-    rare_words = _openings(long_sets.withColumn("length", F.lit(1)), 1, threshold)
-    by_leader = stash(_verified(_leader_pairs(subsets.union(rare_words), threshold), sets, threshold))
-
-    settled = by_leader.select("id").union(partnered)
-    in_reach = stash(keep_matches(long_sets, _within_reach(rare_words, settled, threshold)))
-    openings = _long_openings(in_reach, least_shared, threshold)
-    searched = skew_join(*_search_sides(openings, settled, threshold), SEARCH_KEY)
-    return by_leader.union(_verified(_plausible(searched, threshold), sets, threshold))
-
-
-def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
-
-
-def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(signature, id, size, shared)`` for each subset that a partner could have in common."""
-    size, hashes = F.col("size"), F.col("hashes")
-
-    def may_drop(words: int) -> Column:
-        return _reaches(size - words, size, size - words, threshold)
+def _band_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(bucket, id, size)`` for each band of each set's MinHash signature."""
+    band_width = max(round(math.log(BAND_CHANCE, threshold)), 1)
+    bands = math.ceil(math.log(MISS_CHANCE, 1 - threshold**band_width))
 
-    # The leading zero stands for dropping nothing; the second word dropped comes before the first.
-    first = F.slice(hashes, 1, F.when(may_drop(1), size + 1).otherwise(1))
-    second = F.slice(hashes, 1, F.when(may_drop(2), F.greatest("first_place", F.lit(1))).otherwise(1))
-    nothing = F.lit(0).cast("bigint")
-    return (
-        sets.withColumn("hashes", F.array_prepend(F.transform("words", lambda word: F.xxhash64(word)), nothing))
-        .withColumn("whole", F.aggregate(hashes, nothing, lambda so_far, one: so_far.bitwiseXOR(one)))
-        .select("*", F.posexplode(first).alias("first_place", "first"))
-        .select("*", F.posexplode(second).alias("second_place", "second"))
-        .select(
-            F.col("whole").bitwiseXOR(F.col("first")).bitwiseXOR(F.col("second")).alias("signature"),
-            "id",
-            "size",
-            (size - F.least("first_place", F.lit(1)) - F.least("second_place", F.lit(1))).alias("shared"),
-        )
-    )
+    def least_hash(place: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda word: F.xxhash64(word, F.col("band") * band_width + place)))
 
-
-def _by_rarity(sets: DataFrame) -> DataFrame:
-    """Each set's ``id`` and ``size`` with the ``hashes`` of its words, rarest word first."""
-    held = sets.select("id", "size", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
     return (
-        salted_join(held, held.groupBy("word").count(), "word")
-        .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("hashes"))
+        sets.repartition(shuffle_tasks(sets.sparkSession), "id")
+        .select("id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select(F.xxhash64(*map(least_hash, range(band_width))).alias("bucket"), "id", F.size("hashes").alias("size"))
     )
 
 
-def _openings(sets: DataFrame, max_length: int, threshold: Fraction) -> DataFrame:
-    """``(signature, id, size, shared)`` for each choice of the first ``length`` words that a partner shares.
-
-    ``shared`` is the most that the two can then have in common: the size, less the words passed over.
-    """
-    size, skipped = F.col("size"), F.col("skipped")
-    may_skip = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-    chosen = sets.withColumns({"signature": F.xxhash64("length"), "skipped": F.lit(0)})
-    for place in range(max_length):
-        goes_on = F.col("length") > place
-        ways_to_go_on = F.sequence(skipped, F.when(goes_on, may_skip).otherwise(skipped))
-        word = F.when(goes_on, F.get("hashes", skipped + place))
-        chosen = chosen.withColumn("skipped", F.explode(ways_to_go_on))
-        chosen = chosen.withColumn("signature", F.xxhash64("signature", word))
-    return chosen.select("signature", "id", "size", (size - skipped).alias("shared"))
-
-
-def _long_openings(sets: DataFrame, least_shared: int, threshold: Fraction) -> DataFrame:
-    """The openings of every length that a set needs in order to meet partners of its size or larger."""
-    size = F.col("size")
-    lengths = (
-        F.when(size.between(math.ceil(sizes.start * threshold), sizes[-1]), min(length, least_shared))
-        for sizes, length in WORDS_TO_MATCH.items()
-    )
-    spread = sets.repartition(shuffle_tasks(sets.sparkSession), "id")
-    with_lengths = spread.withColumn("length", F.explode(F.array_compact(F.array(*lengths))))
-    return _openings(with_lengths, max(WORDS_TO_MATCH.values()), threshold)
-
-
-def _as_partners(entries: DataFrame) -> DataFrame:
-    return entries.withColumnsRenamed({name: f"partner_{name}" for name in ("id", "size", "shared")})
-
-
-def _plausible(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    shared = F.least("shared", "partner_shared")
-    possible = _reaches(shared, F.col("size"), F.col("partner_size"), threshold)
-    return pairs.where((F.col("id") != F.col("partner_id")) & possible).select("id", "partner_id")
-
-
 def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each entry with the holder of its signature that has the fewest other words."""
+    """Pair each entry with the smallest set in its bucket, which has the least besides what they share."""
     # One number rather than a struct, so that this largest step is a hash aggregate and not a sort.
-    rank = (F.col("size") - F.col("shared")).cast("bigint") * 2**32 + F.hash("id")
+    rank = F.col("size").cast("bigint") * 2**32 + F.hash("id", "bucket")
     leaders = (
-        entries.groupBy("signature")
-        .agg(*(F.min_by(name, rank).alias(name) for name in ("id", "size", "shared")), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        entries.groupBy("bucket")
+        .agg(F.min_by("id", rank).alias("partner_id"), F.min("size").alias("least_size"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
     )
-    return _plausible(skew_join(entries, _as_partners(leaders), "signature"), threshold)
-
-
-def _search_sides(entries: DataFrame, settled: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The entries that still seek a partner and those that could be one, to be joined on ``SEARCH_KEY``.
-
-    The smaller set of a similar pair holds their shared words so ``early`` that they would do for a
-    partner of equal size. Asking that of one side keeps mere boilerplate from bringing sets together.
-    """
-    early = _reaches(F.col("shared"), F.col("size"), F.col("size"), threshold)
-    seekers_served = F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
-    seekers = drop_matches(entries, settled).withColumn("early", early)
-    return seekers, _as_partners(entries.withColumn("early", F.explode(seekers_served)))
-
-
-def _within_reach(entries: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``id`` of every seeker and of every set that one could meet, found without pairing any."""
-    seekers, partners = _search_sides(entries, settled, threshold)
-    return keep_matches(partners, seekers.select(*SEARCH_KEY)).select(F.col("partner_id").alias("id"))
+    is_possible = _reaches(F.col("least_size"), F.col("least_size"), F.col("size"), threshold)
+    pairs = skew_join(entries, leaders, "bucket").where((F.col("id") != F.col("partner_id")) & is_possible)
+    return pairs.select("id", "partner_id").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that really are similar, in both directions, with their ``similarity``."""
     words = sets.select("id", "words")
-    both = skew_join(skew_join(pairs.distinct(), words, "id"), words.toDF("partner_id", "partner_words"), "partner_id")
+    both = skew_join(skew_join(pairs, words, "id"), words.toDF("partner_id", "partner_words"), "partner_id")
     size, partner_size = F.size("words"), F.size("partner_words")
     shared = F.size(F.array_intersect("words", "partner_words"))
     forth = F.struct("id", "partner_id")
@@ -190,3 +82,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return both.where(_reaches(shared, size, partner_size, threshold)).select(
         F.inline(F.array(forth, back)), (shared / (size + partner_size - shared)).alias("similarity")
     )
+
+
+def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator

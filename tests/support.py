@@ -17,6 +17,7 @@ from shelfline.layouts import TABLE_SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "decimal(19,2)": pa.decimal128(19, 2),
@@ -47,10 +48,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def filled_rows(name: str, rows: Iterable[Mapping | str | None]) -> list:
+    """Rows of an input table. Each is given as the values that differ from the defaults, or a list's one value."""
+    return [{**DEFAULTS.get(name, {}), **row} if isinstance(row, Mapping) else [row] for row in rows]
+
+
 def table(spark: SparkSession, name: str, *rows: Mapping | str | None) -> DataFrame:
-    """An input table. A row is the values that differ from the defaults, or a list's one value."""
-    filled = [{**DEFAULTS.get(name, {}), **row} if isinstance(row, Mapping) else [row] for row in rows]
-    return frame(spark, TABLE_SCHEMAS[name], filled)
+    return frame(spark, TABLE_SCHEMAS[name], filled_rows(name, rows))
 
 
 def header(product: str, **cells) -> dict:
@@ -93,8 +97,8 @@ def bag(rows: Iterable[Sequence]) -> Counter:
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
