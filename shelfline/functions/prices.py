@@ -8,7 +8,7 @@ from shelfline.functions.text import ColumnOrName, strip
 PRICE_TYPE = "decimal(19,2)"
 TOTAL_TYPE = "decimal(38,2)"
 WELL_FORMED_PRICE = r"\A[0-9]{1,15}(\.[0-9]{1,2})?\z"
-GROUPED_THOUSANDS = r"\A[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
+GROUPED_THOUSANDS = r"\A[1-9][0-9]{0,2}(,[0-9]{3})+(\.[0-9]+)?\z"
 
 
 def price_text(column: str) -> Column:
@@ -22,7 +22,8 @@ def typed_price(text: ColumnOrName) -> Column:
 
 
 def repaired_price(text: ColumnOrName) -> Column:
-    """A price typed like ``$1,050``, ``10,50`` or ``10.5`` with a point and two decimals, else null."""
+    """A price typed like ``$1,050``, ``10,50``, ``10.5`` or ``.99`` with a point and two decimals, else null."""
     bare = strip(F.ltrim(strip(text), F.lit("$")))
     comma_becomes = F.when(bare.rlike(GROUPED_THOUSANDS), "").otherwise(".")
-    return typed_price(F.replace(bare, F.lit(","), comma_becomes)).cast("string")
+    with_point = F.replace(bare, F.lit(","), comma_becomes)
+    return typed_price(F.regexp_replace(with_point, r"\A\.", "0.")).cast("string")

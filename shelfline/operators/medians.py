@@ -1,4 +1,6 @@
-"""Exact medians of groups of any size."""
+"""Exact medians and percentiles of groups of any size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,30 +12,40 @@ BAND_WIDTH = 40
 
 
 def lower_median(rows: DataFrame, key: str, value: str, name: str, band_width: int = BAND_WIDTH) -> DataFrame:
-    """The middle non-null ``value`` of each ``key``, the lower of the two for an even count.
+    """The middle non-null ``value`` of each ``key``, the lower of the two for an even count."""
+    return percentiles(rows, [key], value, [50], band_width).select(key, F.col(value).alias(name))
+
+
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], band_width: int = BAND_WIDTH
+) -> DataFrame:
+    """Per group and ``percent``: the least ``value`` that so many of its ``count`` non-null ones do not exceed.
 
-    Rows are first reduced to a histogram. The band of values that holds the middle is found from
-    the bands' totals, and only that band is then sorted, so no task sees all values of a group.
+    Rows are first reduced to a histogram. The band of values that holds a rank is found from the
+    bands' totals, and only that band is then sorted, so no task sees all values of a group.
     """
+    band = [*keys, "_band"]
     histogram = (
         rows.where(F.col(value).isNotNull())
-        .groupBy(key, value)
+        .groupBy(*keys, value)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_band", F.floor(F.col(value) / band_width))
     )
-    middle = F.ceil(F.sum("_rows").over(Window.partitionBy(key)) / 2)
-    below_band = F.sum("_rows").over(Window.partitionBy(key).orderBy("_band")) - F.col("_rows")
-    middle_bands = (
-        histogram.groupBy(key, "_band")
+    rank = F.call_function("div", F.col("count") * F.col("percent") + 99, F.lit(100))
+    wanted_bands = (
+        histogram.groupBy(*band)
         .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_rank_in_band", middle - below_band)
+        .withColumn("count", F.sum("_rows").over(Window.partitionBy(*keys)))
+        .withColumn("_below", F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_band")) - F.col("_rows"))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("_rank_in_band", rank - F.col("_below"))
         .where(F.col("_rank_in_band").between(1, F.col("_rows")))
         .drop("_rows")
     )
-    below_value = F.sum("_rows").over(Window.partitionBy(key, "_band").orderBy(value)) - F.col("_rows")
+    below_value = F.sum("_rows").over(Window.partitionBy(*band, "percent").orderBy(value)) - F.col("_rows")
     return (
-        join_blocks(histogram, middle_bands, [key, "_band"])
+        join_blocks(histogram, wanted_bands, band)
         .withColumn("_rank_in_value", F.col("_rank_in_band") - below_value)
         .where(F.col("_rank_in_value").between(1, F.col("_rows")))
-        .select(key, F.col(value).alias(name))
+        .select(*keys, "count", "percent", value)
     )

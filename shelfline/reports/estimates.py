@@ -1,17 +1,16 @@
-"""Catalog figures from mergeable sketches, each in one pass over the tickets."""
+"""Catalog figures from mergeable sketches and histograms, each in one pass over the tickets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.aggregates import total
 from shelfline.functions.text import fold, fold_or_empty
+from shelfline.operators.medians import percentiles
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the number of prices divided by this.
-QUANTILE_ACCURACY = 2000
 
 
 def catalog_counts(tickets: DataFrame) -> DataFrame:
@@ -37,10 +36,10 @@ def catalog_counts(tickets: DataFrame) -> DataFrame:
 
 
 def price_quantiles(tickets: DataFrame) -> DataFrame:
-    """Estimated quantiles of the positive prices per market group and product type."""
-    estimates = F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        tickets.where(F.col("price") > 0)
-        .groupBy(fold_or_empty("of2").alias("mkt_group"), fold_or_empty("typ").alias("typ"))
-        .agg(F.count("*").alias("prices"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
+    """Quantiles of the positive prices per market group and product type, each a price that occurs."""
+    group = {"mkt_group": fold_or_empty("of2"), "typ": fold_or_empty("typ")}
+    percents = {name: round(100 * share) for name, share in QUANTILES.items()}
+    ranked = percentiles(tickets.where(F.col("price") > 0).withColumns(group), [*group], "price", [*percents.values()])
+    return ranked.groupBy(*group, F.col("count").alias("prices")).agg(
+        *(F.max(F.when(F.col("percent") == percent, F.col("price"))).alias(name) for name, percent in percents.items())
     )

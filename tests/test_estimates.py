@@ -1,12 +1,13 @@
 """The sketches stay within their error bounds."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from shelfline.queries import insights
 from shelfline.queries.sql import duckdb_sql
-from shelfline.reports.estimates import QUANTILES, catalog_counts
+from shelfline.reports.estimates import QUANTILES, catalog_counts, price_quantiles
 from tests.support import run_sql, table, values
 
 
@@ -45,3 +46,9 @@ def test_quantiles_are_real_prices_near_their_rank(spark, data_dir):
             first, last, slack = bisect_left(prices, estimate) + 1, bisect_right(prices, estimate), 0.002 * count + 1
             assert first <= last
             assert first - slack <= quantile * count <= last + slack
+
+
+def test_prices_too_long_for_a_double_come_back_as_they_are(spark):
+    low, high = Decimal("1234567890123456.78"), Decimal("99999999999999999.99")
+    tickets = table(spark, "tickets", {"price": low}, {"price": high})
+    assert values(price_quantiles(tickets)) == [("FOOT", "", 2, low, low, high, high)]

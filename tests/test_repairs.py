@@ -17,6 +17,9 @@ def test_prices_are_repaired_only_where_they_can_be_read(spark):
         "1,050.5": "1050.50",
         "1.050,50": None,
         "10.505": None,
+        "0,500": None,
+        ".99": "0.99",
+        ".": None,
         "ask": None,
     }
     records = sheet("a.csv", *(header("A1", price=price) for price in [*expected, "10.50", " ", None]))
