@@ -1,8 +1,8 @@
 """Gated attention over bags of passages (Ilse et al., "Attention-based Deep Multiple Instance Learning").
 
-Each passage is encoded as ``h``, and weighted within its document by the softmax of
-``w · (tanh(V h) * sigmoid(U h))``. The weighted sum of the encodings is classified. Only documents
-have labels; which passages matter is learnt.
+A passage's features and the learnt weights of its words are encoded as ``h``. Within its document it
+is weighted by the softmax of ``w · (tanh(V h) * sigmoid(U h))``, and the weighted sum of the encodings
+is classified. Only documents have labels; which passages matter is learnt.
 """
 
 from dataclasses import dataclass
@@ -11,17 +11,26 @@ from typing import NamedTuple
 import numpy as np
 
 from shelfline.llm.batches import offsets_of, ranges
+from shelfline.llm.passages import FEATURES, WORD_IDS
 
 ENCODING_SIZE = 32
 ATTENTION_SIZE = 16
 BATCH_BAGS = 64
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 0.1
+# Words move by plain gradient steps. Adam would move a word seen once as far as a telling one.
+WORD_LEARNING_RATE = 5.0
+# Noise on the standardised features keeps the network from learning single documents by heart.
+JITTER = 0.25
 # A feature that hardly varies in training is not magnified beyond this.
 LEAST_SPREAD = 0.05
 
 
 class Weights(NamedTuple):
+    """What training adjusts."""
+
+    words: np.ndarray
+    word_encoder: np.ndarray
     encoder: np.ndarray
     encoder_bias: np.ndarray
     content: np.ndarray
@@ -32,6 +41,8 @@ class Weights(NamedTuple):
 
 
 class Activations(NamedTuple):
+    """What the network computes per passage, and from ``pooled`` on per bag."""
+
     encoded: np.ndarray
     content: np.ndarray
     gate: np.ndarray
@@ -50,7 +61,7 @@ class AttentionModel:
 
     def predict(self, passages: np.ndarray, bag_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each bag's probability of label 1, and each passage's attention weight."""
-        result = forward(self.weights, (passages.astype(np.float64) - self.mean) / self.spread, bag_sizes)
+        result = forward(self.weights, (passages["features"] - self.mean) / self.spread, passages["words"], bag_sizes)
         return result.scores, result.attention
 
 
@@ -59,35 +70,39 @@ def fit_attention(
 ) -> AttentionModel:
     """Minimise the bags' cross-entropy with Adam. Unless both labels occur, every bag gets their smoothed rate."""
     random = np.random.default_rng(seed)
-    width, positives = passages.shape[1], int(labels.sum())
-    weights = initial_weights(width, (positives + 1) / (len(labels) + 2), random)
+    features, positives = passages["features"], int(labels.sum())
+    weights = initial_weights((positives + 1) / (len(labels) + 2), random)
     if positives in (0, len(labels)):
-        return AttentionModel(weights, np.zeros(width), np.ones(width))
+        return AttentionModel(weights, np.zeros(FEATURES), np.ones(FEATURES))
 
-    mean, spread = passages.mean(axis=0), np.maximum([feature.std() for feature in passages.T], LEAST_SPREAD)
+    mean, spread = features.mean(axis=0), np.maximum([feature.std() for feature in features.T], LEAST_SPREAD)
     starts = offsets_of(bag_sizes)
-    momenta, variances = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    momenta, variances = ([np.zeros_like(weight) for weight in weights[1:]] for _ in range(2))
     for step in range(1, steps + 1):
         bags = random.integers(len(labels), size=BATCH_BAGS)
-        batch = (passages[ranges(starts[bags], bag_sizes[bags])] - mean) / spread
-        rate = LEARNING_RATE * (1 - step / (steps + 1))
-        slopes = gradients(weights, batch, bag_sizes[bags], labels[bags])
-        for weight, slope, momentum, variance in zip(weights, slopes, momenta, variances):
+        batch, pace = passages[ranges(starts[bags], bag_sizes[bags])], 1 - step / (steps + 1)
+        jitter = np.repeat(random.normal(0, JITTER, (BATCH_BAGS, FEATURES)), bag_sizes[bags], axis=0)
+        jittered = (batch["features"] - mean) / spread + jitter
+        slopes = gradients(weights, jittered, batch["words"], bag_sizes[bags], labels[bags])
+        weights.words[1:] -= pace * WORD_LEARNING_RATE * slopes.words[1:]
+        for weight, slope, momentum, variance in zip(weights[1:], slopes[1:], momenta, variances):
             momentum += 0.1 * (slope - momentum)
             variance += 0.001 * (slope**2 - variance)
             direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
-            weight -= rate * (direction + WEIGHT_DECAY * weight)
+            weight -= pace * LEARNING_RATE * (direction + WEIGHT_DECAY * weight)
     return AttentionModel(weights, mean, spread)
 
 
-def initial_weights(width: int, prior: float, random: np.random.Generator) -> Weights:
+def initial_weights(prior: float, random: np.random.Generator) -> Weights:
     """Random weights under which every bag scores ``prior``."""
 
     def layer(*shape: int) -> np.ndarray:
         return random.normal(scale=shape[0] ** -0.5, size=shape)
 
     return Weights(
-        encoder=layer(width, ENCODING_SIZE),
+        words=np.zeros(WORD_IDS),
+        word_encoder=layer(ENCODING_SIZE),
+        encoder=layer(FEATURES, ENCODING_SIZE),
         encoder_bias=np.zeros(ENCODING_SIZE),
         content=layer(ENCODING_SIZE, ATTENTION_SIZE),
         gate=layer(ENCODING_SIZE, ATTENTION_SIZE),
@@ -97,10 +112,11 @@ def initial_weights(width: int, prior: float, random: np.random.Generator) -> We
     )
 
 
-def forward(weights: Weights, passages: np.ndarray, bag_sizes: np.ndarray) -> Activations:
+def forward(weights: Weights, features: np.ndarray, words: np.ndarray, bag_sizes: np.ndarray) -> Activations:
     """Run the network on consecutive bags, none of which is empty."""
     starts = offsets_of(bag_sizes)[:-1]
-    encoded = np.tanh(passages @ weights.encoder + weights.encoder_bias)
+    wording = np.outer(weights.words[words].sum(axis=1), weights.word_encoder)
+    encoded = np.tanh(features @ weights.encoder + wording + weights.encoder_bias)
     content, gate = np.tanh(encoded @ weights.content), _sigmoid(encoded @ weights.gate)
     energy = (content * gate) @ weights.attention
     attention = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), bag_sizes))
@@ -110,9 +126,11 @@ def forward(weights: Weights, passages: np.ndarray, bag_sizes: np.ndarray) -> Ac
     return Activations(encoded, content, gate, attention, pooled, scores)
 
 
-def gradients(weights: Weights, passages: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, features: np.ndarray, words: np.ndarray, bag_sizes: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The slope of the bags' mean cross-entropy along each weight."""
-    encoded, content, gate, attention, pooled, scores = forward(weights, passages, bag_sizes)
+    encoded, content, gate, attention, pooled, scores = forward(weights, features, words, bag_sizes)
     at_logit = (scores - labels) / len(labels)
     at_passage = attention * np.repeat(at_logit, bag_sizes)
     at_energy = at_passage * ((encoded - np.repeat(pooled, bag_sizes, axis=0)) @ weights.classifier)
@@ -121,7 +139,9 @@ def gradients(weights: Weights, passages: np.ndarray, bag_sizes: np.ndarray, lab
     at_encoded = np.outer(at_passage, weights.classifier) + at_content @ weights.content.T + at_gate @ weights.gate.T
     at_encoder = at_encoded * (1 - encoded**2)
     return Weights(
-        encoder=passages.T @ at_encoder,
+        words=np.bincount(words.ravel(), np.repeat(at_encoder @ weights.word_encoder, words.shape[1]), WORD_IDS),
+        word_encoder=weights.words[words].sum(axis=1) @ at_encoder,
+        encoder=features.T @ at_encoder,
         encoder_bias=at_encoder.sum(axis=0),
         content=encoded.T @ at_content,
         gate=encoded.T @ at_gate,

@@ -13,20 +13,23 @@ KINDS = len(BYTE_KINDS) + 1
 KIND_OF = bytes(next((kind for kind, own in enumerate(BYTE_KINDS, 1) if byte in own), 0) for byte in range(256))
 
 WORD_LENGTHS = 16
-WORD_BUCKETS = 64
 REPEAT_SPANS = (1, 2, 5)
-FEATURES = KINDS**2 + WORD_LENGTHS + WORD_BUCKETS + 2 * len(REPEAT_SPANS) + 3
+FEATURES = KINDS**2 + WORD_LENGTHS + 2 * len(REPEAT_SPANS) + 3
+
+# A passage's words are hashed to ids below this. Id 0 fills a short passage.
+WORD_IDS = 1 << 16
+PASSAGE = np.dtype([("features", np.float32, FEATURES), ("words", np.uint16, PASSAGE_WORDS)])
 
 # An odd constant whose bits are well spread: 2 ** 64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def describe_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A row of ``FEATURES`` numbers per passage, and each text's number of passages.
+    """The ``PASSAGE`` records of all texts, and each text's number of them.
 
     Every word is in one passage, and a text's passages are equally long. A text without words is one
-    empty passage. The features are the shares of pairs of byte kinds, of word lengths, of hashed words
-    and of repeated runs of words, and the lengths of the passage and its text.
+    empty passage. The features are the shares of pairs of byte kinds, of word lengths and of repeated
+    runs of words, and the lengths of the passage and its text.
     """
     content = b"".join(b"\n" + text for text in texts) + b"\n"
     text_starts = offsets_of([len(text) + 1 for text in texts])
@@ -49,11 +52,10 @@ def describe_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         tally = np.bincount(owners * width + values, minlength=count * width).reshape(count, width)
         return np.sqrt(tally / np.maximum(tally.sum(axis=1, keepdims=True), 1))
 
-    words = _word_hashes(content, starts, lengths)
+    words = _word_hashes(content.lower(), starts, lengths)
     features = [
         shares(np.repeat(np.arange(count), np.diff(passage_starts)), kinds[:-1] * KINDS + kinds[1:], KINDS**2),
         shares(passage, np.minimum(lengths, WORD_LENGTHS) - 1, WORD_LENGTHS),
-        shares(passage, (words % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
         np.log1p(passage_words),
         np.log1p(np.repeat(text_words, bag_sizes)),
     ]
@@ -64,7 +66,11 @@ def describe_passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if span == 1:
             flags.append(is_repeat & (before == np.arange(len(words)) - 1))
         features += [shares(passage, flag, 2)[:, 1] for flag in flags]
-    return np.column_stack(features).astype(np.float32), bag_sizes
+
+    passages = np.zeros(count, PASSAGE)
+    passages["features"] = np.column_stack(features)
+    passages["words"][passage, np.arange(len(words)) - offsets_of(passage_words)[passage]] = words % (WORD_IDS - 1) + 1
+    return passages, bag_sizes
 
 
 def _word_hashes(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

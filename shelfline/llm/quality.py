@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.attention import AttentionModel, fit_attention
 from shelfline.llm.batches import offsets_of, over_texts
-from shelfline.llm.passages import FEATURES, describe_passages
+from shelfline.llm.passages import PASSAGE, describe_passages
 from shelfline.storage.scratch import stash
 
 THRESHOLD = 0.3
@@ -19,7 +19,7 @@ def train_quality_model(
     labels: DataFrame,
     max_examples: int = 8000,
     max_passages: int = 80_000,
-    steps: int = 1500,
+    steps: int = 1000,
     seed: int = 0,
 ) -> AttentionModel:
     """Learn from the ``(doc_id, text)`` rows that ``(doc_id, quality)`` labels as 0 or 1.
@@ -31,7 +31,7 @@ def train_quality_model(
 
     Args:
         max_examples: The most documents in the sample.
-        max_passages: The most passages in it, at some 600 bytes each.
+        max_passages: The most passages in it, at some 500 bytes each.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -44,7 +44,7 @@ def train_quality_model(
             "label",
             over_texts(docs.sparkSession, _describe, "binary").alias("passages"),
         )
-        .withColumn("size", F.call_function("div", F.length("passages"), F.lit(4 * FEATURES)))
+        .withColumn("size", F.call_function("div", F.length("passages"), F.lit(PASSAGE.itemsize)))
     )
 
     sample, rows_at, filled = [], {}, 0
@@ -54,10 +54,10 @@ def train_quality_model(
             rows_at[bag.draw] = slice(filled, filled + bag.size)
             filled += bag.size
 
-    passages = np.empty((filled, FEATURES), np.float32)
+    passages = np.empty(filled, PASSAGE)
     drawn = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(rows_at, pa.int64())}))
     for bag in bags.join(F.broadcast(drawn), "draw").select("draw", "passages").distinct().toLocalIterator():
-        passages[rows_at[bag.draw]] = np.frombuffer(bag.passages, np.float32).reshape(-1, FEATURES)
+        passages[rows_at[bag.draw]] = np.frombuffer(bag.passages, PASSAGE)
     return fit_attention(passages, *np.array(sample, np.int64).reshape(-1, 2).T, steps, seed)
 
 
