@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., "Practical and Optimal LSH for Angular Distance").
 
-One hash rotates a vector and names the axis, with its sign, that lies nearest. Three rounds of
+One hash rotates a vector and names the axis, with its sign, that lies nearest. Three passes of
 random sign flips and fast Hadamard transforms stand in for a random rotation. A table joins several
 hashes into a bucket, and a vector also probes the buckets that it missed most narrowly.
 """

@@ -90,7 +90,7 @@ def _origin() -> Column:
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """``(origin, source_size, target)``. Only totals reach the driver, so sources may be as many as hosts."""
+    """``(origin, source_size, target)``. Only totals are collected, so sources may be as many as hosts."""
     weighted = weights.groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = stash(
         histogram.groupBy("origin")
