@@ -1,13 +1,17 @@
 """Turn verified links into groups of near copies without ever listing all pairs of a group."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.graphs import connected_components
 from shelfline.operators.joins import salted_join
 from shelfline.storage.scratch import stash
 
+EDGES = "node bigint, neighbour bigint"
+
 
 def spanning_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace the links that one task found by one edge per node, to the smallest node that it reaches."""
@@ -24,13 +28,36 @@ def spanning_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[hooked], nodes[root[hooked]]
 
 
+def contract(edges: DataFrame) -> DataFrame:
+    """Reduce ``(node, neighbour)`` edges to one from each node to the smallest of its component, if that is another.
+
+    Two steps alternate (after Kiveris et al., "Connected Components in MapReduce and Beyond"). Each task
+    gets all edges that point down from some nodes and replaces them by ``spanning_edges``; then every
+    edge moves on to its target's smallest neighbour. A hub is only ever met in that second step's join,
+    which is salted. The passes are logarithmic in number, and each is stored.
+    """
+    while True:
+        pointing_down = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns))
+        edges = stash(pointing_down.repartition("node").mapInArrow(_span_partition, EDGES))
+        onward = edges.groupBy("node").agg(F.min("neighbour").alias("next"), F.count("*").alias("edges"))
+        moved = salted_join(edges, onward.withColumnRenamed("node", "neighbour"), "neighbour", "left")
+        if onward.where("edges > 1").select("next").union(moved.select("next").dropna()).isEmpty():
+            return edges
+        edges = moved.select("node", F.coalesce("next", "neighbour").alias("neighbour"))
+
+
 def with_first_of_component(rows: DataFrame, edges: DataFrame, order: Column) -> DataFrame:
     """Add ``first``: the least ``order`` among the rows whose ``node`` the edges connect to this row's.
 
     ``rows`` is read several times, so it should be stored. Both a node and a component may be hot.
     """
-    edges = stash(edges)
-    roots = stash(connected_components(edges.select(F.explode(F.array("*")).alias("node")).distinct(), edges))
-    placed = stash(salted_join(rows, roots, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    rooted = salted_join(rows, contract(edges), "node", "left")
+    placed = stash(rooted.select(*rows.columns, F.coalesce("neighbour", "node").alias("component")))
     firsts = placed.groupBy("component").agg(F.min(order).alias("first"))
     return salted_join(placed, firsts, "component").select(*rows.columns, "first")
+
+
+def _span_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if whole := list(batches):
+        ends = (column.to_numpy() for column in pa.Table.from_batches(whole).columns)
+        yield pa.record_batch(list(spanning_edges(*ends)), names=["node", "neighbour"])

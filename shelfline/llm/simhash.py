@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfline.llm.batches import over_texts, prepare_workers
-from shelfline.llm.components import spanning_edges, with_first_of_component
+from shelfline.llm.components import EDGES, spanning_edges, with_first_of_component
 from shelfline.llm.rows import repeat_rows, row_key
 from shelfline.operators.joins import salted_join
 from shelfline.session import shuffle_tasks
@@ -116,9 +116,8 @@ def link_fingerprints(
     first_tile = F.when(F.col("ones") == F.col("visitor.ones"), F.col("visitor.tile")).otherwise(0)
     visits = visitors.join(levels, level).withColumn("tile", F.explode(F.sequence(first_tile, F.col("tiles") - 1)))
     tile_pairs = visits.repartition(shuffle_tasks(spark), *tile).join(tiles.hint("shuffle_hash"), tile)
-    return tile_pairs.select(F.col("visitor.members").alias("left"), F.col("members").alias("right")).mapInArrow(
-        partial(_compare_tiles, radius=radius), "node bigint, neighbour bigint"
-    )
+    sides = tile_pairs.select(F.col("visitor.members").alias("left"), F.col("members").alias("right"))
+    return sides.mapInArrow(partial(_compare_tiles, radius=radius), EDGES)
 
 
 def _shards(count: int, radius: int, shard_size: int) -> Column:
