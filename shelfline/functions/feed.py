@@ -20,23 +20,31 @@ OPTION_LABELS = {
 }
 
 
-def name_keywords(name: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column:
-    """The words of a product name, with synonyms replaced."""
-    if not rules.keyword_synonyms:
-        return name_words(name)
-    synonyms = _literal_map({word.lower(): F.lit(keyword) for word, keyword in rules.keyword_synonyms.items()})
-    return F.transform(name_words(name), lambda word: F.coalesce(F.try_element_at(synonyms, F.lower(word)), word))
+def name_keywords(name: ColumnOrName, rules: Rules = DEFAULT_RULES, learned: Column | None = None) -> Column:
+    """The words of a product name, with synonyms replaced.
 
+    Args:
+        learned: A map of further synonyms by lower-case word. Those of the rules take precedence.
+    """
+    by_hand = {word.lower(): F.lit(keyword) for word, keyword in rules.keyword_synonyms.items()}
+    maps = ([_literal_map(by_hand)] if by_hand else []) + ([] if learned is None else [learned])
 
-def keyword_list(rules: Rules = DEFAULT_RULES) -> Column:
+    def keyword(word: Column) -> Column:
+        return F.coalesce(*(F.try_element_at(synonyms, F.lower(word)) for synonyms in maps), word)
+
+    return F.transform(name_words(name), keyword)
+
+
+def keyword_list(rules: Rules = DEFAULT_RULES, learned: Column | None = None) -> Column:
     """A header's seed keywords, code and name words, each spelling once, in that order."""
-    entries = F.concat(comma_separated("search_keywords"), F.array(strip("product")), name_keywords("name", rules))
+    from_name = name_keywords("name", rules, learned)
+    entries = F.concat(comma_separated("search_keywords"), F.array(strip("product")), from_name)
     return F.array_distinct(F.array_remove(entries, ""))
 
 
-def search_keywords(rules: Rules = DEFAULT_RULES) -> Column:
+def search_keywords(rules: Rules = DEFAULT_RULES, learned: Column | None = None) -> Column:
     """A header's keywords as one feed cell."""
-    return F.array_join(keyword_list(rules), KEYWORD_SEPARATOR)
+    return F.array_join(keyword_list(rules, learned), KEYWORD_SEPARATOR)
 
 
 def is_known_item_type(rules: Rules = DEFAULT_RULES) -> Column:

@@ -14,8 +14,8 @@ from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.storage.scratch import stash
 
 CATEGORIES = 20
-# Only the commonest words say what kind of article something is; the rest name brands and models.
-COMMON_WORDS = 400
+# Words are hashed to this many features, whose covariance matrix has to be decomposed in one process.
+WORD_FEATURES = 1024
 THEMES = 10
 ITERATIONS = 15
 SEED = 7
@@ -26,7 +26,7 @@ def draft_categories(
 ) -> DataFrame:
     """Cluster the described, active styles with k-means on the themes of their descriptions.
 
-    Themes are the principal components of the common words. They bring "dog kibble" and "cat stew"
+    Themes are the principal components of all words. They bring "dog kibble" and "cat stew"
     together, which share no word but keep the same company. Each distinct description counts once in
     training. A style's usual ``mkt_group`` is shown so that people can judge and name the categories;
     it plays no part in finding them.
@@ -38,12 +38,11 @@ def draft_categories(
     )
     distinct = stash(described.select("tokens").distinct())
     if distinct.count() > 1:
-        to_words = vectorizer(distinct, min_rows=1, size=COMMON_WORDS)
         to_themes = Pipeline(
             stages=[
-                to_words,
+                vectorizer(WORD_FEATURES),
                 StandardScaler(inputCol="features", outputCol="scaled"),
-                PCA(inputCol="scaled", outputCol="themes", k=min(THEMES, len(to_words.vocabulary))),
+                PCA(inputCol="scaled", outputCol="themes", k=THEMES),
                 Normalizer(inputCol="themes", outputCol="direction"),
             ]
         ).fit(distinct)

@@ -1,7 +1,7 @@
 """What the models share: the split into roles, and evidence as vectors."""
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +12,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HELD_OUT_SHARE = 0.2
 HASH_SLOTS = 1000
 
-# Models use the commonest tokens only, which bounds their size whatever the size of the catalog.
-VOCABULARY_SIZE = 1 << 15
+# Tokens are hashed to this many features, which bounds a model's size whatever the size of the catalog.
+FEATURES = 1 << 15
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
@@ -31,21 +31,9 @@ def value_tokens(**values: ColumnOrName) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}="), fold_or_empty(value)) for name, value in values.items()))
 
 
-def vectorizer(rows: DataFrame, min_rows: int = 2, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``, knowing the commonest of those in ``min_rows`` rows or more.
-
-    Ties are broken by token, so the features do not depend on how the rows are partitioned.
-    """
-    commonest = (
-        rows.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"), "token")
-        .limit(size)
-    )
-    vocabulary = [token for token, _ in commonest.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+def vectorizer(features: int = FEATURES) -> HashingTF:
+    """Turns ``tokens`` into ``features``. Every token counts, however rare."""
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
 
 
 def fit(estimator: Estimator, rows: DataFrame) -> Model:
@@ -70,4 +58,4 @@ def prepare(examples: DataFrame, key: str, label: str = "label") -> DataFrame:
     is_labelled, draw = F.col(label).isNotNull(), F.pmod(F.hash(key), F.lit(HASH_SLOTS))
     cut_off = examples.where(is_labelled).agg(F.percentile(draw, HELD_OUT_SHARE)).first()[0]
     examples = examples.withColumn("role", F.when(~is_labelled, UNLABELLED).when(draw < cut_off, TEST).otherwise(TRAIN))
-    return vectorizer(training_rows(examples)).transform(examples)
+    return vectorizer().transform(examples)

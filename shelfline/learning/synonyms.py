@@ -6,14 +6,11 @@ the full word. The second clue is what keeps ``ct`` from becoming ``cat`` and ``
 ``padded``. Each context nominates its commonest look-alike, so words are never compared in pairs.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import skew_join
 from shelfline.operators.ordering import first_per_group
-from shelfline.rules import Rules
 from shelfline.storage.scratch import stash
 
 # Accented Latin letters and the plain letters that people type for them.
@@ -23,8 +20,8 @@ PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
 # A word, and the hyphen after it if that joins it to the next.
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}']*(?:-(?=\p{L}))?"
 
-# A shortened word keeps at least this many consonants, and loses at most this many from its end.
-MIN_KEPT, MAX_CUT = 3, 4
+# A shortened word keeps at least this many consonants.
+MIN_KEPT = 3
 MIN_USES = 2
 MIN_CONFIDENCE = 0.5
 CONTEXT = ("side", "neighbour")
@@ -37,7 +34,7 @@ def learn_synonyms(
 
     ``kind`` is ``abbreviation`` or ``spelling``. ``variant_uses`` and ``keyword_uses`` count uses in
     distinct names, and ``confidence`` is the share of the variant's neighbours that the keyword has
-    as well.
+    as well. ``plans.feed.with_synonyms`` brings the result into a feed.
     """
     term, full = F.col("term"), F.col("full")
     names = styles.select("description").union(staging.select("name")).toDF("name").dropna().distinct()
@@ -78,12 +75,6 @@ def learn_synonyms(
     )
 
 
-def with_synonyms(rules: Rules, learned: DataFrame, most_used: int = 500) -> Rules:
-    """Rules that also apply the most used learned synonyms. Hand-written ones take precedence."""
-    chosen = learned.orderBy(F.desc("variant_uses"), "variant").limit(most_used).select("variant", "keyword")
-    return replace(rules, keyword_synonyms={**dict(chosen.collect()), **rules.keyword_synonyms})
-
-
 def _uses(names: DataFrame) -> DataFrame:
     """How often each word, or hyphenated pair of words, stands before or after each neighbour."""
     place, word = F.col("place"), F.col("word")
@@ -129,7 +120,7 @@ def _shortenings(term: Column) -> Column:
     """The outlines of a term's abbreviations. A hyphenated pair is not cut, or it would be its first word."""
     outline = _outline(term)
     length = F.length(outline)
-    shortest = F.when(term.contains("-"), length).otherwise(F.greatest(length - MAX_CUT, F.lit(MIN_KEPT)))
+    shortest = F.when(term.contains("-"), length).otherwise(MIN_KEPT)
     return F.transform(F.sequence(F.least(shortest, length), length), lambda kept: F.left(outline, kept))
 
 

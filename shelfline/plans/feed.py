@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.feed import option_string, price_override, search_keywords, shipping_profile
-from shelfline.functions.text import ColumnOrName, strip
+from shelfline.functions.text import ColumnOrName, name_words, strip
 from shelfline.layouts import FEED_TITLES
+from shelfline.operators.joins import salted_join
 from shelfline.operators.ordering import block_of
 from shelfline.operators.packing import FAN_IN, pack_in_order
 from shelfline.plans.runs import RECORD_KEY, segment_runs
@@ -36,6 +37,7 @@ VARIANT_CONSTANTS = {"item": VARIANT, "free_shipping": "False"}
 
 UNUSED_BY_EXPORTS = ("saved_at", "brand", "pref_vendor", "row_priority", "run_position", "header_product", "orphan_run")
 UPLOAD_LIMIT = 100
+SYNONYMS = "synonyms"
 
 
 def build_feed(staging: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -43,6 +45,17 @@ def build_feed(staging: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[
     return to_feed_rows(exported_records(segment_runs(staging)), rules, keep)
 
 
+def with_synonyms(staging: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Give each record those ``(variant, keyword)`` synonyms, one per variant, that its name has use for.
+
+    Every feed that is built from the result applies them. The table is joined, so it may be of any size.
+    """
+    variants = F.array_distinct(F.transform(name_words("name"), lambda word: F.lower(word)))
+    used = salted_join(staging.select(*RECORD_KEY, F.explode(variants).alias("variant")), synonyms, "variant")
+    own = F.map_from_entries(F.collect_set(F.struct("variant", "keyword")))
+    return staging.join(used.groupBy(*RECORD_KEY).agg(own.alias(SYNONYMS)), RECORD_KEY, "left")
+
+
 def prepare_export(staging: DataFrame) -> DataFrame:
     """Segment the records once, keeping what validating and exporting them will need."""
     return stash(segment_runs(staging).drop(*UNUSED_BY_EXPORTS))
@@ -65,7 +78,7 @@ def to_feed_rows(records: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequenc
         "name": strip("name"),
         "sku": F.col("product"),
         "price": F.col("price"),
-        "search_keywords": search_keywords(rules),
+        "search_keywords": search_keywords(rules, F.col(SYNONYMS) if SYNONYMS in records.columns else None),
     }
     variant = {
         **{name: F.lit(value) for name, value in VARIANT_CONSTANTS.items()},
@@ -98,13 +111,22 @@ def assign_upload_batches(records: DataFrame, limit: int = UPLOAD_LIMIT, fan_in:
 
 
 def with_batch_numbers(records: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Give exported records the ``batch_no`` of their run. A long run is joined block by block."""
+    """Give exported records the ``batch_no`` of their run, and count their feed positions within that batch.
+
+    A long run is joined block by block.
+    """
+    batch = Window.partitionBy("source_file", "batch_no")
+    extents = assigned.withColumns({"skipped": F.min("offset").over(batch), "batch_rows": F.sum("size").over(batch)})
     # A struct makes the null run, the variants before a file's first header, equal to itself.
     run = F.struct("run_start").alias("run")
     blocks = F.sequence(block_of(F.col("offset") + 1), block_of(F.col("offset") + F.col("size")))
-    batches = assigned.select("source_file", run, F.explode(blocks).alias("block"), "batch_no")
+    batches = extents.select("source_file", run, F.explode(blocks).alias("block"), "batch_no", "skipped", "batch_rows")
     placed = records.select("*", run, block_of("feed_position").alias("block"))
-    return placed.join(batches, ["source_file", "run", "block"]).drop("run", "block")
+    return (
+        placed.join(batches, ["source_file", "run", "block"])
+        .withColumns({"feed_position": F.col("feed_position") - F.col("skipped"), "feed_rows": F.col("batch_rows")})
+        .select(*records.columns, "batch_no")
+    )
 
 
 def describe_upload_batches(assigned: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfline.learning.categories import draft_categories
-from shelfline.learning.labels import propose_departments, propose_item_types
+from shelfline.learning.labels import classify, propose_departments, propose_item_types
 from shelfline.learning.pricing import estimate_style_prices
 from shelfline.learning.priority import score_listing_priority
-from shelfline.learning.synonyms import learn_synonyms, with_synonyms
-from shelfline.plans.feed import build_feed
+from shelfline.learning.synonyms import learn_synonyms
+from shelfline.plans.feed import build_feed, with_synonyms
 from shelfline.queries import insights
 from shelfline.queries.sql import duckdb_sql
-from shelfline.rules import DEFAULT_RULES
 from shelfline.sources.tables import read_table
-from tests.support import bag, header, run_sql, sheet, table, values
+from tests.support import bag, frame, header, run_sql, sheet, table, values
 
 
 def split(result):
@@ -136,7 +135,23 @@ def test_synonyms_need_both_likeness_and_shared_company(spark):
         ("tshirt", "T-Shirt", "spelling"),
         ("unscnt", "Unscented", "abbreviation"),
     ]
-    assert values(build_feed(staging, with_synonyms(DEFAULT_RULES, learned)), "search_keywords") == ["A1, Dog, Kibble"]
+    assert values(build_feed(with_synonyms(staging, learned)), "search_keywords") == ["A1, Dog, Kibble"]
+
+
+def test_any_number_of_learned_synonyms_reach_the_feed_after_the_hand_written_ones(spark):
+    pairs = [("tshirt", "Tee"), *((f"w{number}", f"Word{number}") for number in range(2000))]
+    headers = [header(f"A{number}", name=f"W{number} tshirt") for number in range(2000)]
+    staging = table(spark, "staging_rows", *sheet("a.csv", *headers))
+    feed = build_feed(with_synonyms(staging, frame(spark, "variant string, keyword string", pairs)))
+    assert values(feed, "search_keywords") == sorted(f"A{number}, Word{number}, T-Shirt" for number in range(2000))
+
+
+def test_a_rare_token_is_learnt_among_tens_of_thousands_of_commoner_ones(spark):
+    rows = [(key, "usual", [f"t{(key * 50 + place) % 33_000}" for place in range(50)]) for key in range(5940)]
+    rows += [(-key, "special" if key > 1 else None, ["rare"]) for key in range(1, 8)]
+    result = classify(frame(spark, "key int, label string, tokens array<string>", rows), "key")
+    (rare,), (usual,) = (values(result.where(F.col("key") == key), "predicted", "confidence") for key in (-1, 1))
+    assert rare[0] == "special" or 1 - rare[1] > 3 * (1 - usual[1])
 
 
 def test_learned_abbreviations_agree_with_styles_that_a_sheet_spells_out(spark, medium_dir):
