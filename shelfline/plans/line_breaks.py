@@ -15,9 +15,14 @@ from shelfline.operators.ordering import block_of, block_size
 
 
 def join_broken_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
-    """Make each record one ``(source_file, line_no, line)``, numbered like the line that it starts on."""
+    """Make each record one ``(source_file, line_no, line)``, numbered like the line that it starts on.
+
+    A quote that its file never closes is a slip. Instead of swallowing the rest of the file, it leaves
+    each remaining line a record by itself.
+    """
     in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    in_file = Window.partitionBy("source_file").orderBy("block")
+    whole_file = Window.partitionBy("source_file")
+    in_file = whole_file.orderBy("block")
     next_line = F.col("line_no") + 1
 
     traced = _accumulate(
@@ -38,14 +43,16 @@ def join_broken_records(lines: DataFrame, block_rows: int | None = None) -> Data
         _accumulate(summaries, in_file)
         .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
         .withColumn("carried_start", F.max(_actual("start_if_outside", "start_if_inside")).over(_before(in_file)))
-        .select("source_file", "block", "starts_inside", "carried_start")
+        .withColumn("last_start", F.max(_actual("start_if_outside", "start_if_inside")).over(whole_file))
+        .select("source_file", "block", "starts_inside", "carried_start", "last_start")
     )
 
     own_start = F.max(F.when(~_actual("if_outside", "if_inside"), next_line)).over(_before(in_block))
+    gets_closed = F.col("line_no") < F.col("last_start")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return (
         join_blocks(traced, blocks, ["source_file", "block"])
-        .withColumn("start", F.coalesce(own_start, "carried_start"))
+        .withColumn("start", F.when(gets_closed, F.coalesce(own_start, "carried_start")).otherwise(F.col("line_no")))
         .groupBy("source_file", "start")
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line"], "\n").alias("line"))
         .drop("start")

@@ -1,75 +1,149 @@
-"""Read key lists and staging sheets from text files."""
+"""Read key lists and staging sheets from files, whatever their names.
 
+Text is UTF-16 if it starts with that encoding's byte-order mark, and UTF-8 otherwise.
+"""
+
+import codecs
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.csv import BYTE_ORDER_MARK
 from shelfline.functions.text import is_blank, percent_decoded
 from shelfline.operators.joins import skew_join
+from shelfline.session import shuffle_tasks
 from shelfline.storage import folders
+from shelfline.storage.loose_files import Place, list_files
 from shelfline.storage.scratch import stash
 
+# By byte-order mark: the encoding, and the type of its code units.
+ENCODINGS = {codecs.BOM_UTF16_LE: ("utf-16-le", "<u2"), codecs.BOM_UTF16_BE: ("utf-16-be", ">u2")}
+UTF_8 = ("utf-8", "u1")
+LINE_FEED, CARRIAGE_RETURN = b"\n\r"
+
+MAX_SPLIT_BYTES = 16 << 20
+PEEK_BYTES = 1 << 16
+
+# How Spark's writers name a part, which no person would, and what they leave beside their text.
+WRITTEN_PART = r"(\A|/)part-[0-9]{5,}-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.]c[0-9]{3}[^/]*\z"
+BOOKKEEPING = rf"(\A|/)({folders.SUCCESS_MARKER}|\.[^/]+\.crc)\z|{WRITTEN_PART}(?<=\.parquet)"
+
 
 def read_key_list(spark: SparkSession, path: str, column: str) -> DataFrame:
     """One key per non-blank line, as typed and with repeats."""
-    return spark.read.text(folders.content_of(spark, path)).toDF(column).where(~is_blank(column))
+    place, files = _text_files(spark, path)
+    return _read_splits(place, files).select(F.col("line").alias(column)).where(~is_blank(column))
 
 
 def read_lines(spark: SparkSession, path: str, keep_empty_files: bool = False) -> DataFrame:
     """Read text as ``(source_file, line_no, line)``, numbering the lines of each file from 1.
 
     ``path`` is a file, a CSV output of this package, or a folder of files. ``source_file`` is the
-    name below that folder. The part files of one folder count as one file, in name order, and a
-    folder that Spark wrote as ``source_file=<name>`` gets that name back.
+    name below that folder. Only the parts that a Spark job wrote into one folder count as one file,
+    and a folder that it wrote as ``source_file=<name>`` gets that name back. Bytes that are not valid
+    in a file's encoding become U+FFFD.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
     the splits before it are added afterwards.
 
     Args:
-        keep_empty_files: Give a file of no bytes one empty line, so that it can be accounted for.
+        keep_empty_files: Give a file without text one empty line, so that it can be accounted for.
     """
-    text = spark.read.text(folders.content_of(spark, path), recursiveFileLookup=True)
-    lines = stash(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        )
-    )
-    source_file = _source_file(spark, path)
-    in_file_order = Window.partitionBy("source_file").orderBy("uri", "split")
+    place, files = _text_files(spark, path)
+    lines, source_file = _read_splits(place, files), _source_file(spark, path)
+    in_file_order = Window.partitionBy("source_file").orderBy("name", "start")
     splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .withColumn("source_file", source_file)
-        .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_id"))
+        lines.groupBy("name", "start")
+        .agg(F.count("*").alias("lines"))
+        .select("*", source_file)
+        .withColumn("lines_before", F.sum("lines").over(in_file_order) - F.col("lines"))
     )
-    numbered = skew_join(lines, splits, ["uri", "split"], "left").select(
-        "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    numbered = skew_join(lines, splits, ["name", "start"], "left").select(
+        "source_file", (F.col("lines_before") + F.col("place") + 1).alias("line_no"), "line"
     )
     if not keep_empty_files:
         return numbered
-    listing = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    empty_files = listing.select(source_file.alias("source_file")).subtract(splits.select("source_file"))
+    empty_files = files.select(source_file).subtract(splits.select("source_file"))
     return numbered.union(empty_files.select("source_file", F.lit(1), F.lit("")))
 
 
 def read_save_times(spark: SparkSession, path: str) -> DataFrame:
     """``(source_file, saved_at)`` for the files that ``read_lines`` reads, in the session's time zone."""
-    files = spark.read.load(folders.content_of(spark, path), "binaryFile", recursiveFileLookup=True)
-    return (
-        files.withColumn("uri", F.col("_metadata.file_path"))
-        .groupBy(_source_file(spark, path).alias("source_file"))
-        .agg(F.max("modificationTime").cast("timestamp_ntz").alias("saved_at"))
-    )
+    _, files = _text_files(spark, path)
+    saved_at = F.timestamp_micros(F.max("modified")).cast("timestamp_ntz")
+    return files.groupBy(_source_file(spark, path)).agg(saved_at.alias("saved_at"))
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, without exception, as ``(file_id, source_file, content)``.
+
+    The id is a hash of the name, so a file has the same one in every run.
+    """
+    place = Place.of(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with place.open(name) as file:
+                yield pa.record_batch({"source_file": [name], "content": [file.read()]})
+
+    names = list_files(spark, place).select("name").repartition(shuffle_tasks(spark), "name")
+    files = names.mapInArrow(read, "source_file string, content binary")
+    return files.select(F.xxhash64("source_file").bitwiseAND(2**63 - 1).alias("file_id"), "*")
+
+
+def _text_files(spark: SparkSession, path: str) -> tuple[Place, DataFrame]:
+    content = folders.content_of(spark, path)
+    if not folders.exists(spark, content):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    place = Place.of(spark, content)
+    return place, list_files(spark, place).where(~F.col("name").rlike(BOOKKEEPING))
 
 
 def _source_file(spark: SparkSession, path: str) -> Column:
-    """Name the file at ``uri`` by its place below ``path``, or by its own name if it is that path."""
-    root = folders.qualified(spark, folders.content_of(spark, path))
-    root_name = folders.qualified(spark, path).rpartition("/")[2]
-    like_root = F.regexp_replace(percent_decoded("uri"), r"\A([^:/]+):///", "$1:/")
-    below_root = F.substr(like_root, F.lit(len(root) + 1))
-    name = F.regexp_replace(below_root, r"/part-[0-9]{5,}[^/]*\z|\A/", "")
-    partition_value = F.regexp_extract(name, r"\Asource_file=(.+)", 1)
-    return F.when(name == "", root_name).when(partition_value != "", percent_decoded(partition_value)).otherwise(name)
+    """The file that a ``name`` below ``path`` belongs to. What lies at ``path`` itself is named after it."""
+    own_name = folders.qualified(spark, path).rpartition("/")[2]
+    name = F.regexp_replace("name", WRITTEN_PART, "")
+    partition_value = F.when(name != F.col("name"), F.regexp_extract(name, r"\Asource_file=(.+)", 1))
+    restored = F.when(name == "", own_name).when(partition_value != "", percent_decoded(partition_value))
+    return restored.otherwise(name).alias("source_file")
+
+
+def _read_splits(place: Place, files: DataFrame) -> DataFrame:
+    """``(name, start, place, line)``: each line with the split in which it starts, and its place there."""
+    spark = files.sparkSession
+    split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), MAX_SPLIT_BYTES)
+    split_bytes += split_bytes % 2
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            with place.open(split["name"]) as file:
+                lines = _lines_starting_in(file, split["start"], split["start"] + split_bytes)
+            repeated = {column: pa.repeat(value, len(lines)) for column, value in split.items()}
+            yield pa.record_batch({**repeated, "place": np.arange(len(lines)), "line": pa.array(lines, pa.string())})
+
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
+    splits = files.where(F.col("size") > 0).select("name", F.explode(starts).alias("start"))
+    dealt = splits.repartition(shuffle_tasks(spark), "name", "start")
+    return stash(dealt.mapInArrow(read, "name string, start bigint, place bigint, line string"))
+
+
+def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
+    encoding, unit = ENCODINGS.get(file.read_at(2, 0), UTF_8)
+    first, last = (position and _next_line_start(file, position, np.dtype(unit)) for position in (start, end))
+    text = file.read_at(last - first, first).decode(encoding, "replace")
+    # Unlike those of a string, the lines of bytes end only at CR, LF and CRLF.
+    return (text if start else text.removeprefix(BYTE_ORDER_MARK)).encode().splitlines()
+
+
+def _next_line_start(file: pa.NativeFile, position: int, unit: np.dtype) -> int:
+    """The first place from ``position`` on where a line starts, or else the end of the file."""
+    for start in range(position - unit.itemsize, file.size(), PEEK_BYTES):
+        content = file.read_at(PEEK_BYTES + unit.itemsize, start).ljust(PEEK_BYTES + unit.itemsize, b"\xff")
+        codes = np.frombuffer(content, unit)
+        ends_line = (codes[:-1] == LINE_FEED) | ((codes[:-1] == CARRIAGE_RETURN) & (codes[1:] != LINE_FEED))
+        if ends_line.any():
+            return start + (int(ends_line.argmax()) + 1) * unit.itemsize
+    return file.size()

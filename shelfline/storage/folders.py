@@ -16,7 +16,6 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 # A version's number in the text of a Java array of paths.
 LISTED_VERSION = re.compile(r"/v([0-9]{6,})(?=,[a-z][^:/]*:/|}\Z)")
-PATTERN_CHARACTERS = re.compile(r"[][{}*?\\]")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -118,9 +117,7 @@ def current_version(spark: SparkSession, output: str) -> str:
 
 def content_of(spark: SparkSession, path: str) -> str:
     """The current version if the path is a versioned output, so that it can serve as an input."""
-    literal_path = PATTERN_CHARACTERS.sub(r"\\\g<0>", path)
-    file_system, pattern = locate(spark, f"{literal_path}/v{'[0-9]' * 6}*")
-    is_versioned = any(status.isDirectory() for status in file_system.globStatus(pattern) or ())
+    is_versioned = any(is_folder(spark, version_path(path, number)) for number in version_numbers(spark, path))
     return current_version(spark, path) if is_versioned else path
 
 

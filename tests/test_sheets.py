@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+import uuid
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -59,17 +60,21 @@ def test_records_with_line_breaks_are_cut_like_a_sequential_reader_does(spark, b
     files = {f"f{number}": "".join(chance.choices('""",,\n\na', k=120)) + "a" for number in range(60)}
     expected = []
     for name, text in files.items():
-        lines, reader, start = text.split("\n"), csv.reader(io.StringIO(text)), 0
+        # A quote that is never closed swallows the extra line too, and its lines stay apart.
+        lines, reader, start = text.split("\n"), csv.reader(io.StringIO(f"{text}\nextra")), 0
         for _ in reader:
-            expected.append((name, start + 1, "\n".join(lines[start : reader.line_num])))
-            start = reader.line_num
+            if reader.line_num <= len(lines):
+                expected.append((name, start + 1, "\n".join(lines[start : reader.line_num])))
+                start = reader.line_num
+        expected += [(name, line_no, line) for line_no, line in enumerate(lines[start:], start + 1)]
 
     assert values(join_broken_records(lines_of(spark, files), block_rows)) == sorted(expected)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
-    lines = [f"line {number} é" if number % 7 else "" for number in range(1, 3000)]
-    (tmp_path / "large.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+@pytest.mark.parametrize(("encoding", "line_end"), [("utf-8", "\r\n"), ("utf-16-le", "\r\n"), ("utf-16-be", "\r")])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, encoding, line_end):
+    lines = [f"line {number} é\u0a0d\x85\N{HIKING BOOT}" if number % 7 else "" for number in range(1, 3000)]
+    (tmp_path / "large.csv").write_bytes(f"\N{BYTE ORDER MARK}{line_end.join(lines)}".encode(encoding))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
         read = values(read_lines(spark, str(tmp_path / "large.csv")))
@@ -81,8 +86,9 @@ def test_files_are_named_by_their_place_in_the_folder(spark, tmp_path):
     files = {
         "a+b 5%.csv": "1",
         "desk/a.csv": "2",
-        "x.csv/part-00001-a": "4",
-        "x.csv/part-00000-a": "3",
+        f"x.csv/part-00001-{uuid.uuid4()}-c000.csv": "4",
+        f"x.csv/part-00000-{uuid.uuid4()}-c000.csv": "3",
+        "x.csv/_SUCCESS": "",
         "empty.csv": "",
     }
     for name, text in files.items():
@@ -106,6 +112,7 @@ def test_save_time_is_the_local_modification_time(spark, tmp_path):
     assert values(read_save_times(spark, str(tmp_path))) == [("a 1.csv", saved)]
 
 
-def test_key_list_drops_blank_lines_and_nothing_else(spark, tmp_path):
-    (tmp_path / "keys.txt").write_text("007\r\n\r\n \t\N{NO-BREAK SPACE}\n A1 \n007", encoding="utf-8-sig")
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16"])
+def test_key_list_drops_blank_lines_and_nothing_else(spark, tmp_path, encoding):
+    (tmp_path / "keys.txt").write_text("007\r\n\r\n \t\N{NO-BREAK SPACE}\n A1 \n007", encoding=encoding)
     assert values(read_key_list(spark, str(tmp_path / "keys.txt"), "key")) == [" A1 ", "007", "007"]
