@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.plans import validation
-from shelfline.plans.runs import segment_runs
+from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources.stored_table import replace_table
 
 log = logging.getLogger(__name__)
 
-FILES_NAMED_IN_LOG = 50
 WARNINGS = {
     validation.MISSING_BARCODE: "%d variant rows have no barcode and are skipped; see %s",
     validation.UNKNOWN_ITEM_TYPE: "%d products have an unknown item type and ship with default values; see %s",
@@ -48,7 +47,7 @@ def log_problems(stored: DataFrame, path: str) -> int:
         if code in WARNINGS:
             log.warning(WARNINGS[code], records, path)
     if voided_files:
-        for row in stored.where("is_first_fatal").orderBy("source_file").take(FILES_NAMED_IN_LOG):
+        for row in stored.where("is_first_fatal").select(*RECORD_KEY).hint("rebalance").toLocalIterator():
             name = row.source_file or "the extract"
             log.error("%s gives no feed: row %d starts a product on a variant", name, row.row_num)
         log.error("%d files are voided; the first offending row of each is marked in %s", voided_files, path)

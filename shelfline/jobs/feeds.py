@@ -9,6 +9,7 @@ Every job here writes below one output folder:
 
 import logging
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_AS_NEEDED
 from shelfline.functions.text import percent_decoded
-from shelfline.jobs.diagnostics import Outcome, report_problems
+from shelfline.jobs.diagnostics import report_problems
 from shelfline.layouts import FEED_TITLES, FIRST_RECORD, STAGING_TITLES
 from shelfline.operators.ordering import block_of
 from shelfline.plans import validation
@@ -35,7 +36,7 @@ from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.runs import RECORD_KEY, segment_runs
 from shelfline.plans.sheets import number_lines, parse_sheets
 from shelfline.rules import DEFAULT_RULES, Rules
-from shelfline.sources.csv_files import as_lines, write_csv_per_group
+from shelfline.sources.csv_files import as_lines, restore_full_names, write_csv_per_group, write_numbered_groups
 from shelfline.sources.stored_table import replace_table
 from shelfline.sources.text_files import read_lines
 from shelfline.storage import folders
@@ -51,7 +52,8 @@ class FeedExport(NamedTuple):
     """What a run exported.
 
     Attributes:
-        rows: The feed rows, with ``source_file``, ``row_num`` and their ``line_no`` in the feed.
+        rows: The feed rows, with ``source_file``, ``row_num`` and their ``line_no`` in the feed,
+            or in the upload batch whose ``batch_no`` they have.
         folder: Where the feeds are, or None if there was nothing to write.
         voided_files: The number of files that gave no feed because of a fatal row.
     """
@@ -61,17 +63,24 @@ class FeedExport(NamedTuple):
     voided_files: int
 
     def lines(self) -> DataFrame:
-        """The text of the feeds, as ``(source_file, line_no, line)``."""
+        """The text of the feeds, as ``(source_file, line_no, line)`` and any ``batch_no``."""
         return as_lines(self.rows.drop("row_num"), FEED_TITLES, "line_no", QUOTE_AS_NEEDED)
 
 
+class UploadExport(NamedTuple):
+    """What a run exported in batches: one of the ``rows`` describes each, and ``feed`` has their feed rows."""
+
+    rows: DataFrame
+    feed: FeedExport
+
+
 def export_feeds(staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
     """Write one feed per staging file. Voided files and files without feed rows get none."""
     runs = prepare_export(staging)
     voided_files = report_problems(runs, output, rules).voided_files
-    line_no = (F.col("feed_position") + FIRST_RECORD - 1).alias("line_no")
-    feed = to_feed_rows(exported_records(runs), rules, keep=[line_no])
-    return FeedExport(feed, _publish(feed, feed_name(run_time), output), voided_files)
+    records = exported_records(runs)
+    folder = _publish(records, feed_name(run_time), output, rules)
+    return FeedExport(to_feed_rows(records, rules, keep=[_line_no()]), folder, voided_files)
 
 
 def export_sheets(lines: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
@@ -79,9 +88,18 @@ def export_sheets(lines: DataFrame, output: str, run_time: datetime, rules: Rule
     return export_feeds(stash(parse_sheets(lines)), output, run_time, rules)
 
 
-def export_extract(staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
-    """Like ``export_feeds``, for extracted staging rows, which are sorted into one unnamed file."""
-    return export_feeds(number_staging(staging.withColumn("source_file", F.lit(""))), output, run_time, rules)
+def export_extract(
+    staging: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES, limit: int | None = None
+) -> FeedExport:
+    """Like ``export_feeds``, for extracted staging rows, which are sorted into one unnamed file.
+
+    Args:
+        limit: Write the feed as ``export_upload_batches`` does, in files that can each be uploaded as they are.
+    """
+    sheet = number_staging(staging.withColumn("source_file", F.lit("")))
+    if limit is None:
+        return export_feeds(sheet, output, run_time, rules)
+    return export_upload_batches(sheet, output, run_time, limit, rules).feed
 
 
 def export_unlisted_stock(
@@ -93,15 +111,16 @@ def export_unlisted_stock(
     output: str,
     run_time: datetime,
     rules: Rules = DEFAULT_RULES,
+    limit: int | None = None,
 ) -> FeedExport:
-    """Write the feed of every style that the audit reports.
+    """Write the feed of every style that the audit reports, as ``export_extract`` does.
 
     Nobody has looked over this list, so styles that could void the feed go to the quarantine.
     """
     gaps = unlisted_stock(sku_report, styles, listed_styles, rules).select("style")
     flagged = flag_split_products(stash(extract_styles(tickets, styles, sku_lookups, gaps, rules)))
     replace_table(flagged.where("is_split").drop("is_split"), f"{output}/quarantine")
-    return export_extract(flagged.where(~F.col("is_split")).drop("is_split"), output, run_time, rules)
+    return export_extract(flagged.where(~F.col("is_split")).drop("is_split"), output, run_time, rules, limit)
 
 
 def export_with_quarantine(
@@ -120,14 +139,19 @@ def export_with_quarantine(
     as_typed = {name: F.when(~F.col("was_null")[name], F.col(name)) for name in STAGING_TITLES}
     set_aside = runs.where(~is_usable).withColumns(as_typed).select(*staging.columns, "reason")
     replace_table(set_aside, f"{output}/quarantine")
-    _publish(to_feed_rows(runs.where(is_usable), rules), feed_name(run_time), output)
+    feed = to_feed_rows(runs.where(is_usable), rules).withColumn("feed", feed_name(run_time))
+    if not feed.isEmpty():
+        folder = folders.next_version(feed.sparkSession, f"{output}/feeds")
+        order = [block_of("row_num"), F.col("row_num")]
+        write_csv_per_group(feed, FEED_TITLES, "feed", order, folder, keep_first_key_whole=True)
+        log.info("wrote the feeds to %s", folder)
     return runs.select(*RECORD_KEY, F.when(is_usable, "feed").otherwise("quarantine").alias("destination"), "reason")
 
 
 def export_upload_batches(
     staging: DataFrame, output: str, run_time: datetime, limit: int = UPLOAD_LIMIT, rules: Rules = DEFAULT_RULES
-) -> Outcome:
-    """Write each feed as several CSVs of at most ``limit`` rows, and return one row for each.
+) -> UploadExport:
+    """Write each feed as several titled CSVs of at most ``limit`` rows.
 
     A product stays with its variants, even if that makes its batch larger.
     """
@@ -135,9 +159,10 @@ def export_upload_batches(
     voided_files = report_problems(runs, output, rules).voided_files
     records = exported_records(runs)
     assigned = stash(assign_upload_batches(records, limit))
-    feed = to_feed_rows(with_batch_numbers(records, assigned), rules, keep=["batch_no"])
-    _publish(feed, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output)
-    return Outcome(describe_upload_batches(assigned), voided_files)
+    batched = stash(with_batch_numbers(records, assigned))
+    folder = _publish(batched, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output, rules)
+    feed = to_feed_rows(batched, rules, keep=["batch_no", _line_no()])
+    return UploadExport(describe_upload_batches(assigned), FeedExport(feed, folder, voided_files))
 
 
 def feed_name(run_time: datetime, *qualifiers: Column) -> Column:
@@ -147,24 +172,29 @@ def feed_name(run_time: datetime, *qualifiers: Column) -> Column:
     return F.concat(name, F.when(source_file == "", ".csv").otherwise(F.concat(F.lit("_"), source_file)))
 
 
-def write_feeds(feed: DataFrame, name: Column, folder: str) -> None:
-    """Write feed rows to ``<folder>/feed=<name>``, each feed in input order."""
-    order = [block_of("row_num"), F.col("row_num")]
-    write_csv_per_group(feed.withColumn("feed", name), FEED_TITLES, "feed", order, folder, keep_first_key_whole=True)
+def write_feeds(records: DataFrame, name: Column, folder: str, rules: Rules = DEFAULT_RULES) -> bool:
+    """Write exported records to ``<folder>/feed=<name>``, in input order. Returns whether there were any."""
+    numbered = records.withColumns({"feed": name, "line_no": _line_no(), "group_rows": F.col("feed_rows")})
+    make_cells = partial(to_feed_rows, rules=rules, keep=["feed", "line_no"])
+    return write_numbered_groups(numbered, FEED_TITLES, "feed", make_cells, folder)
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``export_feeds`` wrote, in the form of ``FeedExport.lines``."""
-    escaped = F.regexp_extract("source_file", r"^feed=[^_]+_[0-9]+_(.*)", 1)
     rows = number_lines(stash(join_broken_records(read_lines(spark, folder))))
-    return rows.select(percent_decoded(escaped).alias("source_file"), F.col("row_num").alias("line_no"), "line")
+    named = rows.withColumn("feed", percent_decoded(F.regexp_replace("source_file", r"\Afeed=", "")))
+    source_file = F.regexp_extract("feed", r"(?s)\A[^_]+_[0-9]+_(.*)", 1).alias("source_file")
+    return restore_full_names(named, "feed", folder).select(source_file, F.col("row_num").alias("line_no"), "line")
+
+
+def _line_no() -> Column:
+    return (F.col("feed_position") + FIRST_RECORD - 1).alias("line_no")
 
 
-def _publish(feed: DataFrame, name: Column, output: str) -> str | None:
-    if feed.isEmpty():
+def _publish(records: DataFrame, name: Column, output: str, rules: Rules) -> str | None:
+    folder = folders.next_version(records.sparkSession, f"{output}/feeds")
+    if not write_feeds(records, name, folder, rules):
         log.warning("there are no feed rows, so no feed is written")
         return None
-    folder = folders.next_version(feed.sparkSession, f"{output}/feeds")
-    write_feeds(feed, name, folder)
     log.info("wrote the feeds to %s", folder)
     return folder

@@ -5,14 +5,15 @@ the rows. A small CSV has a single part; a large one is written by many tasks.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_AS_NEEDED, csv_line
 from shelfline.layouts import FIRST_RECORD
-from shelfline.operators.ordering import with_sort_keys
+from shelfline.operators.joins import skew_join
+from shelfline.operators.ordering import BLOCK_ROWS, with_sort_keys
 from shelfline.session import shuffle_tasks
 from shelfline.storage import folders
 
@@ -24,6 +25,12 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# File systems allow 255 bytes in a name. This many are left for a group's value, once it is escaped.
+NAME_BYTES = 240
+# The table, beside the CSVs, that says which value each shortened name stands for.
+FULL_NAMES = "_full_names"
+SLICES_PER_TASK = 4
+
 
 def with_title_row(records: DataFrame, titles: Mapping[str, str], line_no: str) -> DataFrame:
     """Put a line 1 that holds the titles before every first record. Other columns pass through."""
@@ -74,28 +81,82 @@ def write_csv_per_group(
 ) -> None:
     """Write one ordered CSV, ``<folder>/<group>=<value>``, for each group in a single job.
 
-    Rows are shuffled by range, so a task writes many small groups or a slice of a large one.
+    Rows are shuffled by range, so a task writes many small groups or a slice of a large one. A value
+    that is too long for a name is shortened; ``restore_full_names`` undoes that.
 
     Args:
         order: Ascending sort keys, the first of which is never null.
         keep_first_key_whole: Never spread rows that share the first ``order`` key over two parts.
     """
-    keyed, keys = with_sort_keys(rows, order)
+    keyed, keys = with_sort_keys(rows.withColumn(group, _fitting_name(group)), order)
     title_rows = (
         keyed.groupBy(group)
         .agg(F.min(keys[0]).alias(keys[0]))
         .select("*", F.lit(True).alias("_is_title"), *_title_cells(titles))
     )
-    (
+    lines = (
         keyed.select(group, *keys, *titles)
         .unionByName(title_rows, allowMissingColumns=True)
         .repartitionByRange(shuffle_tasks(rows.sparkSession), group, *(keys[:1] if keep_first_key_whole else keys))
         .sortWithinPartitions(group, F.asc_nulls_last("_is_title"), *keys)
-        .select(group, *titles)
-        .write.partitionBy(group)
-        .options(**quoting, **WITHOUT_CHECKSUM_FILES)
-        .csv(folder)
     )
+    lines.select(group, *titles).write.partitionBy(group).options(**quoting, **WITHOUT_CHECKSUM_FILES).csv(folder)
+    if not rows.where(_is_too_long(group)).isEmpty():
+        _write_full_names(rows, group, folder)
+
+
+def write_numbered_groups(
+    rows: DataFrame, titles: Mapping[str, str], group: str, make_cells: Callable[[DataFrame], DataFrame], folder: str
+) -> bool:
+    """Like ``write_csv_per_group``, for rows that know their ``line_no`` from 2 and their ``group_rows``.
+
+    Each row can then tell by itself which task writes it, so nothing is sampled, and only after the
+    shuffle does ``make_cells`` add the titled columns. Returns whether there was anything to write.
+    """
+    all_rows, has_long_names = rows.agg(F.count("*"), F.bool_or(_is_too_long(group))).collect()[0]
+    if not all_rows:
+        return False
+
+    # A group's slices go to consecutive tasks, whose parts are then in order by name.
+    tasks = shuffle_tasks(rows.sparkSession)
+    slice_rows = max(BLOCK_ROWS, all_rows // (SLICES_PER_TASK * tasks))
+    slices = F.least(F.ceil(F.col("group_rows") / slice_rows), F.lit(tasks))
+    own_slice = F.call_function("div", (F.col("line_no") - FIRST_RECORD) * slices, F.col("group_rows"))
+    dealt = rows.repartitionById(tasks, (F.pmod(F.xxhash64(group), tasks - slices + 1) + own_slice).cast("int"))
+
+    cells = make_cells(dealt).select(_fitting_name(group).alias(group), "line_no", *titles)
+    lines = with_title_row(cells, titles, "line_no").sortWithinPartitions(group, "line_no").drop("line_no")
+    lines.write.partitionBy(group).options(**QUOTE_AS_NEEDED, **WITHOUT_CHECKSUM_FILES).csv(folder)
+    if has_long_names:
+        _write_full_names(rows, group, folder)
+    return True
+
+
+def restore_full_names(rows: DataFrame, group: str, folder: str) -> DataFrame:
+    """Give rows that were read from the CSVs in ``folder`` the whole ``group`` values that those were written for."""
+    path = f"{folder}/{FULL_NAMES}"
+    if not folders.exists(rows.sparkSession, path):
+        return rows
+    named = skew_join(rows, rows.sparkSession.read.parquet(path), group, "left")
+    return named.withColumn(group, F.coalesce("full_name", group)).select(*rows.columns)
+
+
+def _is_too_long(group: str) -> Column:
+    """Whether a value may overrun a name, in which Spark escapes some punctuation with three bytes."""
+    size, escaped = F.octet_length(F.col(group).cast("string")), r"[\x00-\x7F&&[^\w.-]]"
+    return (3 * size > NAME_BYTES) & (size + 2 * F.regexp_count(group, F.lit(escaped)) > NAME_BYTES)
+
+
+def _fitting_name(group: str) -> Column:
+    """A value as it is if it fits a name, and otherwise its two ends around a digest of the whole."""
+    value = F.col(group).cast("string")
+    pieces = F.left(value, F.lit(38)), F.left(F.sha2(value, 256), F.lit(20)), F.right(value, F.lit(16))
+    return F.when(_is_too_long(group), F.concat_ws("~", *pieces)).otherwise(value)
+
+
+def _write_full_names(rows: DataFrame, group: str, folder: str) -> None:
+    names = rows.where(_is_too_long(group)).select(_fitting_name(group).alias(group), F.col(group).alias("full_name"))
+    names.distinct().write.parquet(f"{folder}/{FULL_NAMES}")
 
 
 def _title_cells(titles: Mapping[str, str]) -> list[Column]:
