@@ -13,26 +13,28 @@ from shelfline.jobs import audit, batch_export, catalog, extract, feeds
 from shelfline.jobs.diagnostics import validate_sheets
 from shelfline.jobs.keywords import build_keyword_index
 from shelfline.jobs.repairs import export_repaired_sheets
+from shelfline.jobs.screening import screen_files
 from shelfline.jobs.snapshot import snapshot_database
 from shelfline.layouts import AUDIT_TABLES, EXTRACT_TABLES, POS_RELATIONS
 from shelfline.operators.joins import skew_join
 from shelfline.plans.extract import extract_styles
-from shelfline.plans.feed import UPLOAD_LIMIT
+from shelfline.plans.feed import UPLOAD_LIMIT, with_synonyms
 from shelfline.plans.line_breaks import join_broken_records
 from shelfline.plans.sheets import parse_sheets
+from shelfline.plans.whole_files import READY
 from shelfline.queries import all_queries
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.session import build_session
-from shelfline.sources.database import DatabaseSettings, read_relation
+from shelfline.sources.database import DatabaseSettings, fetch, fetch_for_extract
 from shelfline.sources.stored_table import read_stored_table, replace_table
 from shelfline.sources.tables import read_table, stream_table
-from shelfline.sources.text_files import read_key_list, read_lines, read_save_times
+from shelfline.sources.text_files import read_files, read_key_list, read_lines, read_save_times
 from shelfline.storage.scratch import stash
 from shelfline.streaming.requests import extract_on_request, maintain_listed_styles
 from shelfline.streaming.sheets import maintain_feed, watch_barcode_conflicts
 from shelfline.streaming.stock import count_weekly_arrivals, watch_unlisted_stock
 
-# The exit status of a run in which a fatal row kept some file from giving a feed.
+# The exit status of a run in which some file was kept from giving a feed.
 FILES_VOIDED = 3
 
 OPTIONS = {
@@ -47,7 +49,9 @@ OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "time in the feed names, ISO format (default: now)"},
     "--store": {"type": int, "help": "the store that feeds the storefront"},
     "--stores": {"type": int, "nargs": "+", "default": (), "help": "the stores to extract (default: all)"},
-    "--limit": {"type": int, "default": UPLOAD_LIMIT, "help": "most rows in an upload file"},
+    "--limit": {"type": int, "help": "write titled upload files of at most this many rows, keeping products whole"},
+    "--synonyms": {"help": "a saved table of learned keyword synonyms to apply"},
+    "--catalog": {"required": True, "help": "the table that merge-catalog maintains"},
     "--waves": {"type": int, "default": batch_export.WAVES, "help": "number of parts to publish the files in"},
     "--loads": {"type": int, "default": catalog.LOADS, "help": "number of commits to merge the files in"},
     "--every": {"help": "time between batches, such as '1 minute' (default: catch up and end)"},
@@ -101,14 +105,21 @@ class Run:
         if name == "listed_styles" and self.options.listed:
             return read_stored_table(self.spark, self.options.listed)
         if name in POS_RELATIONS and self.options.database:
-            # A job may scan a table twice, and a live database could change in between.
-            return stash(read_relation(self.spark, DatabaseSettings.from_file(self.options.database), name))
+            stores = [self.rules.store_id] if self.options.stores is None else self.options.stores
+            return fetch(self.spark, DatabaseSettings.from_file(self.options.database), name, stores, self.rules)
         return read_table(self.spark, self.required("tables"), name)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several input tables, in the order given."""
         return [self.table(name) for name in names]
 
+    def requested(self) -> list[DataFrame]:
+        """The inputs of an extract by style list. No more than it needs leaves a database."""
+        if not self.options.database:
+            return self.tables(*EXTRACT_TABLES, "style_keys")
+        settings = DatabaseSettings.from_file(self.options.database)
+        return [*fetch_for_extract(self.spark, settings, self.rules), self.table("style_keys")]
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, self.required("tables"), name)
@@ -118,6 +129,11 @@ class Run:
         lines = read_lines(self.spark, self.options.input, keep_empty_files)
         return stash(join_broken_records(lines)) if self.options.multi_line else lines
 
+    def records(self) -> DataFrame:
+        """The records of the input sheets, with any ``--synonyms`` for their feeds to apply."""
+        staging, path = stash(parse_sheets(self.lines())), self.options.synonyms
+        return stash(with_synonyms(staging, read_stored_table(self.spark, path))) if path else staging
+
     def sheets(self) -> DataFrame:
         """The records of the input sheets, each with the time at which its file was saved."""
         save_times = read_save_times(self.spark, self.options.input)
@@ -141,7 +157,13 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
 @command("extract", *FROM_STORE, "--styles")
 def _extract(run: Run) -> None:
     """Write the staging CSV of the listed styles."""
-    extract.export_staging(*run.tables(*EXTRACT_TABLES, "style_keys"), run.output, run.rules)
+    extract.export_staging(*run.requested(), run.output, run.rules)
+
+
+@command("extract-packs", *FROM_STORE, "--styles")
+def _extract_packs(run: Run) -> None:
+    """Write the staging CSV of the listed styles, with each family of pack sizes as one product."""
+    extract.export_merged_packs(*run.requested(), run.output, run.rules)
 
 
 @command("extract-stores", *FROM_POS, "--stores")
@@ -150,24 +172,32 @@ def _extract_stores(run: Run) -> None:
     extract.export_store_catalogs(*run.tables(*EXTRACT_TABLES), run.output, run.options.stores, run.rules)
 
 
-@command("feed", *TO_FEEDS)
+@command("screen", "--input", "--output")
+def _screen(run: Run) -> int:
+    """Pass the readable sheets of a drop folder on as UTF-8, and quarantine every other file."""
+    manifest = screen_files(read_files(run.spark, run.options.input), run.output)
+    return _status(manifest.where(manifest.status != READY).count())
+
+
+@command("feed", *TO_FEEDS, "--synonyms")
 def _feed(run: Run) -> int:
     """Convert staging CSV files into import feeds."""
-    return _status(feeds.export_sheets(run.lines(), run.output, run.time, run.rules).voided_files)
+    return _status(feeds.export_feeds(run.records(), run.output, run.time, run.rules).voided_files)
 
 
-@command("catalog-feed", *FROM_STORE, "--styles", "--run-time")
+@command("catalog-feed", *FROM_STORE, "--styles", "--run-time", "--limit")
 def _catalog_feed(run: Run) -> int:
     """Write the import feed of the listed styles straight from the POS tables."""
-    staging = extract_styles(*run.tables(*EXTRACT_TABLES, "style_keys"), run.rules)
-    return _status(feeds.export_extract(staging, run.output, run.time, run.rules).voided_files)
+    staging = extract_styles(*run.requested(), run.rules)
+    return _status(feeds.export_extract(staging, run.output, run.time, run.rules, run.options.limit).voided_files)
 
 
-@command("gap-feed", *FROM_STORE, "--listed", "--run-time")
+@command("gap-feed", *FROM_STORE, "--listed", "--run-time", "--limit")
 def _gap_feed(run: Run) -> int:
     """Write the import feed of everything that is in stock but unlisted."""
     tables = run.tables(*EXTRACT_TABLES, "sku_report", "listed_styles")
-    return _status(feeds.export_unlisted_stock(*tables, run.output, run.time, run.rules).voided_files)
+    export = feeds.export_unlisted_stock(*tables, run.output, run.time, run.rules, run.options.limit)
+    return _status(export.voided_files)
 
 
 @command("export-batch", *TO_FEEDS, "--waves")
@@ -184,11 +214,11 @@ def _quarantine_feed(run: Run) -> None:
     feeds.export_with_quarantine(run.sheets(), run.output, run.time, run.rules)
 
 
-@command("upload-batches", *TO_FEEDS, "--limit")
+@command("upload-batches", *TO_FEEDS, "--limit", "--synonyms")
 def _upload_batches(run: Run) -> int:
     """Convert staging files into upload files of limited size."""
-    batches = feeds.export_upload_batches(run.sheets(), run.output, run.time, run.options.limit, run.rules)
-    return _status(batches.voided_files)
+    limit = UPLOAD_LIMIT if run.options.limit is None else run.options.limit
+    return _status(feeds.export_upload_batches(run.records(), run.output, run.time, limit, run.rules).feed.voided_files)
 
 
 @command("validate", *FROM_SHEETS, "--rules")
@@ -248,6 +278,13 @@ def _merge_catalog(run: Run) -> None:
     catalog.merge_into_catalog(run.sheets(), run.output, run.options.loads, run.rules)
 
 
+@command("price-update", *FROM_STORE, "--catalog")
+def _price_update(run: Run) -> None:
+    """Write the register's price of each variant that the storefront shows at another, as a CSV for upload."""
+    items = read_stored_table(run.spark, run.options.catalog)
+    catalog.export_price_update(items, run.table("tickets"), run.output, run.rules)
+
+
 @command("price-history", *FROM_SHEETS)
 def _price_history(run: Run) -> None:
     """Add the prices in staging files to the price history."""
@@ -320,7 +357,7 @@ def _table(run: Run) -> None:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     parser = argparse.ArgumentParser(prog="shelfline", description=__doc__)
-    parser.set_defaults(store=None, database=None, listed=None, rules=None)
+    parser.set_defaults(store=None, stores=None, database=None, listed=None, rules=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)

@@ -26,6 +26,14 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT})?+[^,]*+)'
+RECORD_FIELD = rf'(?:"{QUOTED_TEXT})?+[^,\r\n]*+'
+RECORD = rf"(?=[^\r\n]){RECORD_FIELD}(?:,{RECORD_FIELD})*+"
+QUOTED_AND_REST = rf'(?s)\A"({QUOTED_TEXT})"?(.*)'
+
+
+def split_records(text: ColumnOrName) -> Column:
+    """The non-empty records of a whole file, without their line ends. Line breaks inside quotes stay."""
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -34,10 +42,14 @@ def split_fields(line: ColumnOrName) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """What a field holds: the text inside its quotes, or else all of it after leading blanks."""
-    inside_quotes = F.substring(field, 2, F.length(field) - F.when(field.endswith('"'), 2).otherwise(1))
-    unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(F.ltrim(field, F.lit(" \t")))
+    """What a field holds: the text inside its quotes and any after them, or else all of it after leading blanks."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    quoted, rest = (F.regexp_extract(field, QUOTED_AND_REST, group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), F.ltrim(field, F.lit(" \t")))
+        .when(field.endswith('"') & ~inner.contains('"'), inner)
+        .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
+    )
 
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:

@@ -1,14 +1,22 @@
 """Keep the storefront catalog and the price history current as staging files come in.
 
-Both jobs take files in any order and any number of times. What a table holds depends only on the
+Both tables take files in any order and any number of times. What a table holds depends only on the
 set of files that it has seen.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.functions.prices import price_text
 from shelfline.jobs.loads import whole_file_loads
+from shelfline.layouts import FIRST_RECORD, PRICE_UPDATE_TITLES
+from shelfline.operators.ordering import number_rows
 from shelfline.plans.history import SUBMISSION_ORDER, latest_items, price_periods, submitted_prices
+from shelfline.reports.prices import price_corrections
 from shelfline.rules import DEFAULT_RULES, Rules
+from shelfline.sources.csv_files import replace_csv
 from shelfline.sources.stored_table import StoredTable, refresh_derived
 from shelfline.storage.scratch import stash
 
@@ -38,6 +46,14 @@ def merge_into_catalog(staging: DataFrame, path: str, loads: int = LOADS, rules:
     return catalog.read().drop("row_num")
 
 
+def export_price_update(catalog: DataFrame, tickets: DataFrame, output: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replace the CSV at ``output`` with the prices that bring the catalog into step, and return the details."""
+    corrections = stash(price_corrections(stash(catalog.select("item", "sku", "parent_sku", "price")), tickets, rules))
+    rows = number_rows(corrections, [F.col("sku")], "row_num", FIRST_RECORD)
+    replace_csv(rows.withColumn("new_price", price_text("new_price")), PRICE_UPDATE_TITLES, output)
+    return rows.drop("row_num")
+
+
 def update_price_history(staging: DataFrame, folder: str) -> DataFrame:
     """Add staging records to the history ``<folder>/periods``, and return all of it.
 
@@ -45,9 +61,8 @@ def update_price_history(staging: DataFrame, folder: str) -> DataFrame:
     period. Only the barcodes in the new records have their periods formed again.
     """
     spark = staging.sparkSession
-    submissions = StoredTable(
-        spark, f"{folder}/submissions", SUBMISSIONS_SCHEMA, key=["barcode", "saved_at"], latest_by=SUBMISSION_ORDER
-    )
-    periods = StoredTable(spark, f"{folder}/periods", PERIODS_SCHEMA, key=["barcode", "valid_from"])
-    refresh_derived(submissions, stash(submitted_prices(staging)), periods, ["barcode"], price_periods)
+    by_barcode = partial(StoredTable, spark, lookup=["barcode"])
+    submissions = by_barcode(f"{folder}/submissions", SUBMISSIONS_SCHEMA, ["barcode", "saved_at"], SUBMISSION_ORDER)
+    periods = by_barcode(f"{folder}/periods", PERIODS_SCHEMA, key=["barcode", "valid_from"])
+    refresh_derived(submissions, stash(submitted_prices(staging)), periods, price_periods)
     return periods.read()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv import QUOTE_ALL
 from shelfline.layouts import STAGING_TITLES
 from shelfline.plans.extract import extract_all_stores, extract_styles, number_staging, staging_order
+from shelfline.plans.packs import merge_packs
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources.csv_files import replace_csv, write_csv_per_group
+from shelfline.sources.database import DatabaseSettings, fetch_for_extract
 from shelfline.storage import folders
 from shelfline.storage.scratch import stash, work_folder
 
@@ -31,6 +33,28 @@ def export_staging(
     return staging
 
 
+def export_merged_packs(
+    tickets: DataFrame,
+    styles: DataFrame,
+    sku_lookups: DataFrame,
+    style_list: DataFrame,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Like ``export_staging``, with each family of pack sizes staged as one product."""
+    staging = merge_packs(number_staging(extract_styles(tickets, styles, sku_lookups, style_list, rules)))
+    replace_csv(staging, STAGING_TITLES, output, QUOTE_ALL, always_titles=False)
+    return staging
+
+
+def export_from_database(
+    settings_file: str, style_list: DataFrame, output: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``export_staging``, straight from the POS database that a settings file describes."""
+    relations = fetch_for_extract(style_list.sparkSession, DatabaseSettings.from_file(settings_file), rules)
+    return export_staging(*relations, style_list, output, rules)
+
+
 def export_store_catalogs(
     tickets: DataFrame,
     styles: DataFrame,

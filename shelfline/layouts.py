@@ -21,6 +21,7 @@ TABLE_SCHEMAS = {
         "width string, color string, brand string, pref_vendor string, row_priority string"
     ),
     "staging_lines": "source_file string, line_no bigint, line string",
+    "staging_files": "file_id bigint, source_file string, content binary",
 }
 
 POS_RELATIONS = ("styles", "tickets", "sku_lookups", "sku_report")
@@ -92,5 +93,6 @@ WORKSHEET_TITLES = {
     "notes": "Notes",
 }
 
-# Columns of a stock upload, titled like the feed columns that they update.
+# Columns of a stock upload and of a price upload, titled like the feed columns that they update.
 STOCK_UPDATE_TITLES = {"barcode": "SKU", "current_stock": "Current Stock"}
+PRICE_UPDATE_TITLES = {"sku": "SKU", "new_price": "Price"}

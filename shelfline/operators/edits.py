@@ -109,7 +109,8 @@ def _search_index(texts: DataFrame, options: DataFrame, key: str) -> DataFrame:
         .withColumn("cost", F.aggregate("grams.holders", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more))
         .where(F.col("cost") < F.col("options"))
     )
-    wanted = first_per_group(searches, ["text_no"], ["cost", "q"]).select("text_no", F.explode("grams.gram").alias("gram"))
+    cheapest = first_per_group(searches, ["text_no"], ["cost", "q"])
+    wanted = cheapest.select("text_no", F.explode("grams.gram").alias("gram"))
     candidates = salted_join(stash(wanted), postings, "gram", right_may_be_hot=True)
     return nearest(candidates).select(key, "text", "best.distance", "best.option.*")
 

@@ -15,11 +15,13 @@ def parse_sheets(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
 
     Columns are found by title, in any order and case. Absent columns and fields are ''.
     """
-    split = number_records(lines, block_rows).withColumn("fields", split_fields("line"))
-    picked = split.select(
-        "source_file",
-        "row_num",
-        *(F.get("fields", F.col("layout")[place]).alias(name) for place, name in enumerate(STAGING_TITLES)),
+    return pick_cells(number_records(lines, block_rows), "source_file", "row_num")
+
+
+def pick_cells(records: DataFrame, *keep: str) -> DataFrame:
+    """Split each ``line`` into the staging columns by its ``layout``, after the columns to ``keep``."""
+    picked = records.withColumn("fields", split_fields("line")).select(
+        *keep, *(F.get("fields", F.col("layout")[place]).alias(name) for place, name in enumerate(STAGING_TITLES))
     )
     return picked.withColumns({name: or_empty(field_value(F.col(name))) for name in STAGING_TITLES})
 
@@ -48,15 +50,20 @@ def number_lines(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
             (F.sum("lines").over(up_to_block) - F.col("lines")).alias("lines_before"),
             F.first("first_line").over(up_to_block).alias("title_line"),
         )
-        .withColumn("titles", _titles(F.col("title_line")))
+        .withColumn("titles", folded_titles(F.ltrim("title_line", F.lit(BYTE_ORDER_MARK))))
+        .withColumn("layout", layout_of(F.col("titles")))
     )
-    layout = F.array(*(F.array_position("titles", title.upper()).cast("int") - 1 for title in STAGING_TITLES.values()))
     in_block = F.row_number().over(Window.partitionBy("source_file", "block").orderBy("line_no"))
-    return join_blocks(filled, blocks.withColumn("layout", layout), ["source_file", "block"]).select(
+    return join_blocks(filled, blocks, ["source_file", "block"]).select(
         "source_file", "line_no", (F.col("lines_before") + in_block).alias("row_num"), "line", "layout"
     )
 
 
-def _titles(line: Column) -> Column:
-    fields = split_fields(F.ltrim(line, F.lit(BYTE_ORDER_MARK)))
-    return F.transform(fields, lambda field: F.upper(field_value(field)))
+def folded_titles(line: Column) -> Column:
+    """The titles in a file's first record, in upper case."""
+    return F.transform(split_fields(line), lambda field: F.upper(field_value(field)))
+
+
+def layout_of(titles: Column) -> Column:
+    """The index of each staging column among the ``folded_titles``, or -1."""
+    return F.array(*(F.array_position(titles, title.upper()).cast("int") - 1 for title in STAGING_TITLES.values()))

@@ -50,6 +50,11 @@ def storefront_stock_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.export_stock_update(*tables, session_folder(spark))
 
 
+def audit_missing_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-stock sizes and colours that the storefront lacks although it lists their style."""
+    return stock.missing_variants(*read_tables(spark, data_dir, "barcode_keys", "tickets", "styles", "sku_report"))
+
+
 def audit_exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much stock each rule of the audit removes."""
     return stock.exclusion_funnel(*read_tables(spark, data_dir, *AUDIT_TABLES))

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.functions.csv import QUOTE_ALL
-from shelfline.jobs.extract import export_staging, export_store_catalogs
+from shelfline.jobs.extract import export_merged_packs, export_staging, export_store_catalogs
 from shelfline.jobs.feeds import export_extract, export_unlisted_stock
 from shelfline.layouts import EXTRACT_TABLES, FEED_TITLES, STAGING_TITLES
 from shelfline.plans.extract import extract_styles
+from shelfline.plans.feed import UPLOAD_LIMIT
 from shelfline.sources.csv_files import as_lines
 from shelfline.sources.tables import read_tables
 from shelfline.storage.scratch import session_folder
@@ -26,6 +28,11 @@ def write_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_lines(export_staging(*tables, session_folder(spark)), STAGING_TITLES, "row_num", QUOTE_ALL)
 
 
+def merge_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows of the requested styles, with each family of pack sizes as one product."""
+    return export_merged_packs(*read_tables(spark, data_dir, *EXTRACT_TABLES, "style_keys"), session_folder(spark))
+
+
 def extract_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging rows of everything that each store can sell online."""
     return export_store_catalogs(*read_tables(spark, data_dir, *EXTRACT_TABLES), session_folder(spark))
@@ -41,3 +48,16 @@ def gap_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import feed of everything that the audit finds in stock but unlisted."""
     tables = read_tables(spark, data_dir, *EXTRACT_TABLES, "sku_report", "listed_styles")
     return export_unlisted_stock(*tables, session_folder(spark), datetime.now()).rows.select("row_num", *FEED_TITLES)
+
+
+def pos_to_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files, each fit to upload as it is, of the requested styles and of the unlisted stock."""
+    pos = read_tables(spark, data_dir, *EXTRACT_TABLES)
+    style_list, *audited = read_tables(spark, data_dir, "style_keys", "sku_report", "listed_styles")
+    now = datetime.now()
+    exports = {
+        "requested": export_extract(extract_styles(*pos, style_list), session_folder(spark), now, limit=UPLOAD_LIMIT),
+        "unlisted": export_unlisted_stock(*pos, *audited, session_folder(spark), now, limit=UPLOAD_LIMIT),
+    }
+    lines = (export.lines().withColumn("feed", F.lit(feed)) for feed, export in exports.items())
+    return DataFrame.union(*lines).select("feed", "batch_no", "line_no", "line")

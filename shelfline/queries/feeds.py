@@ -13,9 +13,11 @@ from shelfline.functions.feed import (
 )
 from shelfline.jobs import feeds
 from shelfline.jobs.batch_export import export_batch
-from shelfline.jobs.catalog import merge_into_catalog, update_price_history
+from shelfline.jobs.catalog import export_price_update, merge_into_catalog, update_price_history
 from shelfline.jobs.diagnostics import validate_sheets
 from shelfline.jobs.keywords import build_keyword_index
+from shelfline.jobs.screening import read_records, screen_files
+from shelfline.plans.history import latest_items
 from shelfline.plans.runs import RECORD_KEY, headers, segment_runs, variants
 from shelfline.plans.sheets import parse_sheets
 from shelfline.plans.validation import product_log
@@ -28,6 +30,16 @@ def parse_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sheets(read_table(spark, data_dir, "staging_lines"))
 
 
+def parse_multi_line_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole staging files in UTF-8 or UTF-16, whose fields may hold line breaks, as numbered records."""
+    return read_records(read_table(spark, data_dir, "staging_files"), session_folder(spark))
+
+
+def screen_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a drop folder: each file's encoding, and whether it is ready or why it is not."""
+    return screen_files(read_table(spark, data_dir, "staging_files"), session_folder(spark)).drop("stored_as")
+
+
 def segment_product_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staging record's place in its run, with its header's price and item type."""
     runs = segment_runs(read_table(spark, data_dir, "staging_rows"))
@@ -98,6 +110,12 @@ def upsert_storefront_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_catalog(read_table(spark, data_dir, "staging_rows"), session_folder(spark))
 
 
+def storefront_price_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variants whose price on the storefront, own or inherited, differs from the register's."""
+    catalog = latest_items(read_table(spark, data_dir, "staging_rows"))
+    return export_price_update(catalog, read_table(spark, data_dir, "tickets"), session_folder(spark))
+
+
 def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted prices of each variant as validity periods."""
     return update_price_history(read_table(spark, data_dir, "staging_rows"), session_folder(spark))

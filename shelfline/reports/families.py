@@ -6,28 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.barcodes import significant_code
-from shelfline.functions.text import comma_separated, fold, name_words, typed_code
+from shelfline.functions.text import comma_separated, name_words, typed_code
 from shelfline.operators.graphs import connected_components, follow_links
 from shelfline.operators.joins import keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.operators.similarity import find_partners
 from shelfline.plans.history import SUBMISSION_ORDER, latest_first
+from shelfline.plans.packs import pack_size
 from shelfline.plans.pos import active_styles, upcs
 from shelfline.plans.runs import headers, segment_runs
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.storage.scratch import stash
 
-# A folded description that ends in a pack size: the name, the amount and the unit.
-PACK_SIZE = r"(?s)\A(.*) ([0-9]+(?:\.[0-9]+)?) ?(LB|OZ|CT)\z"
 SIMILARITY = Fraction(4, 5)
 
 
 def pack_size_families(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Active styles that differ only in pack size. The largest pack leads its family."""
-    name, amount, unit = (F.regexp_extract(fold("description"), PACK_SIZE, group) for group in (1, 2, 3))
     packs = stash(
         active_styles(styles, rules)
-        .withColumns({"family": F.rtrim(name), "unit": unit, "amount": amount.try_cast("double")})
+        .withColumns(pack_size("description"))
         .select("style_id", "family", "unit", "amount")
         .where(F.col("family") != "")
     )
@@ -44,7 +42,7 @@ def pack_size_families(styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def similar_styles(styles: DataFrame, threshold: Fraction = SIMILARITY) -> DataFrame:
-    """Every style whose description has nearly the same words as another's, with one such partner."""
+    """The styles whose description has nearly the same words as another's, with one such partner."""
     items = styles.select(F.col("style_id").alias("id"), name_words(F.lower("description")).alias("words"))
     return find_partners(items, threshold).withColumnRenamed("id", "style_id")
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.pos import in_feeding_store
+from shelfline.functions.prices import typed_price
+from shelfline.functions.text import or_empty, typed_code
 from shelfline.operators.joins import salted_join
 from shelfline.operators.medians import lower_median
+from shelfline.plans.feed import PRODUCT, VARIANT
 from shelfline.plans.pos import store_tickets
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.storage.scratch import stash
@@ -27,6 +30,29 @@ def store_price_differences(tickets: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
+def price_corrections(catalog: DataFrame, tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The catalog's variants whose shown price is not the register's lowest, with the ``new_price`` to set.
+
+    A variant without a price of its own shows its product's, which makes it ``inherited``.
+    """
+    at_register = (
+        store_tickets(tickets, rules)
+        .where(F.col("price") > 0)
+        .groupBy(typed_code("lookup").alias("sku"))
+        .agg(F.min("price").alias("new_price"))
+    )
+    products = catalog.where(F.col("item") == PRODUCT).select("sku", "price").toDF("parent_sku", "product_price")
+    variants = catalog.where(F.col("item") == VARIANT).select("sku", "parent_sku", "price")
+    inherited = F.col("price") == ""
+    shown_price = F.when(inherited, or_empty("product_price")).otherwise(F.col("price"))
+    return (
+        salted_join(variants, products, "parent_sku", "left")
+        .join(at_register, "sku")
+        .select("sku", "parent_sku", shown_price.alias("shown_price"), inherited.alias("inherited"), "new_price")
+        .where(~typed_price("shown_price").eqNullSafe(F.col("new_price")))
+    )
+
+
 def price_outliers(tickets: DataFrame, factor: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Prices that are missing, not positive, or more than ``factor`` times off their style's median."""
     price, median = F.col("price"), F.col("median_price")

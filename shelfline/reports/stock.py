@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.aggregates import total
 from shelfline.functions.pos import in_audited_department, in_sellable_season, is_active
 from shelfline.functions.prices import TOTAL_TYPE
-from shelfline.functions.text import fold, fold_or_empty
+from shelfline.functions.text import fold, fold_or_empty, is_blank
 from shelfline.operators.edits import nearest_text
-from shelfline.operators.joins import drop_matches, flag_matches
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, salted_join, skew_join
 from shelfline.operators.ordering import top_per_group
 from shelfline.plans.audit import TEXT_KEYS, VALUE_KEYS, active_descriptions, in_stock, listed_codes, unlisted_stock
-from shelfline.plans.pos import active_styles, folded_keys
+from shelfline.plans.pos import active_styles, folded_keys, store_tickets, with_master
 from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.storage.scratch import stash
 
@@ -59,6 +59,32 @@ def exclusion_funnel(
     )
 
 
+def missing_variants(
+    barcode_list: DataFrame, tickets: DataFrame, styles: DataFrame, sku_report: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The sellable, in-stock SKUs that the storefront lacks although it has others of their style.
+
+    A SKU is online if any of its barcodes is in the list, under whichever style that is.
+    """
+    masters = active_styles(styles, rules).where(~is_blank("style"))
+    codes = stash(
+        with_master(store_tickets(tickets, rules), masters)
+        .withColumns({"style": fold("master_style"), "barcode": F.when(~is_blank("lookup"), fold("lookup"))})
+        .groupBy("style", "sku_id", "barcode")
+        .agg(F.bool_or(in_sellable_season(rules)).alias("in_season"))
+    )
+    online = keep_matches(codes, folded_keys(barcode_list, "barcode"), salted_join).select("sku_id")
+    skus = stash(
+        flag_matches(codes, online, "is_online", salted_join)
+        .groupBy("style", "sku_id", "is_online")
+        .agg(F.min("barcode").alias("barcode"), F.bool_or("in_season").alias("in_season"))
+    )
+    listed = skus.where("is_online").groupBy("style").agg(F.count("*").alias("online_skus"))
+    lacking = salted_join(skus.where(F.col("in_season") & ~F.col("is_online")), listed, "style")
+    stock = in_stock(sku_report.groupBy("sku_id").agg(F.sum("qoh").alias("units")))
+    return skew_join(lacking, stock, "sku_id").select("style", "sku_id", "barcode", "units", "online_skus")
+
+
 def description_mismatches(sku_report: DataFrame, styles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stock that the audit misses because no active style of its code has its description.
 

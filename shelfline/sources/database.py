@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.functions.pos import is_upc
+from shelfline.rules import DEFAULT_RULES, Rules
 from shelfline.sources.tables import conform
+from shelfline.storage.scratch import stash
 
 # The numeric column by whose ranges each relation is read in parallel.
 SPLIT_COLUMNS = {"styles": "style_id", "tickets": "sku_id", "sku_lookups": "sku_id", "sku_report": "sku_id"}
@@ -57,6 +61,26 @@ def read_relation(spark: SparkSession, settings: DatabaseSettings, relation: str
     return conform(reader.load(), relation)
 
 
+def fetch(
+    spark: SparkSession, settings: DatabaseSettings, relation: str, stores: Sequence[int], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows of a relation that the jobs use: of codes only UPCs, and of tickets those of ``stores``, if any.
+
+    The database applies these numeric conditions. Those on text stay with Spark, since it may compare
+    text differently. The rows are read once and stored, as a live database could change between scans.
+    """
+    rows = read_relation(spark, settings, relation)
+    if relation == "tickets" and stores:
+        rows = rows.where(F.col("store_id").isin(list(stores)))
+    return stash(rows.where(is_upc(rules)) if relation == "sku_lookups" else rows)
+
+
+def fetch_for_extract(spark: SparkSession, settings: DatabaseSettings, rules: Rules = DEFAULT_RULES) -> list[DataFrame]:
+    """The tickets, styles and codes of the feeding store's extract, with only the columns that it needs."""
+    tickets, codes = (fetch(spark, settings, name, [rules.store_id], rules) for name in ("tickets", "sku_lookups"))
+    return [tickets, stash(read_relation(spark, settings, "styles").select("style_id", "status_finish")), codes]
+
+
 def _reader(spark: SparkSession, settings: DatabaseSettings) -> DataFrameReader:
     options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **settings.options, "url": settings.url}
     if settings.password_variable:

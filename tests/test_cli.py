@@ -9,7 +9,7 @@ from shelfline.cli import COMMANDS, FILES_VOIDED, main
 from tests.support import latest, records_of, run_sql, text_of, values
 
 SHEET = "Product,Name,Price,Item Type,Primary Barcode\nA1,Wtrprf Boot,10,1,\nA1,,12,,B1\n"
-TESTED_IN_DETAIL = {"extract", "feed", "catalog-feed", "snapshot", "query", "table"}
+TESTED_IN_DETAIL = {"extract", "feed", "catalog-feed", "snapshot", "query", "table", "screen", "price-update"}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,24 @@ def test_extract_then_feed_equals_the_direct_feed(run, tmp_path):
     assert text_of(only_feed(tmp_path / "two steps")) == text_of(only_feed(tmp_path / "one step"))
 
 
+def test_limited_feed_is_titled_files_that_start_on_a_product(run, tmp_path):
+    run("catalog-feed", tmp_path / "whole")
+    run("catalog-feed", tmp_path / "cut", "--limit", 40)
+
+    files = [records_of(folder) for folder in sorted(latest(tmp_path / "cut" / "feeds").glob("feed=*_0506_batch*.csv"))]
+    assert sum(files, []) == records_of(only_feed(tmp_path / "whole"))
+    assert len(files) > 2 and {file[0]["Item"] for file in files} == {"Product"}
+
+
+def test_price_update_is_written_from_the_stored_catalog(run, tiny_dir, tmp_path):
+    query = "SELECT lookup, min(price) FROM tickets WHERE store_id = 1 AND price > 12 AND lookup ~ '[0-9]+' GROUP BY 1"
+    barcode, price = min(run_sql(tiny_dir, query)[1])
+    (tmp_path / "a.csv").write_text(SHEET.replace("B1", barcode))
+    run("merge-catalog", tmp_path / "catalog", "--input", tmp_path / "a.csv")
+    run("price-update", tmp_path / "prices", "--catalog", tmp_path / "catalog")
+    assert records_of(latest(tmp_path / "prices")) == [{"SKU": barcode, "Price": str(price)}]
+
+
 def test_extracted_file_can_be_edited_by_hand_before_the_feed(run, tmp_path):
     run("extract", tmp_path / "staging.csv")
     (part,) = latest(tmp_path / "staging.csv").glob("part-*")

@@ -16,6 +16,7 @@ from shelfline.layouts import POS_RELATIONS
 from shelfline.plans.pos import store_tickets
 from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.tables import read_table
+from shelfline.storage.scratch import stash
 from tests.support import bag, latest, table, text_of, values
 
 
@@ -76,6 +77,23 @@ def test_commands_read_the_database_and_its_snapshot_alike(spark, database, tmp_
     assert text_of(latest(tmp_path / "direct")) == text_of(latest(tmp_path / "copied")) != ""
 
 
+def test_extract_takes_only_the_rows_and_columns_that_it_needs(spark, database, tmp_path, monkeypatch, capsys):
+    def explain_and_stash(rows):
+        rows.explain("formatted")
+        return stash(rows)
+
+    monkeypatch.setattr("shelfline.sources.database.stash", explain_and_stash)
+    (tmp_path / "pos.json").write_text(json.dumps(asdict(database)))
+    (tmp_path / "styles.txt").write_text("O'X%\n")
+    inputs = ["--database", str(tmp_path / "pos.json"), "--styles", str(tmp_path / "styles.txt"), "--store", "2"]
+    main(["extract", *inputs, "--output", str(tmp_path / "out")], spark)
+
+    tickets, codes, styles = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "*EqualTo(STORE_ID,2)" in tickets
+    assert "*EqualTo(TYP,1)" in codes
+    assert "ReadSchema: struct<STYLE_ID:bigint,STATUS_FINISH:string>".upper() in styles.upper()
+
+
 def test_settings_come_from_a_file_that_must_exist(tmp_path):
     with pytest.raises(FileNotFoundError):
         DatabaseSettings.from_file(tmp_path / "pos.json")

@@ -1,5 +1,6 @@
 """The files and tables that the feed jobs leave behind."""
 
+import csv
 from datetime import timedelta
 
 import pytest
@@ -7,8 +8,22 @@ import pytest
 from shelfline.jobs import batch_export, feeds
 from shelfline.layouts import FEED_TITLES
 from shelfline.plans.extract import extract_styles
+from shelfline.queries.extracts import pos_to_upload_files
+from shelfline.queries.sql import duckdb_sql
 from shelfline.sources.tables import read_table
-from tests.support import RUN_TIME, header, latest, lines_of, records_of, sheet, table, text_of, values, variant
+from tests.support import (
+    RUN_TIME,
+    header,
+    latest,
+    lines_of,
+    records_of,
+    run_sql,
+    sheet,
+    table,
+    text_of,
+    values,
+    variant,
+)
 
 PREFIX = "feed=NewProducts2025-03-04_0506"
 
@@ -140,6 +155,23 @@ def test_upload_files_keep_products_whole(spark, tmp_path):
     assert values(batches, "batch_no", "products", "feed_rows") == [(1, 1, 3), (2, 1, 1), (3, 1, 5), (4, 1, 1)]
 
 
+def test_upload_files_from_the_pos_are_the_feeds_filled_in_order(spark, small_dir):
+    expected = []
+    for feed, query in {"requested": "catalog_to_feed", "unlisted": "gap_to_feed"}.items():
+        products, files = [], []
+        for _, *cells in sorted(run_sql(small_dir, duckdb_sql(query))[1]):
+            products += [[]] * (cells[0] == "Product")
+            products[-1].append(cells)
+        for product in products:
+            if not files or len(files[-1]) - 1 + len(product) > 100:
+                files.append([list(FEED_TITLES.values())])
+            files[-1] += product
+        expected += [(feed, batch_no, *line) for batch_no, file in enumerate(files, 1) for line in enumerate(file, 1)]
+
+    lines = values(pos_to_upload_files(spark, small_dir))
+    assert [(*place, *csv.reader([line])) for *place, line in lines] == expected
+
+
 def test_restarted_batch_export_keeps_finished_feeds_and_adds_the_rest(spark, tmp_path, monkeypatch):
     titles = "Product,Primary Barcode\n"
     good = {f"s{number}.csv": f"{titles}A{number},\nA{number},B1\nA{number}," for number in range(8)}

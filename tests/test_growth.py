@@ -57,7 +57,8 @@ def test_sheets_are_reconciled_although_all_skus_share_a_code(spark, growth, hot
 def test_long_descriptions_from_a_small_vocabulary_are_not_paired(spark, growth):
     def search(styles):
         chance, vocabulary = random.Random(1), [f"w{number}" for number in range(300)]
-        items = frame(spark, "id bigint, words array<string>", [(n, chance.sample(vocabulary, 100)) for n in range(styles)])
+        descriptions = [chance.sample(vocabulary, 100) for _ in range(styles)]
+        items = frame(spark, "id bigint, words array<string>", enumerate(descriptions))
         assert values(find_partners(items, Fraction(4, 5))) == []
 
     assert growth(search, 500) < 2.2
@@ -68,7 +69,7 @@ def test_mistyped_descriptions_of_one_code_find_their_master_through_an_index(sp
         chance = random.Random(2)
         masters = ["WORK BOOT " + "".join(chance.choices(string.ascii_uppercase, k=16)) for _ in range(styles)]
         texts = frame(spark, "key int, text string", [(1, f"{text[:20]}?{text[21:]}") for text in masters])
-        choices = frame(spark, "key int, choice string, choice_id int", [(1, text, n) for n, text in enumerate(masters)])
+        choices = frame(spark, "choice_id int, choice string", enumerate(masters)).withColumn("key", F.lit(1))
         nearest = nearest_text(texts, choices, "key", edge=4)
         assert values(nearest, "distance", "choice_id") == [(1, number) for number in range(styles)]
 
