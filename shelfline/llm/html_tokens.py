@@ -16,6 +16,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A number this long names no character, and Python refuses to read a very long one.
+OVERLONG_NUMBER = re.compile(r"&#[0-9]{20,};?")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 HEADINGS = {f"h{level}" for level in range(1, 7)}
@@ -47,10 +49,13 @@ FURNITURE_TAGS = set(
 FURNITURE_ROLES = set("alert alertdialog complementary contentinfo dialog menu menubar navigation search".split())
 HEADER_NAMES = {"header", "masthead"}
 SUSPECT_NAMES = set(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr login menu modal nav "
-    "navbar navigation newsletter notice notices pager pagination popup promo related replies reply respond share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot alert aside foot gdpr login modal navbar navigation pager promo related replies "
+    "reply respond share sharing side signup social subscribe toolbar topbar widget".split()
+)
+# Names that tell even within a longer one, as in "commentlist" or "topnav".
+SUSPECT_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ar)|consent|cookie|copyright|disclaimer|disqus|footer|menu$|nav$|newsletter"
+    "|notice|pagination|popup|sidebar|sponsor"
 )
 
 
@@ -77,7 +82,7 @@ def tokenize(html: str) -> Iterator[Tag | Text]:
     open_names: list[str] = []
     is_open: Counter[str] = Counter()
     pieces = MARKUP.split(html)
-    run, linked, in_link = [unescape(pieces[0].removeprefix("\ufeff"))], 0, False
+    run, linked, in_link = [_decoded(pieces[0].removeprefix("\ufeff"))], 0, False
 
     def close() -> Tag:
         is_open[open_names.pop()] -= 1
@@ -107,12 +112,16 @@ def tokenize(html: str) -> Iterator[Tag | Text]:
                         is_open[name] += 1
                         yield tag
         if text:
-            run.append(unescape(text))
+            run.append(_decoded(text))
             linked += len(run[-1].strip()) if in_link else 0
     yield from _text(run, linked)
     yield from [END] * len(open_names)
 
 
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
+
+
 def _text(run: list[str], linked: int) -> list[Text]:
     content = " ".join("".join(run).split())
     return [Text(content, 2 * linked > len(content))] if content else []
@@ -138,7 +147,7 @@ def _tag(name: str, attributes: str) -> Tag:
         cue = ""
     elif name == "header" or role == "banner" or names & HEADER_NAMES:
         cue = HEADER
-    elif name == "form" or names & SUSPECT_NAMES:
+    elif name == "form" or names & SUSPECT_NAMES or any(map(SUSPECT_STEMS.search, names)):
         cue = SUSPECT
     else:
         cue = ARTICLE if ARTICLE in (name, role) or values.get("itemprop") == "articlebody" else ""

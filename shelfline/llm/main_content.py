@@ -5,6 +5,7 @@ What the markup says of an element comes on top, and is all there is for a site
 """
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 from shelfline.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT
 from shelfline.llm.wrappers import GROUP, LINKS, TEXT, Term, descendants
@@ -28,14 +29,27 @@ def article_tokens(page: Term) -> list[int]:
     if sum(term.chars if _is_fixed(term, template_pages) else -term.chars for term in descendants(path[-1])) > 0:
         template_pages = float("inf")
     tokens = sorted(_content(path[-1], template_pages))
-
-    # A headline may stand before the element that holds the body.
     if tokens and not _holds_headline(path[-1]):
-        headlines = (token for *_, term in paths if _is_headline(term) for token in _content(term, template_pages))
-        tokens = sorted(token for token in headlines if token < tokens[0])[-1:] + tokens
+        return _opening_lines(paths, before=tokens[0]) + tokens
     return tokens
 
 
+def _opening_lines(paths: list[Path], before: int) -> list[int]:
+    """The last headline before an article's body, and any paragraphs beside it that lead up to the body."""
+    headlines = [
+        (token, path[-2])
+        for path in paths
+        if _is_headline(path[-1])
+        for token in _content(path[-1], TEMPLATE_PAGES)
+        if token < before
+    ]
+    if not headlines:
+        return []
+    headline, parent = max(headlines, key=itemgetter(0))
+    beside = (token for slot in _prose(parent) if not _is_fixed(slot) for token in slot.tokens)
+    return [headline, *sorted(token for token in beside if headline < token < before)]
+
+
 def _members(term: Term) -> Iterator[Term]:
     """An element's slots and child elements, whatever groups they are in."""
     for child in term.children:
@@ -106,7 +120,8 @@ def _widened(path: Path) -> Path:
 
 
 def _is_part_of(element: Term, parent: Term) -> bool:
-    if element.tag.name in PARAGRAPHS:
+    has_twin = element.tag.style and [member.tag for member in _members(parent) if member.tokens].count(element.tag) > 1
+    if element.tag.name in PARAGRAPHS or has_twin:
         return True
     goes_on_from_parent = element.tag == parent.tag and not all(map(_is_fixed, _prose(parent)))
     return (element.tag.name in PARTS or element.repeated or goes_on_from_parent) and not _holds_headline(element)

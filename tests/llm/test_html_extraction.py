@@ -112,8 +112,11 @@ def test_a_pruned_wrapper_loses_no_text():
         ('<article><pre>x <span class="comment"># kept</span></pre><ul><li>a<li><a>b</a></ul>', "x # kept a b"),
         ("<article><h1>t</h1><table><tr><th>a<th>b<tr><td>1<td>2</table></article><div>no</div>", "t a b 1 2"),
         ("<div><section><p>one</section><section><p>and two</section></div>", "one and two"),
+        ("<div><div class=b><p>one</div><div class=cookieBox>no</div><div class=b><p>and two</div>", "one and two"),
+        (f"<div><h1>t</h1><p>lead</p><div class=b>{'a' * 50}</div><div class=c>no</div>", f"t lead {'a' * 50}"),
         ("<nav>no</nav><article></article><div>no</div>", ""),
         ("<div>a " * 5000, " ".join("a" * 5000)),
+        (f"&#{'9' * 5000};", "\ufffd"),
         ("<p>cut off <a href='", "cut off"),
     ],
     ids=lambda value: value[:20],
