@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.batches import prepare_workers
 from shelfline.operators.joins import salted_join
 from shelfline.storage.scratch import stash
 
@@ -36,6 +37,7 @@ def contract(edges: DataFrame) -> DataFrame:
     edge moves on to its target's smallest neighbour. A hub is only ever met in that second step's join,
     which is salted. The passes are logarithmic in number, and each is stored.
     """
+    prepare_workers(edges.sparkSession)
     while True:
         pointing_down = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns))
         edges = stash(pointing_down.repartition("node").mapInArrow(_span_partition, EDGES))

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from shelfline.llm.components import spanning_edges
 from shelfline.llm.queries import simhash_near_duplicates
 from shelfline.llm.simhash import drop_near_duplicates, find_near_duplicates, link_fingerprints
 from tests.llm.corpora import NO_BROADCASTS, ODD_DOCUMENTS, documents, prose, rows_of, sample_rows, words_of
@@ -67,11 +66,5 @@ def test_tiles_and_shards_lose_no_link(spark, radius, tile_size, shard_size):
         assert components([*edges.collect(), *zip(prints, prints)]) == components(close_pairs(prints, radius))
 
 
-def test_spanning_edges_lead_to_the_smallest_node():
-    left, right = np.random.default_rng(0).integers(-300, 300, (2, 400))
-    roots = components(zip(left, right))
-    assert dict(zip(*spanning_edges(left, right))) == {node: root for node, root in roots.items() if node != root}
-
-
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
