@@ -15,6 +15,7 @@ ROTATION_STEPS = 3
 LEAST_WIDTH = 64
 BUCKET_SIZE = 64
 TRIAL_PAIRS = 2000
+SKETCH_BITS = 128
 
 
 @dataclass(frozen=True)
@@ -32,18 +33,31 @@ class CrossPolytopeIndex:
 
         Only element-wise arithmetic is used, so a vector gets the same buckets in any batch.
         """
+        padded = self._padded(vectors)
+        return np.stack([self._probe(padded, table) for table in range(self.tables)], axis=1)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The signs of ``SKETCH_BITS`` rotated coordinates of each vector, packed into 64-bit words."""
+        padded, random = self._padded(vectors), np.random.default_rng([self.seed, SKETCH_BITS, 1])
+        rotated = np.concatenate([self._rotated(padded, random) for _ in range(0, SKETCH_BITS, self.width)])
+        return np.ascontiguousarray(np.packbits(rotated[:SKETCH_BITS].T > 0, axis=1)).view(np.int64)
+
+    def _padded(self, vectors: np.ndarray) -> np.ndarray:
         padded = np.zeros((self.width, len(vectors)))
         padded[: vectors.shape[1]] = rescaled(vectors).T
-        return np.stack([self._probe(padded, table) for table in range(self.tables)], axis=1)
+        return padded
+
+    def _rotated(self, columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        for signs in random.choice([-1.0, 1.0], (ROTATION_STEPS, self.width, 1)):
+            columns = hadamard_transform(columns * signs)
+        return columns
 
     def _probe(self, padded: np.ndarray, table: int) -> np.ndarray:
         count = padded.shape[1]
         random = np.random.default_rng([self.seed, table])
         buckets, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1))
         for axes in self.axes:
-            rotated = padded
-            for signs in random.choice([-1.0, 1.0], (ROTATION_STEPS, self.width, 1)):
-                rotated = hadamard_transform(rotated * signs)
+            rotated = self._rotated(padded, random)
             nearness = np.concatenate([rotated[:axes], -rotated[:axes]]).T
             vertices, gaps = self._cheapest(nearness.max(axis=1, keepdims=True) - nearness)
             combined = (buckets[:, :, None] * 2 * axes + vertices[:, None, :]).reshape(count, -1)
@@ -77,6 +91,13 @@ def plan_index(length: int, count: int, threshold: float, recall: float, probes:
     return replace(one_table, tables=math.ceil(math.log(1 - recall) / math.log(miss_rate)))
 
 
+def sketch_radius(threshold: float, recall: float) -> int:
+    """The number of bits within which the sketches of a pair at the threshold lie, with chance ``recall``."""
+    flip = math.acos(threshold) / math.pi
+    chances = [math.comb(SKETCH_BITS, n) * flip**n * (1 - flip) ** (SKETCH_BITS - n) for n in range(SKETCH_BITS)]
+    return int(np.searchsorted(np.cumsum(chances), recall))
+
+
 def hadamard_transform(columns: np.ndarray) -> np.ndarray:
     """The unscaled Walsh-Hadamard transform of each column, whose length is a power of two."""
     width, count = columns.shape

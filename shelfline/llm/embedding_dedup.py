@@ -1,12 +1,13 @@
 """Near-deduplication of embeddings: cross-polytope buckets propose pairs, and their cosine decides.
 
 Identical vectors are first collapsed into one weighted node. Each node *resides* in one bucket per
-table and *visits* that bucket and a few neighbouring ones. A task verifies a bucket's visitors
-against its residents, and returns a link count and one spanning edge per node, never the pairs.
-A crowded bucket is cut into tiles, all of which are verified.
+table and *visits* that bucket and a few neighbouring ones. It goes there as a 16-byte sketch; its
+vector follows only to buckets where some other sketch is close. A task then verifies the bucket's
+visitors against its residents, and returns a link count and one spanning edge per node, never the
+pairs. A crowded bucket is cut into tiles, all of which are verified.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -15,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.llm.batches import prepare_workers
 from shelfline.llm.components import spanning_edges, with_first_of_component
-from shelfline.llm.cross_polytope import CrossPolytopeIndex, plan_index, unit_length
+from shelfline.llm.cross_polytope import CrossPolytopeIndex, plan_index, sketch_radius, unit_length
 from shelfline.operators.joins import salted_join
 from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
@@ -26,6 +28,8 @@ from shelfline.storage.scratch import stash
 TILE_SIZE = 1024
 HASHED_AT_ONCE = 1024
 BUCKET = ["length", "table", "bucket"]
+TILE = [*BUCKET, "tile"]
+SKETCH = ["sketch_low", "sketch_high"]
 
 Indexes = Mapping[int, CrossPolytopeIndex]
 
@@ -61,25 +65,31 @@ def find_similar_vectors(
         .agg(F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
+    # Buckets and sketches may each lose half of what the recall allows.
+    step_recall = (1 + recall) / 2
+    radius = sketch_radius(threshold, step_recall)
     indexes = {
-        length: plan_index(length, count, threshold, recall, probes, seed)
+        length: plan_index(length, count, threshold, step_recall, probes, seed)
         for length, count in nodes.groupBy("length").count().collect()
     }
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, indexes, threshold)
-
-    tile = [*BUCKET, "tile"]
+    tiles = _tiles(_bucket_entries(nodes, indexes), tile_size)
+    candidates = stash(_per_tile(tiles, lambda tile: _shortlist(tile, radius), tiles.drop(*SKETCH).schema.toNullable()))
     verified = stash(
-        _tiles(_bucket_entries(nodes, indexes), tile_size)
-        .repartition(shuffle_tasks(embeddings.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(verify, "node bigint, neighbour bigint, links bigint")
+        _per_tile(
+            candidates.join(nodes.drop("length"), "node"),
+            lambda tile: _verify_tile(tile, indexes, threshold),
+            "node bigint, neighbour bigint, links bigint",
+        )
     )
-    counted = nodes.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").select(
-        "embedding", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+
+    identity = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("identity")
+    counted = (
+        nodes.select(identity, "node", "copies")
+        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .select("identity", "node", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
     )
-    members = stash(salted_join(usable, counted, "embedding").drop("embedding"))
+    members = stash(salted_join(usable.select("vec_id", identity), counted, "identity").drop("identity"))
     grouped = with_first_of_component(members, verified.select("node", "neighbour"), F.col("vec_id"))
     alone = rows.where(~_has_direction("embedding")).select("vec_id", F.lit(0), "vec_id")
     return (
@@ -97,23 +107,25 @@ def _has_direction(vector: str) -> Column:
 
 def _bucket_entries(nodes: DataFrame, indexes: Indexes) -> DataFrame:
     """A row for each bucket that a node visits, which tells whether it also ``resides`` there."""
-    schema = nodes.withColumn("buckets", F.lit(None).cast("array<array<bigint>>")).schema
-    hashed = stash(nodes.mapInArrow(partial(_add_buckets, indexes=indexes), schema))
+    schema = "node bigint, length int, sketch_low bigint, sketch_high bigint, buckets array<array<bigint>>"
+    hashed = stash(nodes.mapInArrow(partial(_hash_vectors, indexes=indexes), schema))
+    own = ["node", "length", *SKETCH]
     return (
-        hashed.select(*nodes.columns, F.posexplode("buckets").alias("table", "probed"))
-        .select(*nodes.columns, "table", F.posexplode("probed").alias("rank", "bucket"))
-        .select(*nodes.columns, "table", "bucket", (F.col("rank") == 0).alias("resides"))
+        hashed.select(*own, F.posexplode("buckets").alias("table", "probed"))
+        .select(*own, "table", F.posexplode("probed").alias("rank", "bucket"))
+        .select(*own, "table", "bucket", (F.col("rank") == 0).alias("resides"))
     )
 
 
-def _add_buckets(batches: Iterator[pa.RecordBatch], indexes: Indexes) -> Iterator[pa.RecordBatch]:
+def _hash_vectors(batches: Iterator[pa.RecordBatch], indexes: Indexes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for length in pc.unique(batch["length"]).to_pylist():
             alike = batch.filter(pc.equal(batch["length"], length))
             for start in range(0, len(alike), HASHED_AT_ONCE):
-                nodes = alike.slice(start, HASHED_AT_ONCE)
-                buckets = indexes[length].buckets(_matrix(nodes["embedding"]))
-                yield nodes.append_column("buckets", pa.array(buckets.tolist()))
+                nodes, index = alike.slice(start, HASHED_AT_ONCE), indexes[length]
+                vectors = _matrix(nodes["embedding"])
+                hashes = dict(zip(SKETCH, index.sketches(vectors).T), buckets=index.buckets(vectors).tolist())
+                yield pa.record_batch({"node": nodes["node"], "length": nodes["length"], **hashes})
 
 
 def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -137,10 +149,29 @@ def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _per_tile(entries: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """A tile's work is far greater than its size, so small partitions must not be merged."""
+    return entries.repartition(shuffle_tasks(entries.sparkSession), *TILE).groupBy(*TILE).applyInArrow(compute, schema)
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's visitors and of its residents."""
+    return np.flatnonzero(tile["visits"].to_numpy()), np.flatnonzero(tile["resides"].to_numpy())
+
+
+def _shortlist(tile: pa.Table, radius: int) -> pa.Table:
+    """The entries whose sketch is within the radius of another node's on the other side."""
+    nodes, (visitors, residents) = tile["node"].to_numpy(), _sides(tile)
+    halves = (tile[half].to_numpy().view(np.uint64) for half in SKETCH)
+    is_close = sum(np.bitwise_count(half[visitors, None] ^ half[residents]) for half in halves) <= radius
+    is_close &= nodes[visitors, None] != nodes[residents]
+    return tile.drop_columns(SKETCH).take(np.union1d(visitors[is_close.any(axis=1)], residents[is_close.any(axis=0)]))
+
+
 def _verify_tile(tile: pa.Table, indexes: Indexes, threshold: float) -> pa.Table:
     """For each node with links that count in this tile: how many rows they reach, and a spanning edge."""
     nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["embedding"])
-    visitors, residents = np.flatnonzero(tile["visits"].to_numpy()), np.flatnonzero(tile["resides"].to_numpy())
+    visitors, residents = _sides(tile)
     directions = unit_length(vectors)
     linked = directions[visitors] @ directions[residents].T >= threshold
     linked &= nodes[visitors, None] != nodes[residents]
