@@ -128,7 +128,7 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed per turn),
     ``loss_chars``, ``loss_sha256`` (of the unescaped text under the loss spans) and ``formatted_chars``.
     SHA-256 cannot be combined from pieces, so the parts of a long conversation have to meet in one
-    task here. Conversations of one part are not shuffled again.
+    task here. Conversations that end in their first part are not shuffled again.
     """
     masked = F.transform("loss_spans", lambda span: unescape(F.substr("text", span["start"] + 1, span["length"])))
     parts = formatted.select(
@@ -138,7 +138,8 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
         F.array_join(masked, "").alias("loss"),
         F.length("text").cast("bigint").alias("chars"),
     )
-    long = stash(parts.groupBy("conversation").count().where(F.col("count") > 1).drop("count"))
+    # Unlike a count of parts, this condition applies before the log is shuffled.
+    long = stash(parts.where(~F.col("part").eqNullSafe(0)).select("conversation").distinct())
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "turns", "loss")))
     joined = (
         keep_matches(parts, long)
