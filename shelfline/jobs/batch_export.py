@@ -15,7 +15,7 @@ from shelfline.jobs.diagnostics import log_problems
 from shelfline.jobs.feeds import feed_name, write_feeds
 from shelfline.jobs.loads import whole_file_loads
 from shelfline.operators.joins import drop_matches, salted_join
-from shelfline.plans.feed import exported_records, prepare_export
+from shelfline.plans.feed import exported_records, feed_cells, prepare_export
 from shelfline.plans.sheets import parse_sheets
 from shelfline.plans.validation import diagnostics, file_outcomes
 from shelfline.rules import DEFAULT_RULES, Rules
@@ -57,7 +57,7 @@ def _export_wave(lines: DataFrame, output: str, run_time: datetime, rules: Rules
     spark = lines.sparkSession
     runs = prepare_export(stash(parse_sheets(lines)))
     with work_folder(spark, output) as work:
-        write_feeds(exported_records(runs), feed_name(run_time), f"{work}/wave/feeds", rules)
+        write_feeds(exported_records(runs), feed_cells(runs, rules), feed_name(run_time), f"{work}/wave/feeds")
         file_outcomes(lines, runs).write.parquet(f"{work}/wave/manifest")
         diagnostics(runs, rules).write.parquet(f"{work}/wave/diagnostics")
         folders.mark_finished(spark, f"{work}/wave")

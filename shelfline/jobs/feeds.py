@@ -9,7 +9,6 @@ Every job here writes below one output folder:
 
 import logging
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +27,7 @@ from shelfline.plans.feed import (
     assign_upload_batches,
     describe_upload_batches,
     exported_records,
+    feed_cells,
     prepare_export,
     to_feed_rows,
     with_batch_numbers,
@@ -78,9 +78,7 @@ def export_feeds(staging: DataFrame, output: str, run_time: datetime, rules: Rul
     """Write one feed per staging file. Voided files and files without feed rows get none."""
     runs = prepare_export(staging)
     voided_files = report_problems(runs, output, rules).voided_files
-    records = exported_records(runs)
-    folder = _publish(records, feed_name(run_time), output, rules)
-    return FeedExport(to_feed_rows(records, rules, keep=[_line_no()]), folder, voided_files)
+    return FeedExport(*_publish(exported_records(runs), feed_name(run_time), output, rules), voided_files)
 
 
 def export_sheets(lines: DataFrame, output: str, run_time: datetime, rules: Rules = DEFAULT_RULES) -> FeedExport:
@@ -160,9 +158,9 @@ def export_upload_batches(
     records = exported_records(runs)
     assigned = stash(assign_upload_batches(records, limit))
     batched = stash(with_batch_numbers(records, assigned))
-    folder = _publish(batched, feed_name(run_time, F.format_string("batch%05d", "batch_no")), output, rules)
-    feed = to_feed_rows(batched, rules, keep=["batch_no", _line_no()])
-    return UploadExport(describe_upload_batches(assigned), FeedExport(feed, folder, voided_files))
+    name = feed_name(run_time, F.format_string("batch%05d", "batch_no"))
+    feed = FeedExport(*_publish(batched, name, output, rules, "batch_no"), voided_files)
+    return UploadExport(describe_upload_batches(assigned), feed)
 
 
 def feed_name(run_time: datetime, *qualifiers: Column) -> Column:
@@ -172,11 +170,10 @@ def feed_name(run_time: datetime, *qualifiers: Column) -> Column:
     return F.concat(name, F.when(source_file == "", ".csv").otherwise(F.concat(F.lit("_"), source_file)))
 
 
-def write_feeds(records: DataFrame, name: Column, folder: str, rules: Rules = DEFAULT_RULES) -> bool:
-    """Write exported records to ``<folder>/feed=<name>``, in input order. Returns whether there were any."""
+def write_feeds(records: DataFrame, cells: list[Column], name: Column, folder: str) -> bool:
+    """Write the ``feed_cells`` of exported records to ``<folder>/feed=<name>``. Returns whether there were any."""
     numbered = records.withColumns({"feed": name, "line_no": _line_no(), "group_rows": F.col("feed_rows")})
-    make_cells = partial(to_feed_rows, rules=rules, keep=["feed", "line_no"])
-    return write_numbered_groups(numbered, FEED_TITLES, "feed", make_cells, folder)
+    return write_numbered_groups(numbered, FEED_TITLES, "feed", cells, folder)
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +188,13 @@ def _line_no() -> Column:
     return (F.col("feed_position") + FIRST_RECORD - 1).alias("line_no")
 
 
-def _publish(records: DataFrame, name: Column, output: str, rules: Rules) -> str | None:
+def _publish(records: DataFrame, name: Column, output: str, rules: Rules, *keep: str) -> tuple[DataFrame, str | None]:
+    """Write the next version of the feeds. Returns their rows, and that version if there were any."""
+    cells = feed_cells(records, rules)
+    rows = records.select(*RECORD_KEY, *cells, *keep, _line_no())
     folder = folders.next_version(records.sparkSession, f"{output}/feeds")
-    if not write_feeds(records, name, folder, rules):
+    if not write_feeds(records, cells, name, folder):
         log.warning("there are no feed rows, so no feed is written")
-        return None
+        return rows, None
     log.info("wrote the feeds to %s", folder)
-    return folder
+    return rows, folder

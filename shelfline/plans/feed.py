@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.feed import option_string, price_override, search_keywords, shipping_profile
@@ -72,6 +72,11 @@ def to_feed_rows(records: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequenc
     Args:
         keep: Further columns to carry along, after the feed's own.
     """
+    return records.select(*RECORD_KEY, *feed_cells(records, rules), *keep)
+
+
+def feed_cells(records: DataFrame, rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """The feed's columns, as expressions over segmented records."""
     product = {
         **{name: F.lit(value) for name, value in PRODUCT_CONSTANTS.items()},
         **{name: value.cast("string") for name, value in shipping_profile(rules).items()},
@@ -87,11 +92,10 @@ def to_feed_rows(records: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequenc
         "price": price_override(),
         "upc_ean": F.col("upc"),
     }
-    cells = (
+    return [
         F.when(F.col("is_header"), product.get(name, "")).otherwise(variant.get(name, "")).alias(name)
         for name in FEED_TITLES
-    )
-    return records.select(*RECORD_KEY, *cells, *keep)
+    ]
 
 
 def assign_upload_batches(records: DataFrame, limit: int = UPLOAD_LIMIT, fan_in: int = FAN_IN) -> DataFrame:

@@ -5,7 +5,7 @@ the rows. A small CSV has a single part; a large one is written by many tasks.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,12 +106,12 @@ def write_csv_per_group(
 
 
 def write_numbered_groups(
-    rows: DataFrame, titles: Mapping[str, str], group: str, make_cells: Callable[[DataFrame], DataFrame], folder: str
+    rows: DataFrame, titles: Mapping[str, str], group: str, cells: Sequence[Column], folder: str
 ) -> bool:
     """Like ``write_csv_per_group``, for rows that know their ``line_no`` from 2 and their ``group_rows``.
 
     Each row can then tell by itself which task writes it, so nothing is sampled, and only after the
-    shuffle does ``make_cells`` add the titled columns. Returns whether there was anything to write.
+    shuffle are the titled ``cells`` computed. Returns whether there was anything to write.
     """
     all_rows, has_long_names = rows.agg(F.count("*"), F.bool_or(_is_too_long(group))).collect()[0]
     if not all_rows:
@@ -124,8 +124,8 @@ def write_numbered_groups(
     own_slice = F.call_function("div", (F.col("line_no") - FIRST_RECORD) * slices, F.col("group_rows"))
     dealt = rows.repartitionById(tasks, (F.pmod(F.xxhash64(group), tasks - slices + 1) + own_slice).cast("int"))
 
-    cells = make_cells(dealt).select(_fitting_name(group).alias(group), "line_no", *titles)
-    lines = with_title_row(cells, titles, "line_no").sortWithinPartitions(group, "line_no").drop("line_no")
+    records = dealt.select(_fitting_name(group).alias(group), "line_no", *cells)
+    lines = with_title_row(records, titles, "line_no").sortWithinPartitions(group, "line_no").drop("line_no")
     lines.write.partitionBy(group).options(**QUOTE_AS_NEEDED, **WITHOUT_CHECKSUM_FILES).csv(folder)
     if has_long_names:
         _write_full_names(rows, group, folder)

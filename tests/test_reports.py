@@ -76,7 +76,7 @@ def test_lost_leading_zero_is_suggested(spark):
 
 def test_sheet_is_checked_against_ordinary_and_catch_all_skus(spark):
     tickets = table(spark, "tickets", {}, {"sku_id": 2, "lookup": "B2"}, {"sku_id": 3, "lookup": "B3"})
-    catch_all = ({"sku_id": 2, "lookup": f"U{number}"} for number in range(sheets.FEW_UPCS + 1))
+    catch_all = ({"sku_id": 2, "lookup": f"U{number}"} for number in range(9))
     records = sheet(
         "a.csv",
         variant(" a1", "b1\t", upc="01", price="10.0"),
