@@ -40,6 +40,8 @@ def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
     This is the only step at which texts are shuffled, and repeated rows collapse before it.
     """
+    # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle.
+    key = key.cast(wanted.schema["row_key"].dataType)
     rows = docs.select(key.alias("row_key"), whole_row()).dropDuplicates(["row_key"])
     taken = rows.join(wanted.where(F.col("repeats") > 0), "row_key")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
