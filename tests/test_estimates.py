@@ -1,6 +1,8 @@
 """The sketches stay within their error bounds."""
 
+import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -52,3 +54,25 @@ def test_prices_too_long_for_a_double_come_back_as_they_are(spark):
     low, high = Decimal("1234567890123456.78"), Decimal("99999999999999999.99")
     tickets = table(spark, "tickets", {"price": low}, {"price": high})
     assert values(price_quantiles(tickets)) == [("FOOT", "", 2, low, low, high, high)]
+
+
+def test_nearly_all_styles_with_a_similar_one_are_found_and_all_copies(spark, data_dir):
+    styles = run_sql(data_dir, "SELECT style_id, lower(coalesce(description, '')) FROM styles")[1]
+    words = {style_id: set(re.sub("[-/:]", " ", text.replace("&", "")).split()) for style_id, text in styles}
+    holders = defaultdict(list)
+    for style_id, own in words.items():
+        for word in own:
+            holders[word].append(style_id)
+
+    def similarity(one, other):
+        return len(words[one] & words[other]) / len(words[one] | words[other])
+
+    def best(one):
+        shared = Counter(other for word in words[one] for other in holders[word] if other != one)
+        return max((similarity(one, other) for other in shared if 5 * shared[other] >= 4 * len(words[one])), default=0)
+
+    found = {one: (other, value) for one, other, value in values(insights.similar_styles(spark, data_dir))}
+    partnered = {one: value for one in words if (value := best(one)) >= 0.8}
+    assert all(one != other and value == similarity(one, other) >= 0.8 for one, (other, value) in found.items())
+    assert all(one in found for one, value in partnered.items() if value == 1)
+    assert len(found) >= 0.99 * len(partnered)
