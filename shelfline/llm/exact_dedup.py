@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.bloom import flag_candidates
 from shelfline.llm.rows import text_of, whole_row
 from shelfline.operators.joins import keep_matches, salted_join
 from shelfline.operators.ordering import first_per_group
@@ -17,11 +18,6 @@ from shelfline.storage.scratch import stash
 
 PREFIX_CHARS = 128
 
-# Surviving groups reach the scan as a Bloom filter, so that the texts need not be shuffled to meet
-# them. It has this many 64-bit cells at most, whatever the corpus, which bounds the broadcast at
-# 64 MB of values. A false hit costs one needless digest and changes no result.
-FILTER_CELLS = 1 << 22
-
 
 def find_exact_duplicates(
     docs: DataFrame, carried: Mapping[str, Column] | None = None, prefix_chars: int = PREFIX_CHARS
@@ -72,25 +68,11 @@ def _digest_survivors(docs: DataFrame, payload: Column, prefix_chars: int) -> Da
     same_length = keep_matches(keys, stash(_shared(keys, "length")), salted_join)
     same_prefix = _shared(same_length, "length", "prefix")
 
-    group = F.xxhash64("length", "prefix")
-    cell = F.pmod(group, F.lit(FILTER_CELLS))
-    bits = _bit(group, 32).bitwiseOR(_bit(group, 40)).bitwiseOR(_bit(group, 48))
-    bloom_filter = stash(same_prefix.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
-
-    survives = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
-    return (
-        docs.select(payload, text_of().alias("content"), *cheap_keys)
-        .join(F.broadcast(bloom_filter), cell == F.col("cell"), "left")
-        .select("row", survives.alias("survives"), F.when(survives, F.unhex(F.sha2("content", 256))).alias("digest"))
-    )
+    # A text that is flagged by mistake costs one needless digest and changes no result.
+    rows = flag_candidates(docs.select(payload, text_of().alias("content"), *cheap_keys), same_prefix, "survives")
+    return rows.select("row", "survives", F.when(F.col("survives"), F.unhex(F.sha2("content", 256))).alias("digest"))
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys that more than one row has."""
     return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-
-
-def _bit(hashed: Column, shift: int) -> Column:
-    """One of 64 bits, chosen by six bits of a hash."""
-    place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
