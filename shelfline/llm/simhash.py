@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfline.llm.batches import over_texts, prepare_workers
+from shelfline.llm.bloom import flag_candidates
 from shelfline.llm.components import EDGES, spanning_edges, with_first_of_component
-from shelfline.llm.rows import repeat_rows, row_key
+from shelfline.llm.rows import repeat_rows, row_key, whole_row
 from shelfline.operators.joins import salted_join
 from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
@@ -62,9 +63,16 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Exactly one row of each group that ``find_near_duplicates`` finds, with all its columns."""
-    keepers = find_near_duplicates(docs, shingle_words, radius).where("kept").select("row_key").distinct()
-    return repeat_rows(docs, row_key("text"), keepers.withColumn("repeats", F.lit(1)))
+    """Exactly one row of each group that ``find_near_duplicates`` finds, with all its columns.
+
+    Only the rows that may have to go are shuffled to meet their verdict.
+    """
+    groups = find_near_duplicates(docs, shingle_words, radius)
+    verdicts = stash(groups.groupBy("row_key", F.col("kept").cast("int").alias("repeats")).count())
+    surplus = verdicts.where(F.col("count") > F.col("repeats")).select("row_key")
+    rows = flag_candidates(docs.select(row_key("text").alias("row_key"), whole_row()), surplus, "may_go")
+    settled = repeat_rows(rows.where("may_go").select("row.*"), row_key("text"), verdicts)
+    return rows.where(~F.col("may_go")).select("row.*").union(settled)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
