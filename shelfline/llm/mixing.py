@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.batches import prepare_workers
 from shelfline.llm.knapsack import fit_budget
-from shelfline.llm.rows import repeat_rows, row_key, word_count
+from shelfline.llm.rows import repeat_rows, row_key, unfold_rows, whole_row, word_count
 from shelfline.operators.ordering import number_rows
 from shelfline.storage.scratch import stash
 
@@ -21,6 +21,10 @@ from shelfline.storage.scratch import stash
 # may be copies of one text. The number is part of the seeded order.
 STRIPES = 512
 
+# The most that the cut-offs of a mix may weigh to be broadcast, and what one weighs besides its source's name.
+BROADCAST_BYTES = 128 << 20
+CUTOFF_BYTES = 256
+
 
 def plan_mix(
     docs: DataFrame,
@@ -48,10 +52,8 @@ def plan_mix(
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and at least one epoch must be allowed")
     prepare_workers(docs.sparkSession)
-    tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint")
-    sized = stash(docs.select(_identity().alias("row_key"), _origin(), tokens.alias("size")))
-    draw = F.xxhash64(F.lit(seed), "row_key")
-    striped = sized.withColumn("stripe", F.pmod(draw, F.lit(STRIPES)))
+    sized = stash(docs.select(_identity().alias("row_key"), _origin(), _tokens(size)))
+    striped = sized.withColumn("place", _place(F.col("row_key"), seed)).select(*sized.columns, "place.*")
 
     length, stripe = ["origin", "size"], ["origin", "size", "stripe"]
     histogram = stash(sized.groupBy(*length).agg(F.count("*").alias("documents")))
@@ -60,7 +62,7 @@ def plan_mix(
     # A length's quota fills its stripes in turn, so a rank within a stripe settles each document.
     earlier = F.sum("count").over(Window.partitionBy(*length).orderBy("stripe")) - F.col("count")
     stripe_quotas = striped.groupBy(*stripe).count().join(quotas, length).withColumn("quota", F.col("quota") - earlier)
-    is_drawn = F.row_number().over(Window.partitionBy(*stripe).orderBy(draw, "row_key")) <= F.col("quota")
+    is_drawn = F.row_number().over(Window.partitionBy(*stripe).orderBy("draw", "row_key")) <= F.col("quota")
     return (
         striped.join(stripe_quotas, stripe)
         .withColumn("repeats", F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0))
@@ -69,8 +71,45 @@ def plan_mix(
     )
 
 
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 1,
+    seed: int = 0,
+    size: Column | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The mix that ``plan_mix`` describes for the same arguments: each document, with all its columns, that often.
+
+    Of one source and length, the documents drawn are those up to some place in the seeded order. These
+    cut-offs do not grow with the number of documents, only with that of sources and lengths. They are
+    sent to the scan, so no text is shuffled, except for a repeated row whose copies a cut-off divides.
+
+    Args:
+        broadcast_bytes: If the cut-offs weigh more, the same mix is made by ``apply_mix``.
+    """
+    plan = stash(plan_mix(docs, weights, budget_share, max_epochs, seed, size))
+    ranked = F.struct("repeats", _place(F.col("row_key"), seed).alias("place"))
+    cutoffs = stash(plan.groupBy(_origin(), "size").agg(F.max(ranked).alias("drawn"), F.min(ranked).alias("left")))
+    last_drawn, first_left, place = F.col("drawn"), F.col("left"), F.col("place")
+    divides = (last_drawn["place"] == first_left["place"]) & (last_drawn["repeats"] > first_left["repeats"])
+
+    weight = F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("origin.source")) + CUTOFF_BYTES))
+    cutoff_bytes, any_divides = cutoffs.agg(weight, F.bool_or(divides)).first()
+    if cutoff_bytes > broadcast_bytes:
+        return apply_mix(docs, plan)
+
+    placed = docs.select(whole_row(), _origin(), _tokens(size), _place(_identity(), seed).alias("place"))
+    rows = placed.join(F.broadcast(cutoffs), ["origin", "size"])
+    is_divided = divides & (place == last_drawn["place"])
+    repeats = F.when(place <= last_drawn["place"], last_drawn["repeats"]).otherwise(first_left["repeats"])
+    mix = unfold_rows(rows.where(~is_divided), repeats)
+    return mix.union(apply_mix(rows.where(is_divided).select("row.*"), plan)) if any_divides else mix
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document, with all its columns, as often as its ``plan_mix`` says."""
+    """Each document, with all its columns, as often as a stored or edited ``plan_mix`` says. Shuffles the texts."""
     return repeat_rows(docs, _identity(), plan.groupBy("row_key").agg(F.sum("repeats").alias("repeats")))
 
 
@@ -84,6 +123,16 @@ def _identity() -> Column:
     return row_key("source", "text")
 
 
+def _tokens(size: Column | None) -> Column:
+    return F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint").alias("size")
+
+
+def _place(identity: Column, seed: int) -> Column:
+    """A document's place in the seeded order, which it can tell by itself."""
+    draw = F.xxhash64(F.lit(seed), identity)
+    return F.struct(F.pmod(draw, F.lit(STRIPES)).alias("stripe"), draw.alias("draw"))
+
+
 def _origin() -> Column:
     """The source in a struct, where null joins with null."""
     return F.struct("source").alias("origin")

@@ -15,7 +15,7 @@ from shelfline.llm.exact_dedup import find_exact_duplicates
 from shelfline.llm.html_extraction import extract_main_text
 from shelfline.llm.language_model import score_corpus
 from shelfline.llm.licenses import scan_licenses
-from shelfline.llm.mixing import cycled_weights, plan_mix
+from shelfline.llm.mixing import cycled_weights, mix_documents, plan_mix
 from shelfline.llm.quality import score_quality, train_quality_model
 from shelfline.llm.rows import is_held_out, text_of
 from shelfline.llm.simhash import find_near_duplicates
@@ -24,6 +24,8 @@ from shelfline.llm.tokenization import encode_documents
 QUALITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 SOURCE_WEIGHTS = (3, 1, 2)
+MIX_BUDGET_SHARE = 1.5
+MIX_EPOCHS = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -89,7 +91,12 @@ def production_quality_model(spark: SparkSession, data_dir: str) -> AttentionMod
 
 def production_mix(docs: DataFrame) -> DataFrame:
     """The plan of a mix of 150% of the words, in which no document appears more than twice."""
-    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), budget_share=1.5, max_epochs=2)
+    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET_SHARE, MIX_EPOCHS)
+
+
+def production_mix_rows(docs: DataFrame) -> DataFrame:
+    """The documents, each as often as ``production_mix`` takes it."""
+    return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET_SHARE, MIX_EPOCHS)
 
 
 def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

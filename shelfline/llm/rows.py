@@ -38,10 +38,14 @@ def row_key(*content: str) -> Column:
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One row of each ``key``, as many times as ``wanted`` says in its one ``(row_key, repeats)`` for it.
 
-    This is the only step at which texts are shuffled, and repeated rows collapse before it.
+    This shuffles the texts, so give it only the rows that need it. Repeated rows collapse before that.
     """
     # A stored key has nullable fields. Left to the join, that cast would cost a second shuffle.
     key = key.cast(wanted.schema["row_key"].dataType)
     rows = docs.select(key.alias("row_key"), whole_row()).dropDuplicates(["row_key"])
-    taken = rows.join(wanted.where(F.col("repeats") > 0), "row_key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
+    return unfold_rows(rows.join(wanted.where(F.col("repeats") > 0), "row_key"), F.col("repeats"))
+
+
+def unfold_rows(rows: DataFrame, repeats: Column) -> DataFrame:
+    """Undo ``whole_row``, giving each row ``repeats`` times."""
+    return rows.select("row", F.explode(F.array_repeat(F.lit(True), repeats.cast("int")))).select("row.*")

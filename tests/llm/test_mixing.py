@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from shelfline.llm.knapsack import fit_budget, nearest_subset_sum
-from shelfline.llm.mixing import apply_mix, cycled_weights, plan_mix
+from shelfline.llm.mixing import apply_mix, cycled_weights, mix_documents, plan_mix
 from shelfline.llm.queries import production_mix, source_mix
+from shelfline.storage.scratch import stash
 from tests.llm.corpora import NO_BROADCASTS, ODD_DOCUMENTS, documents, rows_of, sample_rows, words_of
 from tests.support import bag, settings, values
 
@@ -81,9 +82,30 @@ def test_a_hot_length_is_drawn_by_seed_and_not_by_partitioning(spark):
     assert drawn(1, seed=1) != first
 
 
+def test_cutoffs_give_the_planned_mix_without_shuffling_a_text(spark, capsys):
+    rows = [(number, "word " * (number % 4), [None, "a", "b"][number % 3]) for number in range(3000)]
+    docs, weights = stash(documents(spark, rows)), rows_of(spark, WEIGHTS, [(None, 1.0), ("a", 3.0)])
+    mix = mix_documents(docs, weights, 0.7, max_epochs=2, seed=5)
+    mix.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    planned = dict(values(plan_mix(docs, weights, 0.7, max_epochs=2, seed=5), "doc_id", "repeats"))
+    assert set(planned.values()) == {0, 1, 2}
+    assert Counter(values(mix, "doc_id")) == Counter(planned)
+
+
+def test_a_cutoff_may_divide_a_repeated_row_and_the_broadcast_limit_changes_nothing(spark):
+    docs = stash(documents(spark, [*ODD_DOCUMENTS[:-1], *[(1, "the same row", "hot")] * 40]))
+    weights = rows_of(spark, WEIGHTS, [("hot", 3.0), ("b", 1.0), (None, 1.0)])
+    mix, joined = (mix_documents(docs, weights, max_epochs=2, broadcast_bytes=limit) for limit in (10**6, 0))
+    assert mix.columns == docs.columns
+    assert 0 < values(mix, "doc_id").count(1) < 40
+    assert bag(mix.collect()) == bag(joined.collect())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, production_mix(docs)).isEmpty()
+    assert mix_documents(docs, rows_of(spark, WEIGHTS, [])).isEmpty()
 
 
 @pytest.mark.parametrize("seed", range(10))
