@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import build_session
 from shelfline.llm.exact_dedup import drop_exact_duplicates
-from shelfline.llm.mixing import apply_mix
 from shelfline.llm.quality import drop_low_quality
-from shelfline.llm.queries import production_mix, production_pieces, production_quality_model, read_corpus_table
+from shelfline.llm.queries import production_mix_rows, production_pieces, production_quality_model, read_corpus_table
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.storage.scratch import stash
 
@@ -40,7 +39,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to twice, under its own id, so that each source meets its target. Texts without words go."""
-    return apply_mix(docs, production_mix(docs))
+    return production_mix_rows(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
