@@ -6,6 +6,7 @@ answers, and the answers meet the block again to be summed per document. However
 is, it is thus shuffled once per block.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -16,15 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import offsets_of, prepare_workers, text_chunks
 from shelfline.llm.ppm import ALPHABET, code_lengths, grams_of, grow_trie
 from shelfline.llm.rows import text_of
 from shelfline.session import shuffle_tasks
+from shelfline.storage.folders import read_small_file, write_small_file
 from shelfline.storage.scratch import stash
 
+ORDER = 4
 BLOCK_BYTES = 32 << 20
 KEYS_PER_BATCH = 1 << 16
 SMOOTHING = 0.1
@@ -44,7 +47,7 @@ class LanguageModel:
     words: DataFrame
 
 
-def train_language_model(docs: DataFrame, order: int = 4, block_bytes: int = BLOCK_BYTES) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> LanguageModel:
     """Count every gram and word of every ``text``; nothing is pruned. Repeated rows count each time.
 
     The models see a text as its words, with A-Z lower-cased and one space between them, and an end.
@@ -52,6 +55,19 @@ def train_language_model(docs: DataFrame, order: int = 4, block_bytes: int = BLO
     return _count(_pack(docs.select(F.lit(0).alias("doc_id"), "text"), F.lit(True), block_bytes), order)
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Store a model's tables in a new folder. Its settings go last, so an unfinished one cannot be loaded."""
+    model.grams.write.parquet(f"{folder}/grams")
+    model.words.write.parquet(f"{folder}/words")
+    write_small_file(model.grams.sparkSession, f"{folder}/settings.json", json.dumps({"order": model.order}).encode())
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Open what ``save_language_model`` stored."""
+    order = json.loads(read_small_file(spark, f"{folder}/settings.json"))["order"]
+    return LanguageModel(order, spark.read.parquet(f"{folder}/grams"), spark.read.parquet(f"{folder}/words"))
+
+
 def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score each ``(doc_id, text)``, whole. Returns one row per input row, so none for an empty table.
 
@@ -65,7 +81,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = BL
     return _score(_pack(docs, F.lit(False), block_bytes), model)
 
 
-def score_corpus(docs: DataFrame, trains: Column, order: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_corpus(docs: DataFrame, trains: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``score_documents`` under a model of the rows for which ``trains`` is true, in one scan of the texts."""
     chunks = _pack(docs, trains, block_bytes)
     return _score(chunks, _count(chunks, order))

@@ -1,14 +1,17 @@
 """A quality classifier that reads every passage of a document and learns which of them to attend to."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm.attention import AttentionModel, fit_attention
+from shelfline.llm.attention import AttentionModel, Weights, fit_attention
 from shelfline.llm.batches import offsets_of, over_texts
 from shelfline.llm.passages import PASSAGE, describe_passages
+from shelfline.storage.folders import read_small_file, write_small_file
 from shelfline.storage.scratch import stash
 
 THRESHOLD = 0.3
@@ -61,6 +64,19 @@ def train_quality_model(
     return fit_attention(passages, *np.array(sample, np.int64).reshape(-1, 2).T, steps, seed)
 
 
+def save_quality_model(spark: SparkSession, model: AttentionModel, path: str) -> None:
+    """Store a model as one new NumPy archive, on any file system that Spark can reach."""
+    content = io.BytesIO()
+    np.savez_compressed(content, mean=model.mean, spread=model.spread, **model.weights._asdict())
+    write_small_file(spark, path, content.getvalue())
+
+
+def load_quality_model(spark: SparkSession, path: str) -> AttentionModel:
+    """Read what ``save_quality_model`` stored."""
+    with np.load(io.BytesIO(read_small_file(spark, path))) as arrays:
+        return AttentionModel(Weights(*(arrays[name] for name in Weights._fields)), arrays["mean"], arrays["spread"])
+
+
 def score_quality(docs: DataFrame, model: AttentionModel, threshold: float = THRESHOLD) -> DataFrame:
     """Score each ``(doc_id, text)`` by its whole text and nothing else, without a shuffle.
 
