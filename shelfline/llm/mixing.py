@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import prepare_workers
+from shelfline.llm.batches import over_texts, prepare_workers
 from shelfline.llm.knapsack import fit_budget
-from shelfline.llm.rows import repeat_rows, row_key, unfold_rows, whole_row, word_count
+from shelfline.llm.rows import repeat_rows, row_key, unfold_rows, whole_row
 from shelfline.operators.ordering import number_rows
 from shelfline.storage.scratch import stash
 
@@ -47,12 +47,12 @@ def plan_mix(
         budget_share: The size of the mix, as a share of all tokens.
         max_epochs: The most times that a document is taken. What a source cannot supply for that reason
             is shared among the others by weight.
-        size: A document's number of tokens, by default its words.
+        size: A document's number of tokens, by default its words: the runs of anything but ASCII white space.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and at least one epoch must be allowed")
     prepare_workers(docs.sparkSession)
-    sized = stash(docs.select(_identity().alias("row_key"), _origin(), _tokens(size)))
+    sized = stash(docs.select(_identity().alias("row_key"), _origin(), _tokens(docs, size)))
     striped = sized.withColumn("place", _place(F.col("row_key"), seed)).select(*sized.columns, "place.*")
 
     length, stripe = ["origin", "size"], ["origin", "size", "stripe"]
@@ -100,7 +100,7 @@ def mix_documents(
     if cutoff_bytes > broadcast_bytes:
         return apply_mix(docs, plan)
 
-    placed = docs.select(whole_row(), _origin(), _tokens(size), _place(_identity(), seed).alias("place"))
+    placed = docs.select(whole_row(), _origin(), _tokens(docs, size), _place(_identity(), seed).alias("place"))
     rows = placed.join(F.broadcast(cutoffs), ["origin", "size"])
     is_divided = divides & (place == last_drawn["place"])
     repeats = F.when(place <= last_drawn["place"], last_drawn["repeats"]).otherwise(first_left["repeats"])
@@ -123,8 +123,11 @@ def _identity() -> Column:
     return row_key("source", "text")
 
 
-def _tokens(size: Column | None) -> Column:
-    return F.greatest(word_count() if size is None else size, F.lit(0)).cast("bigint").alias("size")
+def _tokens(docs: DataFrame, size: Column | None) -> Column:
+    if size is None:
+        # Spark's regexp_count makes a string of every match, which costs more than the trip to Python.
+        size = over_texts(docs.sparkSession, lambda texts: pa.array([len(text.split()) for text in texts]), "bigint")
+    return F.greatest(size, F.lit(0)).cast("bigint").alias("size")
 
 
 def _place(identity: Column, seed: int) -> Column:

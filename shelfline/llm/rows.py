@@ -3,20 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space. Python's ``bytes.split`` finds the same words.
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_of(column: str = "text") -> Column:
     """A text column with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def word_count() -> Column:
-    """The number of words in ``text``."""
-    return F.regexp_count(text_of(), F.lit(WORD))
-
-
 def is_held_out(folds: int) -> Column:
     """Whether ``doc_id`` falls into the one fold that models do not learn from. A null id does."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
