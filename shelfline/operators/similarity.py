@@ -1,9 +1,10 @@
-"""Find a similar partner for the sets of words that have one, in work that is linear in their number.
+"""Find a similar partner for the sets of words that have one.
 
 Similarity is Jaccard's: shared words over words that either has. Equal sets are collapsed and always
 find each other. The distinct ones, of whatever length, meet in the buckets of banded MinHash. Only one
-partner per set is wanted, so a bucket of any size is settled by comparing each member with its leader.
-Every pair that is reported has been verified exactly; a set's only partner may rarely be missed.
+partner per set is wanted, so each member first tries its bucket's leader. The sets that are still alone
+then search the whole of their buckets, skipping only those members that cannot be similar enough.
+Every pair that is reported has been verified exactly; a partner is missed only if it shares no bucket.
 """
 
 import math
@@ -12,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import drop_matches, salted_join, skew_join
+from shelfline.operators.joins import drop_matches, keep_matches, salted_join, skew_join
 from shelfline.operators.ordering import first_per_group
 from shelfline.session import shuffle_tasks
 from shelfline.storage.scratch import stash
@@ -29,7 +30,10 @@ def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
     items = items.select("id", F.sort_array(F.array_distinct("words")).alias("words")).where(F.size("words") > 0)
     sets = stash(items.groupBy("words").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = sets.where(F.col("id") != F.col("last_id"))
-    near = _verified(_leader_pairs(stash(_band_entries(sets, threshold)), threshold), sets, threshold)
+    entries = stash(_band_entries(sets, threshold))
+    led = stash(_verified(_leader_pairs(entries, threshold), sets, threshold))
+    settled = led.select("id").union(repeated.select("id"))
+    near = led.union(_verified(_remaining_pairs(entries, sets, settled, threshold), sets, threshold))
     best = first_per_group(drop_matches(near, repeated.select("id")), ["id"], [F.desc("similarity"), "partner_id"])
     return _copies(items, repeated).union(best)
 
@@ -71,6 +75,48 @@ def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("id", "partner_id").distinct()
 
 
+def _remaining_pairs(entries: DataFrame, sets: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair each set that is not settled with every member of its buckets that could be similar enough.
+
+    Two sets have no more in common than either has left from their rarest shared word on. That bound is
+    tried once for all members that agree in it, so a passage that many share does not pair them all.
+    """
+    # The leader has already met the only other member of a bucket of two.
+    crowded = entries.groupBy("bucket").count().where(F.col("count") > 2).select("bucket")
+    open_buckets = keep_matches(crowded, drop_matches(entries, settled).select("bucket"))
+    members = stash(keep_matches(entries, open_buckets))
+    rare_words = _rare_words(keep_matches(sets, members.select("id")), threshold)
+    holders = stash(skew_join(members, rare_words, "id").select("bucket", "word", "id", "size", "rest"))
+
+    partners = holders.toDF("bucket", "word", "partner_id", "partner_size", "partner_rest")
+    kinds = partners.drop("partner_id").distinct()
+    is_possible = _reaches(F.least("rest", "partner_rest"), F.col("size"), F.col("partner_size"), threshold)
+    probes = stash(skew_join(drop_matches(holders, settled), kinds, ["bucket", "word"]).where(is_possible))
+    pairs = salted_join(probes, partners, kinds.columns, right_may_be_hot=True)
+    return pairs.where(F.col("id") != F.col("partner_id")).select("id", "partner_id").distinct()
+
+
+def _rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(id, word, rest)`` for the words that could be the rarest that a set shares with a partner.
+
+    ``rest`` counts the word and the set's commoner ones.
+    """
+    words = sets.select("id", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
+    shared = words.groupBy("word").count().where(F.col("count") > 1)
+    ranked = (
+        skew_join(words, shared, "word")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False)["word"].alias("ranked"))
+    )
+    return (
+        skew_join(ranked, sets.select("id", F.size("words").alias("size")), "id")
+        .select("id", "size", F.posexplode("ranked").alias("commoner", "word"))
+        .withColumn("rest", F.col("commoner") + 1)
+        .where(_reaches(F.col("rest"), F.col("rest"), F.col("size"), threshold))
+        .select("id", "word", "rest")
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that really are similar, in both directions, with their ``similarity``."""
     words = sets.select("id", "words")

@@ -64,6 +64,16 @@ def test_long_descriptions_from_a_small_vocabulary_are_not_paired(spark, growth)
     assert growth(search, 500) < 2.2
 
 
+def test_descriptions_that_only_share_a_passage_are_not_paired(spark, growth):
+    def search(styles):
+        passage = [f"s{number}" for number in range(39)]
+        descriptions = [passage + [f"o{style}-{number}" for number in range(6)] for style in range(styles)]
+        items = frame(spark, "id bigint, words array<string>", enumerate(descriptions))
+        assert values(find_partners(items, Fraction(4, 5))) == []
+
+    assert growth(search, 500) < 2.2
+
+
 def test_mistyped_descriptions_of_one_code_find_their_master_through_an_index(spark, growth):
     def search(styles):
         chance = random.Random(2)

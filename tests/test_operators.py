@@ -176,3 +176,15 @@ def test_long_sets_find_each_other_behind_an_unrelated_leader(spark, size):
 
     found = find_partners(frame(spark, "id bigint, words array<string>", items), Fraction(4, 5))
     assert values(found.where("id < 3")) == [(1, 2, 0.8), (2, 1, 0.8)]
+
+
+@pytest.mark.parametrize(("shared", "own"), [(15, 3), (39, 6)])
+def test_partners_are_found_among_thousands_that_share_a_passage(spark, shared, own):
+    """Each set has one partner, right at the threshold, and is nearly as similar to all the others."""
+    passage, apart = [f"s{number}" for number in range(shared)], (shared + own) // 9
+    items = [
+        (key, passage + [f"o{key}-{n}" if n < apart else f"p{key // 2}-{n}" for n in range(own)]) for key in range(4000)
+    ]
+    found = values(find_partners(frame(spark, "id bigint, words array<string>", items), Fraction(4, 5)))
+    assert all(other == one ^ 1 and similarity == 0.8 for one, other, similarity in found)
+    assert len(found) >= 0.995 * len(items)
