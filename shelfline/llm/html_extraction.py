@@ -3,6 +3,8 @@
 No task sees a whole host. Pages of one shape are merged where they are read; a host's shapes are
 then aligned in several lanes, and the lanes with each other. Both steps go in an order that depends
 on the pages alone, so the wrappers are the same however the table is partitioned.
+
+A wrapper keeps every term. Where a host's grows large, each of its layouts gets a smaller one as well.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,32 +19,43 @@ from xxhash import xxh64_intdigest
 
 from shelfline.llm.batches import prepare_workers
 from shelfline.llm.html_tokens import Tag, Text, tokenize
-from shelfline.llm.main_content import article_tokens
+from shelfline.llm.main_content import TEMPLATE_PAGES, article_tokens
 from shelfline.llm.rows import text_of
-from shelfline.llm.wrappers import Term, as_evidence, expression, from_json, merge, page_wrapper, pruned, to_json
-from shelfline.operators.joins import salted_join
+from shelfline.llm.wrappers import (
+    Term,
+    as_evidence,
+    descendants,
+    expression,
+    from_json,
+    merge,
+    page_wrapper,
+    skeleton,
+    to_json,
+)
+from shelfline.operators.joins import flag_matches, keep_matches, salted_join
 from shelfline.storage.scratch import stash
 
 LANES = 256
 MAX_TERMS = 1000
 SHAPES_IN_MEMORY = 2000
-SHAPES = "host string, shape bigint, wrapper string"
+SHAPES = "host string, layout bigint, shape bigint, pages bigint, terms bigint, wrapper string"
+ANY_LAYOUT = -1
 
 _cached_wrapper = lru_cache(maxsize=256)(from_json)
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """``(host, wrapper)`` for the hosts of ``(url, html)`` rows, with the wrapper as JSON.
+    """``(host, layout, wrapper)`` for the hosts of ``(url, html)`` rows, with the wrapper as JSON.
+
+    Every host has a wrapper of all its pages, under ``ANY_LAYOUT``.
 
     Args:
-        max_terms: Beyond this size a wrapper forgets its rarest terms. No text is lost by that: what
-            a wrapper does not cover is judged by the page itself.
+        max_terms: A host whose wrapper is larger also gets one for each layout that has enough pages to
+            show its template, which is quicker to match. Its other pages use the whole host's.
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(_host(), _html()).where(F.isnotnull("host"))
-    shapes = hosted.mapInArrow(_merge_equal_shapes, SHAPES)
-    lanes = _align_groups(shapes.withColumn("lane", F.col("shape") % LANES), ["host", "lane"], max_terms)
-    return stash(_align_groups(lanes, ["host"], max_terms).drop("shape"))
+    return _wrappers(stash(hosted.mapInArrow(_merge_equal_shapes, SHAPES)), max_terms)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -63,9 +76,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         texts = (main_text(html.as_py(), stored.as_py()) for html, stored in zip(htmls, stored_wrappers))
         return pa.array(texts, pa.string())
 
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     return (
-        salted_join(pages.select("page_id", "url", _host(), _html()), wrappers, "host", "left")
+        _with_wrappers(pages.select("page_id", "url", _host(), _html()), wrappers)
         .select("page_id", "url", extract("html", "wrapper").alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
@@ -92,13 +105,48 @@ def _tokens(html: bytes) -> list[Tag | Text]:
     return list(tokenize(html.decode(errors="replace")))
 
 
+def _layout(page: Term) -> int:
+    return xxh64_intdigest(" ".join(map(".".join, skeleton(page))).encode()) >> 1
+
+
+def _any_layout(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("layout", F.lit(ANY_LAYOUT).cast("bigint"))
+
+
+def _wrappers(shapes: DataFrame, max_terms: int) -> DataFrame:
+    wrappers = stash(_align_layouts(_any_layout(shapes)))
+    oversized = wrappers.where(F.col("terms") > max_terms).select("host")
+    if not oversized.isEmpty():
+        layouts = _align_layouts(keep_matches(shapes, oversized, salted_join))
+        wrappers = wrappers.union(stash(layouts.where(F.col("pages") >= TEMPLATE_PAGES)))
+    return wrappers.select("host", "layout", "wrapper")
+
+
+def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Give each page the ``wrapper`` of its layout if there is one, else that of its host."""
+
+    @F.arrow_udf("bigint")
+    def layout_of(htmls: pa.Array) -> pa.Array:
+        return pa.array((_layout(page_wrapper(_tokens(html.as_py() or b""))) for html in htmls), pa.int64())
+
+    wrappers = (wrappers if "layout" in wrappers.columns else _any_layout(wrappers)).select("host", "layout", "wrapper")
+    layouts = wrappers.where(F.col("layout") != ANY_LAYOUT).select("host", "layout")
+    keyed = _any_layout(pages)
+    if not layouts.isEmpty():
+        split = flag_matches(pages, layouts.select("host"), "is_split")
+        laid_out = split.withColumn("layout", layout_of(F.when(F.col("is_split"), F.col("html"))))
+        layout = F.when(F.col("is_known"), F.col("layout")).otherwise(ANY_LAYOUT)
+        keyed = flag_matches(laid_out, layouts, "is_known").select(*pages.columns, layout.alias("layout"))
+    return salted_join(keyed, wrappers, ["host", "layout"], "left").drop("layout")
+
+
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merging pages with one expression only adds up their evidence, so their order does not matter."""
-    shapes: dict[tuple[str, int], Term] = {}
+    shapes: dict[tuple[str, int, int], Term] = {}
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page = as_evidence(page_wrapper(_tokens(html.as_py())))
-            key = host, xxh64_intdigest(expression(page).encode()) >> 1
+            key = host, _layout(page), xxh64_intdigest(expression(page).encode()) >> 1
             shapes[key] = merge(shapes[key], page) if key in shapes else page
             if len(shapes) == SHAPES_IN_MEMORY:
                 yield _as_batch(shapes)
@@ -107,25 +155,39 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield _as_batch(shapes)
 
 
-def _align_groups(shapes: DataFrame, keys: Sequence[str], max_terms: int) -> DataFrame:
+def _align_layouts(shapes: DataFrame) -> DataFrame:
+    lanes = _align_groups(shapes.withColumn("lane", F.col("shape") % LANES), ["host", "layout", "lane"])
+    return _align_groups(lanes, ["host", "layout"])
+
+
+def _align_groups(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One wrapper per key, numbered by its first shape. A group streams through its task."""
     in_order = shapes.repartition(*keys).sortWithinPartitions(*keys, "shape")
-    return in_order.mapInArrow(partial(_align_sorted, keys=keys, max_terms=max_terms), SHAPES)
+    return in_order.mapInArrow(partial(_align_sorted, keys=keys), SHAPES)
 
 
-def _align_sorted(batches: Iterator[pa.RecordBatch], keys: Sequence[str], max_terms: int) -> Iterator[pa.RecordBatch]:
+def _align_sorted(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, group in groupby(rows, itemgetter(*keys)):
         shapes = (
             (key, reduce(merge, (from_json(row["wrapper"]) for row in equal)))
-            for key, equal in groupby(group, itemgetter("host", "shape"))
+            for key, equal in groupby(group, itemgetter("host", "layout", "shape"))
         )
         first_key, wrapper = next(shapes)
         for _, shape in shapes:
-            wrapper = merge(pruned(wrapper, max_terms), shape)
-        yield _as_batch({first_key: pruned(wrapper, max_terms)})
-
-
-def _as_batch(shapes: dict[tuple[str, int], Term]) -> pa.RecordBatch:
-    hosts, numbers = zip(*shapes)
-    return pa.record_batch({"host": hosts, "shape": numbers, "wrapper": [*map(to_json, shapes.values())]})
+            wrapper = merge(wrapper, shape)
+        yield _as_batch({first_key: wrapper})
+
+
+def _as_batch(shapes: dict[tuple[str, int, int], Term]) -> pa.RecordBatch:
+    hosts, layouts, numbers = zip(*shapes)
+    return pa.record_batch(
+        {
+            "host": hosts,
+            "layout": layouts,
+            "shape": numbers,
+            "pages": [wrapper.pages for wrapper in shapes.values()],
+            "terms": [sum(1 for _ in descendants(wrapper)) for wrapper in shapes.values()],
+            "wrapper": [*map(to_json, shapes.values())],
+        }
+    )

@@ -10,6 +10,7 @@ itself, and ``merge`` generalises two wrappers by aligning them and resolving ea
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-from shelfline.llm.html_tokens import END, Tag, Text
+from shelfline.llm.html_tokens import ARTICLE, END, Tag, Text
 
 ROOT, TEXT, LINKS = Tag("#page"), Tag("#text"), Tag("#links")
 GROUP = "#group"
@@ -97,15 +98,10 @@ def descendants(term: Term) -> Iterator[Term]:
         pending += term.children
 
 
-def pruned(wrapper: Term, max_terms: int) -> Term:
-    """The wrapper without its rarest terms, if it has more than ``max_terms``."""
-    support = sorted((term.pages for term in descendants(wrapper)), reverse=True)
-
-    def common_part(term: Term) -> Term:
-        kept = (child for child in term.children if child.pages > support[max_terms])
-        return term._replace(children=tuple(map(common_part, kept)))
-
-    return common_part(wrapper) if len(support) > max_terms else wrapper
+def skeleton(page: Term) -> list[Tag]:
+    """A page's outermost tags, down to the first that stand side by side, or to its article."""
+    tags = [child.tag for child in page.children]
+    return tags + skeleton(page.children[0]) if len(tags) == 1 and tags[0].cue != ARTICLE else tags
 
 
 def as_evidence(page: Term) -> Term:
@@ -197,9 +193,10 @@ def _align(ours: tuple[Term, ...], theirs: tuple[Term, ...]) -> tuple[Term, ...]
     if [term.tag for term in ours] == [term.tag for term in theirs]:
         return tuple(map(merge, ours, theirs))
     bodies = _bodies(ours) | _bodies(theirs)
+    ours, theirs = _grouped(ours, bodies), _grouped(theirs, bodies)
     aligned: list[Term] = []
     was_surplus = False
-    for pair in _pair_up(_grouped(ours, bodies), _grouped(theirs, bodies), [_opening, lambda term: term.tag]):
+    for pair in _pair_strays([*_pair_up(ours, theirs, [_opening, lambda term: term.tag])], theirs):
         is_surplus = len(pair) == 1
         term = pair[0]._replace(optional=True) if is_surplus else merge(*pair)
         if aligned and (is_surplus or was_surplus) and _kind(aligned[-1]) == _kind(term):
@@ -211,6 +208,24 @@ def _align(ours: tuple[Term, ...], theirs: tuple[Term, ...]) -> tuple[Term, ...]
     return tuple(aligned)
 
 
+def _pair_strays(pairs: list[tuple[Term, ...]], theirs: Sequence[Term]) -> Iterator[tuple[Term, ...]]:
+    """Also pair the named terms that both sides have in different places, if one of them is optional.
+
+    Terms of different layouts stand in whatever order they were met. Left apart, they would split their evidence.
+    """
+    their_terms = set(map(id, theirs))
+    strays: dict[Tag, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+    for place, (term, *partner) in enumerate(pairs):
+        if term.tag.style and not partner:
+            strays[term.tag][id(term) in their_terms].append(place)
+    for our_places, their_places in strays.values():
+        for our_place, their_place in zip(our_places, their_places):
+            pair = pairs[our_place] + pairs[their_place]
+            if any(term.optional for term in pair):
+                pairs[our_place], pairs[their_place] = pair, ()
+    return filter(None, pairs)
+
+
 def _pair_up(
     ours: Sequence[Term], theirs: Sequence[Term], keys: Sequence[Callable[[Term], Hashable]]
 ) -> Iterator[tuple[Term, ...]]:

@@ -10,7 +10,7 @@ import pytest
 from shelfline.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from shelfline.llm.html_tokens import tokenize
 from shelfline.llm.queries import page_main_texts
-from shelfline.llm.wrappers import as_evidence, descendants, expression, merge, page_wrapper, pruned, to_json
+from shelfline.llm.wrappers import as_evidence, descendants, expression, from_json, merge, page_wrapper, to_json
 from tests.llm.corpora import NO_BROADCASTS, prose, rows_of, sample_rows
 from tests.support import bag, settings, values
 
@@ -59,6 +59,16 @@ def wrapper_of(*pages):
     return reduce(merge, (as_evidence(page_wrapper(tokenize(content))) for content in pages))
 
 
+def one_host(spark, made):
+    return rows_of(spark, PAGES, [(n, f"https://example.com/{n}", content) for n, (content, _) in enumerate(made)])
+
+
+def count_wrong(spark, made, wrappers=None):
+    """How many of one host's pages do not give their main text."""
+    found = values(extract_main_text(one_host(spark, made), wrappers), "page_id", "text")
+    return sum(text != expected for (_, text), (_, expected) in zip(found, made, strict=True))
+
+
 @pytest.mark.parametrize(
     ("pages", "expected"),
     [
@@ -94,11 +104,31 @@ def test_copies_of_one_page_are_not_taken_for_template():
     assert main_text(content.encode(), to_json(wrapper_of(*[content] * 5))) == text
 
 
-def test_a_pruned_wrapper_loses_no_text():
+def test_an_oversized_wrapper_loses_neither_terms_nor_text(spark):
     pages = [f'<article><h1>t{n}</h1><p class="{"x" * n}">own {n}</p></article>' for n in range(1, 30)]
-    small = pruned(wrapper_of(*pages), 10)
-    assert len(list(descendants(small))) <= 10
-    assert main_text(pages[6].encode(), to_json(small)) == "t7 own 7"
+    made = [(content, f"t{n} own {n}") for n, content in enumerate(pages, 1)]
+    wrappers = infer_wrappers(one_host(spark, made), max_terms=10)
+    for stored in values(wrappers.select("wrapper")):
+        assert sum(term.tag.name == "p" for term in descendants(from_json(stored))) == len(pages)
+    assert count_wrong(spark, made, wrappers) == 0
+
+
+def test_a_template_of_over_a_thousand_terms_is_recognised(spark):
+    links = "".join(f'<div class="k{n // 30}k{n % 30}"><a href="/{n}">Link {n}</a></div>' for n in range(600))
+    made = [(content + links, text) for content, text in (page("opaque", seed) for seed in range(12))]
+    assert count_wrong(spark, made) == 0
+
+
+@pytest.mark.parametrize("frame", ["{0}", "<nav>Home</nav><div>{0}</div>", '{0}<div class="u{1}u{2}"></div>'])
+def test_rare_layouts_of_a_large_host_keep_their_evidence(spark, frame):
+    """Each layout has a skeleton of its own, or all have the same, or no two pages have."""
+    made = []
+    for layout in range(60):
+        for number in range(8 if layout < 20 else 4):
+            content, text = page("opaque", len(made))
+            made.append((frame.format(content.replace('class="x', f'class="l{layout}x'), layout, number), text))
+    with settings(spark, NO_BROADCASTS):
+        assert count_wrong(spark, made) == 0
 
 
 @pytest.mark.parametrize(
