@@ -1,8 +1,8 @@
 """Extract the main text of web pages with a wrapper inferred from all pages of each host.
 
-No task sees a whole host. Pages of one shape are merged where they are read; a host's shapes are
-then aligned in several lanes, and the lanes with each other. Both steps go in an order that depends
-on the pages alone, so the wrappers are the same however the table is partitioned.
+No task sees a whole host. The copies of an article become one page, and pages of one shape are merged;
+a host's shapes are then aligned in several lanes, and the lanes with each other. All steps go in an order
+that depends on the pages alone, so the wrappers are the same however the table is partitioned.
 
 A wrapper keeps every term. Where a host's grows large, each of its layouts gets a smaller one as well.
 """
@@ -15,11 +15,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_intdigest, xxh128_hexdigest
 
 from shelfline.llm.batches import prepare_workers
 from shelfline.llm.html_tokens import Tag, Text, tokenize
-from shelfline.llm.main_content import TEMPLATE_PAGES, article_tokens
+from shelfline.llm.main_content import TEMPLATE_PAGES, article_tokens, candidate_tokens
 from shelfline.llm.rows import text_of
 from shelfline.llm.wrappers import (
     Term,
@@ -32,12 +32,13 @@ from shelfline.llm.wrappers import (
     skeleton,
     to_json,
 )
-from shelfline.operators.joins import flag_matches, keep_matches, salted_join
+from shelfline.operators.joins import drop_matches, flag_matches, keep_matches, salted_join
 from shelfline.storage.scratch import stash
 
 LANES = 256
 MAX_TERMS = 1000
 SHAPES_IN_MEMORY = 2000
+EVIDENCE = "host string, layout bigint, article string, shape bigint, is_sure boolean, wrapper string"
 SHAPES = "host string, layout bigint, shape bigint, pages bigint, terms bigint, wrapper string"
 ANY_LAYOUT = -1
 
@@ -47,7 +48,8 @@ _cached_wrapper = lru_cache(maxsize=256)(from_json)
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """``(host, layout, wrapper)`` for the hosts of ``(url, html)`` rows, with the wrapper as JSON.
 
-    Every host has a wrapper of all its pages, under ``ANY_LAYOUT``.
+    Every host has a wrapper of all its pages, under ``ANY_LAYOUT``. Pages with the same article text count
+    as one, whatever stands around it.
 
     Args:
         max_terms: A host whose wrapper is larger also gets one for each layout that has enough pages to
@@ -55,7 +57,15 @@ def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select(_host(), _html()).where(F.isnotnull("host"))
-    return _wrappers(stash(hosted.mapInArrow(_merge_equal_shapes, SHAPES)), max_terms)
+    evidence = _evidence(hosted.withColumn("wrapper", F.lit(None).cast("string")))
+    wrappers = _wrappers(evidence, max_terms)
+    unsure = evidence.where(~F.col("is_sure")).select("host")
+    if unsure.isEmpty():
+        return wrappers
+    # Where markup does not set the article apart, it takes a wrapper to tell copies with different adverts.
+    unsure = stash(unsure.distinct())
+    evidence = _evidence(_with_wrappers(keep_matches(hosted, unsure, salted_join), wrappers))
+    return stash(drop_matches(wrappers, unsure).union(_wrappers(evidence, max_terms)))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -64,7 +74,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Returns one row per input row, so none for an empty table: ``page_id``, ``url``, ``text`` (the blocks
     in page order, joined by a space) and ``n_chars``. Pages of any length or depth are read whole, and
     null or empty HTML gives an empty text. A page whose URL is null or has no host is judged by itself.
-    Ids are only carried along. Repeated rows each count as a page of their host.
+    Ids are only carried along. Copies of an article each get a row, but count once as evidence of a template.
 
     Args:
         wrappers: The result of ``infer_wrappers`` for an earlier crawl; by default, for these pages.
@@ -87,11 +97,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def main_text(html: bytes, stored_wrapper: str | None = None) -> str:
     """Match one page against its host's wrapper and join the texts of the article's slots."""
     tokens = _tokens(html)
-    page = page_wrapper(tokens)
-    matched = merge(_cached_wrapper(stored_wrapper), page) if stored_wrapper else page
+    matched = _matched(page_wrapper(tokens), stored_wrapper)
     return " ".join(tokens[place].content for place in article_tokens(matched))
 
 
+def _matched(page: Term, stored_wrapper: str | None) -> Term:
+    return merge(_cached_wrapper(stored_wrapper), page) if stored_wrapper else page
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
     return F.nullif(F.lower(host), F.lit("")).alias("host")
@@ -109,15 +122,46 @@ def _layout(page: Term) -> int:
     return xxh64_intdigest(" ".join(map(".".join, skeleton(page))).encode()) >> 1
 
 
+def _shape(page: Term) -> int:
+    return xxh64_intdigest(expression(page).encode()) >> 1
+
+
 def _any_layout(rows: DataFrame) -> DataFrame:
     return rows.withColumn("layout", F.lit(ANY_LAYOUT).cast("bigint"))
 
 
-def _wrappers(shapes: DataFrame, max_terms: int) -> DataFrame:
-    wrappers = stash(_align_layouts(_any_layout(shapes)))
+def _evidence(pages: DataFrame) -> DataFrame:
+    """One page's wrapper for each shape that an article has among ``(host, html, wrapper)`` rows."""
+    described = pages.mapInArrow(_describe_pages, EVIDENCE).groupBy("host", "layout", "article", "shape")
+    return stash(described.agg(F.bool_and("is_sure").alias("is_sure"), F.min("wrapper").alias("wrapper")))
+
+
+def _describe_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield pa.RecordBatch.from_pylist([_describe(**row) for row in batch.to_pylist()])
+
+
+def _describe(host: str, html: bytes, wrapper: str | None) -> dict:
+    """Without a wrapper, the digest covers all that may be the article, so that different ones stay apart."""
+    tokens = _tokens(html)
+    page = page_wrapper(tokens)
+    likely = set(article_tokens(_matched(page, wrapper), keep_template=True))
+    possible = likely if wrapper else likely | candidate_tokens(page)
+    return {
+        "host": host,
+        "layout": _layout(page),
+        "article": xxh128_hexdigest(" ".join(tokens[place].content for place in sorted(possible)).encode()),
+        "shape": _shape(page),
+        "is_sure": possible == likely,
+        "wrapper": to_json(as_evidence(page)),
+    }
+
+
+def _wrappers(evidence: DataFrame, max_terms: int) -> DataFrame:
+    wrappers = stash(_align_layouts(_any_layout(evidence)))
     oversized = wrappers.where(F.col("terms") > max_terms).select("host")
     if not oversized.isEmpty():
-        layouts = _align_layouts(keep_matches(shapes, oversized, salted_join))
+        layouts = _align_layouts(keep_matches(evidence, oversized, salted_join))
         wrappers = wrappers.union(stash(layouts.where(F.col("pages") >= TEMPLATE_PAGES)))
     return wrappers.select("host", "layout", "wrapper")
 
@@ -143,19 +187,22 @@ def _with_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merging pages with one expression only adds up their evidence, so their order does not matter."""
     shapes: dict[tuple[str, int, int], Term] = {}
-    for batch in batches:
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            page = as_evidence(page_wrapper(_tokens(html.as_py())))
-            key = host, _layout(page), xxh64_intdigest(expression(page).encode()) >> 1
-            shapes[key] = merge(shapes[key], page) if key in shapes else page
-            if len(shapes) == SHAPES_IN_MEMORY:
-                yield _as_batch(shapes)
-                shapes = {}
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (host, layout, _), copies in groupby(rows, itemgetter("host", "layout", "article")):
+        # Every term of any copy is kept, and counts one page.
+        page = reduce(lambda *pair: as_evidence(merge(*pair)), (from_json(row["wrapper"]) for row in copies))
+        key = host, layout, _shape(page)
+        shapes[key] = merge(shapes[key], page) if key in shapes else page
+        if len(shapes) == SHAPES_IN_MEMORY:
+            yield _as_batch(shapes)
+            shapes = {}
     if shapes:
         yield _as_batch(shapes)
 
 
-def _align_layouts(shapes: DataFrame) -> DataFrame:
+def _align_layouts(evidence: DataFrame) -> DataFrame:
+    keys = ["host", "layout", "article"]
+    shapes = evidence.repartition(*keys).sortWithinPartitions(*keys, "shape").mapInArrow(_merge_equal_shapes, SHAPES)
     lanes = _align_groups(shapes.withColumn("lane", F.col("shape") % LANES), ["host", "layout", "lane"])
     return _align_groups(lanes, ["host", "layout"])
 

@@ -13,18 +13,22 @@ from shelfline.llm.wrappers import GROUP, LINKS, TEXT, Term, descendants
 PARAGRAPHS = {"p", "pre", "blockquote", *HEADINGS}
 # Elements that, without a headline of their own, are a part of an article rather than the whole of one.
 PARTS = {"section", "figure", "figcaption", "ul", "ol", "li", "dl", "dt", "dd"}
-# Text that was the same on this many pages is the template's, even within the article.
+# Text that was the same beside this many different articles is the template's, even within the article.
 TEMPLATE_PAGES = 3
 HEADLINE_BONUS = 4
 
 Path = tuple[Term, ...]
 
 
-def article_tokens(page: Term) -> list[int]:
-    """The places of the article's texts in a page's token stream, given the page merged with its wrapper."""
+def article_tokens(page: Term, keep_template: bool = False) -> list[int]:
+    """The places of the article's texts in a page's token stream, given the page merged with its wrapper.
+
+    Args:
+        keep_template: Include the texts within the article that seem to be the template's.
+    """
     paths = list(_elements((page,)))
     path = _widened(max(paths, key=_merit))
-    template_pages = max(TEMPLATE_PAGES, path[-1].pages / 2)
+    template_pages = float("inf") if keep_template else max(TEMPLATE_PAGES, path[-1].pages / 2)
     # Where most of the article never changes, the pages are copies of one article.
     if sum(term.chars if _is_fixed(term, template_pages) else -term.chars for term in descendants(path[-1])) > 0:
         template_pages = float("inf")
@@ -34,6 +38,13 @@ def article_tokens(page: Term) -> list[int]:
     return tokens
 
 
+def candidate_tokens(page: Term) -> set[int]:
+    """The places of the texts that may be a page's article: those that its markup points to, or else all."""
+    elements = (path[-1] for path in _elements((page,)))
+    marked = [element for element in elements if element.tag.cue in (ARTICLE, MAIN) and not element.repeated]
+    return {token for element in marked or [page] for token in _content(element, float("inf"))}
+
+
 def _opening_lines(paths: list[Path], before: int) -> list[int]:
     """The last headline before an article's body, and any paragraphs beside it that lead up to the body."""
     headlines = [

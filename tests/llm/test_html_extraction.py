@@ -104,6 +104,28 @@ def test_copies_of_one_page_are_not_taken_for_template():
     assert main_text(content.encode(), to_json(wrapper_of(*[content] * 5))) == text
 
 
+@pytest.mark.parametrize("adverts", [1, 20])
+@pytest.mark.parametrize("layout", ["semantic", "named", "opaque"])
+def test_copies_that_outnumber_the_other_pages_keep_their_text(spark, layout, adverts):
+    """Only the copied article has a quotation, a list and code. The adverts beside its copies may differ."""
+    made, fixed = [], prose(400, 5)
+    for number, article in enumerate([0] * 17 + [1, 2, 3]):
+        title, lead, advert = prose(5, article), prose(60, article + 10), prose(12, 1000 + number % adverts)
+        body = f"<p>{lead}</p>" + ("" if article else "<blockquote>quote</blockquote><ul><li>item</ul><pre>code</pre>")
+        content = LAYOUTS[layout].format(title=title, body=body, advert=advert, fixed=fixed, menu="", comments="")
+        made.append((content, f"{title} {lead}" + ("" if article else " quote item code")))
+    assert count_wrong(spark, made) == 0
+
+
+def test_three_copies_beside_one_other_article_keep_their_quotation(spark):
+    copy = "<article><h1>A</h1><p>long text</p><blockquote>quote</blockquote></article>", "A long text quote"
+    assert count_wrong(spark, [copy] * 3 + [("<article><h1>B</h1><p>other text</p></article>", "B other text")]) == 0
+
+
+def test_articles_that_appear_in_two_layouts_are_evidence_for_both(spark):
+    assert count_wrong(spark, [page(layout, seed) for layout in ("semantic", "opaque") for seed in range(8)]) == 0
+
+
 def test_an_oversized_wrapper_loses_neither_terms_nor_text(spark):
     pages = [f'<article><h1>t{n}</h1><p class="{"x" * n}">own {n}</p></article>' for n in range(1, 30)]
     made = [(content, f"t{n} own {n}") for n, content in enumerate(pages, 1)]
