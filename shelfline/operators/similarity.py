@@ -30,7 +30,8 @@ def find_partners(items: DataFrame, threshold: Fraction) -> DataFrame:
     items = items.select("id", F.sort_array(F.array_distinct("words")).alias("words")).where(F.size("words") > 0)
     sets = stash(items.groupBy("words").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = sets.where(F.col("id") != F.col("last_id"))
-    entries = stash(_band_entries(sets, threshold))
+    all_entries = stash(_band_entries(sets, threshold))
+    entries = stash(_shared_entries(all_entries))
     led = stash(_verified(_leader_pairs(entries, threshold), sets, threshold))
     settled = led.select("id").union(repeated.select("id"))
     near = led.union(_verified(_remaining_pairs(entries, sets, settled, threshold), sets, threshold))
@@ -61,8 +62,11 @@ def _band_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each entry with the smallest set in its bucket, which has the least besides what they share."""
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """The entries that share a bucket, with its number of ``members`` and its leader ``(partner_id, least_size)``.
+
+    An entry that is alone in its bucket pairs with nothing, so no later step needs to shuffle it.
+    """
     # One number rather than a struct, so that this largest step is a hash aggregate and not a sort.
     rank = F.col("size").cast("bigint") * 2**32 + F.hash("id", "bucket")
     leaders = (
@@ -70,8 +74,13 @@ def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.min_by("id", rank).alias("partner_id"), F.min("size").alias("least_size"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
+    return skew_join(entries, leaders, "bucket")
+
+
+def _leader_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair each entry with the smallest set in its bucket, which has the least besides what they share."""
     is_possible = _reaches(F.col("least_size"), F.col("least_size"), F.col("size"), threshold)
-    pairs = skew_join(entries, leaders, "bucket").where((F.col("id") != F.col("partner_id")) & is_possible)
+    pairs = entries.where((F.col("id") != F.col("partner_id")) & is_possible)
     return pairs.select("id", "partner_id").distinct()
 
 
@@ -82,9 +91,9 @@ def _remaining_pairs(entries: DataFrame, sets: DataFrame, settled: DataFrame, th
     tried once for all members that agree in it, so a passage that many share does not pair them all.
     """
     # The leader has already met the only other member of a bucket of two.
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > 2).select("bucket")
-    open_buckets = keep_matches(crowded, drop_matches(entries, settled).select("bucket"))
-    members = stash(keep_matches(entries, open_buckets))
+    crowded = entries.where(F.col("members") > 2).select("bucket", "id", "size")
+    open_buckets = drop_matches(crowded, settled).select("bucket")
+    members = stash(keep_matches(crowded, open_buckets))
     rare_words = _rare_words(keep_matches(sets, members.select("id")), threshold)
     holders = stash(skew_join(members, rare_words, "id").select("bucket", "word", "id", "size", "rest"))
 
