@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,6 +32,7 @@ class DatabaseSettings:
         tables: The database's name for each relation that it calls something else.
         split_columns: Other numeric columns to divide a relation by, where its default is skewed.
         connections: The most connections that one read opens.
+        shards: The databases that each hold part of a relation, by the names that replace ``{shard}`` in ``url``.
     """
 
     url: str = field(repr=False)
@@ -39,6 +41,7 @@ class DatabaseSettings:
     tables: Mapping[str, str] = field(default_factory=dict)
     split_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    shards: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def from_file(cls, path: str | Path) -> DatabaseSettings:
@@ -47,18 +50,12 @@ class DatabaseSettings:
 
 
 def read_relation(spark: SparkSession, settings: DatabaseSettings, relation: str) -> DataFrame:
-    """Read one POS relation, divided by ranges of its id. Filters and projections are pushed down."""
-    table = settings.tables.get(relation, relation)
-    column = settings.split_columns.get(relation, SPLIT_COLUMNS[relation])
-    bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-    lowest, highest = _reader(spark, settings).option("query", bounds).load().collect()[0]
-
-    reader = _reader(spark, settings).option("dbtable", table)
-    if lowest is not None:
-        reader = reader.options(
-            partitionColumn=column, lowerBound=int(lowest), upperBound=int(highest), numPartitions=settings.connections
-        )
-    return conform(reader.load(), relation)
+    """Read one POS relation, divided by shards and ranges of its id. Filters and projections are pushed down."""
+    urls = [settings.url.replace("{shard}", shard) for shard in settings.shards.get(relation, ())] or [settings.url]
+    share = max(1, settings.connections // len(urls))
+    parts = (_read_ranges(spark, replace(settings, url=url, connections=share), relation) for url in urls)
+    rows = conform(reduce(DataFrame.unionByName, parts), relation)
+    return rows.coalesce(settings.connections) if len(urls) > settings.connections else rows
 
 
 def fetch(
@@ -81,6 +78,22 @@ def fetch_for_extract(spark: SparkSession, settings: DatabaseSettings, rules: Ru
     return [tickets, stash(read_relation(spark, settings, "styles").select("style_id", "status_finish")), codes]
 
 
+def _read_ranges(spark: SparkSession, settings: DatabaseSettings, relation: str) -> DataFrame:
+    table = settings.tables.get(relation, relation)
+    reader = _reader(spark, settings).option("dbtable", table)
+    if settings.connections == 1:
+        return reader.load()
+
+    column = settings.split_columns.get(relation, SPLIT_COLUMNS[relation])
+    bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+    lowest, highest = _reader(spark, settings).option("query", bounds).load().collect()[0]
+    if lowest is not None:
+        reader = reader.options(
+            partitionColumn=column, lowerBound=int(lowest), upperBound=int(highest), numPartitions=settings.connections
+        )
+    return reader.load()
+
+
 def _reader(spark: SparkSession, settings: DatabaseSettings) -> DataFrameReader:
     options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **settings.options, "url": settings.url}
     if settings.password_variable:
