@@ -14,6 +14,9 @@ from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.tables import read_table
 from shelfline.storage import folders
 
+# The hashes of repeated rows are broadcast as this many buckets at most, whatever the size of the relation.
+HASH_BUCKETS = 1 << 22
+
 
 def snapshot_database(
     spark: SparkSession, settings: DatabaseSettings, output: str, relations: Sequence[str] = POS_RELATIONS
@@ -38,14 +41,30 @@ def control_totals(rows: DataFrame, relation: str) -> DataFrame:
     characters = sum((F.length(or_empty(name)) for name, kind in rows.dtypes if kind == "string"), zero)
     price = F.col("price") if "price" in rows.columns else F.lit(None)
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
+        _flag_possible_repeats(rows)
+        # Rows that are known to be unique share the null key, so each task sums them up before the shuffle.
+        .groupBy(F.when(F.col("_may_repeat"), F.struct(*rows.columns)).alias("row"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.sum(nulls).alias("nulls"),
+            F.sum(characters).alias("characters"),
+            F.sum(price).alias("prices"),
+        )
         .agg(
             F.lit(relation).alias("relation"),
             total(copies).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            total(nulls * copies).alias("null_cells"),
-            total(characters * copies).alias("text_chars"),
-            F.sum(price * copies).cast(TOTAL_TYPE).alias("price_sum"),
+            total(F.when(F.isnull("row"), copies).otherwise(1)).alias("distinct_rows"),
+            total("nulls").alias("null_cells"),
+            total("characters").alias("text_chars"),
+            F.sum("prices").cast(TOTAL_TYPE).alias("price_sum"),
         )
     )
+
+
+def _flag_possible_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``_may_repeat``: true for every row that has a copy, and for some others. Only hashes are shuffled."""
+    hashed = F.xxhash64(*rows.columns)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where(F.col("count") > 1)
+    buckets = repeated.select(F.pmod("hash", F.lit(HASH_BUCKETS)).alias("_bucket")).distinct()
+    probed = rows.join(F.broadcast(buckets), F.pmod(hashed, F.lit(HASH_BUCKETS)) == F.col("_bucket"), "left")
+    return probed.withColumn("_may_repeat", F.isnotnull("_bucket")).drop("_bucket")

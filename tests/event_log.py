@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The records that tasks read from files, and that they wrote to shuffles and files."""
+    """The records that tasks read from files, and that they wrote to shuffles and files; and the bytes shuffled."""
 
     read: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -42,3 +43,4 @@ def measured(spark: SparkSession, parent: Path) -> Iterator[Work]:
             work.read += metrics["Input Metrics"]["Records Read"]
             work.written += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.written += metrics["Output Metrics"]["Records Written"]
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

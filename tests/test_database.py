@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfline.cli import main
 from shelfline.jobs.snapshot import control_totals, snapshot_database
@@ -17,7 +18,8 @@ from shelfline.plans.pos import store_tickets
 from shelfline.sources.database import DatabaseSettings, read_relation
 from shelfline.sources.tables import read_table
 from shelfline.storage.scratch import stash
-from tests.support import bag, latest, table, text_of, values
+from tests.event_log import measured
+from tests.support import bag, frame, latest, table, text_of, values
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,19 @@ def test_control_totals(spark):
     assert values(control_totals(table(spark, "tickets"), "none")) == [("none", 0, 0, 0, 0, None)]
 
 
+def test_control_totals_do_not_shuffle_the_text_of_unique_rows(spark, tmp_path):
+    rows = spark.range(20100).select(F.sha2((F.col("id") % 20000).cast("string"), 512).alias("description"))
+    with measured(spark, tmp_path) as work:
+        assert values(control_totals(rows, "names")) == [("names", 20100, 20000, 0, 20100 * 128, None)]
+    assert work.shuffled_bytes < 20000 * 128 / 4
+
+
+def test_control_totals_tell_rows_with_one_hash_apart(spark):
+    rows = frame(spark, "size string, color string", [("M", None), ("M", None), (None, "M"), *[(None, None)] * 3])
+    assert rows.select(F.xxhash64(*rows.columns)).distinct().count() == 2
+    assert values(control_totals(rows, "options")) == [("options", 6, 3, 9, 3, None)]
+
+
 def test_failed_read_raises_and_leaves_the_previous_snapshot(spark, database, tmp_path):
     relations = ["styles", "sku_lookups"]
     snapshot_database(spark, database, str(tmp_path), relations)
